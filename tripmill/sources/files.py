@@ -1,0 +1,94 @@
+"""Listings and small control files on any file system that Spark can reach."""
+
+import uuid
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+
+class Entry(NamedTuple):
+    """A file or folder in a listing."""
+
+    path: str
+    is_folder: bool
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
+    """The entries directly in a folder, by name; none if the folder is missing.
+
+    Names that start with '_' or '.' are left out, as Spark's readers leave them out.
+    """
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    entries = (
+        Entry(status.getPath().toString(), status.isDirectory())
+        for status in file_system.listStatus(location)
+    )
+    return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, if they are missing."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a new, uniquely named folder that is removed when the application ends."""
+    folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that is still free."""
+    file_system, destination = _locate(spark, target)
+    if file_system.exists(destination):
+        raise FileExistsError(target)
+    if not file_system.rename(_locate(spark, source)[1], destination):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, creating its folder if need be."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file."""
+    return read_bytes(spark, path).decode()
+
+
+def read_bytes(spark: SparkSession, path: str, last: int | None = None) -> bytes:
+    """Read a small file, or only the ``last`` bytes of a file of any size."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        if last is not None:
+            stream.seek(max(0, file_system.getFileStatus(location).getLen() - last))
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()

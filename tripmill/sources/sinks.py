@@ -1,0 +1,27 @@
+"""Parquet output."""
+
+from pyspark.sql import DataFrame
+
+from tripmill.session import session_settings
+
+# Spark's default, INT96, is slower to write and has no statistics to skip row groups by.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+
+def write_parquet(
+    rows: DataFrame,
+    folder: str,
+    mode: str = "errorifexists",
+    partition_by: str | None = None,
+    rebalance: bool = True,
+) -> None:
+    """Write rows in one of Spark's save modes, creating the folder if it is missing.
+
+    With ``partition_by`` there is one subfolder per value. ``rebalance`` then spends a shuffle on
+    even file sizes: a rare value gets one file, and a frequent one is still written by many tasks.
+    """
+    if partition_by and rebalance:
+        rows = rows.hint("rebalance", partition_by)
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    with session_settings(rows.sparkSession, PARQUET_SETTINGS):
+        writer.parquet(folder, mode=mode, partitionBy=partition_by)

@@ -1,0 +1,100 @@
+"""A Parquet table whose partitions are replaced all at once or not at all.
+
+Overwriting a partition in place loses it if the job stops halfway. Here new partitions go to a new
+folder, and a small commit file that names each partition's current folder is written last::
+
+    <table>/data/<write id>/partition=<label>/*.parquet
+    <table>/commits/<version>.json
+
+One job writes a table at a time. Files that a commit has named are never changed or removed.
+"""
+
+import json
+import uuid
+from collections.abc import Callable, Collection, Mapping
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tripmill.functions.times import month_text, utc_date
+from tripmill.sources import files
+from tripmill.sources.sinks import write_parquet
+
+
+def by_month(instant: str) -> Column:
+    """Partition labels from the UTC month of a time column."""
+    return F.coalesce(month_text(utc_date(instant)), F.lit("unknown"))
+
+
+class StoredTable:
+    """The latest version of a table, as of the moment it is opened. A new table is empty.
+
+    ``partition`` gives each row a label that is safe in a folder name. ``notes`` is whatever the
+    writer committed along with the rows, such as the names of the files it has loaded.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: Column):
+        self._spark = spark
+        self._path = path.rstrip("/")
+        self._schema = schema
+        self._partition = partition
+        commits = files.list_folder(spark, f"{self._path}/commits")
+        latest = json.loads(files.read_text(spark, commits[-1].path)) if commits else {}
+        self.version: int = latest.get("version", 0)
+        self.folders: dict[str, str] = latest.get("folders", {})
+        self.notes: dict[str, Any] = latest.get("notes", {})
+
+    def read(self, labels: Collection[str] | None = None) -> DataFrame:
+        """The rows of the given partitions, by default of all."""
+        wanted = self.folders.keys() if labels is None else self.folders.keys() & labels
+        paths = [f"{self._path}/{self.folders[label]}" for label in sorted(wanted)]
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def replace(
+        self, rows: DataFrame, labels: Collection[str] = (), notes: Mapping[str, Any] | None = None
+    ) -> None:
+        """Replace the partitions that ``rows`` fall in, and those in ``labels`` even if none do."""
+        write = f"data/{uuid.uuid4().hex}"
+        labelled = rows.select(*self._schema.names, self._partition.alias("partition"))
+        write_parquet(labelled, f"{self._path}/{write}", partition_by="partition")
+        folders = {label: folder for label, folder in self.folders.items() if label not in labels}
+        for entry in files.list_folder(self._spark, f"{self._path}/{write}"):
+            folders[entry.name.removeprefix("partition=")] = f"{write}/{entry.name}"
+        self._commit(folders, {**self.notes, **(notes or {})})
+
+    def merge(
+        self,
+        incoming: DataFrame,
+        resolve: Callable[[DataFrame], DataFrame],
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Merge rows into the partitions they fall in; the others are neither read nor written.
+
+        ``resolve`` gets those partitions' stored rows together with the incoming ones and returns
+        the rows to store.
+        """
+        rows, touched = incoming.select(*self._schema.names), set()
+        if self.folders:
+            touched = {label for (label,) in rows.select(self._partition).distinct().collect()}
+            rows = self.read(touched).unionByName(rows)
+        self.replace(resolve(rows), touched, notes)
+
+    def unused_folders(self) -> list[str]:
+        """Folders of older versions and abandoned writes, for a retention policy to expire."""
+        current = set(self.folders.values())
+        return [
+            partition.path
+            for write in files.list_folder(self._spark, f"{self._path}/data")
+            for partition in files.list_folder(self._spark, write.path)
+            if f"data/{write.name}/{partition.name}" not in current
+        ]
+
+    def _commit(self, folders: dict[str, str], notes: dict[str, Any]) -> None:
+        version = self.version + 1
+        commit = {"version": version, "folders": folders, "notes": notes}
+        draft = f"{self._path}/commits/_draft-{uuid.uuid4().hex}"
+        files.write_text(self._spark, draft, json.dumps(commit, indent=1, sort_keys=True))
+        files.rename(self._spark, draft, f"{self._path}/commits/{version:012d}.json")
+        self.version, self.folders, self.notes = version, folders, notes

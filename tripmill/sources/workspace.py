@@ -1,0 +1,45 @@
+"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
+
+Lineage is only ever cut there, so whatever a lost executor held can be computed again.
+"""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripmill.sources import files
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate results. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="tripmill-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty shared folder that lasts as long as the application."""
+    return files.make_temporary_folder(spark, shared_folder(spark), purpose)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, store them in the shared folder and cut their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the length of a block. Their lineage stays."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
