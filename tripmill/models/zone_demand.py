@@ -40,7 +40,7 @@ def cluster_daily_rhythms(
     rhythms = checkpoint(zones.filter(F.col("trip_count") >= min_trips).sortWithinPartitions(ORIGIN))
     if rhythms.isEmpty():
         return rhythms.select(ORIGIN, "trip_count", F.lit(0).alias("cluster_no"))
-    k_means = KMeans(k=clusters, tol=0.0, maxIter=1000, predictionCol="cluster_no")
+    k_means = KMeans(k=clusters, tol=0.0, maxIter=1000, solver="row", predictionCol="cluster_no")
     models = [k_means.setSeed(seed).fit(rhythms) for seed in range(starts)]
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(rhythms).drop("features")
