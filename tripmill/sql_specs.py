@@ -16,6 +16,11 @@ def _sql_files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_sql_spec(name: str) -> bool:
+    """Whether there is a statement of that name. Estimates and most models have none."""
+    return name in _sql_files()
+
+
 def sql_spec(name: str) -> str:
     """The self-contained SQL statement of that name."""
     text = _sql_files()[name].read_text(encoding="utf-8")
