@@ -142,7 +142,8 @@ def _mostly(rng: random.Random, usual: list, odd: list):
 
 
 def _trip(rng: random.Random) -> dict:
-    pickup = rng.choice(MOMENTS) + timedelta(days=rng.choice([0, 0, 7]), seconds=rng.choice(OFFSETS))
+    pickup = rng.choice(MOMENTS)
+    pickup += timedelta(days=rng.choice([0, 0, 7]), seconds=rng.choice(OFFSETS))
     dropoff = pickup + timedelta(seconds=rng.choice(DURATIONS))
     odd_numbers = [None, NAN, INF, -INF, 0.0, -0.0, -1.0]
     return trip(
@@ -214,11 +215,13 @@ def _report(rng: random.Random, number: int) -> dict:
         "notes": {"total_sec": 99},
     }
     text = json.dumps(body, indent=rng.choice([None, 2]))
+    if number % 9 == 4:
+        text = UNREADABLE_BODIES[number // 9 % len(UNREADABLE_BODIES)]
     hours, micros = rng.choice([0, 24, 48, 60]), rng.choice([0, 0, 1])
     return {
         "report_id": number,
         "bench_id": number % 90,
         "profile": rng.choice(["keyed", "batch"]),
         "written_at": datetime(2023, 8, 1) + timedelta(hours=hours, microseconds=micros),
-        "body": UNREADABLE_BODIES[number // 9 % len(UNREADABLE_BODIES)] if number % 9 == 4 else text,
+        "body": text,
     }

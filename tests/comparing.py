@@ -14,7 +14,8 @@ def open_tables(tables_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
     for path in Path(tables_dir).glob("*.parquet"):
-        connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).to_view(path.stem)
+        pattern = f"{path}/*.parquet" if path.is_dir() else str(path)
+        connection.read_parquet(pattern).to_view(path.stem)
     return connection
 
 

@@ -14,7 +14,7 @@ def spark():
     settings = {
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }

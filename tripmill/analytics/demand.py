@@ -6,7 +6,7 @@ Trips are summed by location id first, so zone names are joined to the sums and
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.numbers import is_finite, ratio
+from tripmill.functions.numbers import if_finite, ratio
 from tripmill.functions.times import month_text, utc_date, utc_month
 from tripmill.functions.trips import pickup_hour, speed_mph
 from tripmill.operators.cleanse import clean_movements, clean_trips
@@ -14,7 +14,7 @@ from tripmill.operators.enrich import PICKUP, add_zones
 from tripmill.operators.quantiles import exact_quantiles
 from tripmill.schema import DISTANCE, FARE, ORIGIN, PASSENGERS, PAYMENT, PICKUP_TIME, TIP, TOTAL
 from tripmill.sources.tables import read_table
-from tripmill.sources.workspace import checkpoint
+from tripmill.storage.workspace import materialize
 
 DAYS_PER_WEEK = 7
 
@@ -60,21 +60,20 @@ def speed_percentiles(clean: DataFrame, zones: DataFrame) -> DataFrame:
         "PUBorough", pickup_hour().alias("pickup_hour"), speed_mph().alias("speed")
     )
     quantiles = {"p10_mph": 0.1, "p50_mph": 0.5, "p90_mph": 0.9}
-    percentiles = exact_quantiles(checkpoint(speeds), groups, "speed", quantiles)
+    percentiles = exact_quantiles(materialize(speeds), groups, "speed", quantiles)
     return percentiles.withColumnRenamed("value_count", "trip_count")
 
 
 def revenue_with_subtotals(clean: DataFrame, zones: DataFrame) -> DataFrame:
-    """Finite fares, tips and totals by month, borough and payment type, and by each prefix of those.
+    """Finite fares, tips and totals by month, borough and payment type, with subtotals.
 
     ``depth`` is the number of grouping columns in use, and tells a subtotal from a null group.
     """
     amounts = {"fare_sum": FARE, "tip_sum": TIP, "total_sum": TOTAL}
     groups = ["month", "PUBorough", PAYMENT]
-    finite = {name: F.when(is_finite(F.col(amount)), F.col(amount)) for name, amount in amounts.items()}
     by_zone = clean.groupBy(utc_month(PICKUP_TIME).alias("month"), ORIGIN, PAYMENT).agg(
         F.count("*").alias("trip_count"),
-        *[F.sum(amount).alias(name) for name, amount in finite.items()],
+        *[F.sum(if_finite(F.col(amount))).alias(name) for name, amount in amounts.items()],
     )
     rolled_up = (
         add_zones(by_zone, zones, [PICKUP])

@@ -9,9 +9,9 @@ from tripmill.functions.trips import pickup_hour, speed_mph
 from tripmill.operators.cleanse import valid_trips
 from tripmill.operators.dedup import key_hash
 from tripmill.schema import PICKUP_TIME, ROUTE, SOURCE_FILE, TRIP_KEY
-from tripmill.sources.sinks import write_parquet
 from tripmill.sources.tables import read_table
-from tripmill.sources.workspace import checkpoint, work_folder
+from tripmill.storage.sinks import append_parquet
+from tripmill.storage.workspace import checkpoint, work_folder
 
 # HyperLogLog sizes, as log2 of the buckets. The standard errors are 0.3% and 0.8%.
 KEY_SKETCH_SIZE = 17
@@ -73,7 +73,7 @@ def store_daily_summaries(valid: DataFrame, summary_folder: str) -> None:
         F.sum("count").alias("trip_count"),
         F.hll_sketch_agg(key_hash(ROUTE), ROUTE_SKETCH_SIZE).alias("routes"),
     )
-    write_parquet(daily, summary_folder, mode="append")
+    append_parquet(daily, summary_folder)
 
 
 def rolling_route_counts(spark: SparkSession, summary_folder: str, days: int = 28) -> DataFrame:

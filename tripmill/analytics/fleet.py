@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import ratio
 from tripmill.operators.cleanse import clean_movements
-from tripmill.operators.sequences import count_neighbours, daily_peak_overlap, wait_for_next
+from tripmill.operators.nearby import count_close_pairs, wait_for_next
+from tripmill.operators.sequences import daily_peak_overlap
 from tripmill.schema import DESTINATION, DROPOFF_TIME, LOCATION, ORIGIN, PICKUP_TIME, ROUTE
 from tripmill.sources.tables import read_table
 
@@ -29,22 +30,20 @@ def pickup_waits(clean: DataFrame, max_seconds: int = 3600) -> DataFrame:
 
     ends = F.array(end(ORIGIN, PICKUP_TIME, True), end(DESTINATION, DROPOFF_TIME, False))
     waits = wait_for_next(clean.select(F.inline(ends)), LOCATION, max_seconds)
-    dropoffs, seconds = F.col("waiting"), F.col("wait_seconds")
-    matched = F.sum(F.when(seconds.isNotNull(), dropoffs).otherwise(0))
     return waits.groupBy(F.col(LOCATION).alias(DESTINATION)).agg(
-        F.sum(dropoffs).alias("dropoffs"),
-        matched.alias("matched_dropoffs"),
-        ratio(F.sum(seconds * dropoffs), matched).alias("mean_wait_seconds"),
+        F.sum("waiting").alias("dropoffs"),
+        F.sum("matched").alias("matched_dropoffs"),
+        ratio(F.sum("seconds"), F.sum("matched")).alias("mean_wait_seconds"),
     )
 
 
 def pooling_potential(clean: DataFrame, max_seconds: int = 300) -> DataFrame:
     """Per pickup location, the pairs of trips on one route that start close enough to be shared."""
-    trips = count_neighbours(clean.select(*ROUTE, PICKUP_TIME), ROUTE, PICKUP_TIME, max_seconds)
-    figures = trips.groupBy(ORIGIN).agg(
-        F.count("*").alias("trip_count"),
-        F.sum("earlier_neighbours").alias("pair_count"),
-        F.count_if("has_neighbour").alias("poolable_count"),
+    pairs = count_close_pairs(clean, ROUTE, PICKUP_TIME, max_seconds)
+    figures = pairs.groupBy(ORIGIN).agg(
+        F.sum("rows").alias("trip_count"),
+        F.sum("pairs").alias("pair_count"),
+        F.sum("paired").alias("poolable_count"),
     )
     return figures.withColumn("poolable_share", F.col("poolable_count") / F.col("trip_count"))
 

@@ -21,7 +21,7 @@ from tripmill.schema import (
     ROUTE,
 )
 from tripmill.sources.tables import read_table
-from tripmill.sources.workspace import checkpoint
+from tripmill.storage.workspace import checkpoint, materialize
 
 
 def borough_flows(clean: DataFrame, zones: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def fastest_paths(clean: DataFrame, min_trips: int = 3) -> DataFrame:
     Its time is their lower median, which is always a duration that occurred.
     """
     timed = clean.filter((F.col(ORIGIN) != F.col(DESTINATION)) & (whole_duration() > 0))
-    durations = checkpoint(timed.select(*ROUTE, whole_duration().alias("seconds")))
+    durations = materialize(timed.select(*ROUTE, whole_duration().alias("seconds")))
     medians = exact_quantiles(durations, ROUTE, "seconds", {"median": 0.5}, interpolate=False)
     frequent = medians.filter(F.col("value_count") >= min_trips)
     legs = checkpoint(frequent.select(*ROUTE, "median").toDF("source", "target", "cost"))

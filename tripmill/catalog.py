@@ -13,11 +13,13 @@ from tripmill.plans import (
     incremental,
     ingest,
     landing,
+    python_jobs,
     python_rules,
     reissue,
+    steps,
     zone_lookup,
 )
-from tripmill.quality import deliveries, duplicates, plausibility, reissues
+from tripmill.quality import acceptance, deliveries, duplicates, plausibility, refunds, reissues
 from tripmill.runs import comparison, history, metrics
 from tripmill.streaming import cutoff, monitors, parity, trips
 
@@ -25,6 +27,13 @@ _QUERIES = (
     clean_jobs.keyed_clean_job,
     clean_jobs.batch_clean_job,
     clean_jobs.profile_parity_job,
+    steps.require_columns,
+    steps.positive_filter,
+    steps.cleanse_keyed,
+    steps.cleanse_scoped,
+    steps.derive_features,
+    steps.derive_features_batch,
+    steps.stage_counts,
     landing.monthly_files_landing,
     incremental.incremental_clean_load,
     reissue.reissued_file_replace,
@@ -47,16 +56,19 @@ _QUERIES = (
     python_rules.speed_vector_function,
     python_rules.batch_function_cleanse,
     python_rules.batch_function_transform,
+    python_jobs.implementation_parity,
     python_rules.function_overhead_benchmark,
     deliveries.schema_drift_report,
     deliveries.late_rows_by_file,
     deliveries.stage_counts_by_file,
     deliveries.column_profile,
+    acceptance.delivery_acceptance,
     reissues.reissue_diff,
     duplicates.duplicate_key_conflicts,
     duplicates.dedup_gap_breakdown,
     duplicates.profile_row_diff,
     duplicates.resent_trip_clusters,
+    refunds.refund_matching,
     plausibility.unmatched_locations,
     plausibility.route_speed_outliers,
     plausibility.distance_drift_by_file,
@@ -67,6 +79,7 @@ _QUERIES = (
     metrics.run_throughput,
     history.run_step_statistics,
     history.run_slowdown_alerts,
+    history.run_scaling_fit,
     demand.zone_hour_demand,
     demand.hourly_speed_percentiles,
     demand.revenue_rollup,

@@ -11,6 +11,11 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < float("inf")
 
 
+def if_finite(value: Column) -> Column:
+    """The value, with null in place of NaN and infinities, so that aggregates pass them over."""
+    return F.when(is_finite(value), value)
+
+
 def ratio(dividend: Column, divisor: Column) -> Column:
     """The quotient, or null unless the divisor is positive."""
     return F.when(divisor > 0, dividend / divisor)

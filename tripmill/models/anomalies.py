@@ -15,9 +15,9 @@ from tripmill.operators.cleanse import clean_trips
 from tripmill.operators.enrich import add_zones
 from tripmill.operators.joins import broadcast_if_small, join_nulls_equal
 from tripmill.schema import DISTANCE, DROPOFF_TIME, FARE, ORIGIN, ROUTE, TRIP_KEY
-from tripmill.sources.sinks import write_parquet
 from tripmill.sources.tables import read_table
-from tripmill.sources.workspace import checkpoint, work_folder
+from tripmill.storage.sinks import write_parquet
+from tripmill.storage.workspace import materialize, work_folder
 
 BOROUGHS = ("PUBorough", "DOBorough")
 
@@ -105,7 +105,7 @@ def trip_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn the norms from the clean trips, and score every one of them."""
     zones = read_table(spark, tables_dir, "zones")
     clean = clean_trips(read_table(spark, tables_dir, "trips"))
-    trips = checkpoint(clean.select(*TRIP_KEY, DROPOFF_TIME, DISTANCE, FARE))
+    trips = materialize(clean.select(*TRIP_KEY, DROPOFF_TIME, DISTANCE, FARE))
     model_folder = f"{work_folder(spark, 'anomalies')}/model"
     train_anomaly_model(trips, zones, model_folder)
     return score_anomalies(trips, zones, model_folder)

@@ -1,7 +1,8 @@
 """Predict a trip's duration from what is known when it starts: distance, boroughs and time.
 
 A linear model of the logarithm treats each influence as a factor on the duration and predicts a
-typical value, not a mean that rare long trips pull up. It is solved from one aggregation.
+typical value, not a mean that rare long trips pull up. One aggregation pools like trips, and the
+regression runs on the weighted pools, whose number does not grow with the trips.
 """
 
 from datetime import datetime
@@ -10,7 +11,8 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.functions.times import utc_date
+from tripmill.functions.numbers import floor_to_multiple
+from tripmill.functions.times import SECONDS_PER_DAY, utc_date
 from tripmill.functions.trips import whole_duration
 from tripmill.models.features import (
     HOLDOUT_START,
@@ -26,31 +28,57 @@ from tripmill.operators.cleanse import clean_movements
 from tripmill.operators.enrich import add_zones
 from tripmill.schema import DISTANCE, PICKUP_TIME, TRIP_KEY
 from tripmill.sources.tables import read_table
-from tripmill.sources.workspace import checkpoint, work_folder
+from tripmill.storage.workspace import checkpoint, materialize, work_folder
 
+_BOROUGHS = ("PUBorough", "DOBorough")
 _SATURDAY = 5
 _MIN_MILES = 0.05
 
+# Trips are alike if they start in the same half hour and their distances are within about 25%.
+_SECONDS_PER_SLOT = 1800
+_LOG_MILES_PER_BAND = 0.25
+
 
 def train_duration_model(trips: DataFrame, zones: DataFrame, model_folder: str) -> None:
-    """Learn from trips with a positive ``duration_seconds``, and store the model in a new folder."""
-    examples = _with_features(trips, zones).withColumn("label", F.log("duration_seconds"))
-    LinearRegression(solver="normal", regParam=1e-4).fit(examples).save(model_folder)
+    """Learn from trips with a positive ``duration_seconds``; store the model in a new folder."""
+    band = F.floor(F.col("log_miles") / _LOG_MILES_PER_BAND)
+    pools = (
+        _with_conditions(trips, zones)
+        .groupBy(*_BOROUGHS, "weekend", "slot", band)
+        .agg(
+            F.count("*").alias("trips"),
+            F.avg("log_miles").alias("log_miles"),
+            F.avg(F.log("duration_seconds")).alias("label"),
+        )
+    )
+    regression = LinearRegression(solver="normal", regParam=1e-4, weightCol="trips")
+    regression.fit(_with_features(checkpoint(pools))).save(model_folder)
 
 
 def predict_durations(trips: DataFrame, zones: DataFrame, model_folder: str) -> DataFrame:
     """Add ``predicted_seconds`` from a stored model."""
-    scored = LinearRegressionModel.load(model_folder).transform(_with_features(trips, zones))
+    model = LinearRegressionModel.load(model_folder)
+    scored = model.transform(_with_features(_with_conditions(trips, zones)))
     seconds = clamp(F.exp("prediction"), MIN_SECONDS, MAX_SECONDS)
     return scored.select(*trips.columns, seconds.alias("predicted_seconds"))
 
 
-def _with_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    log_miles = F.log(clamp(F.col(DISTANCE), _MIN_MILES, MAX_MILES))
-    weekend = (F.weekday(utc_date(PICKUP_TIME)) >= _SATURDAY).cast("double")
-    rhythm = daily_waves(3)
+def _with_conditions(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    second_of_day = F.pmod(F.unix_seconds(PICKUP_TIME), F.lit(SECONDS_PER_DAY))
+    return add_zones(trips, zones).withColumns(
+        {
+            "log_miles": F.log(clamp(F.col(DISTANCE), _MIN_MILES, MAX_MILES)),
+            "weekend": (F.weekday(utc_date(PICKUP_TIME)) >= _SATURDAY).cast("int"),
+            "slot": floor_to_multiple(second_of_day, _SECONDS_PER_SLOT),
+        }
+    )
+
+
+def _with_features(conditions: DataFrame) -> DataFrame:
+    log_miles, weekend = F.col("log_miles"), F.col("weekend")
+    rhythm = daily_waves(F.col("slot"), 3)
     numbers = [log_miles, log_miles * log_miles, weekend, *rhythm, *[weekend * w for w in rhythm]]
-    return with_features(add_zones(trips, zones), numbers, ["PUBorough", "DOBorough"], slots=128)
+    return with_features(conditions, numbers, _BOROUGHS, slots=128)
 
 
 def duration_model(
@@ -61,7 +89,7 @@ def duration_model(
     believable = clean_movements(read_table(spark, tables_dir, "trips")).filter(
         has_believable_length()
     )
-    trips = checkpoint(
+    trips = materialize(
         believable.select(*TRIP_KEY, DISTANCE, whole_duration().alias("duration_seconds"))
     )
     is_held_out = F.col(PICKUP_TIME) >= holdout_start

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.times import SECONDS_PER_DAY
 from tripmill.functions.trips import whole_duration
-from tripmill.schema import DISTANCE, FARE, PICKUP_TIME
+from tripmill.schema import DISTANCE, FARE
 
 # Models learn from the pickups before this instant and are tried on those from it on.
 HOLDOUT_START = datetime(2023, 6, 1, tzinfo=UTC)
@@ -37,9 +37,8 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.greatest(F.least(value, F.lit(float(high))), F.lit(float(low)))
 
 
-def daily_waves(count: int) -> list[Column]:
-    """Sines and cosines of the pickup's time of day, which add up to any smooth daily rhythm."""
-    second_of_day = F.pmod(F.unix_seconds(PICKUP_TIME), F.lit(SECONDS_PER_DAY))
+def daily_waves(second_of_day: Column, count: int) -> list[Column]:
+    """Sines and cosines of the time of day, which add up to any smooth daily rhythm."""
     angle = second_of_day * (math.tau / SECONDS_PER_DAY)
     return [wave(angle * cycles) for cycles in range(1, count + 1) for wave in (F.sin, F.cos)]
 

@@ -1,4 +1,8 @@
-"""Predict whether a passenger who pays by card will tip, by logistic regression."""
+"""Predict whether a passenger who pays by card will tip, by logistic regression.
+
+One aggregation pools like trips. The regression's many passes then run over the weighted pools,
+whose number does not grow with the trips.
+"""
 
 from datetime import datetime
 
@@ -14,7 +18,7 @@ from tripmill.operators.cleanse import clean_trips
 from tripmill.operators.enrich import PICKUP, add_zones
 from tripmill.schema import DISTANCE, ORIGIN, PAYMENT, PICKUP_TIME, TIP, TRIP_KEY, VENDOR
 from tripmill.sources.tables import read_table
-from tripmill.sources.workspace import checkpoint, work_folder
+from tripmill.storage.workspace import checkpoint, materialize, work_folder
 
 CARD_PAYMENT = 1
 
@@ -22,6 +26,7 @@ CARD_PAYMENT = 1
 # so a rarely seen zone stays close to its borough and a busy one speaks for itself.
 _PRIOR_WEIGHT = 10.0
 _LONG_TRIP_MILES = 30.0
+_CATEGORIES = (VENDOR, ORIGIN, "pickup_hour")
 
 
 def card_payments(clean: DataFrame) -> DataFrame:
@@ -33,28 +38,40 @@ def card_payments(clean: DataFrame) -> DataFrame:
 
 def train_tip_model(payments: DataFrame, zones: DataFrame, model_folder: str) -> None:
     """Learn from ``card_payments``, and store the model in a new folder."""
-    examples = _with_features(payments, zones).withColumn("label", F.col("tipped").cast("double"))
+    band = F.floor(F.log2(F.col("miles") + 1))
+    pools = checkpoint(
+        _with_conditions(payments)
+        .groupBy(*_CATEGORIES, band, F.col("tipped").cast("double").alias("label"))
+        .agg(F.count("*").alias("trips"), F.avg("miles").alias("miles"))
+    )
+    (trip_count,) = pools.agg(F.sum("trips")).first()
     regression = LogisticRegression(
         family="binomial",
-        regParam=_PRIOR_WEIGHT / payments.count(),
+        weightCol="trips",
+        regParam=_PRIOR_WEIGHT / trip_count,
         standardization=False,
         maxIter=25,
         tol=1e-4,
     )
-    regression.fit(examples).save(model_folder)
+    regression.fit(_with_features(pools, zones)).save(model_folder)
 
 
 def predict_tips(trips: DataFrame, zones: DataFrame, model_folder: str) -> DataFrame:
     """Add ``tip_probability`` from a stored model."""
-    scored = LogisticRegressionModel.load(model_folder).transform(_with_features(trips, zones))
+    model = LogisticRegressionModel.load(model_folder)
+    scored = model.transform(_with_features(_with_conditions(trips), zones))
     probability = vector_to_array(F.col("probability"))[1]
     return scored.select(*trips.columns, probability.alias("tip_probability"))
 
 
-def _with_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    located = add_zones(trips, zones, [PICKUP]).withColumn("pickup_hour", pickup_hour())
+def _with_conditions(trips: DataFrame) -> DataFrame:
     miles = clamp(F.col(DISTANCE), 0, _LONG_TRIP_MILES)
-    return with_features(located, [miles], [VENDOR, ORIGIN, "PUBorough", "pickup_hour"], slots=8192)
+    return trips.withColumns({"miles": miles, "pickup_hour": pickup_hour()})
+
+
+def _with_features(conditions: DataFrame, zones: DataFrame) -> DataFrame:
+    located = add_zones(conditions, zones, [PICKUP])
+    return with_features(located, [F.col("miles")], [*_CATEGORIES, "PUBorough"], slots=8192)
 
 
 def tip_model(
@@ -62,7 +79,7 @@ def tip_model(
 ) -> DataFrame:
     """Learn from the clean card payments before the holdout, and score those in it."""
     zones = read_table(spark, tables_dir, "zones")
-    payments = checkpoint(card_payments(clean_trips(read_table(spark, tables_dir, "trips"))))
+    payments = materialize(card_payments(clean_trips(read_table(spark, tables_dir, "trips"))))
     is_held_out = F.col(PICKUP_TIME) >= holdout_start
     training = payments.filter(~is_held_out)
     if training.isEmpty():

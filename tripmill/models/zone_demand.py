@@ -13,7 +13,7 @@ from tripmill.models.features import HOLDOUT_START
 from tripmill.operators.cleanse import clean_movements
 from tripmill.schema import ORIGIN, PICKUP_TIME
 from tripmill.sources.tables import read_table
-from tripmill.sources.workspace import checkpoint
+from tripmill.storage.workspace import checkpoint
 
 HOURS_PER_DAY = 24
 
@@ -37,7 +37,8 @@ def cluster_daily_rhythms(
     zones = hourly.groupBy(ORIGIN).agg(
         F.sum("count").alias("trip_count"), array_to_vector(F.array(shares)).alias("features")
     )
-    rhythms = checkpoint(zones.filter(F.col("trip_count") >= min_trips).sortWithinPartitions(ORIGIN))
+    busy = zones.filter(F.col("trip_count") >= min_trips)
+    rhythms = checkpoint(busy.sortWithinPartitions(ORIGIN))
     if rhythms.isEmpty():
         return rhythms.select(ORIGIN, "trip_count", F.lit(0).alias("cluster_no"))
     k_means = KMeans(k=clusters, tol=0.0, maxIter=1000, solver="row", predictionCol="cluster_no")

@@ -22,6 +22,11 @@ from tripmill.schema import (
 )
 
 
+def complete_trips(trips: DataFrame) -> DataFrame:
+    """The rows without null or NaN in a required column."""
+    return trips.filter(is_complete())
+
+
 def valid_trips(trips: DataFrame) -> DataFrame:
     """The complete rows with positive distance and passengers. Repeats stay."""
     return trips.filter(is_valid())
@@ -29,7 +34,7 @@ def valid_trips(trips: DataFrame) -> DataFrame:
 
 def key_survivors(trips: DataFrame) -> DataFrame:
     """The least complete row of each trip key, positive or not, in the canonical columns."""
-    complete = trips.select(*CANONICAL).filter(is_complete())
+    complete = complete_trips(trips).select(*CANONICAL)
     return least_per_key(complete, KEY_BY_TIME, SURVIVOR_ORDER)
 
 
@@ -49,7 +54,7 @@ def clean_movements(trips: DataFrame) -> DataFrame:
 
     They come last in the survivor order, so they have no say in the other columns' values.
     """
-    complete = trips.select(*TRIP_KEY, *MOVEMENT_COLUMNS).filter(is_complete())
+    complete = complete_trips(trips).select(*TRIP_KEY, *MOVEMENT_COLUMNS)
     return least_per_key(complete, KEY_BY_TIME, MOVEMENT_COLUMNS).filter(is_positive())
 
 
@@ -59,12 +64,17 @@ def clean_by_file(trips: DataFrame) -> DataFrame:
     All columns are kept and compared, source_file among them. Times that are stored as text are
     converted last: two spellings of an instant both survive, and an unreadable time becomes null.
     """
+    return with_converted_times(valid_trips(trips).distinct())
+
+
+def with_converted_times(trips: DataFrame) -> DataFrame:
+    """Both times as instants, however they are stored. An unreadable one becomes null."""
     times = {
         field.name: convert(F.col(field.name), field.dataType, TimestampType())
         for field in trips.schema
         if field.name.lower() in TIMES
     }
-    return valid_trips(trips).distinct().withColumns(times)
+    return trips.withColumns(times)
 
 
 def with_reject_reason(trips: DataFrame) -> DataFrame:

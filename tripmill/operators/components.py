@@ -1,29 +1,24 @@
-"""Connected components: of a graph, and of rows that lie close to each other in two times."""
+"""Connected components of a graph.
 
-from collections.abc import Sequence
+Alternating large and small stars (Kiveris et al., "Connected Components in MapReduce and Beyond",
+2014) about halves a chain's length with every step, so long chains need few steps.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.numbers import floor_to_multiple
-from tripmill.functions.times import MICROS_PER_SECOND
-from tripmill.sources.workspace import checkpoint
-
-# Half of a grid cell's eight neighbours; the other half see the cell from their side.
-_DIRECTIONS = ((0, 1), (1, -1), (1, 0), (1, 1))
-
-_REACHES_PER_BLOCK = 480
+from tripmill.operators.joins import join_salted
+from tripmill.storage.workspace import checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From undirected edges (node, other), each (node, ``root``) with its component's least node.
 
-    The roots themselves get no row. Alternating large and small stars (Kiveris et al., "Connected
-    Components in MapReduce and Beyond", 2014) about halves a chain's length with every step.
+    The roots themselves get no row.
     """
     links = checkpoint(_downward(edges))
     while not _are_stars(links):
-        links = checkpoint(_small_stars(_large_stars(links)))
+        links = checkpoint(_small_stars(checkpoint(_large_stars(links))))
     return links.withColumnRenamed("other", "root")
 
 
@@ -34,12 +29,16 @@ def _downward(edges: DataFrame) -> DataFrame:
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
-    return links.union(links.select("other", "node"))
+    backwards = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
+    return links.select(F.inline(F.array(F.struct("node", "other"), backwards)))
 
 
 def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    least = links.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
-    return links.join(least, "node")
+    """The centre of a large star is a hot key, so the join is salted."""
+    least = links.groupBy("node").agg(
+        F.least("node", F.min("other")).alias("least"), F.count("*").alias("degree")
+    )
+    return join_salted(links, least, "node", "degree")
 
 
 def _large_stars(links: DataFrame) -> DataFrame:
@@ -56,78 +55,6 @@ def _small_stars(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other."""
-    degrees = _both_ways(links).groupBy("node").agg(
-        F.count("*").alias("degree"), F.bool_or(F.col("other") < F.col("node")).alias("is_leaf")
-    )
-    return degrees.filter(F.col("is_leaf") & (F.col("degree") > 1)).isEmpty()
-
-
-def proximity_clusters(
-    rows: DataFrame, groups: Sequence[str], first: str, second: str, seconds: int
-) -> DataFrame:
-    """The rows in clusters of two or more, with ``cluster_start`` and ``cluster_size``.
-
-    Two rows of a group are linked if both their ``first`` and their ``second`` times are at most
-    ``seconds`` apart; a cluster is all rows connected through links, and starts at its least
-    ``first`` time. Pairs are never formed. The plane of the two times is cut into square cells
-    within which all rows are linked, and only the cells are joined up.
-    """
-    reach = seconds * MICROS_PER_SECOND
-    x, y = F.unix_micros(first), F.unix_micros(second)
-    cell = _cell(F.struct(*groups), floor_to_multiple(x, reach), floor_to_multiple(y, reach))
-    points = checkpoint(_without_loners(rows, groups, x, reach).withColumn("node", cell))
-    roots = connected_components(_linked_cells(points, x, y, reach))
-    members = points.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    clusters = members.groupBy("root").agg(
-        F.min(first).alias("cluster_start"), F.count("*").alias("cluster_size")
-    )
-    return members.join(clusters.filter(F.col("cluster_size") > 1), "root").drop("node", "root")
-
-
-def _cell(group: Column, x: Column, y: Column) -> Column:
-    return F.struct(x.alias("x"), y.alias("y"), group.alias("group"))
-
-
-def _without_loners(rows: DataFrame, groups: Sequence[str], x: Column, reach: int) -> DataFrame:
-    """Drop rows that plainly have nobody in reach along x. Rows near a block's border all stay."""
-    block, length = F.col("_block"), reach * _REACHES_PER_BLOCK
-    in_order = Window.partitionBy(block, *groups).orderBy(x)
-    before = F.coalesce(F.lag(x).over(in_order), block)
-    after = F.coalesce(F.lead(x).over(in_order), block + length)
-    return (
-        rows.withColumn("_block", floor_to_multiple(x, length))
-        .withColumn("_gap", F.least(x - before, after - x))
-        .filter(F.col("_gap") <= reach)
-        .drop("_block", "_gap")
-    )
-
-
-def _linked_cells(points: DataFrame, x: Column, y: Column, reach: int) -> DataFrame:
-    """The edges (node, other) between adjacent cells that hold a linked pair of rows.
-
-    Measure each row from its own cell's corner, in the direction that leads from the near cell to
-    the far one. A far row is in reach of a near row exactly if it is no further along on either
-    axis. Sorting by one axis with a running minimum of the other finds such a pair in one sweep.
-    """
-    own = F.col("node")
-
-    def place(dx: int, dy: int, is_near: bool) -> Column:
-        step = reach if is_near else -reach
-        across = _cell(own["group"], own["x"] + dx * step, own["y"] + dy * step)
-        return F.struct(
-            (own if is_near else across).alias("node"),
-            (across if is_near else own).alias("other"),
-            F.lit(is_near).alias("is_near"),
-            ((x - own["x"]) * dx).alias("along_x"),
-            ((y - own["y"]) * dy).alias("along_y"),
-        )
-
-    places = [place(dx, dy, is_near) for dx, dy in _DIRECTIONS for is_near in (True, False)]
-    sweep = Window.partitionBy("node.x", "node", "other").orderBy("along_x")
-    least_far_y = F.min(F.when(~F.col("is_near"), F.col("along_y"))).over(sweep)
-    return (
-        points.select(F.inline(F.array(places)))
-        .withColumn("least_far_y", least_far_y)
-        .filter(F.col("is_near") & (F.col("least_far_y") <= F.col("along_y")))
-        .select("node", "other")
-    )
+    is_inner = F.bool_or(F.col("other") < F.col("node")) & (F.count("*") > 1)
+    nodes = _both_ways(links).groupBy("node").agg(is_inner.alias("is_inner"))
+    return nodes.filter("is_inner").isEmpty()

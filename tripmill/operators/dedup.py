@@ -10,6 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmill.operators.joins import BROADCAST_LIMIT_BYTES, join_salted, size_in_bytes
+from tripmill.storage.workspace import checkpoint
+
 
 def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's least row by ``order``, nulls first and NaN last. Other columns break ties."""
@@ -74,12 +77,20 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys, *[F.isnull(name) for name in keys])
 
 
-def possibly_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def possibly_repeated(
+    rows: DataFrame, keys: Sequence[str], limit_bytes: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
     """All rows of the keys that occur more than once, found by counting key hashes.
 
     Colliding hashes may let a few single rows through. This narrows the input of costly
-    comparisons between copies, to which single rows make no difference.
+    comparisons between copies, to which single rows make no difference. While the repeated
+    hashes are few enough to broadcast, the rows themselves are not shuffled.
     """
     hashed = rows.withColumn("_key_hash", key_hash(keys))
-    repeated = hashed.groupBy("_key_hash").count().filter(F.col("count") > 1)
-    return hashed.join(repeated, "_key_hash", "left_semi").drop("_key_hash")
+    counts = hashed.groupBy("_key_hash").agg(F.count("*").alias("_copies"))
+    repeated = checkpoint(counts.filter(F.col("_copies") > 1))
+    if size_in_bytes(repeated) <= limit_bytes:
+        copies = hashed.join(F.broadcast(repeated), "_key_hash", "left_semi")
+    else:
+        copies = join_salted(hashed, repeated, "_key_hash", "_copies")
+    return copies.select(*rows.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.trips import fractional_duration, pickup_hour, speed_mph, whole_duration
 from tripmill.operators.joins import broadcast_if_small
-from tripmill.schema import LOCATION
+from tripmill.schema import DESTINATION, LOCATION, ORIGIN
 
 # Column prefixes of a trip's two ends.
 PICKUP, DROPOFF = "PU", "DO"
@@ -39,6 +39,17 @@ def add_zones(
     return rows.select([f"`{name}`" for name in columns])
 
 
+def with_unmatched_flag(rows: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add ``unmatched``: one of the row's locations is filled and absent from the lookup."""
+    known = broadcast_if_small(zones.select(LOCATION, F.lit(True).alias("known")))
+    rows = rows.withColumn("unmatched", F.lit(False))
+    for location in (ORIGIN, DESTINATION):
+        unmatched = F.col("unmatched") | (F.isnotnull(location) & F.isnull("known"))
+        joined = rows.join(known.withColumnRenamed(LOCATION, location), location, "left")
+        rows = joined.withColumn("unmatched", unmatched).drop("known")
+    return rows
+
+
 def enrich_keyed(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add zones, the duration in whole seconds, the hour, and the speed (null if undefined)."""
     return _add_measures(add_zones(trips, zones), whole_duration(), speed_mph())

@@ -1,27 +1,39 @@
-"""Join helpers that measure a side before they broadcast it."""
+"""Joins that stay balanced: a side is measured before it is broadcast, and hot keys are salted."""
 
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+# A hot key is split into parts of about this many rows.
+ROWS_PER_SALT = 250_000
+
+# At most this many keys are split. Any other then holds under 1/100,000 of the rows.
+_MAX_HOT_KEYS = 100_000
+
 _BYTES_PER_FIELD = 8
 
 
-def size_in_bytes(rows: DataFrame) -> int:
-    """Measure the rows with one aggregation: a word per field, plus the length of each text."""
-    row_size = F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1)).cast("long")
-    for field in rows.schema:
+def row_size(schema: StructType) -> Column:
+    """The bytes that a row takes: a word per field, plus the length of each text."""
+    size = F.lit(_BYTES_PER_FIELD * (len(schema) + 1)).cast("long")
+    for field in schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
-            row_size += F.zeroifnull(F.octet_length(field.name))
+            size += F.zeroifnull(F.octet_length(field.name))
         elif not isinstance(field.dataType, AtomicType):
-            row_size += F.zeroifnull(F.octet_length(F.to_json(field.name)))
-    return rows.agg(F.sum(row_size)).first()[0] or 0
+            size += F.zeroifnull(F.octet_length(F.to_json(field.name)))
+    return size
+
+
+def size_in_bytes(rows: DataFrame) -> int:
+    """Measure the rows with one aggregation."""
+    ((size,),) = rows.agg(F.sum(row_size(rows.schema))).collect()
+    return size or 0
 
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
@@ -32,6 +44,24 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     return F.broadcast(rows) if size_in_bytes(rows) <= limit_bytes else rows
 
 
+def join_salted(
+    rows: DataFrame, summary: DataFrame, key: str, count: str, rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """An inner join of rows with a summary that has one row per key and its ``count`` of rows.
+
+    The rows of a hot key are spread over several tasks, each with a copy of the key's summary.
+    """
+    salts = F.ceil(F.col(count) / rows_per_salt)
+    hot = summary.select(key, salts.alias("_salts")).filter(F.col("_salts") > 1)
+    hottest = F.broadcast(hot.orderBy(F.desc("_salts"), key).limit(_MAX_HOT_KEYS))
+    # The partition tells exact copies apart. Unlike a random number, it survives a task's retry.
+    spread = F.xxhash64(*rows.columns, F.spark_partition_id())
+    salt = F.when(F.isnotnull("_salts"), F.pmod(spread, "_salts")).otherwise(0)
+    salted = rows.join(hottest, key, "left").withColumn("_salt", salt)
+    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [key, "_salt"]).drop("_salt", "_salts")
+
+
 def join_nulls_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.sources.workspace import checkpoint
+from tripmill.storage.workspace import checkpoint
 
 NODES_PER_BLOCK = 1000
 
@@ -63,7 +63,8 @@ def _iterate(
 ) -> DataFrame:
     """New scores, given what reaches each node by a jump and from other blocks' old scores."""
     sources = scores.select(F.col("node").alias("source"), "score")
-    crossing = outer_steps.join(sources, "source").select("target", F.col("chance") * F.col("score"))
+    flow = F.col("chance") * F.col("score")
+    crossing = outer_steps.join(sources, "source").select("target", flow)
     inflow = (
         scores.select("node", F.lit(jump).alias("inflow"))
         .union(crossing)
@@ -75,7 +76,8 @@ def _iterate(
         .cogroup(inner_steps.groupBy("block"))
         .applyInArrow(_solve_block, "node long, score double")
     )
-    return scores.select("node", "out_weight", F.col("score").alias("previous")).join(solved, "node")
+    previous = scores.select("node", "out_weight", F.col("score").alias("previous"))
+    return previous.join(solved, "node")
 
 
 def _solve_block(inflow: pa.Table, steps: pa.Table) -> pa.Table:

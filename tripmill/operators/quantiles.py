@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import is_finite
 from tripmill.operators.joins import broadcast_if_small, join_nulls_equal
-from tripmill.sources.workspace import checkpoint
+from tripmill.storage.workspace import checkpoint
 
 SLICES_PER_RANGE = 4096
 MAX_SORTED_VALUES = 200_000
@@ -30,7 +30,7 @@ def exact_quantiles(
 
     Quantile p lies at zero-based position p(n-1). Between two values it is interpolated linearly,
     or else it is the lower one. No task sorts more than ``max_sorted`` values of a range.
-    The rows are read several times: checkpoint costly ones first.
+    The rows are read several times: store costly ones first.
     """
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     values = rows.select(*groups, F.col(column).alias("value")).filter(is_finite(value))

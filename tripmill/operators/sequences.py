@@ -1,83 +1,13 @@
-"""Operators over events in time order that never sort a whole group in one task.
-
-A group, such as the busiest zone, may hold a large part of all rows. Its windows are therefore cut
-into blocks, and only the little that a block must know of its neighbours crosses the border.
-"""
+"""Running figures over rows in order, without sorting a whole group in one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tripmill.functions.numbers import floor_to_multiple
-from tripmill.functions.times import MICROS_PER_SECOND, slot_start, utc_date
-
-# A block is this many times as long as the reach of its rows, so few rows lie near a border.
-_REACHES_PER_BLOCK = 12
-
-
-def count_neighbours(rows: DataFrame, groups: Sequence[str], time: str, seconds: int) -> DataFrame:
-    """Relate each row to the others of its group that are at most ``seconds`` away.
-
-    Adds ``has_neighbour`` and ``earlier_neighbours``. Equal times are put in some order, so the
-    sum of ``earlier_neighbours`` is the number of close pairs, although no pair is ever formed.
-    """
-    reach = seconds * MICROS_PER_SECOND
-    at = F.col("_at")
-
-    def block_of(micros: Column) -> Column:
-        return floor_to_multiple(micros, max(reach, 1) * _REACHES_PER_BLOCK)
-
-    blocks_in_reach = F.array_distinct(F.array(block_of(at - reach), block_of(at + reach)))
-    in_order = Window.partitionBy("_block", *groups).orderBy(at)
-    # Frames that start at the block's first row are kept up to date row by row,
-    # whereas Spark would recount a sliding frame for every row.
-    out_of_reach = F.count("*").over(in_order.rangeBetween(Window.unboundedPreceding, -reach - 1))
-    earlier = F.row_number().over(in_order) - 1 - out_of_reach
-    followed = F.coalesce(F.lead(at).over(in_order) - at <= reach, F.lit(False))
-    return (
-        rows.withColumn("_at", F.unix_micros(time))
-        .withColumn("_block", F.explode(blocks_in_reach))
-        .withColumns({"earlier_neighbours": earlier, "_followed": followed})
-        .filter(F.col("_block") == block_of(at))
-        .withColumn("has_neighbour", (F.col("earlier_neighbours") > 0) | F.col("_followed"))
-        .drop("_at", "_block", "_followed")
-    )
-
-
-def wait_for_next(events: DataFrame, group: str, max_seconds: int) -> DataFrame:
-    """An as-of join within one table of (group, ``time``, ``is_target``).
+from tripmill.functions.times import slot_start, utc_date
 
-    Returns (group, time, ``waiting``, ``wait_seconds``): how many rows that are no target lie at
-    that time, and how long it is until the group's first strictly later target. The wait is null
-    if there is none within ``max_seconds``.
-    """
-    reach = max_seconds * MICROS_PER_SECOND
-    at, block, is_target = F.col("at"), F.col("block"), F.col("is_target")
-    own = F.struct(block, at.alias("place"))
-    # A target also closes the block before its own, where all such copies collapse into one row.
-    closing = F.struct((block - reach).alias("block"), block.alias("place"))
-    places = F.when(is_target, F.array(own, closing)).otherwise(F.array(own))
-    instants = (
-        events.withColumn("at", F.unix_micros("time"))
-        .withColumn("block", floor_to_multiple(at, reach))
-        .select(group, "at", "is_target", F.inline(places))
-        .groupBy("place", "block", group)
-        .agg(F.min(F.when(is_target, at)).alias("target"), F.count_if(~is_target).alias("waiting"))
-    )
-    latest_first = Window.partitionBy("block", group).orderBy(F.desc("place"))
-    next_target = F.min("target").over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
-    wait = F.col("next_target") - F.col("place")
-    return (
-        instants.withColumn("next_target", next_target)
-        .filter(F.col("waiting") > 0)
-        .select(
-            group,
-            F.timestamp_micros("place").alias("time"),
-            "waiting",
-            F.when(wait <= reach, wait / MICROS_PER_SECOND).alias("wait_seconds"),
-        )
-    )
+_SECONDS_PER_SLOT = 10
 
 
 def daily_peak_overlap(intervals: DataFrame, start: str, end: str) -> DataFrame:
@@ -85,7 +15,7 @@ def daily_peak_overlap(intervals: DataFrame, start: str, end: str) -> DataFrame:
 
     Returns (date, ``starts``, ``peak``, ``peak_at``), where the peak is taken over that date's
     start times. An interval includes its start, excludes its end and must not be empty. Instants
-    are folded into minutes and minutes into days, so the last running sum sees one row per day.
+    are folded into short slots and slots into days, so the last running sum sees one row per day.
     """
     changes = F.array(
         F.struct(F.col(start).alias("span"), F.lit(1).alias("change")),
@@ -97,13 +27,14 @@ def daily_peak_overlap(intervals: DataFrame, start: str, end: str) -> DataFrame:
         .agg(F.sum("change").alias("net"), F.count_if(F.col("change") > 0).alias("starts"))
         .withColumns({"peak": F.when(F.col("starts") > 0, F.col("net")), "peak_at": F.col("span")})
     )
-    days = _fold_spans(_fold_spans(instants, slot_start("span", 60)), utc_date("span"))
+    slots = _fold_spans(instants, slot_start("span", _SECONDS_PER_SLOT))
+    days = _fold_spans(slots, utc_date("span"))
     peak = _open_before(Window.orderBy("span")) + F.col("peak")
     peaks = days.select(F.col("span").alias("date"), "starts", peak.alias("peak"), "peak_at")
     return peaks.filter(F.col("starts") > 0)
 
 
-def _open_before(in_order: Window) -> Column:
+def _open_before(in_order: WindowSpec) -> Column:
     return F.sum("net").over(in_order) - F.col("net")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripmill.operators.dedup import least_per_key
 from tripmill.operators.joins import BROADCAST_LIMIT_BYTES, size_in_bytes
-from tripmill.sources.workspace import checkpoint
+from tripmill.storage.workspace import checkpoint
 
 PATH_SCHEMA = "source long, target long, cost long, hops int"
 
@@ -44,7 +44,8 @@ def _paths_by_joins(edges: DataFrame) -> DataFrame:
             .filter(F.col("source") != F.col("next"))
             .select("source", "next", F.col("cost") + F.col("next_cost"), F.lit(hops + 1))
         )
-        paths = checkpoint(least_per_key(paths.union(longer), ["source", "target"], ["cost", "hops"]))
+        cheapest = least_per_key(paths.union(longer), ["source", "target"], ["cost", "hops"])
+        paths = checkpoint(cheapest)
 
 
 def _paths_by_source(edges: DataFrame) -> DataFrame:

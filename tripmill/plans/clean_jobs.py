@@ -20,10 +20,10 @@ from tripmill.runs.parsing import BATCH, COUNT_METRICS, KEYED
 from tripmill.runs.recorder import RunRecorder
 from tripmill.sources.deliveries import read_all_columns, read_canonical
 from tripmill.sources.layouts import ALL_PARQUET
-from tripmill.sources.sinks import write_parquet
 from tripmill.sources.tables import CURRENT_TRIPS, LEGACY_TRIPS, read_table
-from tripmill.sources.workspace import checkpoint, work_folder
 from tripmill.sources.zones import read_zone_csv, write_zone_csv
+from tripmill.storage.sinks import append_parquet, replace_parquet
+from tripmill.storage.workspace import materialize, work_folder
 
 
 @dataclass(frozen=True)
@@ -37,14 +37,19 @@ class JobResult:
 
 @dataclass(frozen=True)
 class CleanJob:
-    """A cleaning job, made of its steps. ``dataclasses.replace`` gives a variant."""
+    """A cleaning job, made of its steps. ``dataclasses.replace`` gives a variant.
+
+    Set ``custom_transform`` if the transformation runs Python code. Its steps are then always
+    timed one by one, and the report gives that step's time as ``udf_sec``.
+    """
 
     profile: str
     read_trips: Callable[[SparkSession, str, Sequence[str]], DataFrame]
     read_zones: Callable[[SparkSession, str], DataFrame]
     cleanse: Callable[[DataFrame], DataFrame]
     transform: Callable[[DataFrame, DataFrame], DataFrame]
-    save_mode: str
+    export: Callable[[DataFrame, str], None]
+    custom_transform: bool = False
 
     def run(
         self,
@@ -58,7 +63,8 @@ class CleanJob:
     ) -> JobResult:
         """Clean the deliveries directly in ``trip_folder`` whose names match ``patterns``."""
         recorder = RunRecorder(spark, self.profile)
-        finish = checkpoint if time_steps else lambda rows: rows
+        time_steps = time_steps or self.custom_transform
+        finish = materialize if time_steps else lambda rows: rows
         with recorder.step("ingest"):
             raw = self.read_trips(spark, trip_folder, patterns)
             zones = self.read_zones(spark, zone_csv)
@@ -66,10 +72,10 @@ class CleanJob:
             raw = finish(raw)
         with recorder.step("cleanse"):
             clean = finish(recorder.count_in_passing("clean", self.cleanse(raw)))
-        with recorder.step("transform_join_udf"):
+        with recorder.step("transform_join_udf", custom_code=self.custom_transform):
             final = finish(recorder.count_in_passing("final", self.transform(clean, zones)))
         with recorder.step("export"):
-            write_parquet(final, output_folder, self.save_mode)
+            self.export(final, output_folder)
         report = recorder.write(report_path, single_pass=not time_steps)
         exported = spark.read.schema(final.schema).parquet(output_folder)
         return JobResult(exported, report, report_path)
@@ -82,7 +88,7 @@ KEYED_JOB = CleanJob(
     read_zones=read_zone_csv,
     cleanse=clean_trips,
     transform=enrich_keyed,
-    save_mode="overwrite",
+    export=replace_parquet,
 )
 
 # All source columns, each file cleansed by itself. Every run adds to the output.
@@ -92,7 +98,7 @@ BATCH_JOB = CleanJob(
     read_zones=partial(read_zone_csv, strict=True),
     cleanse=clean_by_file,
     transform=enrich_batch,
-    save_mode="append",
+    export=append_parquet,
 )
 
 

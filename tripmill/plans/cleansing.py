@@ -9,9 +9,9 @@ from tripmill.functions.trips import fractional_duration
 from tripmill.operators.cleanse import clean_by_file, clean_trips, with_reject_reason
 from tripmill.operators.dedup import any_per_key, distinct_within_batches
 from tripmill.schema import CANONICAL, KEY_BY_TIME
-from tripmill.sources.sinks import write_parquet
 from tripmill.sources.tables import read_table
-from tripmill.sources.workspace import work_folder
+from tripmill.storage.sinks import write_parquet
+from tripmill.storage.workspace import work_folder
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ def clean_with_quarantine(trips: DataFrame, output_folder: str) -> SortedTrips:
     """
     outcome = F.when(F.isnull("reason"), "clean").otherwise("quarantine")
     judged = with_reject_reason(trips).withColumn("outcome", outcome)
-    write_parquet(judged, output_folder, partition_by="outcome", rebalance=False)
+    write_parquet(judged, output_folder, partition_by="outcome")
 
     stored = trips.sparkSession.read.schema(judged.schema).parquet(output_folder)
     clean = stored.filter(F.col("outcome") == "clean").drop("outcome", "reason")

@@ -12,10 +12,10 @@ from tripmill.functions.trips import is_valid
 from tripmill.operators.cleanse import clean_trips
 from tripmill.operators.dedup import greatest_per_key
 from tripmill.schema import CANONICAL, CORRECTION_SCHEMA, KEY_BY_TIME, PICKUP_TIME
-from tripmill.sources.sinks import write_parquet
-from tripmill.sources.stored_table import StoredTable, by_month
 from tripmill.sources.tables import read_table
-from tripmill.sources.workspace import work_folder
+from tripmill.storage.sinks import append_parquet
+from tripmill.storage.stored_table import StoredTable, by_month
+from tripmill.storage.workspace import work_folder
 
 
 def is_voided() -> Column:
@@ -44,9 +44,10 @@ def merge_corrections(
     The other corrections are added to ``quarantine_folder``, if one is given.
     """
     if quarantine_folder:
-        write_parquet(corrections.filter(~is_usable()), quarantine_folder, mode="append")
+        append_parquet(corrections.filter(~is_usable()), quarantine_folder)
     _version_table(corrections.sparkSession, table_folder).merge(
         corrections.filter(is_usable()),
+        KEY_BY_TIME,
         lambda versions: greatest_per_key(versions, KEY_BY_TIME, ("issued_at", "correction_id")),
     )
 

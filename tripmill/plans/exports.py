@@ -8,15 +8,15 @@ from tripmill.operators.cleanse import clean_trips, valid_trips
 from tripmill.schema import DISTANCE, PICKUP_TIME, SOURCE_FILE
 from tripmill.sources.deliveries import read_canonical
 from tripmill.sources.layouts import ALL_PARQUET
-from tripmill.sources.sinks import write_parquet
 from tripmill.sources.tables import CURRENT_TRIPS, LEGACY_TRIPS, read_table
-from tripmill.sources.workspace import work_folder
+from tripmill.storage.sinks import append_parquet, even_files, replace_parquet
+from tripmill.storage.workspace import work_folder
 
 
 def publish_by_month(trips: DataFrame, output_folder: str) -> DataFrame:
     """Replace the folder's table by the trips, one subfolder per UTC pickup month, and open it."""
     labelled = trips.withColumn("pickup_month", month_text(utc_date(PICKUP_TIME)))
-    write_parquet(labelled, output_folder, mode="overwrite", partition_by="pickup_month")
+    replace_parquet(even_files(labelled, "pickup_month"), output_folder, "pickup_month")
     return trips.sparkSession.read.schema(labelled.schema).parquet(output_folder)
 
 
@@ -31,7 +31,7 @@ def append_valid_trips(
     Whatever their layout, they are stored in the canonical columns and source_file.
     """
     valid = valid_trips(read_canonical(spark, trip_folder, patterns, with_source_file=True))
-    write_parquet(valid, output_folder, mode="append")
+    append_parquet(valid, output_folder)
     return spark.read.schema(valid.schema).parquet(output_folder)
 
 

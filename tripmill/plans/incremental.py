@@ -6,26 +6,22 @@ deliveries are committed together with their rows, so a stopped load can simply
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripmill.functions.trips import is_complete, is_positive
-from tripmill.operators.cleanse import key_survivors
-from tripmill.schema import CANONICAL_SCHEMA, PICKUP_TIME
-from tripmill.sources.deliveries import (
-    publish_delivery,
-    scan_canonical,
-    source_files_of,
-    stage_deliveries,
-)
+from tripmill.functions.trips import is_positive
+from tripmill.operators.cleanse import complete_trips, key_survivors
+from tripmill.schema import CANONICAL_SCHEMA, KEY_BY_TIME, PICKUP_TIME, SOURCE_FILE
+from tripmill.sources.deliveries import scan_canonical, source_files_of
 from tripmill.sources.layouts import group_by_layout, is_whole, list_deliveries
-from tripmill.sources.stored_table import StoredTable, by_month
 from tripmill.sources.tables import read_table
-from tripmill.sources.workspace import work_folder
+from tripmill.storage.stored_table import StoredTable, by_month
+from tripmill.storage.workspace import work_folder
 
 
 def load_new_deliveries(spark: SparkSession, trip_folder: str, table_folder: str) -> list[str]:
     """Merge the whole deliveries that the table has not seen into it, and return their names."""
     table = _survivor_table(spark, table_folder)
-    loaded = set(table.notes.get("loaded_files", ()))
+    loaded = _loaded_files(table)
     new = [
         delivery
         for delivery in list_deliveries(spark, trip_folder)
@@ -33,8 +29,20 @@ def load_new_deliveries(spark: SparkSession, trip_folder: str, table_folder: str
     ]
     names = [delivery.name for delivery in new]
     if new:
-        rows = scan_canonical(spark, group_by_layout(spark, new)).filter(is_complete())
-        table.merge(rows, key_survivors, notes={"loaded_files": sorted(loaded.union(names))})
+        _merge(table, scan_canonical(spark, group_by_layout(spark, new)), names)
+    return names
+
+
+def load_new_source_files(trips: DataFrame, table_folder: str) -> list[str]:
+    """``load_new_deliveries`` for a raw table that tells its deliveries apart by source_file.
+
+    The names go into the scan as a filter, so it skips the row groups of the files loaded before.
+    """
+    table = _survivor_table(trips.sparkSession, table_folder)
+    unseen = ~F.col(SOURCE_FILE).isin(_loaded_files(table))
+    names = source_files_of(trips.filter(unseen))
+    if names:
+        _merge(table, trips.filter(F.col(SOURCE_FILE).isin(names)), names)
     return names
 
 
@@ -43,6 +51,15 @@ def read_loaded_trips(spark: SparkSession, table_folder: str) -> DataFrame:
     return _survivor_table(spark, table_folder).read().filter(is_positive())
 
 
+def _merge(table: StoredTable, rows: DataFrame, names: list[str]) -> None:
+    notes = {"loaded_files": sorted(_loaded_files(table).union(names))}
+    table.merge(complete_trips(rows), KEY_BY_TIME, key_survivors, notes)
+
+
+def _loaded_files(table: StoredTable) -> set[str]:
+    return set(table.notes.get("loaded_files", ()))
+
+
 def _survivor_table(spark: SparkSession, table_folder: str) -> StoredTable:
     return StoredTable(spark, table_folder, CANONICAL_SCHEMA, by_month(PICKUP_TIME))
 
@@ -51,14 +68,8 @@ def incremental_clean_load(
     spark: SparkSession, tables_dir: str, second_run_from: str = "tripdata_2023-04"
 ) -> DataFrame:
     """Load the trips in three runs (the early files, the rest, nothing new) and read the table."""
-    folder = work_folder(spark, "incremental")
-    raw, table = f"{folder}/raw", f"{folder}/table"
+    table = work_folder(spark, "incremental")
     trips = read_table(spark, tables_dir, "trips")
-    staged = stage_deliveries(trips, raw, source_files_of(trips))
-    early = [name for name in staged if name < second_run_from]
-    later = [name for name in staged if name >= second_run_from]
-    for run, arrivals in enumerate([early, later, []]):
-        for number, name in enumerate(arrivals):
-            publish_delivery(spark, staged[name], raw, f"delivery-{run}-{number}.parquet")
-        load_new_deliveries(spark, raw, table)
+    for arrived in (trips.filter(F.col(SOURCE_FILE) < second_run_from), trips, trips):
+        load_new_source_files(arrived, table)
     return read_loaded_trips(spark, table)

@@ -4,16 +4,18 @@ import logging
 from collections.abc import Iterable
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.file_names import monthly_file_name
 from tripmill.operators.periods import ALL_MONTHS, distinct_months
 from tripmill.schema import SOURCE_FILE
-from tripmill.sources.deliveries import publish_delivery, stage_deliveries
-from tripmill.sources.layouts import is_whole, list_deliveries
+from tripmill.sources.layouts import SUCCESS_MARKER, is_whole, list_deliveries
 from tripmill.sources.tables import table_path
-from tripmill.sources.workspace import work_folder
+from tripmill.storage import files
+from tripmill.storage.sinks import write_parquet
+from tripmill.storage.workspace import work_folder
 
 logger = logging.getLogger(__name__)
 
@@ -31,32 +33,41 @@ def land_months(
     found = list_deliveries(spark, destination, names)
     statuses = {delivery.name: "skipped" for delivery in found if is_whole(spark, delivery)}
     wanted = [name for name in names if name not in statuses]
-    if wanted:
-        rows = published.filter(F.col(SOURCE_FILE).isin(wanted))
-        staged = stage_deliveries(rows, destination, wanted)
-        for name in wanted:
-            if name in staged:
-                publish_delivery(spark, staged[name], destination, name)
-                statuses[name] = "landed"
-            else:
-                logger.warning("%s is not published; going on without it", name)
-                statuses[name] = "missing"
+    staged = _stage(published, destination, wanted) if wanted else {}
+    for name in wanted:
+        if name in staged:
+            files.swap_in(spark, staged[name], f"{destination}/{name}")
+            # The marker comes last, because renaming a folder is not atomic on object stores.
+            files.write_text(spark, f"{destination}/{name}/{SUCCESS_MARKER}", "")
+            statuses[name] = "landed"
+        else:
+            logger.warning("%s is not published; going on without it", name)
+            statuses[name] = "missing"
     return {name: statuses[name] for name in names}
 
 
 def landing_report(spark: SparkSession, destination: str, statuses: dict[str, str]) -> DataFrame:
     """The statuses of a landing, with the number of rows now stored under each name."""
 
-    def line(name: str, status: str) -> DataFrame:
-        paths = [] if status == "missing" else [f"{destination}/{name}"]
-        stored = spark.read.schema(f"{SOURCE_FILE} string").parquet(*paths)
-        return stored.agg(
-            F.lit(name).alias("file_name"),
-            F.lit(status).alias("status"),
-            F.count("*").alias("row_count"),
-        )
+    def stored_rows(name: str) -> DataFrame:
+        stored = spark.read.schema(f"{SOURCE_FILE} string").parquet(f"{destination}/{name}")
+        return stored.select(F.lit(name), F.lit(statuses[name]), F.lit(1))
 
-    return reduce(DataFrame.unionByName, [line(*item) for item in statuses.items()])
+    months = pa.table({"file_name": list(statuses), "status": list(statuses.values())})
+    no_rows = spark.createDataFrame(months).withColumn("rows", F.lit(0))
+    present = [stored_rows(name) for name, status in statuses.items() if status != "missing"]
+    rows = reduce(DataFrame.union, present, no_rows)
+    return rows.groupBy("file_name", "status").agg(F.sum("rows").alias("row_count"))
+
+
+def _stage(published: DataFrame, destination: str, names: list[str]) -> dict[str, str]:
+    """Write the named files' rows to hidden folders, in one pass and without a shuffle."""
+    spark = published.sparkSession
+    staging = f"{files.make_temporary_folder(spark, destination, '_staging')}/deliveries"
+    rows = published.filter(F.col(SOURCE_FILE).isin(names))
+    write_parquet(rows.withColumn("delivery", F.col(SOURCE_FILE)), staging, partition_by="delivery")
+    written = files.list_folder(spark, staging)
+    return {entry.name.removeprefix("delivery="): entry.path for entry in written}
 
 
 def monthly_files_landing(spark: SparkSession, tables_dir: str, year: int = 2023) -> DataFrame:

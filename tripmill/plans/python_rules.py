@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tripmill.functions.numbers import is_finite, ratio
+from tripmill.functions.numbers import if_finite, ratio
 from tripmill.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR
 from tripmill.functions.trips import fractional_duration, speed_mph, whole_duration
 from tripmill.operators.custom_code import (
@@ -94,7 +94,7 @@ def measure_speed_methods(trips: DataFrame, repeats: int = 2) -> DataFrame:
         "row_function": row_function(speed_of_row)(*inputs),
         "column_function": column_function(speed_of_columns)(*inputs),
     }
-    finite = F.when(is_finite(F.col("speed")), F.col("speed"))
+    finite = if_finite(F.col("speed"))
     best = {}
     for method, speed in methods.items():
         timings = []

@@ -6,9 +6,9 @@ from tripmill.functions.file_names import folder_label, folder_label_of
 from tripmill.operators.cleanse import clean_by_file
 from tripmill.schema import SOURCE_FILE, TRIP_SCHEMA
 from tripmill.sources.deliveries import source_files_of
-from tripmill.sources.stored_table import StoredTable
 from tripmill.sources.tables import read_table
-from tripmill.sources.workspace import work_folder
+from tripmill.storage.stored_table import StoredTable
+from tripmill.storage.workspace import work_folder
 
 
 def store_files(trips: DataFrame, table_folder: str) -> None:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tripmill.operators.dedup import greatest_per_key
 from tripmill.schema import LOCATION, ROUTE
-from tripmill.sources.sinks import write_parquet
 from tripmill.sources.tables import read_table
-from tripmill.sources.workspace import work_folder
 from tripmill.sources.zones import check_zone_lines
+from tripmill.storage.sinks import append_parquet, write_parquet
+from tripmill.storage.workspace import work_folder
 
 
 def merge_edition(
@@ -21,7 +21,7 @@ def merge_edition(
     """
     checked = check_zone_lines(lines)
     rejected = checked.filter(F.isnull(LOCATION)).select("line_no", "line_text", "status")
-    write_parquet(rejected, quarantine_folder, mode="append")
+    append_parquet(rejected, quarantine_folder)
 
     texts = F.struct("Borough", "Zone")
     good = checked.filter(F.isnotnull(LOCATION)).select(LOCATION, "line_no", texts.alias("new"))

@@ -7,17 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tripmill.functions.file_names import month_of_file
-from tripmill.functions.numbers import is_finite
+from tripmill.functions.numbers import if_finite, is_finite
 from tripmill.functions.times import month_text, utc_month
 from tripmill.functions.trips import is_complete, is_positive, is_valid
-from tripmill.operators.joins import broadcast_if_small
+from tripmill.operators.enrich import with_unmatched_flag
 from tripmill.schema import (
     CANONICAL,
     CANONICAL_TYPES,
-    DESTINATION,
     DROPOFF_TIME,
-    LOCATION,
-    ORIGIN,
     PICKUP_TIME,
     SOURCE_FILE,
     TIMES,
@@ -71,16 +68,10 @@ def months_by_file(trips: DataFrame) -> DataFrame:
 
 def cleansing_funnel(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Per file, the rows that each rule of the batch cleansing removes, and the doubtful rest."""
-    known = broadcast_if_small(zones.select(LOCATION, F.lit(True).alias("known")))
-    versions = (
-        trips.groupBy(*trips.columns)
-        .agg(F.count("*").alias("copies"))
-        .join(known.toDF(ORIGIN, "origin_known"), ORIGIN, "left")
-        .join(known.toDF(DESTINATION, "destination_known"), DESTINATION, "left")
-    )
+    counted = trips.groupBy(*trips.columns).agg(F.count("*").alias("copies"))
+    versions = with_unmatched_flag(counted, zones)
     copies = F.col("copies")
     no_duration = F.col(DROPOFF_TIME) <= F.col(PICKUP_TIME)
-    unmatched = F.isnull("origin_known") | F.isnull("destination_known")
     return versions.groupBy(SOURCE_FILE).agg(
         F.sum(copies).alias("raw_rows"),
         _sum_if(~is_complete(), copies).alias("incomplete_rows"),
@@ -88,7 +79,7 @@ def cleansing_funnel(trips: DataFrame, zones: DataFrame) -> DataFrame:
         F.count_if(is_complete() & ~is_positive()).alias("not_positive_rows"),
         F.count_if(is_valid()).alias("clean_rows"),
         F.count_if(is_valid() & no_duration).alias("no_duration_rows"),
-        F.count_if(is_valid() & unmatched).alias("unmatched_rows"),
+        F.count_if(is_valid() & F.col("unmatched")).alias("unmatched_rows"),
     )
 
 
@@ -110,7 +101,8 @@ def profile_columns(rows: DataFrame, group: str, columns: Sequence[str]) -> Data
     cells = F.array([cell(place, name) for place, name in enumerate(columns)])
     histograms = rows.select(group, F.inline(cells)).groupBy(group, "place", "value", "integer")
     value, count = F.col("value"), F.col("count")
-    finite = F.when(is_finite(value), value)
+    finite = if_finite(value)
+    mean = F.try_divide(F.sum(finite * count), _sum_if(is_finite(value), count))
     column_name = F.get(F.lit(list(columns)), "place").alias("column_name")
     return (
         histograms.count()
@@ -123,7 +115,7 @@ def profile_columns(rows: DataFrame, group: str, columns: Sequence[str]) -> Data
             F.count(finite).alias("distinct_count"),
             F.min(finite).alias("min_value"),
             F.max(finite).alias("max_value"),
-            F.try_divide(F.sum(finite * count), _sum_if(is_finite(value), count)).alias("mean_value"),
+            mean.alias("mean_value"),
         )
     )
 

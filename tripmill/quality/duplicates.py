@@ -7,10 +7,16 @@ narrow the table to the repeated keys, and only compare those few rows column by
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.functions.trips import is_complete, is_positive
-from tripmill.operators.cleanse import clean_by_file, clean_movements, clean_trips, valid_trips
-from tripmill.operators.components import proximity_clusters
+from tripmill.functions.trips import is_positive
+from tripmill.operators.cleanse import (
+    clean_by_file,
+    clean_movements,
+    clean_trips,
+    complete_trips,
+    valid_trips,
+)
 from tripmill.operators.dedup import possibly_repeated
+from tripmill.operators.proximity import proximity_clusters
 from tripmill.schema import (
     CANONICAL,
     DROPOFF_TIME,
@@ -24,7 +30,7 @@ from tripmill.schema import (
     VENDOR,
 )
 from tripmill.sources.tables import read_table
-from tripmill.sources.workspace import checkpoint
+from tripmill.storage.workspace import materialize
 
 
 def key_conflicts(trips: DataFrame) -> DataFrame:
@@ -92,8 +98,8 @@ def gap_breakdown(trips: DataFrame) -> DataFrame:
 
 
 def row_differences(trips: DataFrame) -> DataFrame:
-    """The canonical rows that the keyed and the batch cleansing keep a different number of times."""
-    copies = checkpoint(_copies(trips))
+    """The canonical rows that the two cleansings keep a different number of times."""
+    copies = materialize(_copies(trips))
     keyed = clean_trips(copies).withColumn("is_keyed", F.lit(True))
     batch = clean_by_file(copies).select(*CANONICAL, F.lit(False).alias("is_keyed"))
     return (
@@ -115,11 +121,11 @@ def resent_trips(clean: DataFrame, seconds: int = 30) -> DataFrame:
     """
     times = clean.select(*TRIP_KEY, DROPOFF_TIME)
     clustered = proximity_clusters(times, [VENDOR, *ROUTE], PICKUP_TIME, DROPOFF_TIME, seconds)
-    return clustered.select(*TRIP_KEY, F.col("cluster_start").alias("cluster_pickup"), "cluster_size")
+    return clustered.drop(DROPOFF_TIME).withColumnRenamed("cluster_start", "cluster_pickup")
 
 
 def _copies(trips: DataFrame) -> DataFrame:
-    return possibly_repeated(trips.filter(is_complete()), TRIP_KEY)
+    return possibly_repeated(complete_trips(trips), TRIP_KEY)
 
 
 def duplicate_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Values that pass the cleansing rules and are still wrong: unknown places, odd speeds, new units."""
+"""Values that pass the cleansing and are still wrong: unknown places, odd speeds, new units."""
 
 from collections.abc import Sequence
 from itertools import pairwise
@@ -22,7 +22,7 @@ from tripmill.schema import (
     VENDOR,
 )
 from tripmill.sources.tables import read_table
-from tripmill.sources.workspace import checkpoint
+from tripmill.storage.workspace import checkpoint, materialize
 
 # Upper bounds of the distance bins, in miles; one more bin takes the longer trips.
 DISTANCE_BOUNDS = (1.0, 2.0, 5.0, 10.0)
@@ -51,7 +51,7 @@ def speed_outliers(clean: DataFrame, min_trips: int = 10, fence: float = 1.5) ->
     """
     speed, q1, q3 = F.col("avg_speed_mph"), F.col("q1_mph"), F.col("q3_mph")
     timed = clean.select(*TRIP_KEY, speed_mph().alias("avg_speed_mph"))
-    speeds = checkpoint(timed.filter(is_finite(speed)))
+    speeds = materialize(timed.filter(is_finite(speed)))
     quartiles = exact_quantiles(speeds, ROUTE, "avg_speed_mph", {"q1_mph": 0.25, "q3_mph": 0.75})
     judged_routes = checkpoint(quartiles.filter(F.col("value_count") >= min_trips))
     margin = fence * (q3 - q1)
@@ -70,8 +70,10 @@ def distance_drift(valid: DataFrame, bounds: Sequence[float] = DISTANCE_BOUNDS)
     1 if they share no bin.
     """
     distance = F.col(DISTANCE)
-    bins = pairwise([float("-inf"), *bounds, float("inf")])
-    shares = [F.count_if((distance > low) & (distance <= high)) / F.count("*") for low, high in bins]
+    shares = [
+        F.count_if((distance > low) & (distance <= high)) / F.count("*")
+        for low, high in pairwise([float("-inf"), *bounds, float("inf")])
+    ]
     histograms = valid.groupBy(VENDOR, SOURCE_FILE).agg(
         F.count("*").alias("trip_count"), F.array(shares).alias("shares")
     )

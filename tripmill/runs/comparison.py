@@ -14,7 +14,7 @@ from tripmill.runs.parsing import (
 )
 from tripmill.sources.reports import read_reports
 from tripmill.sources.tables import read_table, table_path
-from tripmill.sources.workspace import checkpoint, work_folder
+from tripmill.storage.workspace import checkpoint, work_folder
 
 COMPARED_METRICS = (*STEP_METRICS, *SUMMARY_METRICS)
 

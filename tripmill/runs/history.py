@@ -7,7 +7,7 @@ from tripmill.operators.quantiles import exact_quantiles
 from tripmill.operators.sequences import with_preceding
 from tripmill.runs.parsing import readable_reports
 from tripmill.sources.tables import read_table
-from tripmill.sources.workspace import checkpoint
+from tripmill.storage.workspace import checkpoint
 
 
 def step_statistics(reports: DataFrame) -> DataFrame:
@@ -44,6 +44,34 @@ def slowdown_alerts(reports: DataFrame, history: int = 5, factor: float = 2.0) -
     )
 
 
+def scaling_fits(reports: DataFrame, min_runs: int = 5) -> DataFrame:
+    """Per job and cluster, the least-squares line from a run's input rows to its total time.
+
+    ``fixed_seconds`` is what any run costs and ``seconds_per_million`` what more rows add. A low
+    ``r_squared`` says that the time depends on something else, such as retries. All three are null
+    if the runs had the same size.
+    """
+    seconds, millions = F.col("total_sec"), F.col("row_counts.raw") / 1_000_000
+    fit = {
+        "fixed_seconds": F.regr_intercept(seconds, millions),
+        "seconds_per_million": F.regr_slope(seconds, millions),
+        "r_squared": F.try_divide(
+            F.covar_pop(seconds, millions) ** 2, F.var_pop(seconds) * F.var_pop(millions)
+        ),
+    }
+    sizes_differ = F.min(millions) < F.max(millions)
+    return (
+        readable_reports(reports)
+        .filter((seconds > 0) & (millions > 0))
+        .groupBy("profile", "endpoint")
+        .agg(
+            F.count("*").alias("run_count"),
+            *[F.when(sizes_differ, figure).alias(name) for name, figure in fit.items()],
+        )
+        .filter(F.col("run_count") >= min_runs)
+    )
+
+
 def _with_cost(rows: DataFrame, seconds: Column, raw_rows: Column) -> DataFrame:
     measured = rows.filter((seconds > 0) & (raw_rows > 0))
     return measured.withColumn("cost", F.try_divide(seconds, raw_rows / 1_000_000))
@@ -62,3 +90,8 @@ def run_step_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_slowdown_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The collected runs that were over twice as slow as the five before them."""
     return slowdown_alerts(read_table(spark, tables_dir, "run_reports"))
+
+
+def run_scaling_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each job's fixed and per-row cost on each cluster, to predict how long a larger run takes."""
+    return scaling_fits(read_table(spark, tables_dir, "run_reports"))

@@ -7,7 +7,7 @@ from tripmill.functions.numbers import ratio
 from tripmill.functions.times import MICROS_PER_SECOND
 from tripmill.runs.parsing import SUMMARY_METRICS, parse_reports, readable_reports
 from tripmill.sources.tables import read_table
-from tripmill.sources.workspace import work_folder
+from tripmill.storage.workspace import work_folder
 
 # Reports give seconds to three decimals, so totals may differ by half a millisecond.
 TOTAL_TOLERANCE_SECONDS = 0.0005

@@ -60,6 +60,7 @@ def readable_reports(reports: DataFrame) -> DataFrame:
 def _report_columns(document: Column) -> list[Column]:
     steps = F.try_variant_get(document["timings_sec"], "$", "map<string, variant>")
     seconds = F.transform_values(steps, lambda _, value: _number(value))
+    endpoints = [_if_type(document[key], "STRING") for key in ("master", "address")]
     counts = {stage: _member(document["row_counts"], stage) for stage in STAGES}
 
     def resources(moment: str) -> Column:
@@ -68,7 +69,7 @@ def _report_columns(document: Column) -> list[Column]:
 
     columns = {
         "readable": document.isNotNull(),
-        "endpoint": F.coalesce(*[_if_type(document[key], "STRING") for key in ("master", "address")]),
+        "endpoint": F.coalesce(*endpoints),
         "timings_sec": F.map_filter(seconds, lambda _, value: value.isNotNull()),
         "udf_sec": _number(document["udf_sec"]),
         "total_sec": _number(document["total_sec"]),

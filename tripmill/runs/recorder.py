@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.sources import files
+from tripmill.storage import files
 
 try:
     import psutil
@@ -24,16 +24,19 @@ class RunRecorder:
         self._spark = spark
         self._profile = profile
         self._seconds: dict[str, float] = {}
+        self._custom_seconds = 0.0
         self._counts: dict[str, int] = {}
         self._observations: dict[str, Observation] = {}
         self._resources_before = _resource_use()
 
     @contextmanager
-    def step(self, name: str) -> Iterator[None]:
-        """Time the enclosed block as one step."""
+    def step(self, name: str, custom_code: bool = False) -> Iterator[None]:
+        """Time the enclosed block as one step, which may also count as time in custom code."""
         started = time.monotonic()
         yield
         self._seconds[name] = round(time.monotonic() - started, 3)
+        if custom_code:
+            self._custom_seconds += self._seconds[name]
 
     def count_now(self, stage: str, rows: DataFrame) -> None:
         """Count rows with a job of their own. For a plain Parquet scan, that reads footers only."""
@@ -51,7 +54,7 @@ class RunRecorder:
             "framework": self._profile,
             "master": self._spark.sparkContext.master,
             "timings_sec": self._seconds,
-            "udf_sec": 0.0,
+            "udf_sec": self._custom_seconds,
             "total_sec": round(sum(self._seconds.values()), 3),
             "row_counts": self._counts | observed,
             "resources": {"before": self._resources_before, "after": _resource_use()},

@@ -1 +1 @@
-"""Reading and writing: trip deliveries, the zone lookup, run reports and stored tables."""
+"""Readers for trip deliveries, the zone lookup, run reports and the standard tables."""

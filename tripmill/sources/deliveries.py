@@ -1,18 +1,14 @@
-"""Read trip deliveries of drifting layouts as one table, and split a table into deliveries."""
+"""Read trip deliveries of drifting layouts as one table."""
 
-import uuid
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StringType
 
-from tripmill.functions.file_names import folder_label, folder_label_of
 from tripmill.operators.conform import conform, wider_type
 from tripmill.schema import CANONICAL, CANONICAL_TYPES, SOURCE_FILE
-from tripmill.sources import files
-from tripmill.sources.layouts import ALL_PARQUET, SUCCESS_MARKER, Layout, find_layouts
-from tripmill.sources.sinks import write_parquet
+from tripmill.sources.layouts import ALL_PARQUET, Layout, find_layouts
 
 
 class MissingColumnError(ValueError):
@@ -71,32 +67,6 @@ def source_files_of(trips: DataFrame) -> list[str]:
     return sorted(name for (name,) in trips.select(SOURCE_FILE).distinct().collect())
 
 
-def stage_deliveries(trips: DataFrame, destination: str, names: Sequence[str]) -> dict[str, str]:
-    """Write one Parquet folder per source file, in one pass, to a hidden part of ``destination``.
-
-    Returns the folder of each of ``names`` that has rows, ready for ``publish_delivery``.
-    """
-    spark = trips.sparkSession
-    staging = f"{files.make_temporary_folder(spark, destination, '_staging')}/deliveries"
-    labelled = trips.withColumn("delivery", folder_label(SOURCE_FILE))
-    write_parquet(labelled, staging, partition_by="delivery")
-    written = {entry.name: entry.path for entry in files.list_folder(spark, staging)}
-    folders = {name: f"delivery={folder_label_of(name)}" for name in names}
-    return {name: written[folder] for name, folder in folders.items() if folder in written}
-
-
-def publish_delivery(spark: SparkSession, staged: str, destination: str, name: str) -> None:
-    """Move a staged delivery into place. A half-written one there is kept under a hidden name.
-
-    The marker is written last, because renaming a folder is not atomic on object stores.
-    """
-    target = f"{destination}/{name}"
-    if files.exists(spark, target):
-        files.rename(spark, target, f"{destination}/_incomplete-{name}-{uuid.uuid4().hex}")
-    files.rename(spark, staged, target)
-    files.write_text(spark, f"{target}/{SUCCESS_MARKER}", "")
-
-
 def _scan(spark: SparkSession, layout: Layout, with_source_file: bool) -> DataFrame:
     rows = layout.scan(spark)
     if with_source_file and layout.field(SOURCE_FILE) is None:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from tripmill.schema import struct_of
-from tripmill.sources.files import Entry, exists, list_folder, read_bytes
+from tripmill.storage.files import Entry, exists, list_folder, read_bytes
 
 ALL_PARQUET = ("*.parquet",)
 SUCCESS_MARKER = "_SUCCESS"

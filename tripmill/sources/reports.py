@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.schema import COLLECTED_REPORT_SCHEMA
-from tripmill.sources import files
+from tripmill.storage import files
 
 _IDS_PER_MILLISECOND = 1_000_000
 

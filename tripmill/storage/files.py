@@ -67,6 +67,20 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
+def hidden_sibling(spark: SparkSession, path: str, purpose: str) -> str:
+    """A free path next to the given one, named so that readers pass it over."""
+    file_system, location = _locate(spark, path)
+    parent, _, name = file_system.makeQualified(location).toString().rpartition("/")
+    return f"{parent}/_{purpose}-{name.replace('=', '-')}-{uuid.uuid4().hex}"
+
+
+def swap_in(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder into place. What was there is kept next to it as ``_replaced-*``."""
+    if exists(spark, target):
+        rename(spark, target, hidden_sibling(spark, target, "replaced"))
+    rename(spark, source, target)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, creating its folder if need be."""
     file_system, location = _locate(spark, path)

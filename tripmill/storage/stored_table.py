@@ -11,7 +11,7 @@ One job writes a table at a time. Files that a commit has named are never change
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmill.functions.times import month_text, utc_date
-from tripmill.sources import files
-from tripmill.sources.sinks import write_parquet
+from tripmill.operators.joins import BROADCAST_LIMIT_BYTES, join_nulls_equal, row_size
+from tripmill.storage import files
+from tripmill.storage.sinks import even_files, write_parquet
 
 
 def by_month(instant: str) -> Column:
@@ -56,30 +57,35 @@ class StoredTable:
         self, rows: DataFrame, labels: Collection[str] = (), notes: Mapping[str, Any] | None = None
     ) -> None:
         """Replace the partitions that ``rows`` fall in, and those in ``labels`` even if none do."""
-        write = f"data/{uuid.uuid4().hex}"
-        labelled = rows.select(*self._schema.names, self._partition.alias("partition"))
-        write_parquet(labelled, f"{self._path}/{write}", partition_by="partition")
-        folders = {label: folder for label, folder in self.folders.items() if label not in labels}
-        for entry in files.list_folder(self._spark, f"{self._path}/{write}"):
-            folders[entry.name.removeprefix("partition=")] = f"{write}/{entry.name}"
-        self._commit(folders, {**self.notes, **(notes or {})})
+        self._write(even_files(self._labelled(rows), "partition"), labels, notes)
 
     def merge(
         self,
         incoming: DataFrame,
+        keys: Sequence[str],
         resolve: Callable[[DataFrame], DataFrame],
         notes: Mapping[str, Any] | None = None,
+        limit_bytes: int = BROADCAST_LIMIT_BYTES,
     ) -> None:
         """Merge rows into the partitions they fall in; the others are neither read nor written.
 
-        ``resolve`` gets those partitions' stored rows together with the incoming ones and returns
-        the rows to store.
+        ``resolve`` reduces stored and incoming rows to one per key. If the incoming keys are few
+        enough to broadcast, the stored rows of other keys are copied without a shuffle.
         """
-        rows, touched = incoming.select(*self._schema.names), set()
-        if self.folders:
-            touched = {label for (label,) in rows.select(self._partition).distinct().collect()}
-            rows = self.read(touched).unionByName(rows)
-        self.replace(resolve(rows), touched, notes)
+        rows = incoming.select(*self._schema.names)
+        key_bytes = self._key_bytes(rows, keys) if self.folders else {}
+        if self.folders.keys().isdisjoint(key_bytes):
+            self.replace(resolve(rows), notes=notes)
+            return
+        stored = self.read(key_bytes)
+        if sum(key_bytes.values()) > limit_bytes:
+            self.replace(resolve(stored.unionByName(rows)), key_bytes, notes)
+            return
+        changed = F.broadcast(rows.select(*keys).distinct())
+        contested = join_nulls_equal(stored, changed, keys, "left_semi").unionByName(rows)
+        resolved = even_files(self._labelled(resolve(contested)), "partition")
+        others = self._labelled(join_nulls_equal(stored, changed, keys, "left_anti"))
+        self._write(others.unionByName(resolved), key_bytes, notes)
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and abandoned writes, for a retention policy to expire."""
@@ -91,6 +97,24 @@ class StoredTable:
             if f"data/{write.name}/{partition.name}" not in current
         ]
 
+    def _key_bytes(self, rows: DataFrame, keys: Sequence[str]) -> dict[str, int]:
+        """The partitions that the rows fall in, each with the size of its rows' keys."""
+        size = F.sum(row_size(rows.select(*keys).schema))
+        return dict(rows.groupBy(self._partition).agg(size).collect())
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self._schema.names, self._partition.alias("partition"))
+
+    def _write(
+        self, labelled: DataFrame, labels: Collection[str], notes: Mapping[str, Any] | None
+    ) -> None:
+        write = f"data/{uuid.uuid4().hex}"
+        write_parquet(labelled, f"{self._path}/{write}", partition_by="partition")
+        folders = {label: folder for label, folder in self.folders.items() if label not in labels}
+        for entry in files.list_folder(self._spark, f"{self._path}/{write}"):
+            folders[entry.name.removeprefix("partition=")] = f"{write}/{entry.name}"
+        self._commit(folders, {**self.notes, **(notes or {})})
+
     def _commit(self, folders: dict[str, str], notes: dict[str, Any]) -> None:
         version = self.version + 1
         commit = {"version": version, "folders": folders, "notes": notes}

@@ -9,7 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmill.sources import files
+from tripmill.storage import files
+from tripmill.storage.sinks import write_parquet
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,6 +37,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """``checkpoint`` for many rows: as Parquet, so that later passes read only what they need."""
+    table = f"{work_folder(rows.sparkSession, 'intermediate')}/rows"
+    write_parquet(rows, table)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the length of a block. Their lineage stays."""

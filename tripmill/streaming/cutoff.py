@@ -7,35 +7,29 @@ counts. It moves only on believable times, and trips outside it go to a side fol
     <output>/counts                  a stored table of (PULocationID, window_start, trip_count)
     <output>/set_aside/batch=<id>    whole rows, with the reason 'late' or 'future'
 
-Nothing is held between batches, and a batch only reads the months that are still open.
+Nothing is held between batches, and a batch only reads the months that are still open. Source
+files that share a batch are judged in the order of their names, so catching up after an outage
+closes the same hours as taking them one by one.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, TimestampType
 
 from tripmill.functions.file_names import month_of_file
+from tripmill.functions.numbers import floor_to_multiple
 from tripmill.functions.times import SECONDS_PER_HOUR, slot_start, utc_date
 from tripmill.operators.cleanse import valid_trips
-from tripmill.schema import (
-    CANONICAL,
-    CANONICAL_TYPES,
-    ORIGIN,
-    PICKUP_TIME,
-    SOURCE_FILE,
-    TRIP_SCHEMA,
-    struct_of,
-)
-from tripmill.sources import files
-from tripmill.sources.deliveries import publish_delivery, source_files_of, stage_deliveries
-from tripmill.sources.sinks import write_parquet
-from tripmill.sources.stored_table import StoredTable, by_month
-from tripmill.sources.tables import read_table
-from tripmill.sources.workspace import cached, work_folder
-from tripmill.streaming.runtime import StreamTarget, stream_deliveries
+from tripmill.operators.joins import broadcast_if_small
+from tripmill.schema import CANONICAL, CANONICAL_TYPES, ORIGIN, PICKUP_TIME, SOURCE_FILE, struct_of
+from tripmill.storage import files
+from tripmill.storage.sinks import replace_parquet
+from tripmill.storage.stored_table import StoredTable, by_month
+from tripmill.storage.workspace import cached
+from tripmill.streaming.runtime import StreamTarget, stream_table
 
 ALLOWED_DELAY = timedelta(days=3)
 
@@ -44,6 +38,7 @@ COUNT_SCHEMA = struct_of(
 )
 SET_ASIDE_SCHEMA = struct_of(CANONICAL_TYPES | {SOURCE_FILE: StringType(), "reason": StringType()})
 
+_COUNT_KEY = (ORIGIN, "window_start")
 _NOTHING_CLOSED = -(2**62)
 
 
@@ -65,21 +60,17 @@ def count_batch(
     if batch_id <= table.notes.get("batch_id", -1):
         return
     closed_before = table.notes.get("closed_before", _NOTHING_CLOSED)
-    is_late = F.unix_seconds(PICKUP_TIME) < closed_before
-    judged = valid.withColumn("reason", F.when(_is_from_future(), "future").when(is_late, "late"))
-    set_aside = f"{output_folder}/set_aside/batch={batch_id}"
-    write_parquet(judged.filter(F.isnotnull("reason")), set_aside, mode="overwrite")
-
-    accepted = judged.filter(F.isnull("reason"))
-    hours = accepted.groupBy(ORIGIN, _pickup_window()).agg(
-        F.count("*").alias("trip_count"), F.max(F.unix_seconds(PICKUP_TIME)).alias("newest")
-    )
-    with cached(hours):
-        (newest,) = hours.agg(F.max("newest")).first()
-        if newest is not None:
-            limit = newest - int(allowed_delay.total_seconds())
-            closed_before = max(closed_before, limit - limit % SECONDS_PER_HOUR)
-        table.merge(hours, _add_up, notes={"batch_id": batch_id, "closed_before": closed_before})
+    is_late = F.unix_seconds(PICKUP_TIME) < F.col("before_file")
+    reason = F.when(_is_from_future(), "future").when(is_late, "late")
+    with cached(_file_cutoffs(valid, closed_before, allowed_delay)) as cutoffs:
+        judged = valid.join(broadcast_if_small(cutoffs), SOURCE_FILE).withColumn("reason", reason)
+        set_aside = judged.filter(F.isnotnull("reason")).select(*SET_ASIDE_SCHEMA.names)
+        replace_parquet(set_aside, f"{output_folder}/set_aside/batch={batch_id}")
+
+        accepted = judged.filter(F.isnull("reason"))
+        counts = accepted.select(ORIGIN, _pickup_window(), F.lit(1).alias("trip_count"))
+        (cutoff,) = cutoffs.agg(F.coalesce(F.max("after_file"), F.lit(closed_before))).first()
+        table.merge(counts, _COUNT_KEY, _add_up, {"batch_id": batch_id, "closed_before": cutoff})
 
 
 def read_set_aside(spark: SparkSession, output_folder: str) -> DataFrame:
@@ -96,7 +87,7 @@ def read_hours(spark: SparkSession, output_folder: str) -> DataFrame:
     return (
         table.read()
         .unionByName(set_aside, allowMissingColumns=True)
-        .groupBy(ORIGIN, "window_start")
+        .groupBy(*_COUNT_KEY)
         .agg(
             F.zeroifnull(F.sum("trip_count")).alias("trip_count"),
             F.count_if(F.col("reason") == "late").alias("late_trips"),
@@ -106,8 +97,21 @@ def read_hours(spark: SparkSession, output_folder: str) -> DataFrame:
     )
 
 
+def _file_cutoffs(valid: DataFrame, closed_before: int, allowed_delay: timedelta) -> DataFrame:
+    """One row per source file of a batch, with the cutoff before and after it in epoch seconds."""
+    newest = F.max(F.when(~_is_from_future(), F.unix_seconds(PICKUP_TIME)))
+    closes = floor_to_multiple(newest - int(allowed_delay.total_seconds()), SECONDS_PER_HOUR)
+    by_name = Window.orderBy(SOURCE_FILE)
+    return (
+        valid.groupBy(SOURCE_FILE)
+        .agg(F.greatest(closes, F.lit(closed_before)).alias("after_file"))
+        .withColumn("after_file", F.max("after_file").over(by_name))
+        .withColumn("before_file", F.lag("after_file", default=closed_before).over(by_name))
+    )
+
+
 def _is_from_future() -> Column:
-    """The pickup is over a day after its file's month or, for a file of another name, after today."""
+    """The pickup is over a day after its file's month or, if the name has none, after today."""
     last_day = F.coalesce(F.last_day(month_of_file(SOURCE_FILE)), utc_date(F.current_timestamp()))
     return F.datediff(utc_date(PICKUP_TIME), last_day) > 1
 
@@ -117,7 +121,7 @@ def _pickup_window() -> Column:
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(ORIGIN, "window_start").agg(F.sum("trip_count").alias("trip_count"))
+    return counts.groupBy(*_COUNT_KEY).agg(F.sum("trip_count").alias("trip_count"))
 
 
 def _count_table(spark: SparkSession, output_folder: str) -> StoredTable:
@@ -127,12 +131,8 @@ def _count_table(spark: SparkSession, output_folder: str) -> StoredTable:
 def stream_late_trip_cutoff(
     spark: SparkSession, tables_dir: str, allowed_delay: timedelta = ALLOWED_DELAY
 ) -> DataFrame:
-    """Replay the trips file by file, to see what an allowed delay counts and what it sets aside."""
-    inbox, target = work_folder(spark, "inbox"), StreamTarget.temporary(spark, "cutoff")
-    trips = read_table(spark, tables_dir, "trips")
-    staged = stage_deliveries(trips, inbox, source_files_of(trips))
-    arriving = stream_deliveries(spark, inbox, TRIP_SCHEMA)
-    for number, delivery in enumerate(staged.values()):
-        publish_delivery(spark, delivery, inbox, f"delivery-{number}.parquet")
-        start_closing_hours(arriving, target, allowed_delay).awaitTermination()
+    """Stream the trips, to see what an allowed delay counts and what it sets aside."""
+    target = StreamTarget.temporary(spark, "cutoff")
+    trips = stream_table(spark, tables_dir, "trips")
+    start_closing_hours(trips, target, allowed_delay).awaitTermination()
     return read_hours(spark, target.output_folder)

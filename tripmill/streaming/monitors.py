@@ -22,8 +22,8 @@ from tripmill.schema import (
     SOURCE_FILE,
     VENDOR,
 )
-from tripmill.sources.stored_table import by_month
 from tripmill.sources.tables import read_table
+from tripmill.storage.stored_table import by_month
 from tripmill.streaming.runtime import RunningTotals, StreamTarget, stream_table
 
 QUARTER_HOUR_SECONDS = 900

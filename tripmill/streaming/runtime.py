@@ -9,10 +9,10 @@ from pyspark.sql.types import StructType
 
 from tripmill.operators.dedup import greatest_per_key
 from tripmill.session import session_settings
-from tripmill.sources.sinks import PARQUET_SETTINGS
-from tripmill.sources.stored_table import StoredTable
 from tripmill.sources.tables import TABLE_SCHEMAS
-from tripmill.sources.workspace import cached, work_folder
+from tripmill.storage.sinks import PARQUET_SETTINGS
+from tripmill.storage.stored_table import StoredTable
+from tripmill.storage.workspace import cached, work_folder
 
 # Rows may be months late, so state is never evicted. RocksDB keeps it off the heap.
 STATE_SETTINGS = {
@@ -75,12 +75,14 @@ class RunningTotals:
     def start(self, totals: DataFrame, target: StreamTarget) -> StreamingQuery:
         """Start merging the groups that each micro-batch changes into the table."""
 
+        def latest(rows: DataFrame) -> DataFrame:
+            return greatest_per_key(rows, self.keys, [self.counter])
+
         def upsert(changed: DataFrame, _batch_id: int) -> None:
-            # The merge reads its input twice, which must not update the state twice.
+            table = self._open(changed.sparkSession, target.output_folder)
+            # The merge reads its input several times, which must not update the state each time.
             with cached(changed):
-                self._open(changed.sparkSession, target.output_folder).merge(
-                    changed, lambda rows: greatest_per_key(rows, self.keys, [self.counter])
-                )
+                table.merge(changed, self.keys, latest)
 
         return target.for_each_batch(totals, upsert, mode="update")
 

@@ -17,10 +17,10 @@ from tripmill.schema import (
     PICKUP_TIME,
     struct_of,
 )
-from tripmill.sources import files
-from tripmill.sources.sinks import write_parquet
-from tripmill.sources.stored_table import by_month
 from tripmill.sources.tables import read_table
+from tripmill.storage import files
+from tripmill.storage.sinks import append_parquet, even_files
+from tripmill.storage.stored_table import by_month
 from tripmill.streaming.runtime import StreamTarget, stream_table
 
 
@@ -48,7 +48,7 @@ def start_first_sightings(trips: DataFrame, target: StreamTarget) -> StreamingQu
         seen = stored.filter(F.col("pickup_month").isin(months)).select(*KEY_BY_TIME)
         new = join_nulls_equal(clean_trips(batch), seen, KEY_BY_TIME, "left_anti")
         labelled = new.withColumn("pickup_month", by_month(PICKUP_TIME))
-        write_parquet(labelled, target.output_folder, mode="append", partition_by="pickup_month")
+        append_parquet(even_files(labelled, "pickup_month"), target.output_folder, "pickup_month")
 
     files.make_folder(trips.sparkSession, target.output_folder)
     return target.for_each_batch(valid_trips(trips).select(*CANONICAL), append_new)
