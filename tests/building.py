@@ -77,3 +77,15 @@ def zone_frame(spark: SparkSession) -> DataFrame:
     """A lookup of three zones, the last with placeholders for texts."""
     zones = [(1, "North", "Docks", "Core"), (2, "South", "Park", "Core"), (3, "N/A", "", None)]
     return frame(spark, [dict(zip(ZONE_SCHEMA.names, zone)) for zone in zones], ZONE_SCHEMA)
+
+
+def zone_csv(folder: Path) -> str:
+    """The lookup of ``zone_frame`` as a CSV file."""
+    path = folder / "zones.csv"
+    path.write_text('LocationID,Borough,Zone\n1,North,Docks\n2,South,Park\n3,N/A,""\n')
+    return str(path)
+
+
+def data_files(folder: Path) -> dict[Path, int]:
+    """The Parquet files below a folder, each with the time it was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*.parquet")}

@@ -27,6 +27,11 @@ def run_sql(tables_dir: str, sql: str, **results: pa.Table) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_value(tables_dir: str, sql: str, **results: pa.Table):
+    """The single value that a statement returns."""
+    return run_sql(tables_dir, sql, **results)[0][0].as_py()
+
+
 def fetch(rows: DataFrame) -> pa.Table:
     """A Spark result with its instants as zone-less UTC times, the way the tables store them."""
     table = rows.toArrow()

@@ -18,7 +18,8 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return build_session("tripmill-tests", "local[*]", settings)
+    # A failed task gets a second attempt, as on a cluster.
+    return build_session("tripmill-tests", "local[*, 2]", settings)
 
 
 @pytest.fixture(scope="session")

@@ -56,6 +56,11 @@ def zoneless_as_utc(wall_clock: Column) -> Column:
     return F.timestamp_seconds(since_epoch.cast("decimal(20,6)"))
 
 
+def from_epoch_nanos(nanos: Column) -> Column:
+    """The instant, rounded down to a microsecond."""
+    return F.timestamp_micros(F.call_function("div", floor_to_multiple(nanos, 1000), F.lit(1000)))
+
+
 def parse_instant(text: Column) -> Column:
     """Read 'YYYY-MM-DD HH:MM:SS' with optional T, fraction, Z or offset; UTC if none is given.
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import (
 )
 
 from tripmill.functions.numbers import truncate_to_long
-from tripmill.functions.times import parse_instant, zoneless_as_utc
+from tripmill.functions.times import from_epoch_nanos, parse_instant, zoneless_as_utc
 
 
 def conform(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
@@ -39,13 +39,18 @@ def conform(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
 
 
 def convert(value: Column, stored: DataType, target: DataType) -> Column:
-    """Convert a value, giving null where it does not fit. Times without a zone are UTC."""
+    """Convert a value, giving null where it does not fit. Times without a zone are UTC.
+
+    A time in a bigint counts nanoseconds, which is how Spark presents Parquet's nanosecond times.
+    """
     if stored == target:
         return value
     if target == TimestampType() and stored == StringType():
         return parse_instant(value)
     if target == TimestampType() and stored in (TimestampNTZType(), DateType()):
         return zoneless_as_utc(value.cast("timestamp_ntz"))
+    if target == TimestampType() and stored == LongType():
+        return from_epoch_nanos(value)
     if target == LongType() and stored in (FloatType(), DoubleType()):
         return truncate_to_long(value)
     return value.try_cast(target)
@@ -54,7 +59,7 @@ def convert(value: Column, stored: DataType, target: DataType) -> Column:
 def wider_type(one: DataType, other: DataType) -> DataType:
     """The type for a column that is stored both ways: bigint over int, double over both.
 
-    A time wins over text that spells a time. Any other mixture is kept as text.
+    A time wins over its other spellings. Any other mixture is kept as text.
     """
     distinct = {one, other} - {NullType()}
     if len(distinct) < 2:
@@ -63,6 +68,6 @@ def wider_type(one: DataType, other: DataType) -> DataType:
         return LongType()
     if all(isinstance(stored, NumericType) for stored in distinct):
         return DoubleType()
-    if distinct in ({TimestampType(), StringType()}, {TimestampType(), DateType()}):
+    if TimestampType() in distinct and distinct & {StringType(), DateType(), LongType()}:
         return TimestampType()
     return StringType()

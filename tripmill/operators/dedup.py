@@ -51,7 +51,9 @@ def distinct_within_batches(rows: DataFrame) -> DataFrame:
             groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
             yield from groups.aggregate([]).to_batches()
 
-    return rows.mapInArrow(distinct, rows.schema)
+    # Arrow tells -0.0 from 0.0. Adding zero turns one into the other, as Spark's grouping does.
+    unsigned = {name: F.col(f"`{name}`") + 0.0 for name, kind in rows.dtypes if kind == "double"}
+    return rows.withColumns(unsigned).mapInArrow(distinct, rows.schema)
 
 
 def mark_least_per_key(

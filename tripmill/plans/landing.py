@@ -21,15 +21,20 @@ logger = logging.getLogger(__name__)
 
 
 def land_months(
-    published: DataFrame, destination: str, year: int, months: Iterable[int] = ALL_MONTHS
+    published: DataFrame,
+    destination: str,
+    year: int,
+    months: Iterable[int] = ALL_MONTHS,
+    prefix: str = "",
 ) -> dict[str, str]:
     """Copy each month's rows, chosen by source_file and unchanged, to a delivery of that name.
 
     Returns each name's status: 'skipped' if a whole delivery was already there, 'landed', or
     'missing' if the month is not published. A stopped run is resumed by running it again.
+    ``prefix`` is for publishers that put the fleet before the name, as in 'yellow_'.
     """
     spark = published.sparkSession
-    names = [monthly_file_name(year, month) for month in distinct_months(months)]
+    names = [prefix + monthly_file_name(year, month) for month in distinct_months(months)]
     found = list_deliveries(spark, destination, names)
     statuses = {delivery.name: "skipped" for delivery in found if is_whole(spark, delivery)}
     wanted = [name for name in names if name not in statuses]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.functions.file_names import folder_label, folder_label_of
 from tripmill.operators.cleanse import clean_by_file
+from tripmill.operators.conform import conform
 from tripmill.schema import SOURCE_FILE, TRIP_SCHEMA
 from tripmill.sources.deliveries import source_files_of
 from tripmill.sources.tables import read_table
@@ -17,7 +18,8 @@ def store_files(trips: DataFrame, table_folder: str) -> None:
     A file of which no row survives is stored as empty. Other files' data is not read or written.
     """
     labels = {folder_label_of(name) for name in source_files_of(trips)}
-    _file_table(trips.sparkSession, table_folder).replace(clean_by_file(trips), labels)
+    clean = conform(clean_by_file(trips), {field.name: field.dataType for field in TRIP_SCHEMA})
+    _file_table(trips.sparkSession, table_folder).replace(clean, labels)
 
 
 def read_stored_files(spark: SparkSession, table_folder: str) -> DataFrame:

@@ -6,20 +6,20 @@ from pyspark.sql import functions as F
 from tripmill.operators.dedup import greatest_per_key
 from tripmill.schema import LOCATION, ROUTE
 from tripmill.sources.tables import read_table
-from tripmill.sources.zones import check_zone_lines
-from tripmill.storage.sinks import append_parquet, write_parquet
-from tripmill.storage.workspace import work_folder
+from tripmill.sources.zones import check_zone_lines, write_zone_csv
+from tripmill.storage.sinks import append_parquet
+from tripmill.storage.workspace import checkpoint, work_folder
 
 
 def merge_edition(
     zones: DataFrame, lines: DataFrame, lookup_folder: str, quarantine_folder: str
 ) -> DataFrame:
-    """Write the merged lookup to a new folder and open it; quarantine lines without a good id.
+    """Merge an edition in and write the new lookup as CSV; quarantine lines without a good id.
 
-    An id's last line wins. The ``status`` of each id is 'added', 'changed', 'same', or 'kept' if
-    the edition does not mention it.
+    An id's last line wins. Returns the lookup with each id's ``status``: 'added', 'changed',
+    'same', or 'kept' if the edition does not mention it.
     """
-    checked = check_zone_lines(lines)
+    checked = checkpoint(check_zone_lines(lines))
     rejected = checked.filter(F.isnull(LOCATION)).select("line_no", "line_text", "status")
     append_parquet(rejected, quarantine_folder)
 
@@ -33,14 +33,14 @@ def merge_edition(
         .when(old == new, "same")
         .otherwise("changed")
     )
-    merged = (
+    merged = checkpoint(
         zones.select(LOCATION, texts.alias("old"))
         .join(edition, LOCATION, "full")
         .withColumn("texts", F.coalesce(new, old))
         .select(LOCATION, "texts.*", status.alias("status"))
     )
-    write_parquet(merged, lookup_folder)
-    return zones.sparkSession.read.schema(merged.schema).parquet(lookup_folder)
+    write_zone_csv(merged.drop("status"), lookup_folder)
+    return merged
 
 
 def with_affected_trips(merged: DataFrame, trips: DataFrame) -> DataFrame:

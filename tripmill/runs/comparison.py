@@ -1,5 +1,7 @@
 """Set the keyed and the batch run of each benchmark side by side."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,14 @@ TIMING_LABELS = {
 }
 
 
+class Comparison(NamedTuple):
+    """The timing table and all metrics of the comparable benches, and the list of the others."""
+
+    timings: DataFrame
+    metrics: DataFrame
+    errors: DataFrame
+
+
 def latest_runs(reports: DataFrame) -> DataFrame:
     """One row per bench, with its latest ``keyed`` and ``batch`` report; null if there is none."""
     run = F.struct("report_id", "readable", F.array(*COMPARED_METRICS).alias("values"))
@@ -98,13 +108,10 @@ def read_latest_runs(spark: SparkSession, keyed_location: str, batch_location: s
     return latest_runs(keyed.unionByName(read_reports(spark, batch_location, BATCH)))
 
 
-def compare_runs(
-    spark: SparkSession, keyed_location: str, batch_location: str, error_folder: str
-) -> DataFrame:
-    """Compare the reports at two locations, and list the benches left out in ``error_folder``."""
+def compare_runs(spark: SparkSession, keyed_location: str, batch_location: str) -> Comparison:
+    """Compare the reports at two locations. They are parsed once for all three results."""
     runs = checkpoint(read_latest_runs(spark, keyed_location, batch_location))
-    bench_errors(runs).write.json(error_folder, mode="append")
-    return compare_metrics(runs)
+    return Comparison(timing_table(runs), compare_metrics(runs), bench_errors(runs))
 
 
 def _paired_values(runs: DataFrame) -> DataFrame:
@@ -130,7 +137,9 @@ def _time_ratio(dividend: Column, divisor: Column) -> Column:
 def run_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare each bench's latest two collected reports on times, row counts and resources."""
     collected = table_path(tables_dir, "run_reports")
-    return compare_runs(spark, collected, collected, work_folder(spark, "bench-errors"))
+    comparison = compare_runs(spark, collected, collected)
+    comparison.errors.write.json(f"{work_folder(spark, 'comparison')}/errors")
+    return comparison.metrics
 
 
 def run_step_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ A report is readable if its body is one well-formed JSON object. A metric that i
 (absent, null, "N/A", or a number in quotes) is missing, and leaves the other metrics intact.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ SUMMARY_METRICS = ("total_sec", "udf_sec", *COUNT_METRICS, *RESOURCE_METRICS)
 # Members are read as variants, so one of an unexpected type does not spoil the report.
 REPORT_SCHEMA = (
     "struct<master variant, address variant, timings_sec variant, udf_sec variant,"
-    " total_sec variant, row_counts variant, resources variant>"
+    " total_sec variant, row_counts variant, resources variant, end_mark string>"
 )
 
 _STRICT_JSON = {
@@ -38,15 +40,16 @@ def parse_reports(reports: DataFrame) -> DataFrame:
     Each metric is a double column at its dotted JSON path, null if missing. ``timings_sec`` is a
     map of all steps that have a number. ``exact_counts`` has the row counts written as integers.
     """
-    # The JSON reader stops at the end of the first value. Inside an envelope, any text that
-    # trails the body's object is a syntax error too.
+    # The JSON reader stops at the end of the first value. Inside an envelope, where a mark must
+    # follow the body's object at once, trailing text is noticed too.
+    mark = uuid.uuid4().hex
     envelope = F.from_json(
-        F.concat(F.lit('{"values": ['), "body", F.lit(", {}]}")),
+        F.concat(F.lit('{"values": ['), "body", F.lit(f', {{"end_mark": "{mark}"}}]}}')),
         f"values array<{REPORT_SCHEMA}>, malformed string",
         _STRICT_JSON,
     )
-    first = F.get("values", 0)
-    document = F.when(F.isnull("malformed") & (F.size("values") == 2), first)
+    is_whole = F.isnull("malformed") & (F.get("values", 1)["end_mark"] == mark)
+    document = F.when(is_whole, F.get("values", 0))
     # Filters are not pushed through a generator, which keeps them from parsing each body anew.
     opened = reports.select("*", F.inline(F.array(envelope))).withColumn("document", document)
     return opened.select(*reports.columns, *_report_columns(F.col("document")))

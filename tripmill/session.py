@@ -12,6 +12,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Read nanosecond times, as pandas writes them, instead of refusing the file.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
+    # Take a JSON report that names a member twice; the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Let Spark remove the checkpoints that no DataFrame uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows plan building severalfold.
@@ -24,7 +28,9 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or join a session. Without ``master``, the submitting environment decides."""
+    """The active session as it is, or a new one. Without ``master``, the environment decides."""
+    if active := SparkSession.getActiveSession():
+        return active
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

@@ -4,10 +4,10 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import DataType, LongType, StringType, TimestampType
 
 from tripmill.operators.conform import conform, wider_type
-from tripmill.schema import CANONICAL, CANONICAL_TYPES, SOURCE_FILE
+from tripmill.schema import CANONICAL, CANONICAL_TYPES, SOURCE_FILE, TIMES
 from tripmill.sources.layouts import ALL_PARQUET, Layout, find_layouts
 
 
@@ -58,7 +58,9 @@ def read_all_columns(
     types: dict[str, DataType] = {}
     for field in (field for scan in scans for field in scan.schema):
         name = spellings.setdefault(field.name.lower(), field.name)
-        types[name] = wider_type(types.get(name, field.dataType), field.dataType)
+        in_nanos = field.name.lower() in TIMES and field.dataType == LongType()
+        stored = TimestampType() if in_nanos else field.dataType
+        types[name] = wider_type(types.get(name, stored), stored)
     return _union(scans, types)
 
 

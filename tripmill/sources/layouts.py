@@ -46,13 +46,15 @@ class Layout:
             field.name: TimestampType() if field.dataType == TimestampNTZType() else field.dataType
             for field in self.schema
         }
-        paths = [delivery.path for delivery in self.deliveries]
+        paths = [delivery.pattern for delivery in self.deliveries]
         return spark.read.schema(struct_of(types)).parquet(*paths)
 
     def delivery_name(self) -> Column:
         """For each row of ``scan``, the name of the delivery that holds it."""
         depth = 2 if self.deliveries[0].is_folder else 1
-        return F.substring_index(F.substring_index("_metadata.file_path", "/", -depth), "/", 1)
+        in_uri = F.substring_index(F.substring_index("_metadata.file_path", "/", -depth), "/", 1)
+        decoded = F.url_decode(F.replace(in_uri, F.lit("+"), F.lit("%2B")))
+        return F.when(in_uri.contains("%"), decoded).otherwise(in_uri)
 
 
 def list_deliveries(
@@ -92,7 +94,7 @@ def group_by_layout(spark: SparkSession, deliveries: Sequence[Entry]) -> list[La
     else:
         groups = [[delivery] for delivery in deliveries]
     with ThreadPoolExecutor(DIRECT_INSPECTIONS) as pool:
-        schemas = list(pool.map(lambda group: spark.read.parquet(group[0].path).schema, groups))
+        schemas = list(pool.map(lambda group: spark.read.parquet(group[0].pattern).schema, groups))
     members = defaultdict(list)
     for schema, group in zip(schemas, groups):
         members[schema, group[0].is_folder] += group

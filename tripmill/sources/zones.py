@@ -48,6 +48,14 @@ def write_zone_csv(zones: DataFrame, folder: str) -> None:
     zones.write.options(**_DIALECT).csv(folder, header=True)
 
 
+def read_zone_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One hand-edited CSV file as (line_no, line_text), numbered from 1."""
+    without_last_line_end = F.regexp_replace("value", r"\r?\n\z", "")
+    lines = F.posexplode(F.split(without_last_line_end, r"\r?\n")).alias("line_no", "line_text")
+    numbered = spark.read.text(path, wholetext=True).select(lines)
+    return numbered.withColumn("line_no", F.col("line_no").cast("long") + 1)
+
+
 def check_zone_lines(
     lines: DataFrame, strict: bool = False, missing_texts: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Listings and small control files on any file system that Spark can reach."""
 
+import re
 import uuid
 from typing import NamedTuple
 
@@ -16,6 +17,11 @@ class Entry(NamedTuple):
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def pattern(self) -> str:
+        """The path for Spark's readers, which would take its special characters for a glob."""
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -51,8 +51,13 @@ def start_run_parity(reports: DataFrame, target: StreamTarget) -> StreamingQuery
     return target.append(pair_reports(reports))
 
 
+def read_pairs(spark: SparkSession, output_folder: str) -> DataFrame:
+    """The pairs that ``start_run_parity`` has written."""
+    return spark.read.schema(PAIR_SCHEMA).parquet(output_folder)
+
+
 def stream_run_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the collected reports, and read all pairs."""
     target = StreamTarget.temporary(spark, "run-parity")
     start_run_parity(stream_table(spark, tables_dir, "run_reports"), target).awaitTermination()
-    return spark.read.schema(PAIR_SCHEMA).parquet(target.output_folder)
+    return read_pairs(spark, target.output_folder)
