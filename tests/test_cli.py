@@ -44,6 +44,7 @@ def test_a_stored_table_can_be_exported(cli, spark, tmp_path, command, rows):
     cli(f"{command} --trips @raw --table @table")
     cli(f"read {command} --table @table --output @out")
     assert spark.read.parquet(f"{tmp_path}/out").count() == rows
+    assert cli("unused --table @table") == ""
 
 
 def test_corrections_are_merged(cli, spark, tmp_path):

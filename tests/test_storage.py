@@ -10,11 +10,12 @@ from pyspark.sql.types import StructType
 
 from tests.building import data_files
 from tests.comparing import tuples
+from tripmill import session
 from tripmill.operators.dedup import greatest_per_key
 from tripmill.session import session_settings
 from tripmill.storage import files, workspace
 from tripmill.storage.sinks import append_parquet, replace_parquet
-from tripmill.storage.stored_table import StoredTable
+from tripmill.storage.stored_table import StoredTable, unused_folders
 
 SCHEMA = "part string, key long, value long"
 
@@ -67,7 +68,7 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path, limit_
     reopened = open_table(spark, tmp_path)
     assert tuples(reopened.read()) == [*first[:3], ("b", None, 9), ("c", 1, 1)]
     assert (reopened.folders["a"], reopened.notes) == (untouched, {"run": 2})
-    assert [Path(folder).name for folder in reopened.unused_folders()] == ["partition=b"]
+    assert [Path(folder).name for folder in unused_folders(spark, str(tmp_path))] == ["partition=b"]
 
 
 def test_a_failed_write_changes_neither_rows_nor_notes(spark, tmp_path):
@@ -106,3 +107,12 @@ def test_settings_of_a_block_yield_to_the_session_and_end_with_it(spark):
     with session_settings(spark, {chosen: "3", unset: "3"}):
         assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "3")
     assert spark.conf.get(unset, None) is None
+
+
+@pytest.mark.parametrize(("size", "partitions"), [(10, "8"), (500, "50"), (9_000_000, "200000")])
+def test_shuffles_grow_with_the_input(spark, tmp_path, monkeypatch, size, partitions):
+    monkeypatch.setattr(session, "INPUT_BYTES_PER_PARTITION", 10)
+    (tmp_path / "trips.parquet").write_bytes(bytes(size))
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    with session.shuffles_sized_for(spark, str(tmp_path), f"{tmp_path}/missing"):
+        assert spark.conf.get(setting) == partitions

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from tripmill import commands
 from tripmill.catalog import QUERIES
 from tripmill.operators.periods import ALL_MONTHS
-from tripmill.session import build_session
+from tripmill.session import build_session, shuffles_sized_for
 from tripmill.streaming.jobs import STREAM_JOBS
 
 _ARGUMENTS = {
@@ -55,6 +55,7 @@ _COMMANDS = {
         "--zones --interval --max-bytes-per-batch",
     ),
     commands.read: ("writer --table", "--output"),
+    commands.unused: ("--table", ""),
     commands.query: ("name --tables", "--output"),
 }
 
@@ -84,8 +85,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, query in QUERIES.items():
             print(f"{name:28} {query.__doc__.splitlines()[0]}")
         return 0
+    spark = build_session(f"tripmill-{command.__name__}", master)
+    inputs = [options.get(name) for name in ("trip_folder", "tables_dir", "table_folder")]
     try:
-        command(build_session(f"tripmill-{command.__name__}", master), **options)
+        with shuffles_sized_for(spark, *filter(None, inputs)):
+            command(spark, **options)
     except (FileNotFoundError, FileExistsError, ValueError) as error:
         print(f"tripmill: {error}", file=sys.stderr)
         return 1

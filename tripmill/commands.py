@@ -23,6 +23,7 @@ from tripmill.schema import CORRECTION_SCHEMA
 from tripmill.sources.deliveries import read_all_columns, read_canonical
 from tripmill.sources.zones import read_zone_csv, read_zone_lines
 from tripmill.storage.sinks import write_parquet
+from tripmill.storage.stored_table import unused_folders
 from tripmill.streaming.jobs import STREAM_JOBS
 from tripmill.streaming.runtime import StreamTarget
 
@@ -145,6 +146,12 @@ def read(spark: SparkSession, writer: str, table_folder: str, output_folder: str
     _deliver(TABLE_READERS[writer](spark, table_folder), output_folder)
 
 
+def unused(spark: SparkSession, table_folder: str) -> None:
+    """List the folders that a stored table no longer needs, for a retention job to expire."""
+    for folder in unused_folders(spark, table_folder):
+        print(folder)
+
+
 def query(spark: SparkSession, name: str, tables_dir: str, output_folder: str | None) -> None:
     """Run one of the ready-made queries over a folder of the standard tables."""
     _deliver(QUERIES[name](spark, tables_dir), output_folder)

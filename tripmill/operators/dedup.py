@@ -4,8 +4,9 @@ The reductions are aggregations. Each task collapses its own copies before the s
 that holds a large part of the table reaches its reducer as one row per task.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,15 +46,19 @@ def distinct_within_batches(rows: DataFrame) -> DataFrame:
     Every distinct row survives, but so may repeats in other batches.
     ``spark.sql.execution.arrow.maxRecordsPerBatch`` sets how many rows are compared at a time.
     """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
     # Arrow tells -0.0 from 0.0. Adding zero turns one into the other, as Spark's grouping does.
-    unsigned = {name: F.col(f"`{name}`") + 0.0 for name, kind in rows.dtypes if kind == "double"}
-    return rows.withColumns(unsigned).mapInArrow(distinct, rows.schema)
+    values = [
+        F.col(f"`{name}`") + 0.0 if kind == "double" else F.col(f"`{name}`")
+        for name, kind in rows.dtypes
+    ]
+    return rows.filter(F.arrow_udf(_is_first_copy, "boolean").asNondeterministic()(*values))
+
+
+def _is_first_copy(*columns: pa.Array) -> pa.Array:
+    """A flag per row of a batch. Only the flags travel back from Python, not the rows."""
+    names, places = [str(number) for number in range(len(columns))], np.arange(len(columns[0]))
+    copies = pa.table([*columns, places], [*names, "place"]).group_by(names, use_threads=False)
+    return pa.array(np.isin(places, copies.aggregate([("place", "min")])["place_min"]))
 
 
 def mark_least_per_key(

@@ -19,23 +19,17 @@ _MAX_HOT_KEYS = 100_000
 _BYTES_PER_FIELD = 8
 
 
-def row_size(schema: StructType) -> Column:
-    """The bytes that a row takes: a word per field, plus the length of each text."""
-    size = F.lit(_BYTES_PER_FIELD * (len(schema) + 1)).cast("long")
-    for field in schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.zeroifnull(F.octet_length(field.name))
-        elif not isinstance(field.dataType, AtomicType):
-            size += F.zeroifnull(F.octet_length(F.to_json(field.name)))
-    return size
-
-
 def size_in_bytes(rows: DataFrame) -> int:
     """Measure the rows with one aggregation."""
-    ((size,),) = rows.agg(F.sum(row_size(rows.schema))).collect()
+    ((size,),) = rows.agg(F.sum(_row_size(rows.schema))).collect()
     return size or 0
 
 
+def sizes_by(rows: DataFrame, label: Column) -> dict[str, int]:
+    """``size_in_bytes`` for each value of a label that has few of them, such as the month."""
+    return dict(rows.groupBy(label).agg(F.sum(_row_size(rows.schema))).collect())
+
+
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark a join side for broadcast if it measures no more than the limit.
 
@@ -69,3 +63,14 @@ def join_nulls_equal(
     renamed = {key: f"_right_{key}" for key in keys}
     matches = reduce(and_, [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()])
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def _row_size(schema: StructType) -> Column:
+    """The bytes that a row takes: a word per field, plus the length of each text."""
+    size = F.lit(_BYTES_PER_FIELD * (len(schema) + 1)).cast("long")
+    for field in schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            size += F.zeroifnull(F.octet_length(field.name))
+        elif not isinstance(field.dataType, AtomicType):
+            size += F.zeroifnull(F.octet_length(F.to_json(field.name)))
+    return size

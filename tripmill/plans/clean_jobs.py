@@ -18,6 +18,7 @@ from tripmill.operators.enrich import enrich_batch, enrich_keyed
 from tripmill.runs.comparison import compare_metrics, read_latest_runs
 from tripmill.runs.parsing import BATCH, COUNT_METRICS, KEYED
 from tripmill.runs.recorder import RunRecorder
+from tripmill.session import shuffles_sized_for
 from tripmill.sources.deliveries import read_all_columns, read_canonical
 from tripmill.sources.layouts import ALL_PARQUET
 from tripmill.sources.tables import CURRENT_TRIPS, LEGACY_TRIPS, read_table
@@ -70,12 +71,13 @@ class CleanJob:
             zones = self.read_zones(spark, zone_csv)
             recorder.count_now("raw", raw)
             raw = finish(raw)
-        with recorder.step("cleanse"):
-            clean = finish(recorder.count_in_passing("clean", self.cleanse(raw)))
-        with recorder.step("transform_join_udf", custom_code=self.custom_transform):
-            final = finish(recorder.count_in_passing("final", self.transform(clean, zones)))
-        with recorder.step("export"):
-            self.export(final, output_folder)
+        with shuffles_sized_for(spark, trip_folder):
+            with recorder.step("cleanse"):
+                clean = finish(recorder.count_in_passing("clean", self.cleanse(raw)))
+            with recorder.step("transform_join_udf", custom_code=self.custom_transform):
+                final = finish(recorder.count_in_passing("final", self.transform(clean, zones)))
+            with recorder.step("export"):
+                self.export(final, output_folder)
         report = recorder.write(report_path, single_pass=not time_steps)
         exported = spark.read.schema(final.schema).parquet(output_folder)
         return JobResult(exported, report, report_path)

@@ -1,10 +1,12 @@
 """Spark sessions and the settings that the jobs work best with."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+from tripmill.storage import files
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -18,10 +20,18 @@ DEFAULT_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Let Spark remove the checkpoints that no DataFrame uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Bound Arrow batches by their rows alone. Measuring a batch after each row halves the speed.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# This much Parquet holds about 1.5 million trips, which a task sorts in some 200 MB of memory.
+INPUT_BYTES_PER_PARTITION = 32 * 1024 * 1024
+
+# Beyond this, keeping track of more partitions costs more than letting them spill.
+MAX_SHUFFLE_PARTITIONS = 200_000
+
 
 def build_session(
     app_name: str = "tripmill",
@@ -48,3 +58,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def shuffles_sized_for(spark: SparkSession, *folders: str) -> AbstractContextManager[None]:
+    """Within a block, start shuffles with enough partitions for the Parquet files in the folders.
+
+    Adaptive execution merges them again wherever less data arrives.
+    """
+    input_bytes = sum(files.total_bytes(spark, folder) for folder in folders)
+    needed = input_bytes // INPUT_BYTES_PER_PARTITION
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(min(needed, MAX_SHUFFLE_PARTITIONS), usual)
+    return session_settings(
+        spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)}
+    )

@@ -49,10 +49,19 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder and its parents, if they are missing."""
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """Of the paths that match a glob, the last by name. The others never reach Python."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location)
+    return matches[-1].getPath().toString() if matches else None
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder and below it; 0 if the folder is missing."""
     file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
+    if not file_system.exists(location):
+        return 0
+    return file_system.getContentSummary(location).getLength()
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmill.functions.times import month_text, utc_date
-from tripmill.operators.joins import BROADCAST_LIMIT_BYTES, join_nulls_equal, row_size
+from tripmill.operators.joins import BROADCAST_LIMIT_BYTES, join_nulls_equal, sizes_by
 from tripmill.storage import files
 from tripmill.storage.sinks import even_files, write_parquet
 
@@ -41,8 +41,7 @@ class StoredTable:
         self._path = path.rstrip("/")
         self._schema = schema
         self._partition = partition
-        commits = files.list_folder(spark, f"{self._path}/commits")
-        latest = json.loads(files.read_text(spark, commits[-1].path)) if commits else {}
+        latest = _latest_commit(spark, self._path)
         self.version: int = latest.get("version", 0)
         self.folders: dict[str, str] = latest.get("folders", {})
         self.notes: dict[str, Any] = latest.get("notes", {})
@@ -69,11 +68,12 @@ class StoredTable:
     ) -> None:
         """Merge rows into the partitions they fall in; the others are neither read nor written.
 
-        ``resolve`` reduces stored and incoming rows to one per key. If the incoming keys are few
-        enough to broadcast, the stored rows of other keys are copied without a shuffle.
+        The keys must decide the partition, and ``resolve`` reduces stored and incoming rows to one
+        per key. If the incoming keys are few enough to broadcast, the stored rows of other keys
+        are copied without a shuffle.
         """
         rows = incoming.select(*self._schema.names)
-        key_bytes = self._key_bytes(rows, keys) if self.folders else {}
+        key_bytes = sizes_by(rows.select(*keys), self._partition) if self.folders else {}
         if self.folders.keys().isdisjoint(key_bytes):
             self.replace(resolve(rows), notes=notes)
             return
@@ -87,21 +87,6 @@ class StoredTable:
         others = self._labelled(join_nulls_equal(stored, changed, keys, "left_anti"))
         self._write(others.unionByName(resolved), key_bytes, notes)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of older versions and abandoned writes, for a retention policy to expire."""
-        current = set(self.folders.values())
-        return [
-            partition.path
-            for write in files.list_folder(self._spark, f"{self._path}/data")
-            for partition in files.list_folder(self._spark, write.path)
-            if f"data/{write.name}/{partition.name}" not in current
-        ]
-
-    def _key_bytes(self, rows: DataFrame, keys: Sequence[str]) -> dict[str, int]:
-        """The partitions that the rows fall in, each with the size of its rows' keys."""
-        size = F.sum(row_size(rows.select(*keys).schema))
-        return dict(rows.groupBy(self._partition).agg(size).collect())
-
     def _labelled(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self._schema.names, self._partition.alias("partition"))
 
@@ -122,3 +107,22 @@ class StoredTable:
         files.write_text(self._spark, draft, json.dumps(commit, indent=1, sort_keys=True))
         files.rename(self._spark, draft, f"{self._path}/commits/{version:012d}.json")
         self.version, self.folders, self.notes = version, folders, notes
+
+
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders of a table's older versions and abandoned writes, for a retention policy to expire.
+
+    A write that is still under way is among them, so ask while no job writes the table.
+    """
+    current = set(_latest_commit(spark, path).get("folders", {}).values())
+    return [
+        partition.path
+        for write in files.list_folder(spark, f"{path}/data")
+        for partition in files.list_folder(spark, write.path)
+        if f"data/{write.name}/{partition.name}" not in current
+    ]
+
+
+def _latest_commit(spark: SparkSession, path: str) -> dict[str, Any]:
+    commit = files.last_match(spark, f"{path}/commits/*.json")
+    return json.loads(files.read_text(spark, commit)) if commit else {}

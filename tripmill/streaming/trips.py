@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType
 
 from tripmill.operators.cleanse import clean_trips, valid_trips
 from tripmill.operators.enrich import enrich_keyed
-from tripmill.operators.joins import join_nulls_equal
+from tripmill.operators.joins import BROADCAST_LIMIT_BYTES, join_nulls_equal, sizes_by
 from tripmill.plans.corrections import merge_corrections, read_corrected_trips
 from tripmill.schema import (
     CANONICAL,
@@ -43,14 +43,13 @@ def start_first_sightings(trips: DataFrame, target: StreamTarget) -> StreamingQu
     """
 
     def append_new(batch: DataFrame, _batch_id: int) -> None:
-        stored = _read_by_month(batch.sparkSession, target.output_folder)
-        months = [month for (month,) in batch.select(by_month(PICKUP_TIME)).distinct().collect()]
-        seen = stored.filter(F.col("pickup_month").isin(months)).select(*KEY_BY_TIME)
-        new = join_nulls_equal(clean_trips(batch), seen, KEY_BY_TIME, "left_anti")
+        new = clean_trips(batch)
+        if files.list_folder(batch.sparkSession, target.output_folder):
+            seen = _stored_keys_near(batch.select(*KEY_BY_TIME), target.output_folder)
+            new = join_nulls_equal(new, seen, KEY_BY_TIME, "left_anti")
         labelled = new.withColumn("pickup_month", by_month(PICKUP_TIME))
         append_parquet(even_files(labelled, "pickup_month"), target.output_folder, "pickup_month")
 
-    files.make_folder(trips.sparkSession, target.output_folder)
     return target.for_each_batch(valid_trips(trips).select(*CANONICAL), append_new)
 
 
@@ -59,6 +58,16 @@ def read_first_sightings(spark: SparkSession, output_folder: str) -> DataFrame:
     return _read_by_month(spark, output_folder).select(*CANONICAL)
 
 
+def _stored_keys_near(keys: DataFrame, folder: str) -> DataFrame:
+    """The stored keys that may be among the given ones. For a small batch, only those that are."""
+    bytes_by_month = sizes_by(keys, by_month(PICKUP_TIME))
+    in_months = F.col("pickup_month").isin(list(bytes_by_month))
+    stored = _read_by_month(keys.sparkSession, folder).filter(in_months).select(*keys.columns)
+    if sum(bytes_by_month.values()) > BROADCAST_LIMIT_BYTES:
+        return stored
+    return join_nulls_equal(stored, F.broadcast(keys), keys.columns, "left_semi")
+
+
 def _read_by_month(spark: SparkSession, folder: str) -> DataFrame:
     schema = struct_of(CANONICAL_TYPES | {"pickup_month": StringType()})
     return spark.read.schema(schema).parquet(folder)
