@@ -15,8 +15,10 @@ from tripmill.sources.tables import TABLE_SCHEMAS
 
 HUGE_ID = 2**62 + 1
 
-# Borders of days, months, the epoch, daylight saving and the models' holdout.
+# Borders of days, months, calendars, the epoch, daylight saving and the models' holdout.
 MOMENTS = [
+    datetime(1, 1, 2),
+    datetime(1582, 10, 8),
     datetime(1969, 12, 31, 23, 59, 30),
     datetime(2022, 11, 6, 1, 30),
     datetime(2022, 12, 31, 23, 55),
@@ -24,6 +26,7 @@ MOMENTS = [
     datetime(2023, 3, 31, 23, 0),
     datetime(2023, 5, 31, 23, 45),
     datetime(2099, 1, 1),
+    datetime(9999, 12, 1),
 ]
 OFFSETS = [0, 0.000001, 0.5, 29.999999, 30, 30.000001, 60, 90, 300, 300.000001, 900, 1800, 3600]
 DURATIONS = [-5, 0, 0.4, 60, 300, 329.999999, 330, 360, 900, 3600, 10_800, 200_000]
@@ -153,7 +156,7 @@ def _trip(rng: random.Random) -> dict:
         passengers=_mostly(rng, [1.0, 2.0], odd_numbers),
         miles=_mostly(rng, [0.5, 1.0, 2.0, 5.0, 10.0, 100.0], odd_numbers),
         origin=_mostly(rng, [1, 1, 1, 2, 3], [None, -1, 4, HUGE_ID, HUGE_ID + 4096]),
-        destination=_mostly(rng, [1, 2, 2, 3, 4], [None, 9, HUGE_ID]),
+        destination=_mostly(rng, [1, 2, 2, 3, 4], [None, 9, HUGE_ID, -(2**63)]),
         payment_type=rng.choice([1, 1, 2, None]),
         fare=_mostly(rng, [3.25, 10.0, 42.5, 500.0], odd_numbers),
         tip=_mostly(rng, [0.0, 2.5], odd_numbers),

@@ -59,10 +59,10 @@ def test_rolling_routes_are_within_five_percent(spark, tables_dir):
     ]
 
 
-def test_daily_summaries_of_several_loads_combine(spark, awkward_dir, tmp_path):
+def test_daily_summaries_of_several_loads_combine_and_bear_a_rerun(spark, awkward_dir, tmp_path):
     valid = valid_trips(read_table(spark, awkward_dir, "trips"))
-    for load in ("source_file < 't'", "source_file >= 't'"):
-        estimates.store_daily_summaries(valid.filter(load), str(tmp_path))
+    for load in ("source_file < 't'", "source_file >= 't'", "source_file >= 't'"):
+        estimates.store_daily_summaries(valid.filter(load), str(tmp_path), load)
     at_once = estimates.approx_rolling_routes(spark, awkward_dir)
     assert tuples(estimates.rolling_route_counts(spark, str(tmp_path))) == tuples(at_once)
 

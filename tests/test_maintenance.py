@@ -79,7 +79,7 @@ def test_a_load_that_stops_before_its_commit_is_redone(spark, tmp_path, monkeypa
     assert tuples(read_loaded_trips(spark, table).select("VendorID")) == [(1,), (2,)]
 
 
-@pytest.mark.parametrize("order", [(0, 1, 0), (1, 0)])
+@pytest.mark.parametrize("order", [(0, 1, 0), (1, 0, 1)])
 def test_corrections_give_one_result_in_any_order(spark, tmp_path, order):
     older = [correction(9, 1, vendor=1, fare=1.0), correction(2, 1, vendor=2, fare=2.0)]
     newer = [

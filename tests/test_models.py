@@ -7,11 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import INF, NAN, at, frame, trip, zone_frame
+from tests.building import INF, NAN, at, deliver, frame, trip, zone_frame
 from tests.comparing import fetch, run_sql, sql_value, tuples
 from tripmill.models import anomalies, duration, tariffs, tips, zone_demand
 from tripmill.operators.cleanse import clean_movements
-from tripmill.schema import PICKUP_TIME
+from tripmill.schema import PICKUP_TIME, ZONE_SCHEMA
 from tripmill.sources.tables import read_table
 from tripmill.sql_specs import sql_spec
 
@@ -41,11 +41,16 @@ def test_tippers_are_ranked_above_other_passengers(spark, sample_dir):
     [(duration.duration_model, BELIEVABLE, (60, 10_800)), (tips.tip_model, BY_CARD, (0, 1))],
     ids=["duration", "tip"],
 )
-def test_every_later_trip_is_scored_if_there_is_a_past(spark, awkward_dir, query, used, bounds):
+def test_every_later_trip_is_scored_if_there_is_a_past(
+    spark, awkward_dir, tmp_path, query, used, bounds
+):
     scored = fetch(query(spark, awkward_dir))
     assert len(scored) == sql_value(awkward_dir, f"SELECT count(*) FROM {used} AND {HELD_OUT}") > 0
     assert scored.columns[-1].to_pandas().between(*bounds).all()
-    untrained = fetch(query(spark, awkward_dir, datetime(1960, 1, 1, tzinfo=UTC)))
+
+    deliver(tmp_path, "trips.parquet", [trip(pickup=datetime(2023, 7, 1))])
+    deliver(tmp_path, "zones.parquet", [], ZONE_SCHEMA)
+    untrained = fetch(query(spark, str(tmp_path)))
     assert (len(untrained), untrained.schema.types) == (0, scored.schema.types)
 
 

@@ -104,12 +104,13 @@ def test_proximity_clusters(spark, rng, reach, span):
     assert Counter(tuples(found.withColumns(as_micros))) == Counter(expected)
 
 
-def test_connected_components_of_a_long_chain_and_a_random_graph(spark, rng):
+@pytest.mark.parametrize("hub_degree", [20, 1000])
+def test_connected_components_of_a_long_chain_and_a_random_graph(spark, rng, hub_degree):
     chain = rng.sample(range(1000, 1200), 200)
     edges = [*zip(chain, chain[1:]), (7, 7)]
     edges += [(rng.randrange(100), rng.randrange(100)) for _ in range(60)]
     sets = merged_sets({node for edge in edges for node in edge}, edges)
-    roots = connected_components(spark.createDataFrame(edges, "node int, other int"))
+    roots = connected_components(spark.createDataFrame(edges, "node int, other int"), hub_degree)
     assert dict(tuples(roots)) == {node: min(own) for node, own in sets.items() if node > min(own)}
 
 

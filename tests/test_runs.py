@@ -5,9 +5,12 @@ import json
 import pytest
 
 from tests.awkward_tables import UNREADABLE_BODIES
-from tests.comparing import tuples
+from tests.comparing import assert_same_rows, fetch, run_sql, tuples
 from tripmill.runs.comparison import compare_runs
+from tripmill.runs.metrics import load_metrics
 from tripmill.runs.parsing import parse_reports
+from tripmill.sources.tables import read_table
+from tripmill.sql_specs import sql_spec
 
 
 def write_report(folder, bench, body):
@@ -84,3 +87,16 @@ def test_benches_that_cannot_be_compared_are_listed(spark, tmp_path):
 def test_a_missing_location_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no batch reports at .*nowhere"):
         compare_runs(spark, str(tmp_path), f"{tmp_path}/nowhere")
+
+
+def test_loading_reports_again_adds_only_the_new_ones(spark, awkward_dir, tmp_path):
+    reports = read_table(spark, awkward_dir, "run_reports")
+    folders = f"{tmp_path}/metrics", f"{tmp_path}/quarantine"
+    load_metrics(reports.filter("profile = 'keyed'"), *folders)
+    metrics = load_metrics(reports, *folders)
+    assert_same_rows(fetch(metrics), run_sql(awkward_dir, sql_spec("run_report_load")))
+
+    readable = sql_spec("readable_reports")
+    unreadable = f"SELECT report_id FROM run_reports ANTI JOIN ({readable}) USING (report_id)"
+    quarantined = spark.read.json(folders[1]).select("report_id")
+    assert_same_rows(fetch(quarantined), run_sql(awkward_dir, unreadable))

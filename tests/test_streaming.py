@@ -8,7 +8,7 @@ import pytest
 
 from tests.building import at, deliver, trip
 from tests.comparing import assert_same_rows, fetch, run_sql, sql_value, tuples
-from tripmill.schema import TRIP_KEY
+from tripmill.schema import CANONICAL_SCHEMA, TRIP_KEY
 from tripmill.sources.tables import read_table, table_path
 from tripmill.sql_specs import sql_spec
 from tripmill.streaming import cutoff
@@ -95,3 +95,12 @@ def test_closed_hours_stay_as_they_are_and_a_fast_clock_closes_nothing(spark, tm
     ]
     set_aside = cutoff.read_set_aside(spark, target.output_folder)
     assert tuples(set_aside.select("VendorID", "reason")) == [(1, "future"), (2, "late")]
+
+
+def test_rows_without_a_source_file_count_for_their_delivery(spark, tmp_path):
+    deliver(tmp_path / "inbox", "one file.parquet", [trip()], CANONICAL_SCHEMA)
+    deliver(tmp_path / "inbox" / "a folder.parquet", "part-0.parquet", [trip()], CANONICAL_SCHEMA)
+    job, target = STREAM_JOBS["stage_counts"], StreamTarget.temporary(spark, "named")
+    job.follow(spark, f"{tmp_path}/inbox", target).awaitTermination()
+    counts = job.read(spark, target.output_folder).select("source_file", "valid_rows")
+    assert tuples(counts) == [("a folder.parquet", 1), ("one file.parquet", 1)]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.functions.file_names import folder_label_of
 from tripmill.functions.numbers import is_finite
 from tripmill.functions.times import utc_date
 from tripmill.functions.trips import pickup_hour, speed_mph
@@ -10,7 +11,7 @@ from tripmill.operators.cleanse import valid_trips
 from tripmill.operators.dedup import key_hash
 from tripmill.schema import PICKUP_TIME, ROUTE, SOURCE_FILE, TRIP_KEY
 from tripmill.sources.tables import read_table
-from tripmill.storage.sinks import append_parquet
+from tripmill.storage.sinks import replace_parquet
 from tripmill.storage.workspace import checkpoint, work_folder
 
 # HyperLogLog sizes, as log2 of the buckets. The standard errors are 0.3% and 0.8%.
@@ -66,14 +67,17 @@ def heavy_routes(valid: DataFrame, min_share: float = 0.002) -> DataFrame:
     return with_total.filter(trips / F.col("total_trips") >= min_share)
 
 
-def store_daily_summaries(valid: DataFrame, summary_folder: str) -> None:
-    """Add each day's trip count and sketch of routes to a folder. Late trips are simply added."""
+def store_daily_summaries(valid: DataFrame, summary_folder: str, load: str) -> None:
+    """Store each day's trip count and sketch of routes under the name of a load.
+
+    Late trips simply come with a later load. Storing a load again replaces its summaries.
+    """
     summaries = valid.groupBy(utc_date(PICKUP_TIME).alias("pickup_date"), *ROUTE).count()
     daily = summaries.groupBy("pickup_date").agg(
         F.sum("count").alias("trip_count"),
         F.hll_sketch_agg(key_hash(ROUTE), ROUTE_SKETCH_SIZE).alias("routes"),
     )
-    append_parquet(daily, summary_folder)
+    replace_parquet(daily, f"{summary_folder}/load={folder_label_of(load)}")
 
 
 def rolling_route_counts(spark: SparkSession, summary_folder: str, days: int = 28) -> DataFrame:
@@ -110,5 +114,5 @@ def approx_heavy_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_rolling_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The routes served in the trailing four weeks, from stored daily summaries."""
     folder = work_folder(spark, "daily-routes")
-    store_daily_summaries(valid_trips(read_table(spark, tables_dir, "trips")), folder)
+    store_daily_summaries(valid_trips(read_table(spark, tables_dir, "trips")), folder, "all")
     return rolling_route_counts(spark, folder)

@@ -1,6 +1,7 @@
 """The command line: ``python -m tripmill <command> --help`` lists each command's options."""
 
 import argparse
+import logging
 import sys
 from collections.abc import Sequence
 
@@ -85,6 +86,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, query in QUERIES.items():
             print(f"{name:28} {query.__doc__.splitlines()[0]}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tripmill").setLevel(logging.INFO)
     spark = build_session(f"tripmill-{command.__name__}", master)
     inputs = [options.get(name) for name in ("trip_folder", "tables_dir", "table_folder")]
     try:

@@ -18,6 +18,13 @@ def month_of_file(file_name: Column | str) -> Column:
     return F.regexp_extract(file_name, _MONTHLY_NAME, 1).try_cast("date")
 
 
+def name_in_path(from_end: int) -> Column:
+    """For a scanned row, the name of its file (1), of that file's folder (2), and so on."""
+    in_uri = F.substring_index(F.substring_index("_metadata.file_path", "/", -from_end), "/", 1)
+    decoded = F.url_decode(F.replace(in_uri, F.lit("+"), F.lit("%2B")))
+    return F.when(in_uri.contains("%"), decoded).otherwise(in_uri)
+
+
 def folder_label(file_name: Column | str) -> Column:
     """A stand-in for a file name that is safe in a path, whatever its length and characters."""
     return F.md5(file_name)

@@ -61,7 +61,7 @@ def forecast_pickups(clean: DataFrame, first_day: date, days: int = 28) -> DataF
     history = daily.filter(age > 0)
     city_total = history.agg(weighted_trips).scalar()
     by_zone = history.groupBy(ORIGIN).agg(weighted_trips.alias("zone_total"))
-    by_weekday = (
+    seven_weekdays = (
         history.groupBy("day")
         .agg(F.sum("count").alias("count"))
         .groupBy(F.weekday("day").alias("weekday"))
@@ -73,7 +73,7 @@ def forecast_pickups(clean: DataFrame, first_day: date, days: int = 28) -> DataF
     return (
         by_zone.withColumn("day", F.explode(horizon))
         .withColumn("weekday", F.weekday("day"))
-        .join(by_weekday, "weekday", "left")
+        .join(F.broadcast(seven_weekdays), "weekday", "left")
         .join(daily.filter(age <= 0), [ORIGIN, "day"], "left")
         .select(
             ORIGIN,

@@ -4,22 +4,27 @@ Alternating large and small stars (Kiveris et al., "Connected Components in MapR
 2014) about halves a chain's length with every step, so long chains need few steps.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tripmill.operators.joins import join_salted
+from tripmill.operators.joins import ROWS_PER_SALT, join_salted
 from tripmill.storage.workspace import checkpoint
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, hub_degree: int = ROWS_PER_SALT) -> DataFrame:
     """From undirected edges (node, other), each (node, ``root``) with its component's least node.
 
-    The roots themselves get no row.
+    The roots themselves get no row. Once a node has more than ``hub_degree`` links, as the centre
+    of a large star does, its links are spread over several tasks.
     """
     links = checkpoint(_downward(edges))
-    while not _are_stars(links):
-        links = checkpoint(_small_stars(checkpoint(_large_stars(links))))
-    return links.withColumnRenamed("other", "root")
+    while True:
+        are_stars, top_degree = _shape(links)
+        if are_stars:
+            return links.withColumnRenamed("other", "root")
+        with_least = _least_by_salted_join if top_degree > hub_degree else _least_by_window
+        large_stars = _large_stars(with_least(_both_ways(links)))
+        links = checkpoint(_small_stars(with_least(large_stars)))
 
 
 def _downward(edges: DataFrame) -> DataFrame:
@@ -33,8 +38,13 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(F.struct("node", "other"), backwards)))
 
 
-def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    """The centre of a large star is a hot key, so the join is salted."""
+def _least_by_window(links: DataFrame) -> DataFrame:
+    least_neighbour = F.min("other").over(Window.partitionBy("node"))
+    return links.withColumn("least", F.least("node", least_neighbour))
+
+
+def _least_by_salted_join(links: DataFrame) -> DataFrame:
+    links = checkpoint(links)
     least = links.groupBy("node").agg(
         F.least("node", F.min("other")).alias("least"), F.count("*").alias("degree")
     )
@@ -42,19 +52,21 @@ def _with_least_neighbour(links: DataFrame) -> DataFrame:
 
 
 def _large_stars(links: DataFrame) -> DataFrame:
-    """Tie each node's greater neighbours to the least node around it."""
-    upward = _with_least_neighbour(_both_ways(links)).filter(F.col("other") > F.col("node"))
+    """Tie each node's greater neighbours to the ``least`` node around it."""
+    upward = links.filter(F.col("other") > F.col("node"))
     return upward.select(F.col("other").alias("node"), F.col("least").alias("other"))
 
 
 def _small_stars(links: DataFrame) -> DataFrame:
-    """Tie each node and its lesser neighbours to the least of them."""
+    """Tie each node and its lesser neighbours to the ``least`` of them."""
     member = F.explode(F.array("node", "other")).alias("node")
-    return _downward(_with_least_neighbour(links).select(member, F.col("least").alias("other")))
+    return _downward(links.select(member, F.col("least").alias("other")))
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that has a lesser neighbour has no other."""
-    is_inner = F.bool_or(F.col("other") < F.col("node")) & (F.count("*") > 1)
-    nodes = _both_ways(links).groupBy("node").agg(is_inner.alias("is_inner"))
-    return nodes.filter("is_inner").isEmpty()
+def _shape(links: DataFrame) -> Row:
+    """Whether every node that has a lesser neighbour has no other, and the highest degree."""
+    degree = F.count("*").alias("degree")
+    has_lesser = F.bool_or(F.col("other") < F.col("node")).alias("has_lesser")
+    nodes = _both_ways(links).groupBy("node").agg(degree, has_lesser)
+    inner_nodes = F.count_if(F.col("has_lesser") & (F.col("degree") > 1))
+    return nodes.agg(inner_nodes == 0, F.max("degree")).first()

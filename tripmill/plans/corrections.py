@@ -13,7 +13,7 @@ from tripmill.operators.cleanse import clean_trips
 from tripmill.operators.dedup import greatest_per_key
 from tripmill.schema import CANONICAL, CORRECTION_SCHEMA, KEY_BY_TIME, PICKUP_TIME
 from tripmill.sources.tables import read_table
-from tripmill.storage.sinks import append_parquet
+from tripmill.storage.sinks import append_parquet, not_yet_in
 from tripmill.storage.stored_table import StoredTable, by_month
 from tripmill.storage.workspace import work_folder
 
@@ -41,10 +41,11 @@ def merge_corrections(
 ) -> None:
     """Merge the usable corrections; per key the latest issued wins, then the highest id.
 
-    The other corrections are added to ``quarantine_folder``, if one is given.
+    The other corrections are added to ``quarantine_folder``, if one is given, each only once.
     """
     if quarantine_folder:
-        append_parquet(corrections.filter(~is_usable()), quarantine_folder)
+        unusable = corrections.filter(~is_usable()).distinct()
+        append_parquet(not_yet_in(unusable, quarantine_folder, "correction_id"), quarantine_folder)
     _version_table(corrections.sparkSession, table_folder).merge(
         corrections.filter(is_usable()),
         KEY_BY_TIME,

@@ -11,7 +11,8 @@ WITH wall_clocks AS (
 )
 SELECT VendorID, PULocationID, DOLocationID,
        timezone('UTC', pickup.instant) AS pickup_utc, timezone('UTC', dropoff.instant) AS dropoff_utc,
-       (floor(epoch(dropoff_utc)) - floor(epoch(pickup_utc)))::BIGINT AS duration_seconds,
+       date_diff('second', date_trunc('second', pickup_utc), date_trunc('second', dropoff_utc))
+         AS duration_seconds,
        hour(timezone('America/New_York', pickup.instant))::INTEGER AS pickup_hour
 FROM {{ingest_mixed_types}}
 LEFT JOIN instants pickup ON pickup.wall_clock = tpep_pickup_datetime

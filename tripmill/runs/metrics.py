@@ -7,6 +7,7 @@ from tripmill.functions.numbers import ratio
 from tripmill.functions.times import MICROS_PER_SECOND
 from tripmill.runs.parsing import SUMMARY_METRICS, parse_reports, readable_reports
 from tripmill.sources.tables import read_table
+from tripmill.storage.sinks import not_yet_in
 from tripmill.storage.workspace import work_folder
 
 # Reports give seconds to three decimals, so totals may differ by half a millisecond.
@@ -29,11 +30,13 @@ def long_metrics(reports: DataFrame) -> DataFrame:
 def load_metrics(reports: DataFrame, metrics_folder: str, quarantine_folder: str) -> DataFrame:
     """Add the reports' metrics to one JSON folder and the unreadable reports to another.
 
-    Returns the metrics folder's rows.
+    Reports that were loaded before are skipped. Returns the metrics folder's rows.
     """
-    unreadable = parse_reports(reports).filter(~F.col("readable")).select(*reports.columns)
+    new = not_yet_in(reports, metrics_folder, "report_id", "json")
+    new = not_yet_in(new, quarantine_folder, "report_id", "json")
+    unreadable = parse_reports(new).filter(~F.col("readable")).select(*reports.columns)
+    metrics = long_metrics(new)
     unreadable.write.json(quarantine_folder, mode="append")
-    metrics = long_metrics(reports)
     metrics.write.json(metrics_folder, mode="append")
     return reports.sparkSession.read.json(metrics_folder, schema=metrics.schema)
 

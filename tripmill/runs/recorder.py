@@ -1,6 +1,7 @@
 """Collect a run's timings, row counts and resource use, and write them as a JSON report."""
 
 import json
+import logging
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ try:
 except ImportError:
     psutil = None
 
+logger = logging.getLogger(__name__)
+
 
 class RunRecorder:
     """The figures of one run of a cleaning job."""
@@ -35,6 +38,7 @@ class RunRecorder:
         started = time.monotonic()
         yield
         self._seconds[name] = round(time.monotonic() - started, 3)
+        logger.info("%s job: %s took %.1f s", self._profile, name, self._seconds[name])
         if custom_code:
             self._custom_seconds += self._seconds[name]
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
+from tripmill.functions.file_names import name_in_path
 from tripmill.schema import struct_of
 from tripmill.storage.files import Entry, exists, list_folder, read_bytes
 
@@ -51,10 +52,7 @@ class Layout:
 
     def delivery_name(self) -> Column:
         """For each row of ``scan``, the name of the delivery that holds it."""
-        depth = 2 if self.deliveries[0].is_folder else 1
-        in_uri = F.substring_index(F.substring_index("_metadata.file_path", "/", -depth), "/", 1)
-        decoded = F.url_decode(F.replace(in_uri, F.lit("+"), F.lit("%2B")))
-        return F.when(in_uri.contains("%"), decoded).otherwise(in_uri)
+        return name_in_path(2 if self.deliveries[0].is_folder else 1)
 
 
 def list_deliveries(

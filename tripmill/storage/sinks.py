@@ -34,6 +34,15 @@ def replace_parquet(rows: DataFrame, folder: str, partition_by: str | None = Non
     files.swap_in(spark, draft, folder)
 
 
+def not_yet_in(rows: DataFrame, folder: str, key: str, file_format: str = "parquet") -> DataFrame:
+    """The rows whose key a folder does not hold yet. Appending only those makes a rerun safe."""
+    spark = rows.sparkSession
+    if not files.exists(spark, folder):
+        return rows
+    stored = spark.read.load(folder, file_format, rows.select(key).schema)
+    return rows.join(stored.distinct(), key, "left_anti").select(*rows.columns)
+
+
 def even_files(rows: DataFrame, partition_by: str) -> DataFrame:
     """Spend a shuffle on even file sizes in a partitioned write.
 

@@ -4,10 +4,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tripmill.functions.file_names import name_in_path
 from tripmill.operators.dedup import greatest_per_key
+from tripmill.schema import SOURCE_FILE
 from tripmill.session import session_settings
 from tripmill.sources.tables import TABLE_SCHEMAS
 from tripmill.storage.sinks import PARQUET_SETTINGS
@@ -101,12 +104,20 @@ def stream_deliveries(
     pattern: str = "*.parquet",
     max_bytes_per_batch: int | None = None,
 ) -> DataFrame:
-    """The rows of a folder's Parquet deliveries as they arrive, read by a declared schema."""
+    """The rows of a folder's Parquet deliveries as they arrive, read by a declared schema.
+
+    Rows that come without a source_file get the name of their delivery.
+    """
     reader = spark.readStream.schema(schema)
     if max_bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     # Braces make even a plain name a glob, which the file source needs to accept a single file.
-    return reader.parquet(f"{folder.rstrip('/')}/{{{pattern}}}")
+    rows = reader.parquet(f"{folder.rstrip('/')}/{{{pattern}}}")
+    if SOURCE_FILE not in schema.names:
+        return rows
+    parent = name_in_path(2)
+    name = F.coalesce(SOURCE_FILE, F.when(parent.endswith(".parquet"), parent), name_in_path(1))
+    return rows.withColumn(SOURCE_FILE, name)
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
