@@ -5,21 +5,14 @@ import os
 import pytest
 
 from tests import awkward_tables
+from tests.settings import TEST_SETTINGS
 from tripmill.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with a half-hour offset and daylight saving exposes any reliance on the session's zone.
-    settings = {
-        "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "2g",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.log.level": "ERROR",
-    }
     # A failed task gets a second attempt, as on a cluster.
-    return build_session("tripmill-tests", "local[*, 2]", settings)
+    return build_session("tripmill-tests", "local[*, 2]", TEST_SETTINGS)
 
 
 @pytest.fixture(scope="session")

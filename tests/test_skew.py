@@ -15,6 +15,7 @@ import pytest
 
 from tests import awkward_tables
 from tests.building import at, deliver, trip
+from tests.settings import TEST_SETTINGS
 from tripmill.catalog import QUERIES
 from tripmill.operators.joins import join_salted
 from tripmill.schema import PICKUP_TIME
@@ -75,9 +76,8 @@ def run_logged(tables_dir, log_folder):
         "spark.eventLog.dir": log_folder,
         "spark.eventLog.compress": "false",
         "spark.eventLog.rolling.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
     }
-    with build_session("tripmill-skew", "local[*]", settings) as spark:
+    with build_session("tripmill-skew", "local[*]", TEST_SETTINGS | settings) as spark:
         for query in [salted_join, *(QUERIES[name] for name in CHECKED_QUERIES)]:
             spark.sparkContext.setLocalProperty("query", query.__name__)
             query(spark, tables_dir).write.format("noop").mode("append").save()

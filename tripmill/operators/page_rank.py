@@ -1,8 +1,8 @@
 """PageRank of a weighted graph, by block Jacobi iteration.
 
 The nodes are hashed into blocks of bounded size. In each iteration Spark adds up what flows between
-blocks, and a task per block solves for the flow inside it exactly. The fewer the blocks, the fewer
-the iterations: a graph that fits one block needs one.
+blocks, and a task per block settles the flow inside it. The fewer the blocks, the fewer the
+iterations: a graph that fits one block needs one.
 """
 
 import math
@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from tripmill.storage.workspace import checkpoint
 
-NODES_PER_BLOCK = 1000
+EDGES_PER_BLOCK = 1_000_000
 
 
 def page_rank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-12,
-    nodes_per_block: int = NODES_PER_BLOCK,
+    tolerance: float = 1e-10,
+    edges_per_block: int = EDGES_PER_BLOCK,
 ) -> DataFrame:
     """From distinct edges (source, target, weight), each (node, ``out_weight``, ``score``).
 
@@ -32,7 +32,7 @@ def page_rank(
     ends = edges.select("source", "weight").union(edges.select("target", F.lit(0)))
     nodes = checkpoint(ends.groupBy("source").agg(F.sum("weight")).toDF("node", "out_weight"))
     node_count = max(nodes.count(), 1)
-    blocks = math.ceil(node_count / nodes_per_block)
+    blocks = max(math.ceil(edges.count() / edges_per_block), 1)
 
     def block_of(node: str) -> Column:
         return F.pmod(F.xxhash64(node), F.lit(blocks))
@@ -81,10 +81,12 @@ def _iterate(
 
 
 def _solve_block(inflow: pa.Table, steps: pa.Table) -> pa.Table:
-    """Solve score = inflow + steps * score for the nodes of one block."""
+    """Solve score = inflow + steps * score for one block, by passing flow on until it dies out."""
     inflow = inflow.sort_by("node")
-    nodes = inflow["node"].to_numpy()
+    nodes, chances = inflow["node"].to_numpy(), steps["chance"].to_numpy()
     targets, sources = (nodes.searchsorted(steps[end].to_numpy()) for end in ("target", "source"))
-    system = np.identity(len(nodes))
-    system[targets, sources] -= steps["chance"].to_numpy()
-    return pa.table({"node": nodes, "score": np.linalg.solve(system, inflow["inflow"].to_numpy())})
+    scores = flow = inflow["inflow"].to_numpy()
+    while flow.sum() > np.finfo(float).eps * scores.sum():
+        flow = np.bincount(targets, chances * flow[sources], len(nodes))
+        scores = scores + flow
+    return pa.table({"node": nodes, "score": scores})

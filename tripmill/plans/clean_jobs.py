@@ -11,12 +11,11 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripmill.operators.cleanse import clean_by_file, clean_trips
 from tripmill.operators.enrich import enrich_batch, enrich_keyed
-from tripmill.runs.comparison import compare_metrics, read_latest_runs
-from tripmill.runs.parsing import BATCH, COUNT_METRICS, KEYED
+from tripmill.runs.comparison import read_latest_runs, row_count_table
+from tripmill.runs.parsing import BATCH, KEYED
 from tripmill.runs.recorder import RunRecorder
 from tripmill.session import shuffles_sized_for
 from tripmill.sources.deliveries import read_all_columns, read_canonical
@@ -132,11 +131,5 @@ def batch_clean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_parity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run both jobs over the current trips, and compare the row counts in their reports."""
     keyed, batch = _run_on_tables(spark, tables_dir, [KEYED_JOB, BATCH_JOB], CURRENT_TRIPS)
-    compared = compare_metrics(read_latest_runs(spark, keyed.report_path, batch.report_path))
-    return compared.filter(F.col("metric").isin(*COUNT_METRICS)).select(
-        F.substring_index("metric", ".", -1).alias("stage"),
-        F.col("keyed_value").cast("long").alias("keyed_rows"),
-        F.col("batch_value").cast("long").alias("batch_rows"),
-        F.col("difference").cast("long"),
-        "parity",
-    )
+    runs = read_latest_runs(spark, keyed.report_path, batch.report_path)
+    return row_count_table(runs).drop("bench_id")

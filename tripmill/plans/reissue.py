@@ -17,9 +17,10 @@ def store_files(trips: DataFrame, table_folder: str) -> None:
 
     A file of which no row survives is stored as empty. Other files' data is not read or written.
     """
-    labels = {folder_label_of(name) for name in source_files_of(trips)}
+    table = _file_table(trips.sparkSession, table_folder)
+    replaced = source_files_of(trips) if table.folders else []
     clean = conform(clean_by_file(trips), {field.name: field.dataType for field in TRIP_SCHEMA})
-    _file_table(trips.sparkSession, table_folder).replace(clean, labels)
+    table.replace(clean, {folder_label_of(name) for name in replaced})
 
 
 def read_stored_files(spark: SparkSession, table_folder: str) -> DataFrame:

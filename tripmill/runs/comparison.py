@@ -31,9 +31,10 @@ TIMING_LABELS = {
 
 
 class Comparison(NamedTuple):
-    """The timing table and all metrics of the comparable benches, and the list of the others."""
+    """Step times, row counts and all metrics of the comparable benches; errors for the others."""
 
     timings: DataFrame
+    row_counts: DataFrame
     metrics: DataFrame
     errors: DataFrame
 
@@ -83,6 +84,19 @@ def compare_metrics(runs: DataFrame) -> DataFrame:
     )
 
 
+def row_count_table(runs: DataFrame) -> DataFrame:
+    """Per bench and stage both row counts, their difference and whether they agree."""
+    counts = compare_metrics(runs).filter(F.col("metric").isin(*COUNT_METRICS))
+    return counts.select(
+        "bench_id",
+        F.substring_index("metric", ".", -1).alias("stage"),
+        F.col("keyed_value").try_cast("long").alias("keyed_rows"),
+        F.col("batch_value").try_cast("long").alias("batch_rows"),
+        F.col("difference").try_cast("long").alias("difference"),
+        "parity",
+    )
+
+
 def timing_table(runs: DataFrame) -> DataFrame:
     """Per bench the labelled step times and total as text, with the speedup in both directions."""
     keyed, batch = F.col("keyed_value"), F.col("batch_value")
@@ -109,9 +123,11 @@ def read_latest_runs(spark: SparkSession, keyed_location: str, batch_location: s
 
 
 def compare_runs(spark: SparkSession, keyed_location: str, batch_location: str) -> Comparison:
-    """Compare the reports at two locations. They are parsed once for all three results."""
+    """Compare the reports at two locations. They are parsed once for all results."""
     runs = checkpoint(read_latest_runs(spark, keyed_location, batch_location))
-    return Comparison(timing_table(runs), compare_metrics(runs), bench_errors(runs))
+    return Comparison(
+        timing_table(runs), row_count_table(runs), compare_metrics(runs), bench_errors(runs)
+    )
 
 
 def _paired_values(runs: DataFrame) -> DataFrame:

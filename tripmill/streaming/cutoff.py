@@ -61,7 +61,7 @@ def count_batch(
         return
     closed_before = table.notes.get("closed_before", _NOTHING_CLOSED)
     is_late = F.unix_seconds(PICKUP_TIME) < F.col("before_file")
-    reason = F.when(_is_from_future(), "future").when(is_late, "late")
+    reason = F.when(utc_date(PICKUP_TIME) > F.col("last_day"), "future").when(is_late, "late")
     with cached(_file_cutoffs(valid, closed_before, allowed_delay)) as cutoffs:
         judged = valid.join(broadcast_if_small(cutoffs), SOURCE_FILE).withColumn("reason", reason)
         set_aside = judged.filter(F.isnotnull("reason")).select(*SET_ASIDE_SCHEMA.names)
@@ -98,24 +98,27 @@ def read_hours(spark: SparkSession, output_folder: str) -> DataFrame:
 
 
 def _file_cutoffs(valid: DataFrame, closed_before: int, allowed_delay: timedelta) -> DataFrame:
-    """One row per source file of a batch, with the cutoff before and after it in epoch seconds."""
-    newest = F.max(F.when(~_is_from_future(), F.unix_seconds(PICKUP_TIME)))
+    """Per source file of a batch: its last believable day, and the cutoff before and after it.
+
+    That day is the one after the file's month or, if the name has no month, tomorrow. The cutoffs
+    are in epoch seconds.
+    """
+    days = valid.groupBy(SOURCE_FILE, utc_date(PICKUP_TIME).alias("day")).agg(
+        F.max(F.unix_seconds(PICKUP_TIME)).alias("newest")
+    )
+    file_end = F.coalesce(F.last_day(month_of_file(SOURCE_FILE)), utc_date(F.current_timestamp()))
+    newest = F.max(F.when(F.col("day") <= F.col("last_day"), F.col("newest")))
     closes = floor_to_multiple(newest - int(allowed_delay.total_seconds()), SECONDS_PER_HOUR)
     by_name = Window.orderBy(SOURCE_FILE)
     return (
-        valid.groupBy(SOURCE_FILE)
+        days.withColumn("last_day", F.date_add(file_end, 1))
+        .groupBy(SOURCE_FILE, "last_day")
         .agg(F.greatest(closes, F.lit(closed_before)).alias("after_file"))
         .withColumn("after_file", F.max("after_file").over(by_name))
         .withColumn("before_file", F.lag("after_file", default=closed_before).over(by_name))
     )
 
 
-def _is_from_future() -> Column:
-    """The pickup is over a day after its file's month or, if the name has none, after today."""
-    last_day = F.coalesce(F.last_day(month_of_file(SOURCE_FILE)), utc_date(F.current_timestamp()))
-    return F.datediff(utc_date(PICKUP_TIME), last_day) > 1
-
-
 def _pickup_window() -> Column:
     return slot_start(PICKUP_TIME, SECONDS_PER_HOUR).alias("window_start")
 
