@@ -50,8 +50,17 @@ def test_a_keyed_rerun_replaces_the_output(run):
 
 def test_a_batch_rerun_adds_to_the_output(run):
     run(BATCH_JOB)
-    by_file = run(BATCH_JOB).trips.groupBy("source_file").count()
+    again = run(BATCH_JOB)
+    by_file = again.trips.groupBy("source_file").count()
     assert tuples(by_file) == [("a.parquet", 2), ("b.parquet", 4)]
+    assert again.report["row_counts"]["final"] == 3
+
+
+@pytest.mark.parametrize("job", [KEYED_JOB, BATCH_JOB], ids=["keyed", "batch"])
+def test_a_run_that_keeps_nothing_still_reports(run, tmp_path, job):
+    deliver(tmp_path / "raw", "bad.parquet", [trip(pickup=None)], CANONICAL_SCHEMA)
+    result = run(job, patterns=["bad.*"])
+    assert result.report["row_counts"] == {"raw": 1, "clean": 0, "final": 0}
 
 
 def test_only_the_batch_job_refuses_a_bad_zone_id(run, tmp_path):

@@ -3,6 +3,7 @@
 By default a job is a single pass with a single shuffle. Spark then does all work on the rows
 during the export, and the other steps' timings only cover their preparation. With ``time_steps``
 each step stores its result before the next one starts, which is slower but times each by itself.
+The raw and the final count come from Parquet footers, and the clean rows are counted in passing.
 """
 
 from collections.abc import Callable, Sequence
@@ -22,6 +23,7 @@ from tripmill.sources.deliveries import read_all_columns, read_canonical
 from tripmill.sources.layouts import ALL_PARQUET
 from tripmill.sources.tables import CURRENT_TRIPS, LEGACY_TRIPS, read_table
 from tripmill.sources.zones import read_zone_csv, write_zone_csv
+from tripmill.storage import files
 from tripmill.storage.sinks import append_parquet, replace_parquet
 from tripmill.storage.workspace import materialize, work_folder
 
@@ -48,7 +50,7 @@ class CleanJob:
     read_zones: Callable[[SparkSession, str], DataFrame]
     cleanse: Callable[[DataFrame], DataFrame]
     transform: Callable[[DataFrame, DataFrame], DataFrame]
-    export: Callable[[DataFrame, str], None]
+    appends: bool
     custom_transform: bool = False
 
     def run(
@@ -68,19 +70,31 @@ class CleanJob:
         with recorder.step("ingest"):
             raw = self.read_trips(spark, trip_folder, patterns)
             zones = self.read_zones(spark, zone_csv)
-            recorder.count_now("raw", raw)
+            recorder.note_count("raw", raw.count())
             raw = finish(raw)
         with shuffles_sized_for(spark, trip_folder):
             with recorder.step("cleanse"):
                 clean = finish(recorder.count_in_passing("clean", self.cleanse(raw)))
             with recorder.step("transform_join_udf", custom_code=self.custom_transform):
-                final = finish(recorder.count_in_passing("final", self.transform(clean, zones)))
+                final = finish(self.transform(clean, zones))
             with recorder.step("export"):
-                self.export(final, output_folder)
+                exported, added_rows = self._export(final, output_folder)
+                recorder.note_count("final", added_rows)
         report = recorder.write(report_path, single_pass=not time_steps)
-        exported = spark.read.schema(final.schema).parquet(output_folder)
         return JobResult(exported, report, report_path)
 
+    def _export(self, final: DataFrame, folder: str) -> tuple[DataFrame, int]:
+        """Write the rows. Returns all rows of the folder, and how many of them are new."""
+        spark, earlier_rows = final.sparkSession, 0
+        reader = spark.read.schema(final.schema)
+        if self.appends and files.exists(spark, folder):
+            earlier_rows = reader.parquet(folder).count()
+            append_parquet(final, folder)
+        else:
+            replace_parquet(final, folder)
+        exported = reader.parquet(folder)
+        return exported, exported.count() - earlier_rows
+
 
 # Canonical columns, one row per trip key over all files. A rerun replaces the output.
 KEYED_JOB = CleanJob(
@@ -89,7 +103,7 @@ KEYED_JOB = CleanJob(
     read_zones=read_zone_csv,
     cleanse=clean_trips,
     transform=enrich_keyed,
-    export=replace_parquet,
+    appends=False,
 )
 
 # All source columns, each file cleansed by itself. Every run adds to the output.
@@ -99,7 +113,7 @@ BATCH_JOB = CleanJob(
     read_zones=partial(read_zone_csv, strict=True),
     cleanse=clean_by_file,
     transform=enrich_batch,
-    export=append_parquet,
+    appends=True,
 )
 
 

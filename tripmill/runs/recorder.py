@@ -28,8 +28,7 @@ class RunRecorder:
         self._profile = profile
         self._seconds: dict[str, float] = {}
         self._custom_seconds = 0.0
-        self._counts: dict[str, int] = {}
-        self._observations: dict[str, Observation] = {}
+        self._counts: dict[str, int | Observation] = {}
         self._resources_before = _resource_use()
 
     @contextmanager
@@ -42,25 +41,28 @@ class RunRecorder:
         if custom_code:
             self._custom_seconds += self._seconds[name]
 
-    def count_now(self, stage: str, rows: DataFrame) -> None:
-        """Count rows with a job of their own. For a plain Parquet scan, that reads footers only."""
-        self._counts[stage] = rows.count()
+    def note_count(self, stage: str, rows: int) -> None:
+        """Note a stage's number of rows."""
+        self._counts[stage] = rows
 
     def count_in_passing(self, stage: str, rows: DataFrame) -> DataFrame:
         """The same rows, counted by whichever job first consumes them."""
-        self._observations[stage] = Observation()
-        return rows.observe(self._observations[stage], F.count("*").alias("rows"))
+        self._counts[stage] = observation = Observation()
+        return rows.observe(observation, F.count("*").alias("rows"))
 
     def write(self, path: str, **details: Any) -> dict[str, Any]:
         """Write the report, once all counted rows have been consumed, and return it."""
-        observed = {stage: seen.get["rows"] for stage, seen in self._observations.items()}
+        counts = {
+            stage: count.get["rows"] if isinstance(count, Observation) else count
+            for stage, count in self._counts.items()
+        }
         report = {
             "framework": self._profile,
             "master": self._spark.sparkContext.master,
             "timings_sec": self._seconds,
             "udf_sec": self._custom_seconds,
             "total_sec": round(sum(self._seconds.values()), 3),
-            "row_counts": self._counts | observed,
+            "row_counts": counts,
             "resources": {"before": self._resources_before, "after": _resource_use()},
             **details,
         }
