@@ -102,12 +102,13 @@ def wait_for_next(events: DataFrame, group: str, max_seconds: int) -> DataFrame:
     )
 
 
-def _in_lanes(events: DataFrame, reach: int, offsets: Sequence[int]) -> DataFrame:
+def _in_lanes(events: DataFrame, reach: int, offsets: tuple[int, int]) -> DataFrame:
     """Add ``second``, ``block`` and ``lane``, with a copy for each block that the offsets reach."""
     if reach <= 0:
         raise ValueError("The reach must be at least one second")
     at = F.col("at")
-    blocks = F.array_distinct(F.array([_block_of(at + offset, reach) for offset in offsets]))
+    first, last = (_block_of(at + offset, reach) for offset in offsets)
+    blocks = F.when(first == last, F.array(first)).otherwise(F.array(first, last))
     return (
         events.withColumn("second", floor_to_multiple(at, MICROS_PER_SECOND))
         .withColumn("block", F.explode(blocks))

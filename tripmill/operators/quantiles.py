@@ -15,7 +15,7 @@ from tripmill.operators.joins import broadcast_if_small, join_nulls_equal
 from tripmill.storage.workspace import checkpoint
 
 SLICES_PER_RANGE = 4096
-MAX_SORTED_VALUES = 200_000
+MAX_SORTED_VALUES = 20_000
 
 
 def exact_quantiles(
