@@ -85,6 +85,7 @@ def test_queries_are_listed_and_run(cli, awkward_dir):
 
 def test_unusable_input_ends_with_a_message(cli, tmp_path):
     assert "nowhere.json" in cli("compare --keyed @nowhere.json --batch @raw", status=1)
+    assert "nowhere.csv" in cli("check --trips @raw --zones @nowhere.csv", status=1)
     deliver(tmp_path / "raw", "bad.parquet", [trip(miles=0.0)], CANONICAL_SCHEMA)
     refusal = cli("check --trips @raw --zones @zones.csv", status=1)
     assert "bad.parquet: 100.0% of the rows are not_positive" in refusal

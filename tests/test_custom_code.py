@@ -9,7 +9,9 @@ from tests.building import NAN, zone_frame
 from tests.comparing import assert_same_rows, fetch, run_sql, tuples
 from tripmill.operators import custom_code
 from tripmill.plans import python_rules
+from tripmill.schema import ROUTE
 from tripmill.session import session_settings
+from tripmill.sources.tables import read_table
 from tripmill.sql_specs import sql_spec
 
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "64"}
@@ -52,16 +54,19 @@ def test_each_batch_gets_its_own_whole_lookup(spark):
 
     with session_settings(spark, SMALL_BATCHES):
         sizes = custom_code.map_batches_with_lookup(
-            spark.range(2000), zone_frame(spark), count_and_spoil, "zones long"
+            spark.range(2000), zone_frame(spark), ["id"], count_and_spoil, "zones long"
         )
         assert tuples(sizes.distinct()) == [(3,)]
 
 
-def test_a_lookup_beyond_the_limit_is_not_shared(spark):
-    with pytest.raises(ValueError, match="too large to share"):
-        custom_code.map_batches_with_lookup(
-            spark.range(1), zone_frame(spark), lambda batch, _: batch, "id long", limit_bytes=10
-        )
+@pytest.mark.parametrize("used_zones", ["TRUE", "FALSE"], ids=["some match", "none match"])
+def test_a_lookup_beyond_the_limit_gives_the_same_rows(spark, awkward_dir, used_zones):
+    trips = read_table(spark, awkward_dir, "trips")
+    zones = read_table(spark, awkward_dir, "zones").filter(used_zones)
+    rule = python_rules.add_zones_and_measures, python_rules.ENRICHED_SCHEMA
+    shared = custom_code.map_batches_with_lookup(trips, zones, ROUTE, *rule)
+    joined = custom_code.map_batches_with_lookup(trips, zones, ROUTE, *rule, limit_bytes=-1)
+    assert_same_rows(fetch(joined), fetch(shared))
 
 
 @pytest.mark.parametrize(

@@ -4,7 +4,7 @@ Data crosses to Python as Arrow batches, and null and NaN stay apart on the way
 Prefer the column expressions in ``tripmill.functions`` wherever they can state the rule.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from tripmill.operators.joins import BROADCAST_LIMIT_BYTES, size_in_bytes
 
+LookupFunction = Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
+
 
 def row_function(rule: Callable, return_type: str = "double") -> Callable[..., Column]:
     """A column function from a rule that takes one row's values, with None for null."""
@@ -70,20 +72,18 @@ def cleanse_batches(
 def map_batches_with_lookup(
     rows: DataFrame,
     lookup: DataFrame,
-    function: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+    foreign_keys: Sequence[str],
+    function: LookupFunction,
     schema: StructType | str,
     limit_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """``map_batches`` for a function that takes a batch and its own copy of a whole lookup table.
+    """``map_batches`` for a function that takes a batch and its own copy of a lookup table.
 
-    The lookup is sent to each executor once. One beyond the limit is refused: join it to the rows
-    instead, as ``add_zones`` does, and pass the joined rows to ``map_batches``.
+    The whole lookup is sent to each executor once. One beyond the limit is joined instead: a batch
+    then gets the entries whose first column, a unique key, occurs in its ``foreign_keys``.
     """
-    size = size_in_bytes(lookup)
-    if size > limit_bytes:
-        raise ValueError(
-            f"A lookup of {size} bytes is too large to share (limit {limit_bytes}); join it instead"
-        )
+    if size_in_bytes(lookup) > limit_bytes:
+        return _map_with_matches(rows, lookup, foreign_keys, function, schema)
     shared = rows.sparkSession.sparkContext.broadcast(lookup.toArrow())
 
     def apply(batch: pd.DataFrame) -> pd.DataFrame:
@@ -92,6 +92,26 @@ def map_batches_with_lookup(
     return map_batches(rows, apply, schema)
 
 
+def _map_with_matches(
+    rows: DataFrame,
+    lookup: DataFrame,
+    foreign_keys: Sequence[str],
+    function: LookupFunction,
+    schema: StructType | str,
+) -> DataFrame:
+    key, columns = lookup.columns[0], rows.columns
+    entries = lookup.select(key, F.struct("*"))
+    matches = [f"_match_{name}" for name in foreign_keys]
+    for name, match in zip(foreign_keys, matches):
+        rows = rows.join(entries.toDF(name, match), name, "left")
+
+    def apply(batch: pd.DataFrame) -> pd.DataFrame:
+        used = pd.concat([batch[match] for match in matches]).dropna().struct.explode()
+        return function(batch[columns], used.drop_duplicates(key).reset_index(drop=True))
+
+    return map_batches(rows, apply, schema)
+
+
 def _to_arrow(column: pd.Series, target: pa.DataType) -> pa.Array:
     """NaN stays NaN in a floating-point column; elsewhere it is how pandas marks a gap."""
     keeps_nan = pa.types.is_floating(target) and column.dtype.kind == "f"

@@ -21,7 +21,7 @@ from tripmill.plans.python_rules import (
     keep_valid_rows,
     speed_of_row,
 )
-from tripmill.schema import CANONICAL, DISTANCE, PICKUP_TIME
+from tripmill.schema import CANONICAL, DISTANCE, PICKUP_TIME, ROUTE
 from tripmill.sources.tables import read_table
 
 
@@ -37,7 +37,7 @@ def _cleanse_in_pandas(trips: DataFrame) -> DataFrame:
 def _enrich_in_pandas(trips: DataFrame, zones: DataFrame) -> DataFrame:
     added = [field for field in ENRICHED_SCHEMA if field.name not in CANONICAL]
     schema = StructType([*trips.schema, *added])
-    return map_batches_with_lookup(trips, zones, add_zones_and_measures, schema)
+    return map_batches_with_lookup(trips, zones, ROUTE, add_zones_and_measures, schema)
 
 
 KEYED_PYTHON_JOB = replace(KEYED_JOB, transform=_enrich_row_by_row, custom_transform=True)

@@ -31,6 +31,7 @@ from tripmill.schema import (
     PICKUP_TIME,
     POSITIVE,
     REQUIRED,
+    ROUTE,
     TRIP_KEY,
     TRIP_SCHEMA,
     struct_of,
@@ -143,7 +144,7 @@ def batch_function_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zones and measures for every raw trip, added by pandas code that shares the lookup."""
     trips = read_table(spark, tables_dir, "trips").select(*CANONICAL)
     zones = read_table(spark, tables_dir, "zones")
-    return map_batches_with_lookup(trips, zones, add_zones_and_measures, ENRICHED_SCHEMA)
+    return map_batches_with_lookup(trips, zones, ROUTE, add_zones_and_measures, ENRICHED_SCHEMA)
 
 
 def function_overhead_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.numbers import parse_integer
 from tripmill.operators.enrich import without_texts
 from tripmill.schema import LOCATION
+from tripmill.storage import files
 
 # Quotes are escaped by doubling them, and spaces belong to the text.
 _DIALECT = {
@@ -29,6 +30,8 @@ def read_zone_csv(
     A line whose id is no integer is left out, or fails the read if ``strict``. A repeated id always
     fails it. Bare empty fields and ``missing_texts`` become null; a quoted empty text stays.
     """
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"There is no zone lookup at {path}")
     # Spark nulls every field that equals nullValue, so that is set to a text no lookup holds.
     lines = spark.read.options(**_DIALECT).csv(path, header=True, multiLine=True, nullValue="\0")
     location = parse_integer(F.col(LOCATION))
