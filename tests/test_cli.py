@@ -39,6 +39,13 @@ def test_land_clean_and_compare(cli):
     assert "4. Export" in comparison and "mismatch" in comparison
 
 
+def test_filtering_first_saves_a_trip_from_its_bad_copy(cli, tmp_path):
+    deliver(tmp_path / "raw", "bad.parquet", [trip(miles=0.0)], CANONICAL_SCHEMA)
+    line = "keyed --trips @raw --zones @zones.csv --output @out --report @out.json"
+    assert "1 clean" in cli(line)
+    assert "2 clean" in cli(f"{line} --filter-first")
+
+
 @pytest.mark.parametrize(("command", "rows"), [("load", 2), ("reissue", 3)])
 def test_a_stored_table_can_be_exported(cli, spark, tmp_path, command, rows):
     cli(f"{command} --trips @raw --table @table")

@@ -18,6 +18,7 @@ _ARGUMENTS = {
     "--report": {"dest": "report_path", "help": "file for the JSON run report"},
     "--time-steps": {"action": "store_true", "help": "store and time each step by itself"},
     "--python-rules": {"action": "store_true", "help": "run the rules as Python code"},
+    "--filter-first": {"action": "store_true", "help": "choose survivors among positive rows only"},
     "--keyed": {"dest": "keyed_reports", "help": "JSON report, folder of reports or Parquet table"},
     "--batch": {"dest": "batch_reports", "help": "the same for the batch job"},
     "--published": {"dest": "published_folder", "help": "folder of the published files"},
@@ -40,7 +41,10 @@ _ARGUMENTS = {
 
 # Each command with its required and its optional arguments.
 _COMMANDS = {
-    commands.keyed: ("--trips --zones --output --report", "--time-steps --python-rules"),
+    commands.keyed: (
+        "--trips --zones --output --report",
+        "--time-steps --python-rules --filter-first",
+    ),
     commands.batch: ("--trips --zones --output --report", "--time-steps --python-rules"),
     commands.compare: ("--keyed --batch", "--output"),
     commands.land: ("--published --trips --year", "--months --prefix"),

@@ -1,6 +1,8 @@
 """What each command of the command line does. A function's parameters are its options."""
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +40,10 @@ TABLE_READERS = {
 _PREVIEW_ROWS = 40
 
 
-def keyed(spark: SparkSession, python_rules: bool, **options) -> None:
+def keyed(spark: SparkSession, python_rules: bool, filter_first: bool, **options) -> None:
     """Clean trips by trip key, enrich them, and replace the output."""
     job = KEYED_PYTHON_JOB if python_rules else KEYED_JOB
+    job = replace(job, cleanse=partial(clean_trips, filter_first=filter_first))
     _print_run(job.run(spark, **options).report)
 
 

@@ -14,9 +14,13 @@ from tripmill.storage.workspace import work_folder
 
 
 def publish_by_month(trips: DataFrame, output_folder: str) -> DataFrame:
-    """Replace the folder's table by the trips, one subfolder per UTC pickup month, and open it."""
+    """Replace the folder's table by the trips, one subfolder per UTC pickup month, and open it.
+
+    Each file is in order of pickup, so that readers of a few days skip most of its pages.
+    """
     labelled = trips.withColumn("pickup_month", month_text(utc_date(PICKUP_TIME)))
-    replace_parquet(even_files(labelled, "pickup_month"), output_folder, "pickup_month")
+    ordered = even_files(labelled, "pickup_month").sortWithinPartitions("pickup_month", PICKUP_TIME)
+    replace_parquet(ordered, output_folder, "pickup_month")
     return trips.sparkSession.read.schema(labelled.schema).parquet(output_folder)
 
 
