@@ -59,7 +59,9 @@ def test_order_and_restarts_do_not_matter(spark, awkward_dir, tmp_path, name):
     assert_same_rows(result, run_sql(awkward_dir, sql_spec(f"stream_{name}")))
 
 
-def test_keys_are_remembered_across_restarts(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("limit", [0, 1_000_000], ids=["shuffled", "broadcast"])
+def test_keys_are_remembered_across_restarts(spark, awkward_dir, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr("tripmill.streaming.trips.BROADCAST_LIMIT_BYTES", limit)
     passed = run_with_restarts(spark, "key_dedup", awkward_dir, tmp_path, shuffled_halves)
     assert_one_valid_row_per_key(passed, awkward_dir)
 
@@ -104,3 +106,10 @@ def test_rows_without_a_source_file_count_for_their_delivery(spark, tmp_path):
     job.follow(spark, f"{tmp_path}/inbox", target).awaitTermination()
     counts = job.read(spark, target.output_folder).select("source_file", "valid_rows")
     assert tuples(counts) == [("a folder.parquet", 1), ("one file.parquet", 1)]
+
+
+def test_running_totals_are_not_scattered_over_many_files(spark, tmp_path):
+    deliver(tmp_path, "1.parquet", [trip(origin=origin) for origin in range(100)])
+    job, target = STREAM_JOBS["zone_hour_counts"], StreamTarget.temporary(spark, "compact")
+    job.follow(spark, str(tmp_path), target).awaitTermination()
+    assert len(job.read(spark, target.output_folder).inputFiles()) == 1

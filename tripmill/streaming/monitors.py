@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmill.functions.file_names import folder_label
 from tripmill.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, slot_start
 from tripmill.functions.trips import is_complete, is_positive, is_valid, whole_duration
 from tripmill.operators.cleanse import valid_trips
@@ -36,7 +35,7 @@ STAGE_COUNTS = RunningTotals(
     " not_positive_rows long, valid_rows long",
     keys=(SOURCE_FILE, VENDOR),
     counter="raw_rows",
-    partition=lambda: folder_label(SOURCE_FILE),
+    partition=lambda: F.lit("all"),
 )
 ZONE_HOURS = RunningTotals(
     schema=f"{ORIGIN} long, window_start timestamp, trip_count long, passengers double,"

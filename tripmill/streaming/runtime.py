@@ -79,7 +79,8 @@ class RunningTotals:
         """Start merging the groups that each micro-batch changes into the table."""
 
         def latest(rows: DataFrame) -> DataFrame:
-            return greatest_per_key(rows, self.keys, [self.counter])
+            # Stateful streams run without adaptive execution, which would even out the files.
+            return greatest_per_key(rows, self.keys, [self.counter]).repartition(self.partition())
 
         def upsert(changed: DataFrame, _batch_id: int) -> None:
             table = self._open(changed.sparkSession, target.output_folder)
