@@ -7,8 +7,17 @@ from pyspark.sql import SparkSession
 
 from tripmill.storage import files
 
-DEFAULT_SETTINGS = {
+# These can only be set when the application starts.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Let Spark remove the checkpoints that no DataFrame uses any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression slows plan building down.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These yield to whatever the submitting environment has set.
+SQL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -18,12 +27,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     # Take a JSON report that names a member twice; the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Let Spark remove the checkpoints that no DataFrame uses any more.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Bound Arrow batches by their rows alone. Measuring a batch after each row halves the speed.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
-    # Recording the Python call site of every column expression slows plan building severalfold.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # This much Parquet holds about 1.5 million trips, which a task sorts in some 200 MB of memory.
@@ -44,15 +49,15 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    _set_where_unset(spark, SQL_SETTINGS)
+    return spark
 
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, unless the session has chosen its own."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    unset = _set_where_unset(spark, settings)
     try:
         yield
     finally:
@@ -72,3 +77,10 @@ def shuffles_sized_for(spark: SparkSession, *folders: str) -> AbstractContextMan
     return session_settings(
         spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)}
     )
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
