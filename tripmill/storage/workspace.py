@@ -9,9 +9,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmill.session import session_settings
 from tripmill.storage import files
 from tripmill.storage.sinks import write_parquet
 
+# Stored rows need their shuffles no more. Spark would keep those until it collects its garbage.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results. Only a local session may leave it unset."""
@@ -40,7 +44,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """``checkpoint`` for many rows: as Parquet, so that later passes read only what they need."""
     table = f"{work_folder(rows.sparkSession, 'intermediate')}/rows"
-    write_parquet(rows, table)
+    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        write_parquet(rows, table)
     return rows.sparkSession.read.schema(rows.schema).parquet(table)
 
 
