@@ -93,4 +93,5 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 def bucket_count(spark: SparkSession, size: float, bucket_size: int) -> int:
     """Enough buckets to bound their size, and to give each shuffle partition several."""
-    return max(int(size // bucket_size) + 1, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(int(size // bucket_size) + 1, 4 * partitions)

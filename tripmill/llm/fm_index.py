@@ -29,7 +29,8 @@ class BitVector:
     def rank(self, positions: np.ndarray) -> np.ndarray:
         """The number of set flags before each position."""
         word = positions >> 6
-        return self._before[word] + np.bitwise_count(self._words[word] & _BITS_BELOW[positions & 63])
+        lower_bits = self._words[word] & _BITS_BELOW[positions & 63]
+        return self._before[word] + np.bitwise_count(lower_bits)
 
 
 class WaveletTree:

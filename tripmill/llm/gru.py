@@ -51,7 +51,7 @@ def log_probabilities(weights: Weights, symbols: np.ndarray, steps: int) -> np.n
 
 def train(weights: Weights, streams: Iterable[np.ndarray], steps: int, rate: float) -> int:
     """Improve the weights in place, by Adam and truncated backpropagation. Counts the symbols."""
-    moments = {name: (np.zeros_like(values), np.zeros_like(values)) for name, values in weights.items()}
+    moments = {name: np.zeros((2, *values.shape), values.dtype) for name, values in weights.items()}
     updates = seen = 0
     for symbols in streams:
         lane_count = np.clip(len(symbols) // (steps * _LEAST_UPDATES), 1, _TRAINING_LANES)
@@ -73,7 +73,7 @@ def train(weights: Weights, streams: Iterable[np.ndarray], steps: int, rate: flo
 def _windows(
     weights: Weights, symbols: np.ndarray, lanes: np.ndarray, steps: int
 ) -> Iterator[tuple[np.ndarray, "Window"]]:
-    """Run through all lanes, carrying the state. Yields each window and the positions it predicts."""
+    """Run through all lanes, carrying the state. Yields positions, and the window over them."""
     longest_first = np.argsort(-np.diff(lanes), kind="stable")
     starts, ends = lanes[:-1][longest_first], lanes[1:][longest_first]
     state = np.zeros((weights["class"].shape[1], len(starts)), weights["class"].dtype)
@@ -88,7 +88,7 @@ def _windows(
 
 
 class Window:
-    """The forward pass over ``inputs`` (step, lane). ``targets`` follow those that are ``present``."""
+    """The forward pass over ``inputs`` (step, lane). Those ``present`` have ``targets``."""
 
     def __init__(
         self,
@@ -137,7 +137,8 @@ class Window:
         for number, rows in self._classes:
             product = weights["member"][number] @ self._hidden[rows].T
             np.add(product, weights["member_bias"][number], out=member_logits[:, rows])
-        self._of_class, self._of_member = _Softmax(class_logits, classes), _Softmax(member_logits, chosen)
+        self._of_class = _Softmax(class_logits, classes)
+        self._of_member = _Softmax(member_logits, chosen)
         self.log_probabilities = np.empty(len(targets), class_logits.dtype)
         self.log_probabilities[order] = self._of_class.log_chosen + self._of_member.log_chosen
 
@@ -162,7 +163,7 @@ class Window:
         by_feature = (weights["input"].T @ input_errors).transpose(1, 0, 2).reshape(width, -1)
         inputs, symbols = self._inputs.ravel().astype(np.int64), len(weights["embedding"])
         return found | {
-            "embedding": np.stack([np.bincount(inputs, row, symbols) for row in by_feature], axis=1),
+            "embedding": np.stack([np.bincount(inputs, row, symbols) for row in by_feature]).T,
             "input": (input_errors @ self._embedded).sum(axis=0),
             "recurrent": (recalled_errors @ self._previous.transpose(0, 2, 1)).sum(axis=0),
             "gate_bias": input_errors.sum(axis=0).sum(axis=1, keepdims=True),

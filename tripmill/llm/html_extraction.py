@@ -84,8 +84,8 @@ def _region(elements: list[Element], dense_chars: np.ndarray) -> Element:
         if before[element.end_line] - before[element.first_line] >= _REGION_SHARE * before[-1]
     ]
     articles = [element for element in holders if element.tag == "article"]
-    with_several_lines = [element for element in holders if element.end_line > element.first_line + 1]
-    return (articles or with_several_lines or holders)[0]
+    groups = [element for element in holders if element.end_line > element.first_line + 1]
+    return (articles or groups or holders)[0]
 
 
 def _complete(dense: np.ndarray, lines: list[Line], region: Element) -> np.ndarray:

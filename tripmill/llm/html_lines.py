@@ -24,18 +24,17 @@ _FURNITURE_NAMES = frozenset(
     " reply".split()
 )
 
-_BLOCKS = (
-    CONTAINERS
-    | PROSE
-    | _FURNITURE
-    | frozenset("ul ol dl table thead tbody tfoot tr figure address details summary fieldset hr".split())
+_LAYOUT = "ul ol dl table thead tbody tfoot tr figure address details summary fieldset hr".split()
+_BLOCKS = CONTAINERS.union(PROSE, _FURNITURE, _LAYOUT)
+_UNSEEN = frozenset(
+    "title script style noscript template svg iframe select textarea button".split()
 )
-_UNSEEN = frozenset("title script style noscript template svg iframe select textarea button".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # Start tags, and the open elements that they end without an end tag. Any block ends a paragraph.
 _ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
 
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -64,7 +63,7 @@ def parse_lines(html: str) -> tuple[list[Line], list[Element]]:
     """A page's lines in order, and its containers and furniture, inner ones first."""
     parser = _LineParser()
     # The parser refuses marked sections that it does not know. Browsers read them as comments.
-    parser.feed(html.replace("<![", "<!-["))
+    parser.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.replace("<![", "<!-[")))
     parser.close()
     parser.end_elements(0)
     return parser.lines, parser.regions
@@ -140,7 +139,7 @@ class _LineParser(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
     def _clear_wrappers(self) -> None:
-        """What encloses the main part or an article's headline is no furniture, whatever its name."""
+        """What encloses the main part or an article's headline is never furniture."""
         for element in self._open:
             element.is_furniture = False
 

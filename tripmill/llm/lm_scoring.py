@@ -151,9 +151,9 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     """At most ``limit`` words of at most 64 bytes, which bounds what is shared with the tasks."""
     short = counts.filter(F.octet_length("word") <= 64)
     # There are at most sqrt(2 * tokens) different counts.
-    words_from = F.sum("words").over(Window.orderBy(F.desc("count")))
-    histogram = short.groupBy("count").agg(F.count("*").alias("words")).withColumn("rank", words_from)
-    too_rare = histogram.filter(F.col("rank") > limit).agg(F.max("count")).first()[0] or 0
+    histogram = short.groupBy("count").agg(F.count("*").alias("words"))
+    ranked = histogram.withColumn("rank", F.sum("words").over(Window.orderBy(F.desc("count"))))
+    too_rare = ranked.filter(F.col("rank") > limit).agg(F.max("count")).first()[0] or 0
     frequent = short.filter(F.col("count") > too_rare).toArrow()
     return frequent.sort_by([("count", "descending"), ("word", "ascending")]).combine_chunks()
 
@@ -167,7 +167,8 @@ def _symbols_of(words: pa.Array, own_symbols: pa.Array, symbol_count: int) -> np
     spelling |= data[np.minimum(first + 1, last)]
     shared = len(own_symbols) + arrays.mix(spelling) % (symbol_count - len(own_symbols) - 1)
     own = pc.index_in(words, own_symbols).fill_null(-1).to_numpy()
-    return 1 + np.where(own < 0, shared.view(np.int64), own).astype(np.min_scalar_type(symbol_count))
+    symbols = 1 + np.where(own < 0, shared.view(np.int64), own)
+    return symbols.astype(np.min_scalar_type(symbol_count))
 
 
 def _symbol_mass(
@@ -179,15 +180,17 @@ def _symbol_mass(
         for words in batches:
             yield pa.array(_symbols_of(words, own_symbols, symbol_count), pa.int32())
 
-    by_symbol = counts.withColumn("symbol", computed(symbols, "int", F.col("word"))).groupBy("symbol")
+    named = counts.withColumn("symbol", computed(symbols, "int", F.col("word")))
     mass = (np.arange(symbol_count) > len(own_symbols)).astype(float)
     mass[gru.END] = documents + 1
-    for symbol, total in by_symbol.agg(F.sum(F.col("count") + 1)).collect():
+    for symbol, total in named.groupBy("symbol").agg(F.sum(F.col("count") + 1)).collect():
         mass[symbol] += total
     return mass
 
 
-def _stream(words: Words, numbers: np.ndarray, distinct: pa.Array, model: LanguageModel) -> np.ndarray:
+def _stream(
+    words: Words, numbers: np.ndarray, distinct: pa.Array, model: LanguageModel
+) -> np.ndarray:
     symbols = _symbols_of(distinct, model.own_symbols, len(model.mass))
     return np.insert(symbols[numbers], words.bounds[1:], gru.END)
 
@@ -203,7 +206,8 @@ def _train_and_average(texts: DataFrame, model: LanguageModel, rate: float) -> g
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = {name: values.copy() for name, values in network.weights.items()}
-        seen = gru.train(weights, arrays.gathered(streams(batches), _STREAM_TOKENS), network.steps, rate)
+        joined = arrays.gathered(streams(batches), _STREAM_TOKENS)
+        seen = gru.train(weights, joined, network.steps, rate)
         if seen:
             flat = np.concatenate([values.ravel() for values in weights.values()])
             yield pa.record_batch({"seen": [seen], "values": [flat]})
@@ -219,7 +223,8 @@ def _train_and_average(texts: DataFrame, model: LanguageModel, rate: float) -> g
         return model.weights
     flat = averages.sort_by("index")["value"].to_numpy().astype(np.float32)
     parts = np.split(flat, np.cumsum([values.size for values in model.weights.values()]))
-    return {name: part.reshape(old.shape) for (name, old), part in zip(model.weights.items(), parts)}
+    pairs = zip(model.weights.items(), parts)
+    return {name: part.reshape(old.shape) for (name, old), part in pairs}
 
 
 def _score_texts(texts: pa.Array, model: LanguageModel, frequent: pa.Table) -> pa.Array:

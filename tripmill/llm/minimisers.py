@@ -23,6 +23,8 @@ from tripmill.llm.units import Bytes, Words
 # A passage's document key, and the number of units before it in that document.
 PLACE_TYPE = "struct<id: long, hash: long, start: int>"
 
+_PART_TYPE = f"place {PLACE_TYPE}, first int, windows int, group long, crowded boolean"
+
 # A super-k-mer without its text. Once it is settled, ``label`` is its group, not its minimiser.
 _RECORD = np.dtype(
     [
@@ -84,7 +86,7 @@ def shared_passages(passages: DataFrame, total_bytes: int, routing: Routing) ->
         passages.sortWithinPartitions("place")
         .mapInArrow(scatter, "bucket long, records binary")
         .groupBy("bucket")
-        .applyInArrow(count, f"place {PLACE_TYPE}, first int, windows int, group long, crowded boolean")
+        .applyInArrow(count, _PART_TYPE)
         .groupBy("place")
         .agg(F.sort_array(F.collect_list(part)).alias("parts"))
     )

@@ -59,12 +59,12 @@ def mix_sources(
     documents = materialize(summed.filter(F.col("tokens") > 0).select("*", "key.source"))
 
     sources = materialize(documents.groupBy("source").agg(F.sum("tokens").alias("size")))
-    corpus_tokens = sources.agg(F.sum("size")).first()[0] or 0
-    weights = _weights(sources, _bisect_exponent(sources, target), corpus_tokens * target.budget)
+    budget = (sources.agg(F.sum("size")).first()[0] or 0) * target.budget
+    weights = _weights(sources, _bisect_exponent(sources, target), budget)
 
     block = F.pmod(F.xxhash64(F.lit(seed), "key"), F.ceil(F.col("size") / block_tokens))
-    blocked = documents.join(sources, "source").select("key", "source", "tokens", block.alias("block"))
-    visits = _visit_blocks(blocked, weights, int(corpus_tokens * target.budget) // block_tokens, seed)
+    blocked = documents.join(sources, "source").withColumn("block", block).drop("size")
+    visits = _visit_blocks(blocked, weights, int(budget / block_tokens), seed)
 
     in_block = Window.partitionBy("source", "block").orderBy(uniform(seed, "key"), "key")
     draws = (

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tripmill.llm.corpus import attach, document_key, text_bytes, unused_name, with_fields
 from tripmill.llm.shingles import common_shingles, least_hashes
 from tripmill.operators.components import connected_components
+from tripmill.operators.dedup import greatest_per_key
 from tripmill.storage.workspace import materialize
 
 # The chance that the sketches of a pair right at the threshold have too few values in common.
@@ -27,7 +28,7 @@ MISS_PROBABILITY = 1e-9
 
 
 class Similarity(NamedTuple):
-    """Texts are linked if their sets of ``words``-word shingles have a Jaccard index of ``percent``.
+    """Texts are linked from a Jaccard index of ``percent`` between their ``words``-word shingles.
 
     ``sketch_size`` and ``long_list``, the length above which a list is long, only shape the work.
     """
@@ -62,15 +63,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per document key: its set's size, and the least id and the first key of its group."""
     if not 0 < similarity.percent <= 100 or _least_overlap(similarity) < 1:
-        raise ValueError("The similarity must be a percentage that the sketches are large enough for")
+        raise ValueError("Need a percentage that the sketches are large enough for")
     named = docs.select(document_key().alias("key"), "doc_id", text_bytes().alias("text"))
     sketch = least_hashes(F.col("text"), similarity.words, similarity.sketch_size)
     sketched = with_fields(named.withColumn("digest", F.unhex(F.sha2("text", 256))), sketch)
     content = F.struct("digest", F.when(F.col("size") == 0, F.col("key")).alias("alone"))
-    sketched = materialize(sketched.select("key", "doc_id", "size", "hashes", content.alias("content")))
+    sketched = materialize(sketched.withColumn("content", content).drop("text", "digest"))
 
     collapsed = sketched.groupBy("content", "size").agg(
-        F.min("key").alias("key"), F.min("doc_id").alias("doc_id"), F.first("hashes").alias("hashes")
+        F.min("key").alias("key"),
+        F.min("doc_id").alias("doc_id"),
+        F.first("hashes").alias("hashes"),
     )
     nodes = materialize(collapsed.withColumn("node", F.monotonically_increasing_id()))
 
@@ -95,13 +98,13 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     texts = materialize(texts.drop("key"))
     prefixes = materialize(_rare_prefixes(texts.join(crowded, "node"), similarity))
 
-    best = candidates.groupBy("node").agg(F.max(F.struct("estimate", "other"))["other"].alias("other"))
+    best = greatest_per_key(candidates, ["node"], ["estimate"])
     to_pivots = prefixes.filter(_may_link(similarity)).select("node", "other").distinct()
-    tried = best.unionByName(_estimate(to_pivots, nodes, similarity).drop("estimate")).distinct()
+    tried = best.unionByName(_estimate(to_pivots, nodes, similarity)).drop("estimate").distinct()
     roots = connected_components(_verify(tried, texts, similarity))
 
     rest = _estimate(_across_components(prefixes, roots, similarity), nodes, similarity)
-    apart = _with_root(_with_root(candidates.unionByName(rest), roots), roots, "other", "other_root")
+    apart = _with_both_roots(candidates.unionByName(rest), roots)
     apart = apart.filter(F.col("root") != F.col("other_root")).select("node", "other").distinct()
     links = _verify(apart, texts, similarity)
     return connected_components(links.unionByName(roots.withColumnRenamed("root", "other")))
@@ -143,12 +146,14 @@ def _overlapping(postings: DataFrame) -> DataFrame:
     short = postings.filter(~F.col("is_long")).drop("is_long")
     met = short.join(_as_other(short, "owed"), "value").filter(F.col("node") > F.col("other"))
     overlaps = met.groupBy("node", "other", "owed", "other_owed").count()
-    return overlaps.filter(F.col("count") >= F.greatest("owed", "other_owed")).select("node", "other")
+    enough = F.col("count") >= F.greatest("owed", "other_owed")
+    return overlaps.filter(enough).select("node", "other")
 
 
 def _estimate(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose sizes and union sketch allow a link, with their ``estimate`` of similarity."""
-    union = F.slice(F.sort_array(F.array_union("hashes", "other_hashes")), 1, similarity.sketch_size)
+    """The pairs whose sizes and union sketch allow a link, with the ``estimate`` from it."""
+    merged = F.sort_array(F.array_union("hashes", "other_hashes"))
+    union = F.slice(merged, 1, similarity.sketch_size)
     in_both = F.size(F.array_intersect("union", F.array_intersect("hashes", "other_hashes")))
     sizes = ("size", "other_size")
     return (
@@ -164,7 +169,8 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     """The pairs whose full sets reach the similarity."""
     common = common_shingles(F.col("text"), F.col("other_text"), similarity.words)
     compared = _with_both(pairs, texts, "size", "text").withColumn("common", common)
-    return compared.filter(_is_enough(F.col("common"), "other_size", similarity)).select("node", "other")
+    linked = compared.filter(_is_enough(F.col("common"), "other_size", similarity))
+    return linked.select("node", "other")
 
 
 def _is_enough(common: Column, other_size: str, similarity: Similarity) -> Column:
@@ -178,7 +184,8 @@ def _rare_prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     has its list's pivot as ``other``: the member with the fewest rarer shingles.
     """
     hashed = with_fields(texts, least_hashes(F.col("text"), similarity.words))
-    shingles = materialize(hashed.drop("text")).select("node", "size", F.explode("hashes").alias("value"))
+    sets = materialize(hashed.drop("text"))
+    shingles = sets.select("node", "size", F.explode("hashes").alias("value"))
     counts = shingles.groupBy("value").count().hint("rebalance")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "value")
     entries = (
@@ -195,8 +202,8 @@ def _rare_prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _across_components(prefixes: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each member that is outside its pivot's component, with those of its list that it may link."""
-    rooted = _with_root(_with_root(prefixes, roots), roots, "other", "other_root")
+    """Each member outside its pivot's component, with those of its list that it may link."""
+    rooted = _with_both_roots(prefixes, roots)
     fields = ("size", "rest", "root")
     members = rooted.select("value", "node", *fields)
     outsiders = rooted.filter(F.col("root") != F.col("other_root")).select(members.columns)
@@ -216,11 +223,15 @@ def _as_other(rows: DataFrame, *fields: str) -> DataFrame:
 
 
 def _with_both(pairs: DataFrame, nodes: DataFrame, *fields: str) -> DataFrame:
-    """Add fields of both nodes. The end that many pairs may share is joined while they are narrow."""
+    """Add fields of both nodes. The end that many pairs share is joined while they are narrow."""
     ends = nodes.select("node", *fields)
     return pairs.join(_as_other(ends, *fields), "other").join(ends, "node")
 
 
-def _with_root(rows: DataFrame, roots: DataFrame, node: str = "node", name: str = "root") -> DataFrame:
-    joined = rows.join(roots.select(F.col("node").alias(node), F.col("root").alias(name)), node, "left")
-    return joined.withColumn(name, F.coalesce(name, node))
+def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _with_both_roots(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    joined = _with_root(pairs, roots).join(_as_other(roots, "root"), "other", "left")
+    return joined.withColumn("other_root", F.coalesce("other_root", "other"))

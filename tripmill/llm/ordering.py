@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripmill.llm.corpus import bucket_count
@@ -32,8 +32,9 @@ def running_total(
     """
     slices = bucket_count(rows.sparkSession, row_count, _ROWS_PER_SLICE)
     weight = F.lit(1) if weight is None else weight
+    number = F.floor(position * slices).alias("_number")
     # As fields of a struct, nulls join like any other value.
-    sliced = rows.withColumn("_slice", F.struct(*within, F.floor(position * slices).alias("_number")))
+    sliced = rows.withColumn("_slice", F.struct(*within, number))
 
     totals = sliced.groupBy("_slice").agg(F.sum(weight).alias("_total"))
     in_group = Window.partitionBy(*(F.col("_slice")[column] for column in within))
@@ -45,6 +46,6 @@ def running_total(
     return sliced.join(origins, "_slice").withColumn(name, total).drop("_slice", "_origin")
 
 
-def total_before(weight: Column, order: Window) -> Column:
+def total_before(weight: Column, order: WindowSpec) -> Column:
     """The weight of the earlier rows of an ordered window."""
     return F.sum(weight).over(order.rowsBetween(Window.unboundedPreceding, 0)) - weight

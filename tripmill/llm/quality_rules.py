@@ -65,11 +65,12 @@ def _key() -> Column:
 
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     vocabularies = [SharedVocabulary(docs.sparkSession, path) for path in rules.vocabularies]
-    measured = docs.select(_key().alias("key"), text_measures("text", vocabularies).alias("measures"))
+    measures = text_measures("text", vocabularies).alias("measures")
+    measured = docs.select(_key().alias("key"), measures).select("key", "measures.*")
     n_words = F.col("n_words")
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     length_class = F.floor(_LENGTH_CLASSES_PER_DOUBLING * F.log2(n_words + 1)).alias("length")
-    measured = materialize(measured.select("key", "measures.*").dropDuplicates(["key"])).withColumns(
+    measured = materialize(measured.dropDuplicates(["key"])).withColumns(
         {
             "base_failed": (n_words < rules.min_words) | too_repetitive,
             "language_peers": F.struct("key.lang", "script", length_class),

@@ -30,7 +30,7 @@ def open_table(spark: SparkSession, tables_dir: str, name: str = "documents") ->
 
 
 def interleaved_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's place in 24 shards of equal row counts that all mirror the sources' shares."""
+    """Each document's place in 24 shards of equal row counts that mirror the sources' shares."""
     described = open_table(spark, tables_dir).select(
         "doc_id",
         "source",
@@ -39,7 +39,9 @@ def interleaved_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     placed = interleave_shards(materialize(described), SHARDS, identity=("doc_id", "text_crc32"))
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "source")
+    return placed.select(
+        "doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "source"
+    )
 
 
 def repeated_byte_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +59,8 @@ def repeated_byte_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article of each web page, without its menus, adverts and markup."""
     extracted = extract_main_text(open_table(spark, tables_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +94,7 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def temperature_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The draws of a training mixture as large as the corpus, with the sources nearly evened out."""
+    """The draws of a mixture as large as the corpus, with the sources nearly evened out."""
     return mix_sources(open_table(spark, tables_dir)).select(
         "doc_id", "source", "epoch", "token_offset", "weight", "exponent"
     )

@@ -99,11 +99,12 @@ def _search_block(
         starts, ends = arrays.true_runs(windows & fits)
         ends = ends + routing.window - 1
         rows = arrays.owner_at(units.bounds, starts)
+        content = units.cut(starts, ends) if passed_on else pa.nulls(len(rows), pa.binary())
         yield pa.record_batch(
             {
                 "place": moved(block["place"], rows, starts - units.bounds[rows]),
                 "length": (ends - starts).astype(np.int32),
-                "content": units.cut(starts, ends) if passed_on else pa.nulls(len(rows), pa.binary()),
+                "content": content,
             }
         )
 

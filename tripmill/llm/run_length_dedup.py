@@ -78,7 +78,9 @@ class RunLengthIndex(NamedTuple):
         return np.repeat(partners - moves, steps) + positions, lengths
 
 
-def _common_lengths(text: np.ndarray, left: np.ndarray, right: np.ndarray, limit: int) -> np.ndarray:
+def _common_lengths(
+    text: np.ndarray, left: np.ndarray, right: np.ndarray, limit: int
+) -> np.ndarray:
     lengths = np.zeros(len(left), np.int64)
     matching = np.flatnonzero(left != right)
     for length in range(limit):

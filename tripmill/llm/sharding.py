@@ -53,7 +53,7 @@ def interleave_shards(
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write a new folder with a subfolder per shard, whose files by name hold its slots in order."""
+    """Write a new folder with a subfolder per shard, whose files hold its slots in order."""
     in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     write_parquet(in_order, folder, partition_by="shard")
 

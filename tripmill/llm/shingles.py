@@ -27,7 +27,7 @@ def least_hashes(text: Column, width: int, keep: int | None = None) -> Column:
             words = Words(texts, BY_SPACE_LOWERED)
             padded, starts, counts = _shingles(words.hashes(), words.bounds, width)
             hashes = arrays.window_hashes(padded, width).view(np.int64)
-            sets = [_distinct(hashes[start : start + count]) for start, count in zip(starts, counts)]
+            sets = [_distinct(hashes[start:end]) for start, end in zip(starts, starts + counts)]
             kept = [values[:keep] for values in sets]
             yield arrays.structs(
                 size=np.array([len(values) for values in sets]),

@@ -19,9 +19,8 @@ from tripmill.llm.vocabularies import ByteVocabulary, SharedVocabulary
 RULES = ("first", "last", "majority")
 
 _CHUNK_BYTES = 2**18
-_COUNTS_TYPE = (
-    "n_tokens long, sections array<struct<start: long, end: long, n_tokens: long, n_crossing: long>>"
-)
+_SECTION_TYPE = "struct<start: long, end: long, n_tokens: long, n_crossing: long>"
+_COUNTS_TYPE = f"n_tokens long, sections array<{_SECTION_TYPE}>"
 
 
 def sentences(text: str = "text") -> Column:
@@ -101,7 +100,8 @@ def _allocate(
 
     touched = last[crossing] - first[crossing] + 1
     token, section = np.repeat(crossing, touched), arrays.ranges(first[crossing], touched)
-    overlap = np.minimum(ends[token], bounds[section + 1]) - np.maximum(starts[token], bounds[section])
+    overlap = np.minimum(ends[token], bounds[section + 1])
+    overlap -= np.maximum(starts[token], bounds[section])
     largest_first = np.lexsort((-overlap, token))
     first[crossing] = section[largest_first[arrays.bounds_of(touched)[:-1]]]
     return first, crossing

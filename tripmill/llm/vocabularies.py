@@ -28,7 +28,7 @@ class PieceVocabulary:
     def __init__(self, content: bytes):
         self._model = sentencepiece.SentencePieceProcessor(model_proto=content)
         tokens = list(range(self._model.vocab_size()))
-        self.is_fallback = np.logical_or(self._model.is_byte(tokens), self._model.is_unknown(tokens))
+        self.is_fallback = np.array(self._model.is_byte(tokens)) | self._model.is_unknown(tokens)
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         return self._model.encode(words, num_threads=1)
@@ -46,7 +46,8 @@ class ByteVocabulary:
         self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.token_bytes[list(ranks.values())] = list(map(len, ranks))
         self.is_fallback = np.zeros(len(self.token_bytes), bool)
-        self.is_fallback[list(ranks.values())] = ["�" in t.decode(errors="replace") for t in ranks]
+        partial = ["\ufffd" in token.decode(errors="replace") for token in ranks]
+        self.is_fallback[list(ranks.values())] = partial
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         return [self._model.encode_ordinary(" " + word) for word in words]
@@ -56,7 +57,8 @@ class ByteVocabulary:
         runs = re.finditer(r"\s{64,}", text) if len(text) > _LONGEST_BLANK else ()
         cuts = [cut for run in runs for cut in range(*run.span(), _LONGEST_BLANK)[1:]]
         parts = (text[start:end] for start, end in zip([0, *cuts], [*cuts, None]))
-        return np.concatenate([self._model.encode_to_numpy(p, disallowed_special=()) for p in parts])
+        encoded = [self._model.encode_to_numpy(part, disallowed_special=()) for part in parts]
+        return np.concatenate(encoded)
 
 
 class SharedVocabulary:
