@@ -24,6 +24,7 @@ _SHORT_NAMES = {
     "destination": "DOLocationID",
     "fare": "fare_amount",
     "tip": "tip_amount",
+    "total": "total_amount",
     "file": "source_file",
 }
 
@@ -51,7 +52,7 @@ def trip(**changes) -> dict:
         "surcharge_amount": 0.0,
         "tip": 1.0,
         "tolls_amount": 0.0,
-        "total_amount": 11.0,
+        "total": 11.0,
         "file": "tripdata_2023-01.parquet",
     }
     return {_SHORT_NAMES.get(name, name): value for name, value in (row | changes).items()}
@@ -89,3 +90,8 @@ def zone_csv(folder: Path) -> str:
 def data_files(folder: Path) -> dict[Path, int]:
     """The Parquet files below a folder, each with the time it was last written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*.parquet")}
+
+
+def stored_rows(folder: Path) -> int:
+    """The rows in all Parquet files below a folder, whether they are in use or not."""
+    return sum(pq.read_metadata(path).num_rows for path in data_files(folder))

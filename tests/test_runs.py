@@ -39,6 +39,7 @@ def test_only_json_numbers_are_metrics(spark):
 
 
 def test_a_repeated_member_does_not_make_a_report_unreadable(spark):
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
     reports = parsed(spark, ['{"total_sec": 3, "timings_sec": {"ingest": 1, "ingest": 2}}'])
     assert tuples(reports.select("readable", "total_sec", "timings_sec.ingest")) == [(True, 3, 2)]
 

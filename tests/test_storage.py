@@ -8,24 +8,25 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.building import data_files
+from tests.building import data_files, stored_rows
 from tests.comparing import tuples
 from tripmill import session
 from tripmill.operators.dedup import greatest_per_key
 from tripmill.session import session_settings
 from tripmill.storage import files, workspace
 from tripmill.storage.sinks import append_parquet, replace_parquet
-from tripmill.storage.stored_table import StoredTable, unused_folders
+from tripmill.storage.stored_table import StoredTable, expire_unused, unused_folders
 
 SCHEMA = "part string, key long, value long"
+KEYS = ["part", "key"]
 
 
 def open_table(spark, folder):
-    return StoredTable(spark, str(folder), StructType.fromDDL(SCHEMA), F.col("part"))
+    return StoredTable(spark, str(folder), StructType.fromDDL(SCHEMA), F.col("part"), KEYS)
 
 
 def greatest(rows):
-    return greatest_per_key(rows, ["part", "key"], ["value"])
+    return greatest_per_key(rows, KEYS, ["value"])
 
 
 def failing(rows):
@@ -57,18 +58,45 @@ def test_a_failed_replacement_leaves_the_earlier_output_in_place(spark, tmp_path
 
 
 @pytest.mark.parametrize("limit_bytes", [0, 1_000_000], ids=["shuffled", "broadcast"])
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path, limit_bytes):
+def test_a_merge_writes_only_the_rows_it_changes(spark, tmp_path, limit_bytes):
     table = open_table(spark, tmp_path)
     first = [("a", 1, 1), ("b", 1, 5), ("b", 2, 1), ("b", None, 1)]
-    table.merge(spark.createDataFrame(first, SCHEMA), ["part", "key"], greatest)
-    untouched = table.folders["a"]
+    table.merge(spark.createDataFrame(first, SCHEMA), greatest)
+    before = data_files(tmp_path)
     second = spark.createDataFrame([("b", 1, 2), ("b", None, 9), ("c", 1, 1)] * 2, SCHEMA)
-    table.merge(second, ["part", "key"], greatest, {"run": 2}, limit_bytes)
+    table.merge(second, greatest, {"run": 2}, limit_bytes)
 
-    reopened = open_table(spark, tmp_path)
+    reopened, after = open_table(spark, tmp_path), data_files(tmp_path)
     assert tuples(reopened.read()) == [*first[:3], ("b", None, 9), ("c", 1, 1)]
-    assert (reopened.folders["a"], reopened.notes) == (untouched, {"run": 2})
-    assert [Path(folder).name for folder in unused_folders(spark, str(tmp_path))] == ["partition=b"]
+    assert before.items() < after.items() and stored_rows(tmp_path) == len(first) + 2
+    reopened.merge(second, greatest, limit_bytes=limit_bytes)
+    assert (data_files(tmp_path), reopened.version, reopened.notes) == (after, 2, {"run": 2})
+
+
+def test_many_small_merges_are_folded_without_rewriting_the_large_folder(spark, tmp_path):
+    def rows(count, value):
+        return spark.range(count).select(F.lit("a"), "id", F.lit(value).cast("long"))
+
+    table = open_table(spark, tmp_path)
+    table.replace(rows(50_000, 0).toDF(*KEYS, "value"))
+    (large,) = table.folders["a"]
+    for value in range(1, 10):
+        table.merge(rows(10 - value, value).toDF(*KEYS, "value"), greatest)
+    assert table.folders["a"][0] == large and len(table.folders["a"]) == 3
+    assert stored_rows(tmp_path) < 50_100 and table.read().count() == 50_000
+    assert tuples(table.read().filter("value > 0")) == [("a", key, 9 - key) for key in range(9)]
+
+
+def test_superseded_folders_expire_unless_an_earlier_run_wrote_them(spark, tmp_path, monkeypatch):
+    table = open_table(spark, tmp_path)
+    table.merge(spark.createDataFrame([("a", 1, 1), ("b", 1, 1)], SCHEMA), greatest)
+    monkeypatch.setattr(files, "_own_folders", set())
+    table.merge(spark.createDataFrame([("b", 1, 2)], SCHEMA), greatest)
+    assert table.compact() == ["b"] and len(unused_folders(spark, str(tmp_path))) == 2
+
+    assert [Path(folder).name for folder in expire_unused(spark, str(tmp_path))] == ["partition=b"]
+    assert stored_rows(tmp_path) == 3
+    assert tuples(open_table(spark, tmp_path).read()) == [("a", 1, 1), ("b", 1, 2)]
 
 
 def test_a_failed_write_changes_neither_rows_nor_notes(spark, tmp_path):

@@ -5,7 +5,7 @@ import hashlib
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MONTHLY_NAME = r"\Atripdata_(\d{4}-(?:0[1-9]|1[0-2]))\.parquet\z"
+_MONTHLY_NAME = r"tripdata_(\d{4}-(?:0[1-9]|1[0-2]))\.parquet\z"
 
 
 def monthly_file_name(year: int, month: int) -> str:
@@ -13,9 +13,13 @@ def monthly_file_name(year: int, month: int) -> str:
     return f"tripdata_{year:04d}-{month:02d}.parquet"
 
 
-def month_of_file(file_name: Column | str) -> Column:
-    """First day of the month that a delivery is named for; null for any other name."""
-    return F.regexp_extract(file_name, _MONTHLY_NAME, 1).try_cast("date")
+def month_of_file(file_name: Column | str, any_prefix: bool = False) -> Column:
+    """First day of the month that a delivery is named for; null for any other name.
+
+    With ``any_prefix``, the name may begin with further text, such as a fleet's 'yellow_'.
+    """
+    pattern = _MONTHLY_NAME if any_prefix else rf"\A{_MONTHLY_NAME}"
+    return F.regexp_extract(file_name, pattern, 1).try_cast("date")
 
 
 def name_in_path(from_end: int) -> Column:

@@ -30,7 +30,7 @@ def is_usable() -> Column:
 
 def store_original_trips(clean: DataFrame, table_folder: str) -> None:
     """Start a new table from clean trips. Any correction outranks them."""
-    table = _version_table(clean.sparkSession, table_folder)
+    table = version_table(clean.sparkSession, table_folder)
     if table.version:
         raise FileExistsError(f"{table_folder} already holds a table")
     table.replace(clean.select(*CANONICAL).to(CORRECTION_SCHEMA))
@@ -46,20 +46,20 @@ def merge_corrections(
     if quarantine_folder:
         unusable = corrections.filter(~is_usable()).distinct()
         append_parquet(not_yet_in(unusable, quarantine_folder, "correction_id"), quarantine_folder)
-    _version_table(corrections.sparkSession, table_folder).merge(
+    version_table(corrections.sparkSession, table_folder).merge(
         corrections.filter(is_usable()),
-        KEY_BY_TIME,
         lambda versions: greatest_per_key(versions, KEY_BY_TIME, ("issued_at", "correction_id")),
     )
 
 
 def read_corrected_trips(spark: SparkSession, table_folder: str) -> DataFrame:
     """The trips in force, with the id and issue time of their correction, if they have one."""
-    return _version_table(spark, table_folder).read().filter(~is_voided()).drop("voided")
+    return version_table(spark, table_folder).read().filter(~is_voided()).drop("voided")
 
 
-def _version_table(spark: SparkSession, table_folder: str) -> StoredTable:
-    return StoredTable(spark, table_folder, CORRECTION_SCHEMA, by_month(PICKUP_TIME))
+def version_table(spark: SparkSession, table_folder: str) -> StoredTable:
+    """The table of each trip's winning version, voided ones included."""
+    return StoredTable(spark, table_folder, CORRECTION_SCHEMA, by_month(PICKUP_TIME), KEY_BY_TIME)
 
 
 def corrections_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tripmill.storage.workspace import work_folder
 
 def load_new_deliveries(spark: SparkSession, trip_folder: str, table_folder: str) -> list[str]:
     """Merge the whole deliveries that the table has not seen into it, and return their names."""
-    table = _survivor_table(spark, table_folder)
+    table = survivor_table(spark, table_folder)
     loaded = _loaded_files(table)
     new = [
         delivery
@@ -38,7 +38,7 @@ def load_new_source_files(trips: DataFrame, table_folder: str) -> list[str]:
 
     The names go into the scan as a filter, so it skips the row groups of the files loaded before.
     """
-    table = _survivor_table(trips.sparkSession, table_folder)
+    table = survivor_table(trips.sparkSession, table_folder)
     unseen = ~F.col(SOURCE_FILE).isin(_loaded_files(table))
     names = source_files_of(trips.filter(unseen))
     if names:
@@ -48,20 +48,21 @@ def load_new_source_files(trips: DataFrame, table_folder: str) -> list[str]:
 
 def read_loaded_trips(spark: SparkSession, table_folder: str) -> DataFrame:
     """The clean trips of all deliveries loaded so far."""
-    return _survivor_table(spark, table_folder).read().filter(is_positive())
+    return survivor_table(spark, table_folder).read().filter(is_positive())
 
 
 def _merge(table: StoredTable, rows: DataFrame, names: list[str]) -> None:
     notes = {"loaded_files": sorted(_loaded_files(table).union(names))}
-    table.merge(complete_trips(rows), KEY_BY_TIME, key_survivors, notes)
+    table.merge(complete_trips(rows), key_survivors, notes)
 
 
 def _loaded_files(table: StoredTable) -> set[str]:
     return set(table.notes.get("loaded_files", ()))
 
 
-def _survivor_table(spark: SparkSession, table_folder: str) -> StoredTable:
-    return StoredTable(spark, table_folder, CANONICAL_SCHEMA, by_month(PICKUP_TIME))
+def survivor_table(spark: SparkSession, table_folder: str) -> StoredTable:
+    """The table of each trip key's survivor, positive or not."""
+    return StoredTable(spark, table_folder, CANONICAL_SCHEMA, by_month(PICKUP_TIME), KEY_BY_TIME)
 
 
 def incremental_clean_load(

@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.session import set_where_unset
+
 KEYED, BATCH = "keyed", "batch"
 
 # The members of a run report, as dotted JSON paths.
@@ -39,7 +41,11 @@ def parse_reports(reports: DataFrame) -> DataFrame:
 
     Each metric is a double column at its dotted JSON path, null if missing. ``timings_sec`` is a
     map of all steps that have a number. ``exact_counts`` has the row counts written as integers.
+
+    Of a member that is named twice, the last counts. Spark only has a session setting for that,
+    which is read when the rows are computed; it is therefore switched on and left on.
     """
+    set_where_unset(reports.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
     # The JSON reader stops at the end of the first value. Inside an envelope, where a mark must
     # follow the body's object at once, trailing text is noticed too.
     mark = uuid.uuid4().hex

@@ -25,8 +25,6 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Read nanosecond times, as pandas writes them, instead of refusing the file.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
-    # Take a JSON report that names a member twice; the last one counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Bound Arrow batches by their rows alone. Measuring a batch after each row halves the speed.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
 }
@@ -50,14 +48,14 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
-    _set_where_unset(spark, SQL_SETTINGS)
+    set_where_unset(spark, SQL_SETTINGS)
     return spark
 
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, unless the session has chosen its own."""
-    unset = _set_where_unset(spark, settings)
+    unset = set_where_unset(spark, settings)
     try:
         yield
     finally:
@@ -70,8 +68,7 @@ def shuffles_sized_for(spark: SparkSession, *folders: str) -> AbstractContextMan
 
     Adaptive execution merges them again wherever less data arrives.
     """
-    input_bytes = sum(files.total_bytes(spark, folder) for folder in folders)
-    needed = input_bytes // INPUT_BYTES_PER_PARTITION
+    needed = files.usage(spark, *folders).bytes // INPUT_BYTES_PER_PARTITION
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
     partitions = max(min(needed, MAX_SHUFFLE_PARTITIONS), usual)
     return session_settings(
@@ -79,7 +76,8 @@ def shuffles_sized_for(spark: SparkSession, *folders: str) -> AbstractContextMan
     )
 
 
-def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the SQL settings that the session has not chosen itself, and name them."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

@@ -2,10 +2,14 @@
 
 import re
 import uuid
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# The folders that this run has written itself, and may therefore remove.
+_own_folders: set[str] = set()
+
 
 class Entry(NamedTuple):
     """A file or folder in a listing."""
@@ -23,6 +27,13 @@ class Entry(NamedTuple):
         return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
 
 
+class Usage(NamedTuple):
+    """A number of files and their size."""
+
+    files: int
+    bytes: int
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -56,12 +67,25 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[-1].getPath().toString() if matches else None
 
 
-def total_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of all files in a folder and below it; 0 if the folder is missing."""
+def usage(spark: SparkSession, *paths: str) -> Usage:
+    """All files at the paths and below them. A missing path has none."""
+    located = (_locate(spark, path) for path in paths)
+    found = [system.getContentSummary(path) for system, path in located if system.exists(path)]
+    return Usage(sum(one.getFileCount() for one in found), sum(one.getLength() for one in found))
+
+
+def note_as_own(folders: Iterable[str]) -> None:
+    """Record folders that this run has just created."""
+    _own_folders.update(folders)
+
+
+def remove_own(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder if this run created it. Any other is left alone, and gives False."""
+    if folder not in _own_folders:
+        return False
+    _own_folders.remove(folder)
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return 0
-    return file_system.getContentSummary(location).getLength()
+    return file_system.delete(location, True)
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
@@ -89,6 +113,15 @@ def hidden_sibling(spark: SparkSession, path: str, purpose: str) -> str:
     return f"{parent}/_{purpose}-{name.replace('=', '-')}-{uuid.uuid4().hex}"
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small file or folder to a free path, where it appears only once it is whole."""
+    draft = hidden_sibling(spark, target, "draft")
+    utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    ends = *_locate(spark, source), *_locate(spark, draft)
+    utilities.copy(*ends, False, spark._jsc.hadoopConfiguration())
+    rename(spark, draft, target)
+
+
 def swap_in(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder into place. What was there is kept next to it as ``_replaced-*``."""
     if exists(spark, target):

@@ -1,6 +1,9 @@
 """Parquet output: into a new folder, added to a folder, or in place of a folder."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripmill.session import session_settings
 from tripmill.storage import files
@@ -8,8 +11,10 @@ from tripmill.storage import files
 # Spark's default, INT96, is slower to write and has no statistics to skip row groups by.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+Columns = str | list[str] | None
+
 
-def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+def write_parquet(rows: DataFrame, folder: str, partition_by: Columns = None) -> None:
     """Write rows to a folder that must not exist yet, with a subfolder per ``partition_by``."""
     _write(rows, folder, "errorifexists", partition_by)
 
@@ -43,14 +48,29 @@ def not_yet_in(rows: DataFrame, folder: str, key: str, file_format: str = "parqu
     return rows.join(stored.distinct(), key, "left_anti").select(*rows.columns)
 
 
-def even_files(rows: DataFrame, partition_by: str) -> DataFrame:
+def even_files(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Spend a shuffle on even file sizes in a partitioned write.
 
     A rare value gets one file instead of one per task; a frequent one is still split over tasks.
     """
-    return rows.hint("rebalance", partition_by)
+    return rows.hint("rebalance", *partition_by)
+
+
+def in_files(rows: DataFrame, partition_by: str, file_counts: Mapping[str, int]) -> DataFrame:
+    """``even_files`` with at most the given number of files per value; needs no adaptive plan."""
+    several = {value: count for value, count in file_counts.items() if count > 1}
+    count = F.lit(1)
+    if several:
+        counts = F.map_from_arrays(F.lit(list(several)), F.lit(list(several.values())))
+        count = F.coalesce(F.try_element_at(counts, F.col(partition_by)), count)
+    # The input partition spreads exact copies. Unlike a random number, it survives a task's retry.
+    file = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), count)
+    # Two files that meet in a task become one, which spare tasks make rare.
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(4 * sum(several.values()), usual)
+    return rows.withColumn("_file", file).repartition(tasks, partition_by, "_file").drop("_file")
 
 
-def _write(rows: DataFrame, folder: str, mode: str, partition_by: str | None) -> None:
+def _write(rows: DataFrame, folder: str, mode: str, partition_by: Columns) -> None:
     with session_settings(rows.sparkSession, PARQUET_SETTINGS):
         rows.write.parquet(folder, mode=mode, partitionBy=partition_by)

@@ -1,27 +1,47 @@
-"""A Parquet table whose partitions are replaced all at once or not at all.
+"""A Parquet table that changes all at once or not at all.
 
-Overwriting a partition in place loses it if the job stops halfway. Here new partitions go to a new
-folder, and a small commit file that names each partition's current folder is written last::
+Overwriting a partition in place loses it if the job stops halfway. Here each write goes to a new
+folder, and a small commit file that lists each partition's folders is written last::
 
     <table>/data/<write id>/partition=<label>/*.parquet
     <table>/commits/<version>.json
 
-One job writes a table at a time. Files that a commit has named are never changed or removed.
+A merge writes only the rows that it changes, as a further folder of their partition. Readers take
+each key's latest row. One job writes a table at a time, and no file is ever changed.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tripmill.functions.times import month_text, utc_date
-from tripmill.operators.joins import BROADCAST_LIMIT_BYTES, join_nulls_equal, sizes_by
+from tripmill.operators.dedup import greatest_per_key
+from tripmill.operators.joins import (
+    BROADCAST_LIMIT_BYTES,
+    broadcast_if_small,
+    join_nulls_equal,
+    sizes_by,
+)
 from tripmill.storage import files
-from tripmill.storage.sinks import even_files, write_parquet
+from tripmill.storage.sinks import even_files, in_files, write_parquet
+from tripmill.storage.workspace import cached
+
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+# Rewritten files are planned this much larger than the target, as most come out smaller.
+_SHRINKAGE_ALLOWANCE = 1.25
+
+# Once this many of a partition's newest folders are of like size, they are folded into one.
+FOLDED_AT_ONCE = 8
+
+# Per partition label, its folders from the oldest to the newest.
+Folders = dict[str, list[str]]
 
 
 def by_month(instant: str) -> Column:
@@ -32,76 +52,176 @@ def by_month(instant: str) -> Column:
 class StoredTable:
     """The latest version of a table, as of the moment it is opened. A new table is empty.
 
-    ``partition`` gives each row a label that is safe in a folder name. ``notes`` is whatever the
-    writer committed along with the rows, such as the names of the files it has loaded.
+    ``partition`` gives each row a label that is safe in a folder name. With ``keys``, which must
+    decide the partition, the table holds one row per key. ``notes`` is whatever the writer
+    committed along with the rows, such as the names of the files it has loaded.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: Column):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition: Column,
+        keys: Sequence[str] = (),
+    ):
         self._spark = spark
         self._path = path.rstrip("/")
         self._schema = schema
         self._partition = partition
+        self._keys = keys
         latest = _latest_commit(spark, self._path)
         self.version: int = latest.get("version", 0)
-        self.folders: dict[str, str] = latest.get("folders", {})
+        self.folders: Folders = latest.get("folders", {})
         self.notes: dict[str, Any] = latest.get("notes", {})
 
     def read(self, labels: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, by default of all."""
         wanted = self.folders.keys() if labels is None else self.folders.keys() & labels
-        paths = [f"{self._path}/{self.folders[label]}" for label in sorted(wanted)]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return self._read({label: self.folders[label] for label in wanted})
+
+    def usage(self) -> dict[str, files.Usage]:
+        """The number and size of each partition's data files."""
+        return {label: self._usage(folders) for label, folders in self.folders.items()}
 
     def replace(
         self, rows: DataFrame, labels: Collection[str] = (), notes: Mapping[str, Any] | None = None
     ) -> None:
         """Replace the partitions that ``rows`` fall in, and those in ``labels`` even if none do."""
-        self._write(even_files(self._labelled(rows), "partition"), labels, notes)
+        others = {label: kept for label, kept in self.folders.items() if label not in labels}
+        self._commit(others | self._write(even_files(self._labelled(rows), "partition")), notes)
+
+    def append(self, rows: DataFrame, load: Column | None = None) -> None:
+        """Add rows, which supersede those of their keys. No file mixes values of ``load``."""
+        labelled = self._labelled(rows)
+        if load is None:
+            self._add(self._write(even_files(labelled, "partition")))
+        else:
+            by_load = even_files(labelled.withColumn("load", load), "partition", "load")
+            self._add(self._write(by_load, "load"))
 
     def merge(
         self,
         incoming: DataFrame,
-        keys: Sequence[str],
         resolve: Callable[[DataFrame], DataFrame],
         notes: Mapping[str, Any] | None = None,
         limit_bytes: int = BROADCAST_LIMIT_BYTES,
     ) -> None:
-        """Merge rows into the partitions they fall in; the others are neither read nor written.
+        """Write the rows that change when ``resolve`` reduces stored and incoming to one per key.
 
-        The keys must decide the partition, and ``resolve`` reduces stored and incoming rows to one
-        per key. If the incoming keys are few enough to broadcast, the stored rows of other keys
-        are copied without a shuffle.
+        Only the partitions that the rows fall in are read, and while the incoming keys are few
+        enough to broadcast, they are not shuffled. If nothing changes, nothing is written.
         """
         rows = incoming.select(*self._schema.names)
-        key_bytes = sizes_by(rows.select(*keys), self._partition) if self.folders else {}
-        if self.folders.keys().isdisjoint(key_bytes):
-            self.replace(resolve(rows), notes=notes)
+        sizes = sizes_by(rows, self._partition)
+        touched = sorted(self.folders.keys() & sizes)
+        file_counts = {label: math.ceil(size / TARGET_FILE_BYTES) for label, size in sizes.items()}
+
+        def write(changed: DataFrame) -> Folders:
+            return self._write(in_files(self._labelled(changed), "partition", file_counts))
+
+        if not touched:
+            self._add(write(resolve(rows)) if sizes else {}, notes)
             return
-        stored = self.read(key_bytes)
-        if sum(key_bytes.values()) > limit_bytes:
-            self.replace(resolve(stored.unionByName(rows)), key_bytes, notes)
+        meets_stored = self._partition.isin(touched)
+        contenders = rows.filter(meets_stored)
+        keys = contenders.select(*self._keys).distinct()
+        if sum(sizes[label] for label in touched) <= limit_bytes:
+            keys = F.broadcast(keys)
+        with (
+            cached(join_nulls_equal(self.read(touched), keys, self._keys, "left_semi")) as stored,
+            cached(resolve(stored.union(contenders)).select(rows.columns).subtract(stored)) as won,
+        ):
+            is_unchanged = len(touched) == len(sizes) and won.isEmpty()
+            changed = won.unionByName(resolve(rows.filter(~meets_stored)))
+            self._add({} if is_unchanged else write(changed), notes)
+        self._rewrite({label: self._foldable(self.folders[label]) for label in touched})
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+        """Rewrite the partitions that have superseded rows or needlessly many files; name them.
+
+        Rows shrink as their files are joined, so a partition may take another pass.
+        """
+        compacted = set()
+        while scattered := {
+            label: self.folders[label]
+            for label, usage in self.usage().items()
+            if usage.files > math.ceil(usage.bytes / target_bytes)
+            or (self._keys and len(self.folders[label]) > 1)
+        }:
+            self._rewrite(scattered, target_bytes)
+            compacted.update(scattered)
+        return sorted(compacted)
+
+    def _read(self, folders: Folders) -> DataFrame:
+        oldest = self._scan([listed[0] for listed in folders.values()]).drop("_version")
+        later = [folder for listed in folders.values() for folder in listed[1:]]
+        if not later:
+            return oldest
+        added = self._scan(later)
+        if self._keys:
+            superseded = broadcast_if_small(added.select(*self._keys))
+            oldest = join_nulls_equal(oldest, superseded, self._keys, "left_anti")
+            added = greatest_per_key(added, self._keys, ["_version"])
+        return oldest.union(added.drop("_version"))
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        versioned = StructType([*self._schema, StructField("_version", LongType())])
+        reader = self._spark.read.schema(versioned)
+        return reader.parquet(*self._paths(folders), recursiveFileLookup=True)
+
+    def _paths(self, folders: Sequence[str]) -> list[str]:
+        return [f"{self._path}/{folder}" for folder in sorted(folders)]
+
+    def _usage(self, folders: Sequence[str]) -> files.Usage:
+        return files.usage(self._spark, *self._paths(folders))
+
+    def _foldable(self, folders: list[str]) -> list[str]:
+        """The newest folders from the first that is no larger than those after it together.
+
+        A row is thus rewritten once per doubling of the data, and folders stay as few.
+        """
+        if len(folders) < FOLDED_AT_ONCE:
+            return []
+        sizes = [self._usage([folder]).bytes for folder in folders]
+        starts = range(len(folders) - FOLDED_AT_ONCE + 1)
+        return next((folders[at:] for at in starts if sizes[at] <= sum(sizes[at + 1 :])), [])
+
+    def _rewrite(self, newest: Folders, target_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Put one folder in place of each partition's newest ones, once its rows are all there."""
+        newest = {label: folders for label, folders in newest.items() if folders}
+        if not newest:
             return
-        changed = F.broadcast(rows.select(*keys).distinct())
-        contested = join_nulls_equal(stored, changed, keys, "left_semi").unionByName(rows)
-        resolved = even_files(self._labelled(resolve(contested)), "partition")
-        others = self._labelled(join_nulls_equal(stored, changed, keys, "left_anti"))
-        self._write(others.unionByName(resolved), key_bytes, notes)
+        file_bytes = _SHRINKAGE_ALLOWANCE * target_bytes
+        counts = {label: int(self._usage(old).bytes / file_bytes) for label, old in newest.items()}
+        written = self._write(in_files(self._labelled(self._read(newest)), "partition", counts))
+        before, after = (
+            dict(self._read(folders).groupBy(self._partition).count().collect())
+            for folders in (newest, written)
+        )
+        if before != after:
+            raise OSError(f"{self._path}: rewriting turned the row counts {before} into {after}")
+        older = {label: self.folders[label][: -len(old)] for label, old in newest.items()}
+        self._commit(self.folders | {label: older[label] + written[label] for label in newest})
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self._schema.names, self._partition.alias("partition"))
+        version = F.lit(self.version + 1).cast("long").alias("_version")
+        return rows.select(*self._schema.names, version, self._partition.alias("partition"))
 
-    def _write(
-        self, labelled: DataFrame, labels: Collection[str], notes: Mapping[str, Any] | None
-    ) -> None:
+    def _write(self, labelled: DataFrame, *subfolders: str) -> Folders:
         write = f"data/{uuid.uuid4().hex}"
-        write_parquet(labelled, f"{self._path}/{write}", partition_by="partition")
-        folders = {label: folder for label, folder in self.folders.items() if label not in labels}
-        for entry in files.list_folder(self._spark, f"{self._path}/{write}"):
-            folders[entry.name.removeprefix("partition=")] = f"{write}/{entry.name}"
-        self._commit(folders, {**self.notes, **(notes or {})})
-
-    def _commit(self, folders: dict[str, str], notes: dict[str, Any]) -> None:
-        version = self.version + 1
+        write_parquet(labelled, f"{self._path}/{write}", partition_by=["partition", *subfolders])
+        written = files.list_folder(self._spark, f"{self._path}/{write}")
+        files.note_as_own(entry.path for entry in written)
+        return {part.name.removeprefix("partition="): [f"{write}/{part.name}"] for part in written}
+
+    def _add(self, written: Folders, notes: Mapping[str, Any] | None = None) -> None:
+        if written or notes:
+            longer = {label: self.folders.get(label, []) + new for label, new in written.items()}
+            self._commit(self.folders | longer, notes)
+
+    def _commit(self, folders: Folders, notes: Mapping[str, Any] | None = None) -> None:
+        version, notes = self.version + 1, {**self.notes, **(notes or {})}
         commit = {"version": version, "folders": folders, "notes": notes}
         draft = f"{self._path}/commits/_draft-{uuid.uuid4().hex}"
         files.write_text(self._spark, draft, json.dumps(commit, indent=1, sort_keys=True))
@@ -114,7 +234,7 @@ def unused_folders(spark: SparkSession, path: str) -> list[str]:
 
     A write that is still under way is among them, so ask while no job writes the table.
     """
-    current = set(_latest_commit(spark, path).get("folders", {}).values())
+    current = set().union(*_latest_commit(spark, path).get("folders", {}).values())
     return [
         partition.path
         for write in files.list_folder(spark, f"{path}/data")
@@ -123,6 +243,18 @@ def unused_folders(spark: SparkSession, path: str) -> list[str]:
     ]
 
 
+def expire_unused(spark: SparkSession, path: str) -> list[str]:
+    """Remove the unused folders that this run wrote itself, and return the others.
+
+    Call it once no reader holds an older version. What earlier runs wrote is never removed.
+    """
+    return [folder for folder in unused_folders(spark, path) if not files.remove_own(spark, folder)]
+
+
 def _latest_commit(spark: SparkSession, path: str) -> dict[str, Any]:
-    commit = files.last_match(spark, f"{path}/commits/*.json")
-    return json.loads(files.read_text(spark, commit)) if commit else {}
+    found = files.last_match(spark, f"{path}/commits/*.json")
+    commit = json.loads(files.read_text(spark, found)) if found else {}
+    # Version 0.1 named a single folder per partition.
+    for label, folders in commit.get("folders", {}).items():
+        commit["folders"][label] = [folders] if isinstance(folders, str) else folders
+    return commit

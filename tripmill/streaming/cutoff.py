@@ -33,6 +33,9 @@ from tripmill.streaming.runtime import StreamTarget, stream_table
 
 ALLOWED_DELAY = timedelta(days=3)
 
+# It takes this many trips to vouch for the month of a file whose name has none.
+MIN_WITNESSES = 10
+
 COUNT_SCHEMA = struct_of(
     {ORIGIN: LongType(), "window_start": TimestampType(), "trip_count": LongType()}
 )
@@ -70,7 +73,7 @@ def count_batch(
         accepted = judged.filter(F.isnull("reason"))
         counts = accepted.select(ORIGIN, _pickup_window(), F.lit(1).alias("trip_count"))
         (cutoff,) = cutoffs.agg(F.coalesce(F.max("after_file"), F.lit(closed_before))).first()
-        table.merge(counts, _COUNT_KEY, _add_up, {"batch_id": batch_id, "closed_before": cutoff})
+        table.merge(counts, _add_up, {"batch_id": batch_id, "closed_before": cutoff})
 
 
 def read_set_aside(spark: SparkSession, output_folder: str) -> DataFrame:
@@ -100,13 +103,18 @@ def read_hours(spark: SparkSession, output_folder: str) -> DataFrame:
 def _file_cutoffs(valid: DataFrame, closed_before: int, allowed_delay: timedelta) -> DataFrame:
     """Per source file of a batch: its last believable day, and the cutoff before and after it.
 
-    That day is the one after the file's month or, if the name has no month, tomorrow. The cutoffs
-    are in epoch seconds.
+    That day is the one after the month in the file's name or, without one, after the month of most
+    of its trips. If that is unknown too, the file moves no cutoff. Cutoffs are in epoch seconds.
     """
     days = valid.groupBy(SOURCE_FILE, utc_date(PICKUP_TIME).alias("day")).agg(
-        F.max(F.unix_seconds(PICKUP_TIME)).alias("newest")
+        F.max(F.unix_seconds(PICKUP_TIME)).alias("newest"), F.count("*").alias("trips")
     )
-    file_end = F.coalesce(F.last_day(month_of_file(SOURCE_FILE)), utc_date(F.current_timestamp()))
+    of_file, month_end = Window.partitionBy(SOURCE_FILE), F.last_day("day")
+    in_month = F.sum("trips").over(Window.partitionBy(SOURCE_FILE, month_end))
+    is_main_month = (in_month >= MIN_WITNESSES) & (2 * in_month > F.sum("trips").over(of_file))
+    days = days.withColumn("main_month_end", F.when(is_main_month, month_end))
+    named_end = F.last_day(month_of_file(SOURCE_FILE, any_prefix=True))
+    file_end = F.coalesce(named_end, F.max("main_month_end").over(of_file))
     newest = F.max(F.when(F.col("day") <= F.col("last_day"), F.col("newest")))
     closes = floor_to_multiple(newest - int(allowed_delay.total_seconds()), SECONDS_PER_HOUR)
     by_name = Window.orderBy(SOURCE_FILE)
@@ -128,7 +136,8 @@ def _add_up(counts: DataFrame) -> DataFrame:
 
 
 def _count_table(spark: SparkSession, output_folder: str) -> StoredTable:
-    return StoredTable(spark, f"{output_folder}/counts", COUNT_SCHEMA, by_month("window_start"))
+    folder = f"{output_folder}/counts"
+    return StoredTable(spark, folder, COUNT_SCHEMA, by_month("window_start"), _COUNT_KEY)
 
 
 def stream_late_trip_cutoff(

@@ -25,6 +25,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A backlog is worked off in micro-batches of this size, so that a failure costs only one of them.
+MAX_BYTES_PER_BATCH = 64 * 1024**3
+
 
 @dataclass(frozen=True)
 class StreamTarget:
@@ -79,14 +82,13 @@ class RunningTotals:
         """Start merging the groups that each micro-batch changes into the table."""
 
         def latest(rows: DataFrame) -> DataFrame:
-            # Stateful streams run without adaptive execution, which would even out the files.
-            return greatest_per_key(rows, self.keys, [self.counter]).repartition(self.partition())
+            return greatest_per_key(rows, self.keys, [self.counter])
 
         def upsert(changed: DataFrame, _batch_id: int) -> None:
             table = self._open(changed.sparkSession, target.output_folder)
             # The merge reads its input several times, which must not update the state each time.
             with cached(changed):
-                table.merge(changed, self.keys, latest)
+                table.merge(changed, latest)
 
         return target.for_each_batch(totals, upsert, mode="update")
 
@@ -95,7 +97,8 @@ class RunningTotals:
         return self._open(spark, output_folder).read()
 
     def _open(self, spark: SparkSession, folder: str) -> StoredTable:
-        return StoredTable(spark, folder, StructType.fromDDL(self.schema), self.partition())
+        schema = StructType.fromDDL(self.schema)
+        return StoredTable(spark, folder, schema, self.partition(), self.keys)
 
 
 def stream_deliveries(
@@ -109,9 +112,8 @@ def stream_deliveries(
 
     Rows that come without a source_file get the name of their delivery.
     """
-    reader = spark.readStream.schema(schema)
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    batch_bytes = max_bytes_per_batch or MAX_BYTES_PER_BATCH
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     # Braces make even a plain name a glob, which the file source needs to accept a single file.
     rows = reader.parquet(f"{folder.rstrip('/')}/{{{pattern}}}")
     if SOURCE_FILE not in schema.names:

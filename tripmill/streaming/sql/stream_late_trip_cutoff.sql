@@ -1,8 +1,14 @@
 -- Files arrive one by one in the order of their names; the allowed delay is three days.
-WITH valid AS (
-  SELECT *, tpep_pickup_datetime::DATE
-              > coalesce(last_day(file_month), timezone('UTC', now())::DATE) + 1 AS is_future
-  FROM {{valid_trips}} JOIN {{file_months}} USING (source_file)
+WITH months AS (
+  SELECT source_file, last_day(tpep_pickup_datetime::DATE) AS month_end, count(*) AS trips
+  FROM {{valid_trips}}
+  GROUP BY ALL
+), main_months AS (
+  FROM months QUALIFY trips >= 10 AND 2 * trips > sum(trips) OVER (PARTITION BY source_file)
+), valid AS (
+  SELECT *, tpep_pickup_datetime::DATE > coalesce(last_day(file_month), month_end) + 1 AS is_future
+  FROM {{valid_trips}} JOIN {{prefixed_file_months}} USING (source_file)
+  LEFT JOIN main_months USING (source_file)
 ), fronts AS (
   SELECT source_file, time_bucket(
     INTERVAL 1 HOUR, max(tpep_pickup_datetime) FILTER (NOT is_future) - INTERVAL 3 DAYS
