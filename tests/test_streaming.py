@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import at, deliver, trip
+from tests.building import at, data_files, deliver, frame, trip
 from tests.comparing import assert_same_rows, fetch, run_sql, sql_value, tuples
 from tripmill.schema import CANONICAL_SCHEMA, TRIP_KEY
 from tripmill.sources.tables import read_table, table_path
@@ -59,13 +59,26 @@ def test_order_and_restarts_do_not_matter(spark, awkward_dir, tmp_path, name):
     assert_same_rows(result, run_sql(awkward_dir, sql_spec(f"stream_{name}")))
 
 
-@pytest.mark.parametrize("limit", [0, 1_000_000], ids=["shuffled", "broadcast"])
-def test_keys_are_remembered_across_restarts(spark, awkward_dir, tmp_path, monkeypatch, limit):
-    monkeypatch.setattr("tripmill.streaming.trips.BROADCAST_LIMIT_BYTES", limit)
+def test_keys_are_remembered_across_restarts(spark, awkward_dir, tmp_path):
     passed = run_with_restarts(spark, "key_dedup", awkward_dir, tmp_path, shuffled_halves)
     assert_one_valid_row_per_key(passed, awkward_dir)
 
 
+def test_a_batch_of_keys_does_not_read_the_stored_trips(spark, tmp_path):
+    job, target = STREAM_JOBS["key_dedup"], StreamTarget(f"{tmp_path}/out", f"{tmp_path}/progress")
+    deliver(tmp_path / "inbox", "1.parquet", [trip(vendor=1)])
+    job.follow(spark, f"{tmp_path}/inbox", target).awaitTermination()
+    stored = {path: path.read_bytes() for path in data_files(tmp_path / "out")}
+    for path in stored:
+        # Deliberately corrupted, so that any read of the output would fail.
+        path.write_bytes(b"unreadable")
+    deliver(tmp_path / "inbox", "2.parquet", [trip(vendor=1), trip(vendor=2)])
+    job.follow(spark, f"{tmp_path}/inbox", target).awaitTermination()
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert tuples(job.read(spark, target.output_folder).select("VendorID")) == [(1,), (2,)]
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "empty_dir"])
 def test_each_key_is_passed_on_once(spark, request, tables):
     tables_dir = request.getfixturevalue(tables)
@@ -99,6 +112,20 @@ def test_closed_hours_stay_as_they_are_and_a_fast_clock_closes_nothing(spark, tm
     assert tuples(set_aside.select("VendorID", "reason")) == [(1, "future"), (2, "late")]
 
 
+@pytest.mark.parametrize(
+    "name", ["tripdata_2023-01.parquet", "yellow_tripdata_2023-01.parquet", "b.parquet"]
+)
+def test_a_clock_one_year_ahead_closes_no_hour_under_any_file_name(spark, tmp_path, name):
+    ahead = at(365 * DAY)
+    first = [trip(file=name)] * 10 + [trip(file=name, pickup=ahead), trip(file="a", pickup=ahead)]
+    for batch_id, rows in enumerate((first, [trip(file=name)])):
+        cutoff.count_batch(frame(spark, rows), batch_id, str(tmp_path), cutoff.ALLOWED_DELAY)
+    assert tuples(cutoff.read_hours(spark, str(tmp_path))) == [
+        (1, at(0), 11, 0, 0, False),
+        (1, ahead, 1, 0, 1, False),
+    ]
+
+
 def test_rows_without_a_source_file_count_for_their_delivery(spark, tmp_path):
     deliver(tmp_path / "inbox", "one file.parquet", [trip()], CANONICAL_SCHEMA)
     deliver(tmp_path / "inbox" / "a folder.parquet", "part-0.parquet", [trip()], CANONICAL_SCHEMA)

@@ -11,9 +11,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.operators.joins import BROADCAST_LIMIT_BYTES, join_salted, size_in_bytes
+from tripmill.operators.joins import BROADCAST_LIMIT_BYTES, MAX_HOT_KEYS, join_salted, size_in_bytes
 from tripmill.storage.workspace import checkpoint
 
+# A key counts as hot from about a thousand rows on, as estimated from this share of the rows.
+_SAMPLED_SHARE, _HOT_SAMPLES = 0.01, 10
+
 
 def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's least row by ``order``, nulls first and NaN last. Other columns break ties."""
@@ -40,8 +43,8 @@ def any_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return reduced.select(*rows.columns, "copies")
 
 
-def distinct_within_batches(rows: DataFrame) -> DataFrame:
-    """Drop repeats that lie in the same Arrow batch, without a shuffle.
+def distinct_within_batches(rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """Drop repeats of a row, or of its ``keys``, within each Arrow batch and without a shuffle.
 
     Every distinct row survives, but so may repeats in other batches.
     ``spark.sql.execution.arrow.maxRecordsPerBatch`` sets how many rows are compared at a time.
@@ -50,6 +53,7 @@ def distinct_within_batches(rows: DataFrame) -> DataFrame:
     values = [
         F.col(f"`{name}`") + 0.0 if kind == "double" else F.col(f"`{name}`")
         for name, kind in rows.dtypes
+        if keys is None or name in keys
     ]
     return rows.filter(F.arrow_udf(_is_first_copy, "boolean").asNondeterministic()(*values))
 
@@ -66,17 +70,27 @@ def mark_least_per_key(
 ) -> DataFrame:
     """Keep all rows, and set ``flag`` on exactly one per key: the least by ``order``.
 
-    Rows first compete with those of their key from the same input partition. Only the winners of
-    these heats meet, so no task ever receives all rows of a frequent key.
+    The rows of a hot key first compete with those from the same input partition. Only the winners
+    of these heats meet, so no task receives them all. Other rows are shuffled once. A sample tells
+    which keys are hot; it has no say in the result.
     """
-    leads = F.row_number().over(Window.partitionBy(*keys, "_heat").orderBy(*order)) == 1
+    hashed = rows.withColumn("_key_hash", key_hash(keys))
+    sampled = hashed.sample(_SAMPLED_SHARE, seed=0).groupBy("_key_hash").count()
+    frequent = sampled.filter(F.col("count") >= _HOT_SAMPLES)
+    hot = F.broadcast(checkpoint(frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)))
+
+    def leads(*group: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*keys, *group).orderBy(*order)) == 1
+
     final = -1
-    return (
-        rows.withColumn("_heat", F.spark_partition_id())
-        .withColumn("_heat", F.when(leads, final).otherwise(F.col("_heat")))
-        .withColumn(flag, leads & (F.col("_heat") == final))
-        .drop("_heat")
+    after_heats = (
+        hashed.join(hot, "_key_hash", "left_semi")
+        .withColumn("_heat", F.spark_partition_id())
+        .withColumn("_heat", F.when(leads("_heat"), final).otherwise(F.col("_heat")))
+        .withColumn(flag, leads("_heat") & (F.col("_heat") == final))
     )
+    others = hashed.join(hot, "_key_hash", "left_anti").withColumn(flag, leads())
+    return others.unionByName(after_heats.drop("_heat")).drop("_key_hash")
 
 
 def key_hash(keys: Sequence[str]) -> Column:

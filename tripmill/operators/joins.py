@@ -14,7 +14,7 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 ROWS_PER_SALT = 250_000
 
 # At most this many keys are split. Any other then holds under 1/100,000 of the rows.
-_MAX_HOT_KEYS = 100_000
+MAX_HOT_KEYS = 100_000
 
 _BYTES_PER_FIELD = 8
 
@@ -47,7 +47,7 @@ def join_salted(
     """
     salts = F.ceil(F.col(count) / rows_per_salt)
     hot = summary.select(key, salts.alias("_salts")).filter(F.col("_salts") > 1)
-    hottest = F.broadcast(hot.orderBy(F.desc("_salts"), key).limit(_MAX_HOT_KEYS))
+    hottest = F.broadcast(hot.orderBy(F.desc("_salts"), key).limit(MAX_HOT_KEYS))
     # The partition tells exact copies apart. Unlike a random number, it survives a task's retry.
     spread = F.xxhash64(*rows.columns, F.spark_partition_id())
     salt = F.when(F.isnotnull("_salts"), F.pmod(spread, "_salts")).otherwise(0)

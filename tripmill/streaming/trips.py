@@ -1,26 +1,14 @@
 """Pass trips on as they arrive: enriched, once per trip key, or as their latest correction."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType
 
-from tripmill.operators.cleanse import clean_trips, valid_trips
+from tripmill.operators.cleanse import valid_trips
+from tripmill.operators.dedup import distinct_within_batches
 from tripmill.operators.enrich import enrich_keyed
-from tripmill.operators.joins import BROADCAST_LIMIT_BYTES, join_nulls_equal, sizes_by
 from tripmill.plans.corrections import merge_corrections, read_corrected_trips
-from tripmill.schema import (
-    CANONICAL,
-    CANONICAL_TYPES,
-    ENRICHED_TYPES,
-    KEY_BY_TIME,
-    PICKUP_TIME,
-    struct_of,
-)
+from tripmill.schema import CANONICAL, CANONICAL_SCHEMA, ENRICHED_TYPES, KEY_BY_TIME, struct_of
 from tripmill.sources.tables import read_table
-from tripmill.storage import files
-from tripmill.storage.sinks import append_parquet, even_files
-from tripmill.storage.stored_table import by_month
 from tripmill.streaming.runtime import StreamTarget, stream_table
 
 
@@ -35,42 +23,19 @@ def read_enriched(spark: SparkSession, output_folder: str) -> DataFrame:
 
 
 def start_first_sightings(trips: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Append one valid row of each trip key that the output does not hold yet.
+    """Append one valid row of each trip key that has not been seen yet.
 
-    A copy may come any time later, so no key can ever be forgotten. Instead of growing a state
-    store without end, the output itself is the memory: a batch is checked against the keys stored
-    for the pickup months that it touches. A replayed batch finds its own rows and adds nothing.
+    A copy may come any time later, so the state store never forgets a key. A batch costs a lookup
+    per key there, and never reads the output. Spark's streaming deduplication shuffles every copy,
+    so those of a hot key are first collapsed where they are read.
     """
-
-    def append_new(batch: DataFrame, _batch_id: int) -> None:
-        new = clean_trips(batch)
-        if files.list_folder(batch.sparkSession, target.output_folder):
-            seen = _stored_keys_near(batch.select(*KEY_BY_TIME), target.output_folder)
-            new = join_nulls_equal(new, seen, KEY_BY_TIME, "left_anti")
-        labelled = new.withColumn("pickup_month", by_month(PICKUP_TIME))
-        append_parquet(even_files(labelled, "pickup_month"), target.output_folder, "pickup_month")
-
-    return target.for_each_batch(valid_trips(trips).select(*CANONICAL), append_new)
+    thinned = distinct_within_batches(valid_trips(trips).select(*CANONICAL), KEY_BY_TIME)
+    return target.append(thinned.dropDuplicates(list(KEY_BY_TIME)))
 
 
 def read_first_sightings(spark: SparkSession, output_folder: str) -> DataFrame:
     """The rows that ``start_first_sightings`` has written."""
-    return _read_by_month(spark, output_folder).select(*CANONICAL)
-
-
-def _stored_keys_near(keys: DataFrame, folder: str) -> DataFrame:
-    """The stored keys that may be among the given ones. For a small batch, only those that are."""
-    bytes_by_month = sizes_by(keys, by_month(PICKUP_TIME))
-    in_months = F.col("pickup_month").isin(list(bytes_by_month))
-    stored = _read_by_month(keys.sparkSession, folder).filter(in_months).select(*keys.columns)
-    if sum(bytes_by_month.values()) > BROADCAST_LIMIT_BYTES:
-        return stored
-    return join_nulls_equal(stored, F.broadcast(keys), keys.columns, "left_semi")
-
-
-def _read_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    schema = struct_of(CANONICAL_TYPES | {"pickup_month": StringType()})
-    return spark.read.schema(schema).parquet(folder)
+    return spark.read.schema(CANONICAL_SCHEMA).parquet(output_folder)
 
 
 def start_merging_corrections(corrections: DataFrame, target: StreamTarget) -> StreamingQuery:
