@@ -1,15 +1,15 @@
 """The hooks for a caller's own Python code."""
 
 import math
+import time
 
 import numpy as np
 import pytest
 
-from tests.building import NAN, zone_frame
+from tests.building import NAN, frame, trip, zone_frame
 from tests.comparing import assert_same_rows, fetch, run_sql, tuples
 from tripmill.operators import custom_code
 from tripmill.plans import python_rules
-from tripmill.schema import ROUTE
 from tripmill.session import session_settings
 from tripmill.sources.tables import read_table
 from tripmill.sql_specs import sql_spec
@@ -54,19 +54,22 @@ def test_each_batch_gets_its_own_whole_lookup(spark):
 
     with session_settings(spark, SMALL_BATCHES):
         sizes = custom_code.map_batches_with_lookup(
-            spark.range(2000), zone_frame(spark), ["id"], count_and_spoil, "zones long"
+            spark.range(2000), zone_frame(spark), count_and_spoil, "zones long"
         )
         assert tuples(sizes.distinct()) == [(3,)]
 
 
-@pytest.mark.parametrize("used_zones", ["TRUE", "FALSE"], ids=["some match", "none match"])
-def test_a_lookup_beyond_the_limit_gives_the_same_rows(spark, awkward_dir, used_zones):
-    trips = read_table(spark, awkward_dir, "trips")
-    zones = read_table(spark, awkward_dir, "zones").filter(used_zones)
-    rule = python_rules.add_zones_and_measures, python_rules.ENRICHED_SCHEMA
-    shared = custom_code.map_batches_with_lookup(trips, zones, ROUTE, *rule)
-    joined = custom_code.map_batches_with_lookup(trips, zones, ROUTE, *rule, limit_bytes=-1)
-    assert_same_rows(fetch(joined), fetch(shared))
+def test_a_lookup_beyond_the_limit_is_refused_and_never_cut_down(spark):
+    with pytest.raises(custom_code.LookupTooLargeError, match="raise limit_bytes from 10 "):
+        custom_code.map_batches_with_lookup(
+            spark.range(1), zone_frame(spark), lambda batch, _: batch, "id long", limit_bytes=10
+        )
+
+
+def test_a_narrow_output_schema_loses_no_distinct_trip(spark):
+    trips = frame(spark, [trip(), trip(), trip(fare=20.0), trip(file="other")]).repartition(4)
+    vendors = custom_code.cleanse_batches(trips, lambda batch: batch, "VendorID long")
+    assert tuples(vendors) == [(1,)] * 3
 
 
 @pytest.mark.parametrize(
@@ -97,3 +100,17 @@ def test_all_timed_methods_compute_the_same_speeds(spark, request, tables):
     for row in methods:
         assert {name: row[name] for name in expected} == pytest.approx(expected)
         assert row.seconds > 0
+
+
+def test_the_cost_per_row_leaves_fixed_costs_out(spark, monkeypatch):
+    def slow_speed(miles, seconds):
+        time.sleep(0.02)
+        return miles / seconds
+
+    monkeypatch.setattr(python_rules, "speed_of_row", slow_speed)
+    trips = frame(spark, [trip()] * 100).coalesce(1)
+    costs = {row.method: row for row in python_rules.measure_speed_methods(trips).collect()}
+    assert costs["row_function"].micros_per_row == pytest.approx(20_000, rel=0.4)
+    for row in costs.values():
+        own_seconds = max(row.seconds - row.fixed_seconds - row.control_seconds, 0)
+        assert row.fixed_seconds > 0 and row.micros_per_row == pytest.approx(own_seconds * 10_000)

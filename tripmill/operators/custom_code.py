@@ -4,7 +4,7 @@ Data crosses to Python as Arrow batches, and null and NaN stay apart on the way
 Prefer the column expressions in ``tripmill.functions`` wherever they can state the rule.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,6 +19,10 @@ from tripmill.operators.joins import BROADCAST_LIMIT_BYTES, size_in_bytes
 LookupFunction = Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
 
 
+class LookupTooLargeError(ValueError):
+    """A lookup is too large to hand to every batch whole."""
+
+
 def row_function(rule: Callable, return_type: str = "double") -> Callable[..., Column]:
     """A column function from a rule that takes one row's values, with None for null."""
     return F.udf(rule, return_type, useArrow=True)
@@ -63,27 +67,28 @@ def cleanse_batches(
 ) -> DataFrame:
     """``map_batches`` for cleansing code, with a result that is the same wherever batches end.
 
-    The function only sees the repeats inside its batch; Spark collapses those across batches.
-    Gathering a whole file, or all copies of a row, into one batch would put no bound on its size.
+    Spark first collapses the rows that are equal in all columns, since gathering all copies of a
+    row into one batch would put no bound on its size. The result is what the function returns.
     """
-    return map_batches(rows, function, schema).distinct()
+    return map_batches(rows.distinct(), function, schema)
 
 
 def map_batches_with_lookup(
     rows: DataFrame,
     lookup: DataFrame,
-    foreign_keys: Sequence[str],
     function: LookupFunction,
     schema: StructType | str,
     limit_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """``map_batches`` for a function that takes a batch and its own copy of a lookup table.
+    """``map_batches`` for a function that takes a batch and its own copy of a whole lookup table.
 
-    The whole lookup is sent to each executor once. One beyond the limit is joined instead: a batch
-    then gets the entries whose first column, a unique key, occurs in its ``foreign_keys``.
+    The lookup is sent to each executor once. One that measures over ``limit_bytes`` is refused.
     """
-    if size_in_bytes(lookup) > limit_bytes:
-        return _map_with_matches(rows, lookup, foreign_keys, function, schema)
+    if (size := size_in_bytes(lookup)) > limit_bytes:
+        raise LookupTooLargeError(
+            f"The lookup has {size:,} bytes, and every batch would get all of it. Join it to the"
+            f" rows first, or raise limit_bytes from {limit_bytes:,} if the workers have the memory"
+        )
     shared = rows.sparkSession.sparkContext.broadcast(lookup.toArrow())
 
     def apply(batch: pd.DataFrame) -> pd.DataFrame:
@@ -92,26 +97,6 @@ def map_batches_with_lookup(
     return map_batches(rows, apply, schema)
 
 
-def _map_with_matches(
-    rows: DataFrame,
-    lookup: DataFrame,
-    foreign_keys: Sequence[str],
-    function: LookupFunction,
-    schema: StructType | str,
-) -> DataFrame:
-    key, columns = lookup.columns[0], rows.columns
-    entries = lookup.select(key, F.struct("*"))
-    matches = [f"_match_{name}" for name in foreign_keys]
-    for name, match in zip(foreign_keys, matches):
-        rows = rows.join(entries.toDF(name, match), name, "left")
-
-    def apply(batch: pd.DataFrame) -> pd.DataFrame:
-        used = pd.concat([batch[match] for match in matches]).dropna().struct.explode()
-        return function(batch[columns], used.drop_duplicates(key).reset_index(drop=True))
-
-    return map_batches(rows, apply, schema)
-
-
 def _to_arrow(column: pd.Series, target: pa.DataType) -> pa.Array:
     """NaN stays NaN in a floating-point column; elsewhere it is how pandas marks a gap."""
     keeps_nan = pa.types.is_floating(target) and column.dtype.kind == "f"

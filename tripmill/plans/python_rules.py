@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -31,12 +31,12 @@ from tripmill.schema import (
     PICKUP_TIME,
     POSITIVE,
     REQUIRED,
-    ROUTE,
     TRIP_KEY,
     TRIP_SCHEMA,
     struct_of,
 )
 from tripmill.sources.tables import read_table
+from tripmill.storage.workspace import checkpoint
 
 ENRICHED_SCHEMA = struct_of(ENRICHED_TYPES | {"duration_seconds": DoubleType()})
 
@@ -87,34 +87,41 @@ def measure_speed_methods(trips: DataFrame, repeats: int = 2) -> DataFrame:
     """Time the speed column as built-in arithmetic, as a row rule and as a column rule.
 
     Each method sums its speeds over all rows: under a plain count, Spark would not compute the
-    column at all. The best of ``repeats`` counts, which leaves the start of Python workers out.
+    column at all. Two parts of its ``seconds`` are not the rule's. ``fixed_seconds`` is the same
+    job on a single row, and ``control_seconds`` is what the rows add to a job that reads the same
+    inputs without any rule. The rest gives ``micros_per_row``, which is 0 if it is lost in the
+    noise. Every time is the best of ``repeats``.
     """
-    inputs = (F.col(DISTANCE), whole_duration())
+    inputs = trips.select(DISTANCE, whole_duration().alias("duration"))
+    one_row = checkpoint(inputs.limit(1))
     methods = {
-        "built_in": speed_mph(),
-        "row_function": row_function(speed_of_row)(*inputs),
-        "column_function": column_function(speed_of_columns)(*inputs),
+        "built_in": speed_mph(F.col("duration")),
+        "row_function": row_function(speed_of_row)(*inputs.columns),
+        "column_function": column_function(speed_of_columns)(*inputs.columns),
     }
-    finite = if_finite(F.col("speed"))
-    best = {}
-    for method, speed in methods.items():
-        timings = []
-        for _ in range(repeats):
-            speeds = trips.select(speed.alias("speed"))
-            started = time.monotonic()
-            totals = speeds.agg(F.count("*"), F.count(finite), F.sum(finite)).first()
-            timings.append(time.monotonic() - started)
-        best[method] = (*totals, min(timings))
+
+    def timed(speed: Column) -> tuple[Row, float, float]:
+        fixed, _ = min(_time_sum(one_row, speed) for _ in range(repeats))
+        seconds, totals = min(_time_sum(inputs, speed) for _ in range(repeats))
+        return totals, seconds, fixed
+
+    _, control, control_fixed = timed(F.col(DISTANCE) + F.col("duration"))
+    timings = {method: timed(speed) for method, speed in methods.items()}
     measured = trips.sparkSession.createDataFrame(
-        [(method, *figures) for method, figures in best.items()],
-        "method string, row_count long, speed_count long, speed_sum double, seconds double",
-    )
-    return measured.withColumns(
-        {
-            "micros_per_row": ratio(F.col("seconds") * MICROS_PER_SECOND, F.col("row_count")),
-            "times_built_in": F.col("seconds") / best["built_in"][-1],
-        }
-    )
+        [(method, *totals, *seconds) for method, (totals, *seconds) in timings.items()],
+        "method string, row_count long, speed_count long, speed_sum double, seconds double,"
+        " fixed_seconds double",
+    ).withColumn("control_seconds", F.lit(max(control - control_fixed, 0.0)))
+    own = F.greatest(F.col("seconds") - F.col("fixed_seconds") - F.col("control_seconds"), F.lit(0))
+    return measured.withColumn("micros_per_row", ratio(own * MICROS_PER_SECOND, F.col("row_count")))
+
+
+def _time_sum(inputs: DataFrame, speed: Column) -> tuple[float, Row]:
+    finite = if_finite(F.col("speed"))
+    totals = inputs.select(speed.alias("speed")).agg(F.count("*"), F.count(finite), F.sum(finite))
+    started = time.monotonic()
+    row = totals.first()
+    return time.monotonic() - started, row
 
 
 def speed_row_function(
@@ -144,7 +151,7 @@ def batch_function_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zones and measures for every raw trip, added by pandas code that shares the lookup."""
     trips = read_table(spark, tables_dir, "trips").select(*CANONICAL)
     zones = read_table(spark, tables_dir, "zones")
-    return map_batches_with_lookup(trips, zones, ROUTE, add_zones_and_measures, ENRICHED_SCHEMA)
+    return map_batches_with_lookup(trips, zones, add_zones_and_measures, ENRICHED_SCHEMA)
 
 
 def function_overhead_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
