@@ -156,17 +156,16 @@ def test_exact_quantiles(spark, rng, max_sorted):
     np.testing.assert_allclose([row[2:] for row in found], expected, rtol=1e-15)
 
 
-@pytest.mark.parametrize("edges_per_block", [30, 1000])
-def test_page_rank(spark, edges_per_block):
+@pytest.mark.parametrize("limit_bytes", [0, 1_000_000], ids=["joined", "broadcast"])
+def test_page_rank(spark, limit_bytes):
     weights = np.random.default_rng(1).integers(-8, 6, (12, 12)).clip(0)
     weights[:2] = 0
     weights[2] = 1
     out = weights.sum(axis=1, keepdims=True)
     walk = np.where(out > 0, 0.85 * weights / out.clip(1) + 0.15 / 12, 1 / 12)
     edges = [(*map(int, ends), int(weights[ends])) for ends in zip(*weights.nonzero())]
-    assert 30 < len(edges) < 1000
     graph = spark.createDataFrame(edges, "source long, target long, weight long")
-    _, out_weights, scores = zip(*tuples(page_rank(graph, 0.85, 1e-5, edges_per_block)))
+    _, out_weights, scores = zip(*tuples(page_rank(graph, 0.85, 1e-5, limit_bytes)))
     assert list(out_weights) == out.ravel().tolist()
     np.testing.assert_allclose(scores, np.linalg.matrix_power(walk, 500)[0], atol=1e-5)
 

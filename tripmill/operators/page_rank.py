@@ -1,92 +1,51 @@
-"""PageRank of a weighted graph, by block Jacobi iteration.
+"""PageRank of a weighted graph, by power iteration: each step is a join and an aggregation."""
 
-The nodes are hashed into blocks of bounded size. In each iteration Spark adds up what flows between
-blocks, and a task per block settles the flow inside it. The fewer the blocks, the fewer the
-iterations: a graph that fits one block needs one.
-"""
-
-import math
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.operators.joins import BROADCAST_LIMIT_BYTES, size_in_bytes
 from tripmill.storage.workspace import checkpoint
 
-EDGES_PER_BLOCK = 1_000_000
+_STEPS_PER_CHECKPOINT = 4
 
 
 def page_rank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    edges_per_block: int = EDGES_PER_BLOCK,
+    limit_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """From distinct edges (source, target, weight), each (node, ``out_weight``, ``score``).
 
     The score is the node's long-run share of a walk that follows an edge, chosen by weight, with
-    probability ``damping``. Otherwise, and at a node without edges, it jumps to any node.
+    probability ``damping``. Otherwise, and at a node without edges, it jumps to any node. While
+    the scores are few enough to broadcast, the edges are not shuffled again.
     """
     edges = checkpoint(edges)
     ends = edges.select("source", "weight").union(edges.select("target", F.lit(0)))
     nodes = checkpoint(ends.groupBy("source").agg(F.sum("weight")).toDF("node", "out_weight"))
     node_count = max(nodes.count(), 1)
-    blocks = max(math.ceil(edges.count() / edges_per_block), 1)
-
-    def block_of(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(blocks))
+    may_broadcast = size_in_bytes(nodes) <= limit_bytes
 
     chance = damping * F.col("weight") / F.col("out_weight")
-    steps = edges.join(nodes.withColumnRenamed("node", "source"), "source").select(
-        "source", "target", chance.alias("chance"), block_of("target").alias("block")
-    )
-    stays_inside = block_of("source") == F.col("block")
-    inner_steps, outer_steps = steps.filter(stays_inside), steps.filter(~stays_inside)
+    moves = edges.withColumnRenamed("source", "node").join(nodes, "node")
+    # A move without any chance keeps the nodes that nothing leads to.
+    stays = nodes.select("node", "node", F.lit(0.0))
+    moves = checkpoint(moves.select("node", "target", chance.alias("chance")).union(stays))
 
     score = F.col("score")
     jump_chance = F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1.0)
-    scores, jumps = nodes.withColumn("score", F.lit(1 / node_count)), 1 - damping
+    state, jumps = nodes.withColumn("score", F.lit(1 / node_count)), 1 - damping
     while True:
-        scores = checkpoint(
-            _iterate(scores, inner_steps, outer_steps, block_of("node"), jumps / node_count)
-        )
-        total, jumps, change = scores.agg(
+        scores = state.select("node", "score")
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            flows = moves.join(F.broadcast(scores) if may_broadcast else scores, "node")
+            inflow = F.sum(F.col("chance") * score) + jumps / node_count
+            scores = flows.groupBy("target").agg(inflow).toDF("node", "score")
+        previous = state.select("node", "out_weight", score.alias("previous"))
+        state = checkpoint(previous.join(scores, "node"))
+        total, jumps, change = state.agg(
             F.sum(score), F.sum(score * jump_chance), F.sum(F.abs(score - F.col("previous")))
         ).first()
-        if blocks == 1 or change <= tolerance * total:
-            return scores.select("node", "out_weight", (score / F.lit(total)).alias("score"))
-
-
-def _iterate(
-    scores: DataFrame, inner_steps: DataFrame, outer_steps: DataFrame, block: Column, jump: float
-) -> DataFrame:
-    """New scores, given what reaches each node by a jump and from other blocks' old scores."""
-    sources = scores.select(F.col("node").alias("source"), "score")
-    flow = F.col("chance") * F.col("score")
-    crossing = outer_steps.join(sources, "source").select("target", flow)
-    inflow = (
-        scores.select("node", F.lit(jump).alias("inflow"))
-        .union(crossing)
-        .groupBy("node", block.alias("block"))
-        .agg(F.sum("inflow").alias("inflow"))
-    )
-    solved = (
-        inflow.groupBy("block")
-        .cogroup(inner_steps.groupBy("block"))
-        .applyInArrow(_solve_block, "node long, score double")
-    )
-    previous = scores.select("node", "out_weight", F.col("score").alias("previous"))
-    return previous.join(solved, "node")
-
-
-def _solve_block(inflow: pa.Table, steps: pa.Table) -> pa.Table:
-    """Solve score = inflow + steps * score for one block, by passing flow on until it dies out."""
-    inflow = inflow.sort_by("node")
-    nodes, chances = inflow["node"].to_numpy(), steps["chance"].to_numpy()
-    targets, sources = (nodes.searchsorted(steps[end].to_numpy()) for end in ("target", "source"))
-    scores = flow = inflow["inflow"].to_numpy()
-    while flow.sum() > np.finfo(float).eps * scores.sum():
-        flow = np.bincount(targets, chances * flow[sources], len(nodes))
-        scores = scores + flow
-    return pa.table({"node": nodes, "score": scores})
+        if total is None or change <= tolerance * total:
+            return state.select("node", "out_weight", (score / F.lit(total)).alias("score"))
