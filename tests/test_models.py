@@ -139,6 +139,15 @@ def test_the_forecast_does_not_look_ahead(spark, awkward_dir):
     assert all(0 <= predicted < INF for predicted in with_future)
 
 
+def test_old_trips_give_a_forecast_and_stray_dates_do_not_distort_it(spark):
+    recent = [trip(pickup=datetime(2023, 5, day)) for day in range(1, 32)] * 100
+    old = [trip(origin=2, pickup=datetime(2022, 10, 6))] * 100
+    stray = [trip(pickup=datetime(2009, 1, day)) for day in range(1, 29)]
+    forecast = zone_demand.forecast_pickups(frame(spark, recent + old + stray), date(2023, 6, 1), 1)
+    busy, faded = (row[-1] for row in tuples(forecast))
+    assert busy + faded == pytest.approx(100) and 0 < faded < 1
+
+
 def test_planted_faults_stand_out_with_their_cause(spark, tmp_path):
     rng, zones = random.Random(1), zone_frame(spark)
     usual = [

@@ -17,8 +17,7 @@ from tripmill.storage.workspace import checkpoint
 
 HOURS_PER_DAY = 24
 
-# The forecast looks back half a year, and a day counts half as much as one four weeks later.
-HISTORY_DAYS = 182
+# In the forecast, a day counts half as much as one four weeks later.
 HALF_LIFE_DAYS = 28
 
 
@@ -52,10 +51,11 @@ def forecast_pickups(clean: DataFrame, first_day: date, days: int = 28) -> DataF
 
     A prediction is the zone's recent share of the city's trips times the city's recent trips on
     that weekday. Both pool many days or zones, so neither repeats the noise of a single count.
+    All earlier days count; those of clocks that are years behind weigh next to nothing.
     """
     daily = checkpoint(clean.groupBy(ORIGIN, utc_date(PICKUP_TIME).alias("day")).count())
     age = F.datediff(F.lit(first_day), "day")
-    weight = F.when(age <= HISTORY_DAYS, F.pow(0.5, age / HALF_LIFE_DAYS)).otherwise(0.0)
+    weight = F.pow(0.5, age / HALF_LIFE_DAYS)
     weighted_trips = F.sum(weight * F.col("count"))
 
     history = daily.filter(age > 0)

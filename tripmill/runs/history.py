@@ -49,9 +49,11 @@ def scaling_fits(reports: DataFrame, min_runs: int = 5) -> DataFrame:
 
     ``fixed_seconds`` is what any run costs and ``seconds_per_million`` what more rows add. A low
     ``r_squared`` says that the time depends on something else, such as retries. All three are null
-    if the runs had the same size.
+    with fewer than ``min_runs`` runs that have a time and rows, or if those had the same size.
     """
-    seconds, millions = F.col("total_sec"), F.col("row_counts.raw") / 1_000_000
+    is_measured = (F.col("total_sec") > 0) & (F.col("row_counts.raw") > 0)
+    seconds = F.when(is_measured, F.col("total_sec"))
+    millions = F.when(is_measured, F.col("row_counts.raw") / 1_000_000)
     fit = {
         "fixed_seconds": F.regr_intercept(seconds, millions),
         "seconds_per_million": F.regr_slope(seconds, millions),
@@ -59,16 +61,14 @@ def scaling_fits(reports: DataFrame, min_runs: int = 5) -> DataFrame:
             F.covar_pop(seconds, millions) ** 2, F.var_pop(seconds) * F.var_pop(millions)
         ),
     }
-    sizes_differ = F.min(millions) < F.max(millions)
+    can_fit = (F.count(seconds) >= min_runs) & (F.min(millions) < F.max(millions))
     return (
         readable_reports(reports)
-        .filter((seconds > 0) & (millions > 0))
         .groupBy("profile", "endpoint")
         .agg(
-            F.count("*").alias("run_count"),
-            *[F.when(sizes_differ, figure).alias(name) for name, figure in fit.items()],
+            F.count(seconds).alias("run_count"),
+            *[F.when(can_fit, figure).alias(name) for name, figure in fit.items()],
         )
-        .filter(F.col("run_count") >= min_runs)
     )
 
 
