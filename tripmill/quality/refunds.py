@@ -1,32 +1,47 @@
-"""Refunds and the charges that they take back.
+"""Refunds, the charges that they take back, and what that means for the clean revenue.
 
-A refund restates a trip with its amounts negated. It has the same trip key as the charge and the
-lesser fare, so the keyed cleansing keeps the refund and drops the charge: revenue from the clean
-trips then shows a loss where the two cancel out. This audit lists what to add back.
+A refund restates a trip with its amounts negated, under the same trip key. The keyed cleansing
+keeps one row per key, which may be the refund, the charge or neither. Clean revenue therefore
+holds one side only. This audit tells which, and the adjustment that gives the net amount.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import is_finite
-from tripmill.operators.cleanse import valid_trips
-from tripmill.schema import TOTAL, TRIP_KEY
+from tripmill.functions.trips import is_positive
+from tripmill.operators.cleanse import complete_trips
+from tripmill.operators.joins import broadcast_if_small, join_nulls_equal
+from tripmill.schema import SURVIVOR_ORDER, TOTAL, TRIP_KEY
 from tripmill.sources.tables import read_table
+from tripmill.storage.workspace import checkpoint
 
 _HALF_A_CENT = 0.005
 
 
-def match_refunds(valid: DataFrame) -> DataFrame:
-    """Each trip key with a negative total: its largest refund and charge, and how they relate.
+def match_refunds(trips: DataFrame) -> DataFrame:
+    """Each trip key with a valid row of negative total: its largest refund and charge.
 
     The status is 'reversed' if they cancel out, 'partial' if some of the charge is left, 'excess'
-    if more was refunded than charged, and 'orphan' if there is no charge. Repeats do not matter.
+    if more was refunded than charged, and 'orphan' if there is no charge. ``clean_total`` is what
+    the key adds to the revenue of the clean trips, and ``kept`` says whether that is a 'charge', a
+    'refund' or 'neither'. With ``adjustment`` added, it is the charge less the refund.
+    Repeats do not matter, and a total that is not finite counts as none.
     """
-    total, charged, refunded = F.col(TOTAL), F.col("charged"), F.col("refunded")
+    charged, refunded, clean_total = F.col("charged"), F.col("refunded"), F.col("clean_total")
+    counts = is_positive() & is_finite(F.col(TOTAL))
+    total = F.when(counts, F.col(TOTAL))
+    complete = complete_trips(trips)
+    keys = checkpoint(complete.filter(counts & (F.col(TOTAL) < 0)).select(*TRIP_KEY).distinct())
     amounts = (
-        valid.filter(is_finite(total))
+        join_nulls_equal(complete, broadcast_if_small(keys), TRIP_KEY, "left_semi")
         .groupBy(*TRIP_KEY)
-        .agg(F.max(F.when(total > 0, total)).alias("charged"), F.max(-total).alias("refunded"))
+        .agg(
+            F.max(F.when(total > 0, total)).alias("charged"),
+            F.max(-total).alias("refunded"),
+            F.min(F.struct(*SURVIVOR_ORDER)).alias("survivor"),
+        )
+        .select("*", "survivor.*")
     )
     status = (
         F.when(charged.isNull(), "orphan")
@@ -34,9 +49,15 @@ def match_refunds(valid: DataFrame) -> DataFrame:
         .when(charged > refunded, "partial")
         .otherwise("excess")
     )
-    return amounts.filter(refunded > 0).withColumn("status", status)
+    kept = F.when(clean_total > 0, "charge").when(clean_total < 0, "refund").otherwise("neither")
+    adjustment = F.zeroifnull(charged) - refunded - clean_total
+    return (
+        amounts.withColumns({"status": status, "clean_total": F.zeroifnull(total)})
+        .select(*TRIP_KEY, charged, refunded, "status", clean_total)
+        .withColumns({"kept": kept, "adjustment": adjustment})
+    )
 
 
 def refund_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The refunds among the valid trips, each beside the charge that it takes back."""
-    return match_refunds(valid_trips(read_table(spark, tables_dir, "trips")))
+    """Each refund beside the charge that it takes back, with the correction to clean revenue."""
+    return match_refunds(read_table(spark, tables_dir, "trips"))
