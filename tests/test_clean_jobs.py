@@ -1,10 +1,12 @@
 """The two cleaning jobs from folder to folder, with their reports."""
 
 import json
+import time
 from dataclasses import replace
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql.types import StructType
 
 from tests.building import deliver, trip, zone_csv
 from tests.comparing import assert_same_rows, fetch, tuples
@@ -14,6 +16,7 @@ from tripmill.plans.clean_jobs import BATCH_JOB, KEYED_JOB
 from tripmill.plans.python_jobs import BATCH_PYTHON_JOB, KEYED_PYTHON_JOB
 from tripmill.runs.parsing import STEPS
 from tripmill.schema import CANONICAL_SCHEMA
+from tripmill.sources.deliveries import MissingColumnError
 from tripmill.sources.zones import ZoneLookupError
 
 
@@ -39,10 +42,31 @@ def test_the_report_has_the_counts_and_timings(run, tmp_path, job, clean, time_s
     assert report == result.report
     assert report["row_counts"] == {"raw": 5, "clean": clean, "final": clean}
     assert tuple(report["timings_sec"]) == STEPS
-    assert report["total_sec"] == pytest.approx(sum(report["timings_sec"].values()))
+    if time_steps:
+        assert report["total_sec"] == pytest.approx(sum(report["timings_sec"].values()))
+    else:
+        assert report["total_sec"] > 0 and set(report["timings_sec"].values()) == {None}
     assert result.trips.count() == clean
 
 
+def test_a_slow_cleansing_shows_under_its_own_step(run):
+    def slowly(batch):
+        time.sleep(3)
+        return batch
+
+    slow_job = replace(KEYED_JOB, cleanse=lambda trips: map_batches(trips, slowly, trips.schema))
+    timings = run(slow_job, time_steps=True).report["timings_sec"]
+    assert timings["cleanse"] > max(3, timings["export"])
+
+
+@pytest.mark.parametrize("job", [KEYED_JOB, BATCH_JOB], ids=["keyed", "batch"])
+def test_a_file_without_a_required_column_fails_the_job(run, tmp_path, job):
+    without = StructType([field for field in CANONICAL_SCHEMA if field.name != "passenger_count"])
+    deliver(tmp_path / "raw", "short.parquet", [trip()], without)
+    with pytest.raises(MissingColumnError, match="short.parquet lacks passenger_count"):
+        run(job)
+
+
 def test_a_keyed_rerun_replaces_the_output(run):
     first = tuples(run(KEYED_JOB).trips)
     assert tuples(run(KEYED_JOB).trips) == first

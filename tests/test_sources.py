@@ -94,6 +94,34 @@ def test_many_files_are_scanned_once_per_layout(spark, tmp_path):
     assert tuples(trips.select("VendorID")) == [(vendor,) for vendor in vendors]
 
 
+def test_every_file_of_a_folder_is_converted_or_refused(spark, tmp_path):
+    folder = tmp_path / "a month%.parquet"
+    folder.mkdir()
+    deliver_variant(folder / "part-0.parquet")
+    deliver_variant(folder / "part-1.parquet", fare_amount=[7])
+    deliver_variant(tmp_path / "single.parquet")
+    trips = read_canonical(spark, str(tmp_path), with_source_file=True)
+    assert tuples(trips.select("source_file", "fare_amount")) == [
+        (folder.name, 7.0),
+        (folder.name, 10.0),
+        ("single.parquet", 10.0),
+    ]
+    deliver_variant(folder / "part-2.parquet", ["fare_amount"])
+    with pytest.raises(MissingColumnError, match="part-2.parquet lacks fare_amount"):
+        read_canonical(spark, str(tmp_path))
+
+
+def test_many_folders_share_one_pass_over_their_footers(spark, tmp_path):
+    for number in range(100):
+        deliver(tmp_path / f"{number}.parquet", "part-0.parquet", [trip()])
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "footers")
+    (layout,) = layouts.find_layouts(spark, str(tmp_path))
+    spark.range(1).collect()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    job_ids = spark.sparkContext.statusTracker().getJobIdsForGroup("footers")
+    assert len(layout.deliveries) == 100 and 1 < max(job_ids) - min(job_ids) < 8
+
+
 def test_zone_texts_survive_a_round_trip_through_csv(spark, awkward_dir, tmp_path):
     zones = read_table(spark, awkward_dir, "zones")
     write_zone_csv(zones, f"{tmp_path}/zones")

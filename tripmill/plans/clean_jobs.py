@@ -1,8 +1,8 @@
 """The two cleaning jobs: ingest, cleanse, transform and export, with a JSON run report.
 
-By default a job is a single pass with a single shuffle. Spark then does all work on the rows
-during the export, and the other steps' timings only cover their preparation. With ``time_steps``
-each step stores its result before the next one starts, which is slower but times each by itself.
+By default a job is a single pass with a single shuffle. Its steps then run interleaved, so the
+report has their total and null for each of them. With ``time_steps`` each step stores its result
+before the next one starts, which is slower but measures each step's work on the rows.
 The raw and the final count come from Parquet footers, and the clean rows are counted in passing.
 """
 
@@ -18,6 +18,7 @@ from tripmill.operators.enrich import enrich_batch, enrich_keyed
 from tripmill.runs.comparison import read_latest_runs, row_count_table
 from tripmill.runs.parsing import BATCH, KEYED
 from tripmill.runs.recorder import RunRecorder
+from tripmill.schema import REQUIRED
 from tripmill.session import shuffles_sized_for
 from tripmill.sources.deliveries import read_all_columns, read_canonical
 from tripmill.sources.layouts import ALL_PARQUET
@@ -109,7 +110,7 @@ KEYED_JOB = CleanJob(
 # All source columns, each file cleansed by itself. Every run adds to the output.
 BATCH_JOB = CleanJob(
     profile=BATCH,
-    read_trips=partial(read_all_columns, with_source_file=True),
+    read_trips=partial(read_all_columns, with_source_file=True, required=REQUIRED),
     read_zones=partial(read_zone_csv, strict=True),
     cleanse=clean_by_file,
     transform=enrich_batch,

@@ -34,7 +34,7 @@ def schema_drift(
     """
     findings = []
     for layout in find_layouts(spark, folder, patterns):
-        tables = [delivery.name.removesuffix(".parquet") for delivery in layout.deliveries]
+        tables = [name.removesuffix(".parquet") for name in layout.delivery_names]
         for name, canonical_type in CANONICAL_TYPES.items():
             field, wanted = layout.field(name), canonical_type.simpleString()
             if field is None:

@@ -50,8 +50,11 @@ class RunRecorder:
         self._counts[stage] = observation = Observation()
         return rows.observe(observation, F.count("*").alias("rows"))
 
-    def write(self, path: str, **details: Any) -> dict[str, Any]:
-        """Write the report, once all counted rows have been consumed, and return it."""
+    def write(self, path: str, single_pass: bool) -> dict[str, Any]:
+        """Write the report, once all counted rows have been consumed, and return it.
+
+        In a single pass the steps' work cannot be told apart, so only their total is reported.
+        """
         counts = {
             stage: count.get["rows"] if isinstance(count, Observation) else count
             for stage, count in self._counts.items()
@@ -59,12 +62,12 @@ class RunRecorder:
         report = {
             "framework": self._profile,
             "master": self._spark.sparkContext.master,
-            "timings_sec": self._seconds,
+            "timings_sec": dict.fromkeys(self._seconds) if single_pass else self._seconds,
             "udf_sec": self._custom_seconds,
             "total_sec": round(sum(self._seconds.values()), 3),
             "row_counts": counts,
             "resources": {"before": self._resources_before, "after": _resource_use()},
-            **details,
+            "single_pass": single_pass,
         }
         files.write_text(self._spark, path, json.dumps(report, indent=2))
         return report

@@ -29,13 +29,7 @@ def scan_canonical(
     spark: SparkSession, layouts: Sequence[Layout], with_source_file: bool = False
 ) -> DataFrame:
     """The rows of the given layouts in the canonical columns. Fails if one of them is absent."""
-    for layout in layouts:
-        absent = [name for name in CANONICAL if layout.field(name) is None]
-        if absent:
-            raise MissingColumnError(
-                f"{layout.deliveries[0].path} lacks {', '.join(absent)} "
-                f"(deliveries with this layout: {len(layout.deliveries)})"
-            )
+    _require(layouts, CANONICAL)
     types = CANONICAL_TYPES | ({SOURCE_FILE: StringType()} if with_source_file else {})
     return _union([_scan(spark, layout, with_source_file) for layout in layouts], types)
 
@@ -45,13 +39,16 @@ def read_all_columns(
     folder: str,
     patterns: Sequence[str] = ALL_PARQUET,
     with_source_file: bool = False,
+    required: Sequence[str] = (),
 ) -> DataFrame:
     """All rows and columns of a folder's deliveries, each column in its widest stored type.
 
-    Columns are matched by name, ignoring case, and are null where a layout lacks them. The layout
-    with the most columns, of those the one delivered last, sets their order and spelling.
+    Columns are matched by name, ignoring case. They are null where a file lacks them, unless they
+    are ``required``. The layout with the most columns, of those the one delivered last, sets their
+    order and spelling.
     """
     layouts = find_layouts(spark, folder, patterns)[::-1]
+    _require(layouts, required)
     layouts.sort(key=lambda layout: -len(layout.schema))
     scans = [_scan(spark, layout, with_source_file) for layout in layouts]
     spellings: dict[str, str] = {}
@@ -69,6 +66,15 @@ def source_files_of(trips: DataFrame) -> list[str]:
     return sorted(name for (name,) in trips.select(SOURCE_FILE).distinct().collect())
 
 
+def _require(layouts: Sequence[Layout], columns: Sequence[str]) -> None:
+    for layout in layouts:
+        if absent := [name for name in columns if layout.field(name) is None]:
+            raise MissingColumnError(
+                f"{layout.deliveries[0].path} lacks {', '.join(absent)} "
+                f"(deliveries with this layout: {len(layout.delivery_names)})"
+            )
+
+
 def _scan(spark: SparkSession, layout: Layout, with_source_file: bool) -> DataFrame:
     rows = layout.scan(spark)
     if with_source_file and layout.field(SOURCE_FILE) is None:

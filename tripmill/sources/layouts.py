@@ -1,6 +1,6 @@
 """Find the deliveries in a folder and group them by the way they store their columns.
 
-A delivery is a Parquet file, or a folder of Parquet files that one job wrote. Readers scan each
+A delivery is a Parquet file or a folder of them, and every file's footer is read. Readers scan each
 layout once, so a plan grows with the number of layouts and not with the number of files.
 """
 
@@ -15,7 +15,7 @@ from urllib.parse import quote
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
@@ -26,16 +26,28 @@ from tripmill.storage.files import Entry, exists, list_folder, read_bytes
 ALL_PARQUET = ("*.parquet",)
 SUCCESS_MARKER = "_SUCCESS"
 
-# Up to this many deliveries are inspected one by one. More are sorted out by a Spark job first.
+# Up to this many files are inspected one by one. More, and folders, are sorted out by a Spark job.
 DIRECT_INSPECTIONS = 32
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Deliveries that store the same columns with the same types."""
+    """Deliveries that store the same columns with the same types.
+
+    Either all or none of them are folders. Of a folder whose files differ, a layout has only some.
+    """
 
     schema: StructType
     deliveries: tuple[Entry, ...]
+    in_folders: bool
+
+    @property
+    def delivery_names(self) -> list[str]:
+        names = (
+            entry.path.split("/")[-2] if self.in_folders and not entry.is_folder else entry.name
+            for entry in self.deliveries
+        )
+        return sorted(set(names))
 
     def field(self, name: str) -> StructField | None:
         """The stored column of that name, ignoring case."""
@@ -52,7 +64,7 @@ class Layout:
 
     def delivery_name(self) -> Column:
         """For each row of ``scan``, the name of the delivery that holds it."""
-        return name_in_path(2 if self.deliveries[0].is_folder else 1)
+        return name_in_path(2 if self.in_folders else 1)
 
 
 def list_deliveries(
@@ -86,26 +98,44 @@ def find_layouts(
 
 
 def group_by_layout(spark: SparkSession, deliveries: Sequence[Entry]) -> list[Layout]:
-    """Group deliveries by the schema in their footers. No rows are read."""
-    if len(deliveries) > DIRECT_INSPECTIONS:
+    """Group the deliveries of one folder by the schema in their footers. No rows are read."""
+    if len(deliveries) > DIRECT_INSPECTIONS or any(entry.is_folder for entry in deliveries):
         groups = _group_by_footer(spark, deliveries)
     else:
         groups = [[delivery] for delivery in deliveries]
     with ThreadPoolExecutor(DIRECT_INSPECTIONS) as pool:
         schemas = list(pool.map(lambda group: spark.read.parquet(group[0].pattern).schema, groups))
+    single_files = {entry for entry in deliveries if not entry.is_folder}
     members = defaultdict(list)
     for schema, group in zip(schemas, groups):
-        members[schema, group[0].is_folder] += group
-    layouts = [Layout(schema, tuple(sorted(group))) for (schema, _), group in members.items()]
+        for entry in group:
+            members[schema, entry not in single_files].append(entry)
+    layouts = [
+        Layout(schema, tuple(sorted(group)), in_folders)
+        for (schema, in_folders), group in members.items()
+    ]
     return sorted(layouts, key=lambda layout: layout.deliveries[-1])
 
 
 def _group_by_footer(spark: SparkSession, deliveries: Sequence[Entry]) -> list[list[Entry]]:
-    listed = spark.createDataFrame(deliveries, "path string, is_folder boolean")
-    digest = F.udf(_footer_digest, "string", useArrow=True)
+    """Read all footers in tasks. Files come back one by one only where those of a folder differ."""
+    by_name = {delivery.name: delivery for delivery in deliveries}
+    depth = deliveries[0].path.count("/")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    footers = reader.load([delivery.pattern for delivery in deliveries]).select(
+        "path",
+        F.split("path", "/")[depth].alias("name"),
+        F.coalesce(F.udf(_footer_digest, "string", useArrow=True)("path"), "path").alias("footer"),
+    )
+    of_delivery = Window.partitionBy("name")
+    is_mixed = F.min("footer").over(of_delivery) != F.max("footer").over(of_delivery)
+    found = footers.select("name", "footer", F.when(is_mixed, F.col("path"))).distinct().collect()
+    if empty := by_name.keys() - {row.name for row in found}:
+        raise FileNotFoundError(f"{by_name[min(empty)].path} holds no data")
+
     groups = defaultdict(list)
-    for path, is_folder, footer in listed.withColumn("footer", digest("path")).collect():
-        groups[footer or path].append(Entry(path, is_folder))
+    for name, footer, file in found:
+        groups[footer].append(Entry(file, is_folder=False) if file else by_name[name])
     return list(groups.values())
 
 
