@@ -4,12 +4,14 @@ import shlex
 from datetime import datetime
 
 import pytest
+from pyspark.sql.types import IntegerType
 
-from tests.building import deliver, trip, zone_csv
+from tests.building import data_files, deliver, trip, zone_csv
 from tests.comparing import tuples
 from tripmill.catalog import QUERIES
 from tripmill.cli import main
-from tripmill.schema import CANONICAL_SCHEMA, CORRECTION_SCHEMA
+from tripmill.plans.landing import LOOKUP_NAME
+from tripmill.schema import CANONICAL_SCHEMA, CANONICAL_TYPES, CORRECTION_SCHEMA, struct_of
 from tripmill.sources.zones import read_zone_csv
 
 
@@ -39,6 +41,51 @@ def test_land_clean_and_compare(cli):
     assert "4. Export" in comparison and "mismatch" in comparison
 
 
+def test_the_lookup_lands_once_with_the_months(cli, tmp_path):
+    line = "land --published @raw --trips @landed --year 2023 --months 1 --prefix yellow_"
+    assert "nowhere.csv" in cli(f"{line} --zones @nowhere.csv", status=1)
+    lookup = (tmp_path / "zones.csv").read_text()
+    (tmp_path / "raw" / LOOKUP_NAME).write_text(lookup)
+    assert f"{LOOKUP_NAME}: landed" in cli(line)
+    again = cli(line)
+    size = len(lookup) + sum(path.stat().st_size for path in data_files(tmp_path / "landed"))
+    assert f"{LOOKUP_NAME}: skipped" in again and f"holds {size:,} bytes" in again
+    assert (tmp_path / "landed" / LOOKUP_NAME).read_text() == lookup
+
+
+def test_the_benchmark_needs_its_lookup_and_a_month(cli):
+    line = "benchmark --published @raw --output @out --year 2023 --prefix yellow_"
+    assert "no zone lookup" in cli(line, status=1)
+    assert "has none of" in cli(f"{line} --zones @zones.csv --months 2", status=1)
+    assert "transform_join_udf" in cli(f"{line} --zones @zones.csv")
+
+
+def test_a_check_can_write_all_its_findings(cli, spark, tmp_path):
+    drifting = struct_of(CANONICAL_TYPES | {"VendorID": IntegerType()})
+    for number in range(50):
+        deliver(tmp_path / "raw", f"{number}.parquet", [trip()], drifting)
+    cli("check --trips @raw --zones @zones.csv --output @findings")
+    assert spark.read.parquet(f"{tmp_path}/findings/drift").count() == 50
+    assert spark.read.parquet(f"{tmp_path}/findings/faults").count() == 51 * 6
+
+
+def test_appended_loads_are_compacted(cli):
+    for _ in range(2):
+        cli("append --trips @raw --table @table")
+    assert "Compacted: 2023-01" in cli("compact append --table @table")
+    assert "Compacted: nothing" in cli("compact append --table @table")
+    assert cli("read append --table @table").count("yellow_") == 6
+
+
+def test_trips_are_relabelled_and_repaired(cli, tmp_path):
+    cli("relabel --trips @raw --zones @zones.csv --table @table")
+    (tmp_path / "new.csv").write_text("LocationID,Borough,Zone\n1,North,Harbour\n")
+    cli("relabel --zones @new.csv --table @table")
+    assert cli("read relabel --table @table").count("Harbour") == 2
+    deliver(tmp_path / "raw", "bad.parquet", [trip(vendor=3, miles=0.0)], CANONICAL_SCHEMA)
+    assert "distance" in cli("repair --trips @raw --output @repaired --quarantine @hopeless")
+
+
 def test_filtering_first_saves_a_trip_from_its_bad_copy(cli, tmp_path):
     deliver(tmp_path / "raw", "bad.parquet", [trip(miles=0.0)], CANONICAL_SCHEMA)
     line = "keyed --trips @raw --zones @zones.csv --output @out --report @out.json"

@@ -1,23 +1,26 @@
 """Landing, loading, correcting and republishing: reruns, stops and what stays untouched."""
 
 from datetime import datetime
+from math import ceil
 
 import pytest
 
-from tests.building import at, data_files, deliver, frame, trip
+from tests.building import at, data_files, deliver, frame, stored_rows, trip, zone_frame
 from tests.comparing import assert_same_rows, fetch, run_sql, tuples
 from tripmill.operators.cleanse import clean_trips
 from tripmill.plans.cleansing import clean_with_quarantine
+from tripmill.plans.compaction import append_loads, compact_loads, load_table, output_compaction
 from tripmill.plans.corrections import merge_corrections, read_corrected_trips, store_original_trips
 from tripmill.plans.exports import publish_by_month
 from tripmill.plans.incremental import load_new_deliveries, read_loaded_trips
 from tripmill.plans.landing import land_months
 from tripmill.plans.reissue import read_stored_files, store_files
+from tripmill.plans.relabel import read_labelled_trips, relabel_trips, store_labelled_trips
 from tripmill.schema import CANONICAL, CORRECTION_SCHEMA
 from tripmill.sources.deliveries import read_all_columns
 from tripmill.sources.tables import read_table
 from tripmill.sql_specs import sql_spec
-from tripmill.storage import files
+from tripmill.storage import files, stored_table
 
 JANUARY, FEBRUARY, MARCH = (f"tripdata_2023-0{month}.parquet" for month in (1, 2, 3))
 
@@ -27,6 +30,10 @@ def correction(number, day, voided=None, **changes):
     return trip(correction_id=number, issued_at=issued_at, voided=voided, **changes)
 
 
+def stop(*_):
+    raise OSError("stopped")
+
+
 def test_landing_skips_whole_months_and_warns_of_missing_ones(spark, tmp_path, caplog):
     published = frame(spark, [trip(), trip(), trip(file=MARCH, pickup=None), trip(file="other")])
     land_months(published, str(tmp_path), 2023, [1])
@@ -64,9 +71,6 @@ def test_later_files_replace_remove_or_lose_against_stored_survivors(spark, tmp_
 
 
 def test_a_load_that_stops_before_its_commit_is_redone(spark, tmp_path, monkeypatch):
-    def stop(*_):
-        raise OSError("stopped")
-
     raw, table = tmp_path / "raw", f"{tmp_path}/table"
     deliver(raw, JANUARY, [trip(vendor=1)])
     load_new_deliveries(spark, str(raw), table)
@@ -101,6 +105,71 @@ def test_corrections_give_one_result_in_any_order(spark, tmp_path, order):
         store_original_trips(original, table)
 
 
+def test_one_correction_writes_one_row_and_its_repeat_none(spark, tmp_path):
+    store_original_trips(frame(spark, [trip(pickup=at(n)) for n in range(1000)]), str(tmp_path))
+    for _ in range(2):
+        merge_corrections(frame(spark, [correction(1, 1)], CORRECTION_SCHEMA), str(tmp_path))
+        assert stored_rows(tmp_path) == 1001
+    assert read_corrected_trips(spark, str(tmp_path)).count() == 1000
+
+
+def test_relabelling_writes_the_changed_trips_at_once_and_only_once(spark, tmp_path, monkeypatch):
+    def labels():
+        stored = read_labelled_trips(spark, table)
+        return tuples(stored.select("PULocationID", "PUZone", "relabelled"))
+
+    table, zones = str(tmp_path), zone_frame(spark)
+    store_labelled_trips(frame(spark, [trip(origin=origin) for origin in (1, 2, 9)]), zones, table)
+    original, edition = labels(), zones.replace("Docks", None)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(files, "rename", stop)
+        relabel_trips(edition, table)
+    assert labels() == original
+
+    written = stored_rows(tmp_path)
+    for _ in range(2):
+        relabel_trips(edition, table)
+        assert stored_rows(tmp_path) == written + 1
+    assert labels() == [(1, None, True), (2, "Park", False), (9, None, False)]
+    relabel_trips(zones, table)
+    assert labels() == original
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_compaction_describes_the_valid_trips_by_month(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    months = fetch(output_compaction(spark, tables_dir))
+    expected = run_sql(tables_dir, sql_spec("valid_trips_by_month"))
+    assert_same_rows(months.select(expected.column_names), expected)
+    for month in months.to_pylist():
+        assert month["files_before"] >= month["load_count"] >= month["files_after"] == 1
+
+
+def test_compaction_keeps_every_row_and_leaves_compact_months_alone(spark, tmp_path):
+    rows = [trip(file=str(n % 12), pickup=at(n)) for n in range(9000)] * 2
+    trips, table = frame(spark, [*rows, trip(pickup=at(40 * 86_400))]), str(tmp_path)
+    append_loads(trips, table)
+    february = {path for path in data_files(tmp_path) if "2023-02" in str(path)}
+
+    january, _ = compact_loads(spark, table, 20_000).orderBy("pickup_month").collect()
+    assert january.files_before == 12
+    assert 1 < january.files_after <= ceil(january.bytes_before / 20_000)
+    compacted = data_files(tmp_path)
+    assert february < compacted.keys() and len(compacted) == january.files_after + 1
+    assert tuples(load_table(spark, table).read()) == tuples(trips)
+
+
+def test_a_lossy_compaction_fails_and_a_second_one_writes_nothing(spark, tmp_path, monkeypatch):
+    append_loads(frame(spark, [trip(file=str(n), pickup=at(n)) for n in range(12)]), str(tmp_path))
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="row counts"):
+        patched.setattr(stored_table, "in_files", lambda rows, *_: rows.limit(1))
+        compact_loads(spark, str(tmp_path))
+    assert compact_loads(spark, str(tmp_path), 20_000).first().row_count == 12
+    compacted = data_files(tmp_path)
+    compact_loads(spark, str(tmp_path), 20_000)
+    assert data_files(tmp_path) == compacted
+
+
 def test_a_reissue_replaces_whole_files_and_no_others(spark, tmp_path):
     table = str(tmp_path)
     store_files(frame(spark, [trip(file=name) for name in (JANUARY, FEBRUARY, MARCH)]), table)

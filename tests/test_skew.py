@@ -35,6 +35,7 @@ CHECKED_QUERIES = [
     "dedup_gap_breakdown",
     "profile_row_diff",
     "refund_matching",
+    "lost_trip_repair",
     "resent_trip_clusters",
     "peak_concurrent_trips",
     "next_pickup_wait",

@@ -6,8 +6,10 @@ Each takes ``(spark, tables_dir)`` and returns a DataFrame. Its docstring says w
 from tripmill.analytics import demand, estimates, fleet, flows
 from tripmill.models import anomalies, duration, tariffs, tips, zone_demand
 from tripmill.plans import (
+    benchmark,
     clean_jobs,
     cleansing,
+    compaction,
     corrections,
     exports,
     incremental,
@@ -16,6 +18,8 @@ from tripmill.plans import (
     python_jobs,
     python_rules,
     reissue,
+    relabel,
+    repair,
     steps,
     zone_lookup,
 )
@@ -27,6 +31,7 @@ _QUERIES = (
     clean_jobs.keyed_clean_job,
     clean_jobs.batch_clean_job,
     clean_jobs.profile_parity_job,
+    benchmark.land_clean_compare_job,
     steps.require_columns,
     steps.positive_filter,
     steps.cleanse_keyed,
@@ -40,6 +45,9 @@ _QUERIES = (
     corrections.corrections_upsert,
     zone_lookup.zone_lookup_upsert,
     zone_lookup.zone_csv_load,
+    relabel.zone_relabel_backfill,
+    repair.lost_trip_repair,
+    compaction.output_compaction,
     exports.partitioned_export,
     exports.export_append,
     ingest.ingest_mixed_types,

@@ -9,6 +9,7 @@ from tripmill import commands
 from tripmill.catalog import QUERIES
 from tripmill.operators.periods import ALL_MONTHS
 from tripmill.session import build_session, shuffles_sized_for
+from tripmill.storage.stored_table import TARGET_FILE_BYTES
 from tripmill.streaming.jobs import STREAM_JOBS
 
 _ARGUMENTS = {
@@ -34,6 +35,8 @@ _ARGUMENTS = {
     "--interval": {"help": "such as '1 minute'; without it, work off the inbox and end"},
     "--max-bytes-per-batch": {"type": int, "help": "split a backlog into batches of this size"},
     "--tables": {"dest": "tables_dir", "help": "folder of the standard tables"},
+    "--target-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "file size to aim at"},
+    "kind": {"choices": commands.GROWING_TABLES, "help": "the command that writes the table"},
     "job": {"choices": STREAM_JOBS},
     "writer": {"choices": commands.TABLE_READERS, "help": "what has written the table"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "see the list command"},
@@ -47,11 +50,15 @@ _COMMANDS = {
     ),
     commands.batch: ("--trips --zones --output --report", "--time-steps --python-rules"),
     commands.compare: ("--keyed --batch", "--output"),
-    commands.land: ("--published --trips --year", "--months --prefix"),
-    commands.check: ("--trips --zones", ""),
+    commands.land: ("--published --trips --year", "--months --prefix --zones"),
+    commands.benchmark: ("--published --output --year", "--months --prefix --zones"),
+    commands.check: ("--trips --zones", "--output"),
+    commands.append: ("--trips --table", ""),
     commands.load: ("--trips --table", ""),
     commands.correct: ("--corrections --table --quarantine", "--trips"),
     commands.reissue: ("--trips --table", ""),
+    commands.relabel: ("--zones --table", "--trips"),
+    commands.repair: ("--trips --output --quarantine", ""),
     commands.quarantine: ("--trips --output", ""),
     commands.publish: ("--trips --output", ""),
     commands.zones: ("--zones --edition --output --quarantine", ""),
@@ -60,6 +67,7 @@ _COMMANDS = {
         "--zones --interval --max-bytes-per-batch",
     ),
     commands.read: ("writer --table", "--output"),
+    commands.compact: ("kind --table", "--target-bytes"),
     commands.unused: ("--table", ""),
     commands.query: ("name --tables", "--output"),
 }

@@ -9,23 +9,39 @@ from pyspark.sql import functions as F
 
 from tripmill.catalog import QUERIES
 from tripmill.operators.cleanse import clean_trips
+from tripmill.plans.benchmark import land_clean_compare
 from tripmill.plans.clean_jobs import BATCH_JOB, KEYED_JOB
 from tripmill.plans.cleansing import clean_with_quarantine
-from tripmill.plans.corrections import merge_corrections, read_corrected_trips, store_original_trips
+from tripmill.plans.compaction import append_loads, load_table
+from tripmill.plans.corrections import (
+    merge_corrections,
+    read_corrected_trips,
+    store_original_trips,
+    version_table,
+)
 from tripmill.plans.exports import export_summary, publish_by_month
-from tripmill.plans.incremental import load_new_deliveries, read_loaded_trips
-from tripmill.plans.landing import land_months, landing_report
+from tripmill.plans.incremental import load_new_deliveries, read_loaded_trips, survivor_table
+from tripmill.plans.landing import LOOKUP_NAME, land_lookup, land_months, landing_report
 from tripmill.plans.python_jobs import BATCH_PYTHON_JOB, KEYED_PYTHON_JOB
 from tripmill.plans.reissue import read_stored_files, store_files
+from tripmill.plans.relabel import (
+    labelled_table,
+    read_labelled_trips,
+    relabel_trips,
+    store_labelled_trips,
+)
+from tripmill.plans.repair import repair_lost_trips
 from tripmill.plans.zone_lookup import merge_edition
-from tripmill.quality.acceptance import require_acceptable
+from tripmill.quality.acceptance import fault_shares, require_passed
 from tripmill.quality.deliveries import schema_drift
 from tripmill.runs.comparison import compare_runs
 from tripmill.schema import CORRECTION_SCHEMA
 from tripmill.sources.deliveries import read_all_columns, read_canonical
 from tripmill.sources.zones import read_zone_csv, read_zone_lines
+from tripmill.storage import files
 from tripmill.storage.sinks import write_parquet
 from tripmill.storage.stored_table import unused_folders
+from tripmill.storage.workspace import checkpoint
 from tripmill.streaming.jobs import STREAM_JOBS
 from tripmill.streaming.runtime import StreamTarget
 
@@ -34,9 +50,19 @@ TABLE_READERS = {
     "load": read_loaded_trips,
     "correct": read_corrected_trips,
     "reissue": read_stored_files,
+    "relabel": read_labelled_trips,
+    "append": lambda spark, folder: load_table(spark, folder).read(),
     **{name: job.read for name, job in STREAM_JOBS.items()},
 }
 
+# The tables that gather small files or superseded rows, by the command that writes them.
+GROWING_TABLES = {
+    "append": load_table,
+    "load": survivor_table,
+    "correct": version_table,
+    "relabel": labelled_table,
+}
+
 _PREVIEW_ROWS = 40
 
 
@@ -69,18 +95,38 @@ def land(
     year: int,
     months: Sequence[int],
     prefix: str,
+    zone_csv: str | None,
 ) -> None:
-    """Land a year's published months in the trip folder, skipping those that are there."""
+    """Land a year's published months and the zone lookup, skipping what is there."""
+    published_lookup = f"{published_folder}/{LOOKUP_NAME}"
+    if zone_csv or files.exists(spark, published_lookup):
+        print(f"{LOOKUP_NAME}: {land_lookup(spark, zone_csv or published_lookup, trip_folder)}")
+    else:
+        print(f"{LOOKUP_NAME}: not published")
     published = read_all_columns(spark, published_folder, with_source_file=True)
     statuses = land_months(published, trip_folder, year, months, prefix)
     _deliver(landing_report(spark, trip_folder, statuses).orderBy("file_name"))
+    print(f"{trip_folder} holds {files.usage(spark, trip_folder).bytes:,} bytes")
+
 
+def benchmark(spark: SparkSession, published_folder: str, output_folder: str, **options) -> None:
+    """Land the months and the lookup, run both jobs with each step timed, and compare them."""
+    _deliver(land_clean_compare(spark, published_folder, output_folder, **options))
 
-def check(spark: SparkSession, trip_folder: str, zone_csv: str) -> None:
-    """Show how the deliveries' layouts drift, and fail if one is not fit to load."""
-    _deliver(schema_drift(spark, trip_folder).filter(F.col("status") != "same"))
+
+def check(spark: SparkSession, trip_folder: str, zone_csv: str, output_folder: str | None) -> None:
+    """Show or write how the deliveries drift and their faults; fail if one is not fit to load."""
+    drift = schema_drift(spark, trip_folder).filter(F.col("status") != "same")
+    _deliver(drift, output_folder and f"{output_folder}/drift")
     trips = read_canonical(spark, trip_folder, with_source_file=True)
-    require_acceptable(trips, read_zone_csv(spark, zone_csv))
+    shares = checkpoint(fault_shares(trips, read_zone_csv(spark, zone_csv)))
+    _deliver(shares, output_folder and f"{output_folder}/faults")
+    require_passed(shares)
+
+
+def append(spark: SparkSession, trip_folder: str, table_folder: str) -> None:
+    """Add the deliveries' valid trips, repeats included, to a table laid out by pickup month."""
+    append_loads(read_all_columns(spark, trip_folder, with_source_file=True), table_folder)
 
 
 def load(spark: SparkSession, trip_folder: str, table_folder: str) -> None:
@@ -107,6 +153,23 @@ def reissue(spark: SparkSession, trip_folder: str, table_folder: str) -> None:
     store_files(read_all_columns(spark, trip_folder, with_source_file=True), table_folder)
 
 
+def relabel(spark: SparkSession, zone_csv: str, table_folder: str, trip_folder: str | None) -> None:
+    """Bring a table's zone names up to a lookup; with --trips, start the table from those trips."""
+    lookup = read_zone_csv(spark, zone_csv)
+    if trip_folder:
+        store_labelled_trips(clean_trips(read_canonical(spark, trip_folder)), lookup, table_folder)
+    else:
+        relabel_trips(lookup, table_folder)
+
+
+def repair(
+    spark: SparkSession, trip_folder: str, output_folder: str, quarantine_folder: str
+) -> None:
+    """Estimate faulty distances and passenger counts from other trips of the same route."""
+    rows = repair_lost_trips(read_canonical(spark, trip_folder), output_folder, quarantine_folder)
+    _deliver(rows.groupBy("faulty", (F.col("donor_count") > 0).alias("repaired")).count())
+
+
 def quarantine(spark: SparkSession, trip_folder: str, output_folder: str) -> None:
     """Sort the raw rows into clean ones and rejected ones with their reason."""
     trips = read_canonical(spark, trip_folder, with_source_file=True)
@@ -149,6 +212,12 @@ def read(spark: SparkSession, writer: str, table_folder: str, output_folder: str
     _deliver(TABLE_READERS[writer](spark, table_folder), output_folder)
 
 
+def compact(spark: SparkSession, kind: str, table_folder: str, target_bytes: int) -> None:
+    """Rewrite a stored table's months that have many small files or superseded rows."""
+    months = GROWING_TABLES[kind](spark, table_folder).compact(target_bytes)
+    print("Compacted:", ", ".join(months) or "nothing")
+
+
 def unused(spark: SparkSession, table_folder: str) -> None:
     """List the folders that a stored table no longer needs, for a retention job to expire."""
     for folder in unused_folders(spark, table_folder):

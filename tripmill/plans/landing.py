@@ -1,8 +1,9 @@
-"""Land published months in the raw folder, one delivery per month."""
+"""Land published months in the raw folder, one delivery per month, along with the zone lookup."""
 
 import logging
 from collections.abc import Iterable
 from functools import reduce
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from tripmill.storage.workspace import work_folder
 
 logger = logging.getLogger(__name__)
 
+LOOKUP_NAME = "taxi_zone_lookup.csv"
+
 
 def land_months(
     published: DataFrame,
@@ -26,19 +29,23 @@ def land_months(
     year: int,
     months: Iterable[int] = ALL_MONTHS,
     prefix: str = "",
+    published_prefix: str | None = None,
 ) -> dict[str, str]:
     """Copy each month's rows, chosen by source_file and unchanged, to a delivery of that name.
 
     Returns each name's status: 'skipped' if a whole delivery was already there, 'landed', or
     'missing' if the month is not published. A stopped run is resumed by running it again.
-    ``prefix`` is for publishers that put the fleet before the name, as in 'yellow_'.
+    ``prefix`` puts the fleet before the name, as in 'yellow_'. The published names have it too,
+    unless ``published_prefix`` says otherwise.
     """
     spark = published.sparkSession
     names = [prefix + monthly_file_name(year, month) for month in distinct_months(months)]
     found = list_deliveries(spark, destination, names)
     statuses = {delivery.name: "skipped" for delivery in found if is_whole(spark, delivery)}
     wanted = [name for name in names if name not in statuses]
-    staged = _stage(published, destination, wanted) if wanted else {}
+    source_prefix = prefix if published_prefix is None else published_prefix
+    sources = {source_prefix + name.removeprefix(prefix): name for name in wanted}
+    staged = _stage(published, destination, sources) if wanted else {}
     for name in wanted:
         if name in staged:
             files.swap_in(spark, staged[name], f"{destination}/{name}")
@@ -51,6 +58,17 @@ def land_months(
     return {name: statuses[name] for name in names}
 
 
+def land_lookup(spark: SparkSession, zone_csv: str, destination: str) -> str:
+    """Copy the lookup beside the months. Returns 'landed', or 'skipped' if it is there."""
+    target = f"{destination}/{LOOKUP_NAME}"
+    if files.exists(spark, target):
+        return "skipped"
+    if not files.exists(spark, zone_csv):
+        raise FileNotFoundError(f"There is no zone lookup at {zone_csv}")
+    files.copy(spark, zone_csv, target)
+    return "landed"
+
+
 def landing_report(spark: SparkSession, destination: str, statuses: dict[str, str]) -> DataFrame:
     """The statuses of a landing, with the number of rows now stored under each name."""
 
@@ -65,14 +83,17 @@ def landing_report(spark: SparkSession, destination: str, statuses: dict[str, st
     return rows.groupBy("file_name", "status").agg(F.sum("rows").alias("row_count"))
 
 
-def _stage(published: DataFrame, destination: str, names: list[str]) -> dict[str, str]:
-    """Write the named files' rows to hidden folders, in one pass and without a shuffle."""
+def _stage(published: DataFrame, destination: str, sources: dict[str, str]) -> dict[str, str]:
+    """Write source files' rows to hidden folders, in one pass and without a shuffle.
+
+    ``sources`` gives each source file's delivery. Returns the folder of each that has rows.
+    """
     spark = published.sparkSession
     staging = f"{files.make_temporary_folder(spark, destination, '_staging')}/deliveries"
-    rows = published.filter(F.col(SOURCE_FILE).isin(names))
+    rows = published.filter(F.col(SOURCE_FILE).isin(list(sources)))
     write_parquet(rows.withColumn("delivery", F.col(SOURCE_FILE)), staging, partition_by="delivery")
     written = files.list_folder(spark, staging)
-    return {entry.name.removeprefix("delivery="): entry.path for entry in written}
+    return {sources[unquote(part.name.removeprefix("delivery="))]: part.path for part in written}
 
 
 def monthly_files_landing(spark: SparkSession, tables_dir: str, year: int = 2023) -> DataFrame:

@@ -32,7 +32,10 @@ class DeliveryRejectedError(ValueError):
 def fault_shares(
     trips: DataFrame, zones: DataFrame, limits: Mapping[str, float] = FAULT_LIMITS
 ) -> DataFrame:
-    """Per source file and fault in ``limits``: the rows that show it, and whether that passes."""
+    """Per source file and fault in ``limits``: the rows that show it, and whether that passes.
+
+    For a file whose name has no month, 'other_month' is unknown: its figures and verdict are null.
+    """
     row_faults = {
         "incomplete": ~is_complete(),
         "not_positive": is_complete() & ~is_positive(),
@@ -49,7 +52,9 @@ def fault_shares(
             *[F.count_if(shows).alias(fault) for fault, shows in row_faults.items()],
         )
     )
-    is_other_month = F.col("month") != month_of_file(SOURCE_FILE)
+    file_month = month_of_file(SOURCE_FILE, any_prefix=True)
+    is_other = F.col("month") != file_month
+    other_month = F.when(is_other, F.col("rows")).when(file_month.isNotNull(), 0)
     findings = [
         F.struct(
             F.lit(fault).alias("fault"),
@@ -60,7 +65,7 @@ def fault_shares(
         for fault, limit in limits.items()
     ]
     return (
-        by_month.withColumn("other_month", F.when(is_other_month, F.col("rows")).otherwise(0))
+        by_month.withColumn("other_month", other_month)
         .groupBy(SOURCE_FILE)
         .agg(F.array(findings).alias("findings"))
         .select(SOURCE_FILE, F.inline("findings"))
@@ -68,12 +73,9 @@ def fault_shares(
     )
 
 
-def require_acceptable(
-    trips: DataFrame, zones: DataFrame, limits: Mapping[str, float] = FAULT_LIMITS
-) -> None:
-    """Fail, naming the first file and fault, unless all files are within the limits."""
-    failures = fault_shares(trips, zones, limits).filter(~F.col("passed"))
-    failure = failures.orderBy(SOURCE_FILE, "fault").first()
+def require_passed(shares: DataFrame) -> None:
+    """Fail, naming the first file and fault, if any of the ``fault_shares`` is over its limit."""
+    failure = shares.filter(~F.col("passed")).orderBy(SOURCE_FILE, "fault").first()
     if failure is not None:
         raise DeliveryRejectedError(
             f"{failure.source_file}: {failure.share:.1%} of the rows are {failure.fault}, "
