@@ -26,9 +26,9 @@ def document_key() -> Column:
     in id and text are the same document.
     """
     doc_id = F.col("doc_id").cast("long")
-    return F.struct(
-        F.coalesce(doc_id, F.lit(_LAST_ID)).alias("id"), F.xxhash64(doc_id, "text").alias("hash")
-    )
+    key = F.struct(F.coalesce(doc_id, F.lit(_LAST_ID)), F.xxhash64(doc_id, "text"))
+    # With the nullable fields of a stored key, joins need no cast, which would cost a shuffle.
+    return key.cast(KEY_TYPE)
 
 
 def text_bytes(column: str = "text") -> Column:

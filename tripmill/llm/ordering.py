@@ -23,12 +23,14 @@ def running_total(
     within: Sequence[str] = (),
     ties: Sequence[str] = (),
     weight: Column | None = None,
+    group_total: str | None = None,
 ) -> DataFrame:
     """Add the weight of the rows before each one in its group; without weights, its rank from 0.
 
     Rows go by ``position``, which must spread evenly over [0, 1), and then by ``ties``. That range
     is cut into slices of bounded size. Rows are only sorted within a slice, and start from the
     total of the slices before it, so a group may hold any share of the ``row_count`` rows.
+    The whole group's weight is added too, if ``group_total`` names a column for it.
     """
     slices = bucket_count(rows.sparkSession, row_count, _ROWS_PER_SLICE)
     weight = F.lit(1) if weight is None else weight
@@ -39,11 +41,14 @@ def running_total(
     totals = sliced.groupBy("_slice").agg(F.sum(weight).alias("_total"))
     in_group = Window.partitionBy(*(F.col("_slice")[column] for column in within))
     origin = total_before(F.col("_total"), in_group.orderBy("_slice._number"))
-    origins = totals.select("_slice", origin.alias("_origin"))
+    origins = totals.select("_slice", origin.alias("_origin"), "_total")
+    if group_total:
+        origins = origins.withColumn(group_total, F.sum("_total").over(in_group))
 
     in_slice = Window.partitionBy("_slice").orderBy(position, *ties)
     total = F.col("_origin") + total_before(weight, in_slice)
-    return sliced.join(origins, "_slice").withColumn(name, total).drop("_slice", "_origin")
+    placed = sliced.join(origins, "_slice").withColumn(name, total)
+    return placed.drop("_slice", "_origin", "_total")
 
 
 def total_before(weight: Column, order: WindowSpec) -> Column:

@@ -35,13 +35,10 @@ def interleave_shards(
     total = max(rows.count(), 1)
     drawn = rows.select(
         F.struct("*").alias("row"),
-        F.struct(source).alias("source"),
+        F.col(source).alias("source"),
         uniform(seed, *identity).alias("draw"),
     )
-    sizes = drawn.groupBy("source").agg(F.count("*").alias("size"))
-    ranked = running_total(drawn, "rank", total, F.col("draw"), within=["source"])
-    # Adaptive execution broadcasts the sizes if they measure small, and else splits hot sources.
-    ranked = ranked.join(sizes.hint("rebalance"), "source")
+    ranked = running_total(drawn, "rank", total, F.col("draw"), ["source"], group_total="size")
     fraction = (F.col("rank") + 0.5) / F.col("size")
     placed = running_total(ranked, "place", total, fraction, ties=["draw", "source"])
 
