@@ -98,9 +98,8 @@ def _fit_bands(measured: DataFrame, peers: str, rules: QualityRules) -> DataFram
         reach = rules.sigmas * F.greatest(spread, F.lit(_LEAST_SPREAD[measure]))
         return F.array(quartiles[1] - reach, quartiles[1] + reach).alias(f"{peers}_{measure}")
 
-    texts = measured.filter(~F.col("base_failed")).select(peers, "key.hash", *FERTILITY)
-    fitted = texts.dropDuplicates([peers, "hash"]).groupBy(peers)
-    bands = fitted.agg(F.count("*").alias("count"), *map(band, FERTILITY))
+    texts = measured.filter(~F.col("base_failed")).select(peers, *FERTILITY).distinct()
+    bands = texts.groupBy(peers).agg(F.count("*").alias("count"), *map(band, FERTILITY))
     return bands.filter(F.col("count") >= rules.min_peers).drop("count")
 
 
