@@ -12,6 +12,7 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,11 +29,13 @@ BlockSearch = Callable[[Bytes | Words, int], tuple[np.ndarray, np.ndarray]]
 # Small blocks stay in the processor's cache, and three of their ranks fit one sort key.
 _BLOCK_UNITS = 60_000
 
+_CORPUS_ORDER = [(field, "ascending") for field in ("id", "hash", "start")]
+
 
 def repeated_spans(docs: DataFrame, routing: Routing, search: BlockSearch) -> DataFrame:
     """Per document with repeats, its ``key`` and the maximal ``removed_spans`` of units, in order.
 
-    Within a group, the search sees the passages in the order of the corpus.
+    The search sees a block's passages in the order of the corpus.
     """
     if not 1 <= routing.minimiser < routing.window or routing.crowd < 2:
         raise ValueError("Need 1 <= minimiser < window and a crowd of at least 2")
@@ -89,6 +92,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], routing: Routing) -> Iterator[pa.
 def _search_block(
     block: pa.RecordBatch, routing: Routing, search: BlockSearch
 ) -> Iterator[pa.RecordBatch]:
+    block = block.take(pc.sort_indices(block["place"], _CORPUS_ORDER))
     units = routing.units(block["content"])
     lengths = np.diff(units.bounds)
     fits = np.arange(units.bounds[-1]) + routing.window <= np.repeat(units.bounds[1:], lengths)
