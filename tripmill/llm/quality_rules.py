@@ -22,6 +22,9 @@ _WIDE_BANDS = {"chars_per_token": (0.25, 10), "fallback_share": (0, 1), "token_e
 # Per measure: the least standard deviation of a band, so that very uniform peers reject no one.
 _LEAST_SPREAD = {"chars_per_token": 0.06, "fallback_share": 0.01, "token_entropy": 0.08}
 
+# The groups of peers, from the closest to the widest.
+_PEERS = ("language_peers", "script_peers")
+
 _QUARTILES_PER_SIGMA = 1.349
 _LENGTH_CLASSES_PER_DOUBLING = 2
 
@@ -69,26 +72,30 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     measured = docs.select(_key().alias("key"), measures).select("key", "measures.*")
     n_words = F.col("n_words")
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
-    length_class = F.floor(_LENGTH_CLASSES_PER_DOUBLING * F.log2(n_words + 1)).alias("length")
-    measured = materialize(measured.dropDuplicates(["key"])).withColumns(
-        {
-            "base_failed": (n_words < rules.min_words) | too_repetitive,
-            "language_peers": F.struct("key.lang", "script", length_class),
-            "script_peers": F.struct("script", length_class),
-        }
-    )
-
-    judged = measured
-    for peers in ("language_peers", "script_peers"):
-        judged = judged.join(_fit_bands(measured, peers, rules).hint("rebalance"), peers, "left")
+    base_failed = (n_words < rules.min_words) | too_repetitive
+    measured = materialize(measured.dropDuplicates(["key"])).withColumn("base_failed", base_failed)
+
+    judged, bands = measured, materialize(_fit_bands(measured, rules))
+    for level in _PEERS:
+        judged = judged.withColumn("peers", _peers(level)).join(
+            bands.withColumnRenamed("bands", level), "peers", "left"
+        )
     outside = [F.when(~_in_band(measure), F.lit(measure)) for measure in FERTILITY]
-    return judged.select(
-        *measured.drop("language_peers", "script_peers").columns,
-        F.array_compact(F.array(*outside)).alias("out_of_band"),
-    ).withColumn("kept", ~F.col("base_failed") & (F.size("out_of_band") == 0))
+    out_of_band = F.array_compact(F.array(*outside)).alias("out_of_band")
+    kept = ~F.col("base_failed") & (F.size("out_of_band") == 0)
+    return judged.select(*measured.columns, out_of_band).withColumn("kept", kept)
+
+
+def _peers(level: str) -> Column:
+    return F.struct(
+        F.lit(level).alias("level"),
+        F.when(F.lit(level == "language_peers"), F.col("key.lang")).alias("lang"),
+        "script",
+        F.floor(_LENGTH_CLASSES_PER_DOUBLING * F.log2(F.col("n_words") + 1)).alias("length"),
+    )
 
 
-def _fit_bands(measured: DataFrame, peers: str, rules: QualityRules) -> DataFrame:
+def _fit_bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """Each measure's band per group of peers. Copies count once, so they cannot set the norm."""
 
     def band(measure: str) -> Column:
@@ -96,14 +103,16 @@ def _fit_bands(measured: DataFrame, peers: str, rules: QualityRules) -> DataFram
         quartiles = F.percentile(F.round(measure, 3), [0.25, 0.5, 0.75])
         spread = (quartiles[2] - quartiles[0]) / _QUARTILES_PER_SIGMA
         reach = rules.sigmas * F.greatest(spread, F.lit(_LEAST_SPREAD[measure]))
-        return F.array(quartiles[1] - reach, quartiles[1] + reach).alias(f"{peers}_{measure}")
+        return F.array(quartiles[1] - reach, quartiles[1] + reach).alias(measure)
 
+    peers = F.explode(F.array(*map(_peers, _PEERS))).alias("peers")
     texts = measured.filter(~F.col("base_failed")).select(peers, *FERTILITY).distinct()
-    bands = texts.groupBy(peers).agg(F.count("*").alias("count"), *map(band, FERTILITY))
-    return bands.filter(F.col("count") >= rules.min_peers).drop("count")
+    bands = F.struct(*map(band, FERTILITY)).alias("bands")
+    fitted = texts.groupBy("peers").agg(F.count("*").alias("count"), bands)
+    return fitted.filter(F.col("count") >= rules.min_peers).drop("count")
 
 
 def _in_band(measure: str) -> Column:
     wide = F.array(*(F.lit(float(limit)) for limit in _WIDE_BANDS[measure]))
-    band = F.coalesce(f"language_peers_{measure}", f"script_peers_{measure}", wide)
+    band = F.coalesce(*(F.col(level)[measure] for level in _PEERS), wide)
     return F.col(measure).between(band[0], band[1])
