@@ -11,7 +11,6 @@ from tests.comparing import assert_same_rows, fetch, run_sql, tuples
 from tripmill.operators import custom_code
 from tripmill.plans import python_rules
 from tripmill.session import session_settings
-from tripmill.sources.tables import read_table
 from tripmill.sql_specs import sql_spec
 
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "64"}
