@@ -14,6 +14,12 @@ from tripmill.llm.queries import open_table, quality_verdicts
 from tripmill.llm.text_measures import FERTILITY
 
 PIECES = "piece_bpe_32k.model"
+QUOTATION = (
+    "Independent researchers frequently recommend comparing different translations because"
+    " historical documents sometimes contain important information about international agreements"
+    " which professional organizations eventually published throughout several neighboring"
+    " countries without providing additional explanation"
+)
 
 
 def plain_counts(text):
@@ -64,6 +70,7 @@ def test_a_text_is_judged_among_the_peers_of_its_language_or_script(spark):
     georgian = [written_in(0x10D0) for _ in range(41)]
     clean = [Doc(1, prose(rng, 200)) for _ in range(60)] + [Doc(2, t, "ka") for t in georgian[1:]]
     clean += [Doc(3, georgian[0], None), Doc(None, written_in(0x430), "ru")]
+    clean.append(Doc(5, f"{prose(rng, 170)} {QUOTATION}"))
     # Deliberately corrupted texts. The many copies of one must not become the norm.
     noise = " ".join(rng.randbytes(4).hex() for _ in range(200))
     garbled = prose(rng, 200).replace("e", "\U0001f0a1")

@@ -1,8 +1,9 @@
 """Reject documents that published vocabularies encode unlike others of their language.
 
-Markup, symbol runs, broken encodings and lists shift the characters per token, the share of
-byte-fallback tokens or the entropy of the tokens. What is usual differs by language and script,
-and with a text's length, so the bands are fitted to the corpus.
+Markup, symbol runs, broken encodings and lists lower the characters per token or the entropy of the
+tokens, or raise the share of byte-fallback tokens. What is usual differs by language and script,
+and with a text's length, so that end of each band is fitted to the corpus. The other end is wide:
+a text that quotes another language has an unusually high entropy, and is none the worse for it.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,7 @@ from tripmill.llm.text_measures import FERTILITY, text_measures
 from tripmill.llm.vocabularies import SharedVocabulary
 from tripmill.storage.workspace import materialize
 
-# Per measure: the band for a text that has too few peers. Prose in any script lies inside.
+# Per measure: the band before it is fitted. Prose in any script lies inside.
 _WIDE_BANDS = {"chars_per_token": (0.25, 10), "fallback_share": (0, 1), "token_entropy": (2, 20)}
 
 # Per measure: the least standard deviation of a band, so that very uniform peers reject no one.
@@ -32,7 +33,7 @@ _LENGTH_CLASSES_PER_DOUBLING = 2
 class QualityRules(NamedTuple):
     """A text needs ``min_words``, of which at most ``max_repeat_percent`` are repeated.
 
-    Each fertility measure must lie within ``sigmas`` robust standard deviations of the median of
+    No fertility measure may be over ``sigmas`` robust standard deviations worse than the median of
     the text's peers: the distinct texts of about its length in its language and script. With
     fewer than ``min_peers`` of those, all languages of the script count.
     """
@@ -103,7 +104,10 @@ def _fit_bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
         quartiles = F.percentile(F.round(measure, 3), [0.25, 0.5, 0.75])
         spread = (quartiles[2] - quartiles[0]) / _QUARTILES_PER_SIGMA
         reach = rules.sigmas * F.greatest(spread, F.lit(_LEAST_SPREAD[measure]))
-        return F.array(quartiles[1] - reach, quartiles[1] + reach).alias(measure)
+        low, high = _wide_band(measure)
+        if measure == "fallback_share":
+            return F.array(low, quartiles[1] + reach).alias(measure)
+        return F.array(quartiles[1] - reach, high).alias(measure)
 
     peers = F.explode(F.array(*map(_peers, _PEERS))).alias("peers")
     texts = measured.filter(~F.col("base_failed")).select(peers, *FERTILITY).distinct()
@@ -112,7 +116,10 @@ def _fit_bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     return fitted.filter(F.col("count") >= rules.min_peers).drop("count")
 
 
+def _wide_band(measure: str) -> list[Column]:
+    return [F.lit(float(limit)) for limit in _WIDE_BANDS[measure]]
+
+
 def _in_band(measure: str) -> Column:
-    wide = F.array(*(F.lit(float(limit)) for limit in _WIDE_BANDS[measure]))
-    band = F.coalesce(*(F.col(level)[measure] for level in _PEERS), wide)
+    band = F.coalesce(*(F.col(level)[measure] for level in _PEERS), F.array(_wide_band(measure)))
     return F.col(measure).between(band[0], band[1])
