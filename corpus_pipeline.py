@@ -3,8 +3,13 @@
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the standard tables, and
 works on all rows that the stage before it kept. All but the last return the columns that they were
 given, also where those clash with an operator's own. An empty table stays empty.
+
+    python corpus_pipeline.py <folder of the tables> <new folder for the shards>
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +18,9 @@ from tripmill.llm.mixing import mix_sources
 from tripmill.llm.near_dedup import drop_near_duplicates
 from tripmill.llm.quality_rules import drop_low_quality
 from tripmill.llm.queries import SHARDS, open_table
-from tripmill.llm.sharding import interleave_shards
+from tripmill.llm.sharding import interleave_shards, write_shards
+from tripmill.session import build_session, shuffles_sized_for
+from tripmill.sources.tables import table_path
 from tripmill.storage.workspace import materialize
 
 
@@ -60,6 +67,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline with shuffles sized for its input, and write one folder per shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    options = parser.parse_args(arguments)
+    spark = build_session("corpus-pipeline")
+    with shuffles_sized_for(spark, table_path(options.tables, "documents")):
+        write_shards(run(spark, options.tables), options.output)
+
+
 def _packed(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator needs, and the whole ``row`` out of its way."""
     return docs.select(*needed, F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()
