@@ -77,8 +77,9 @@ def test_the_filters_drop_the_planted_documents_and_no_others(spark, planted_dir
     assert sorted(map(tuple, corpus_pipeline.run(spark, planted_dir).collect())) == CLEAN
 
 
-def test_the_pipeline_ends_in_even_shards_of_the_mixture(spark, planted_dir):
-    rows = corpus_pipeline.run(spark, planted_dir).collect()
+def test_the_pipeline_ends_in_even_shards_of_the_mixture(spark, planted_dir, tmp_path):
+    corpus_pipeline.main([planted_dir, f"{tmp_path}/shards"])
+    rows = spark.read.parquet(f"{tmp_path}/shards").collect()
     draws = Counter(row.doc_id for row in rows)
     assert draws.keys() < {doc.doc_id for doc in CLEAN}
     assert {draws[doc.doc_id] for doc in CLEAN if doc.source == "rare"} == {2}
