@@ -31,6 +31,11 @@ def document_key() -> Column:
     return key.cast(KEY_TYPE)
 
 
+def id_of(key: Column) -> Column:
+    """The doc_id in a document key. The largest 64-bit number stands for none."""
+    return F.nullif(key["id"], F.lit(_LAST_ID))
+
+
 def text_bytes(column: str = "text") -> Column:
     """A text as UTF-8 bytes; none if it is null."""
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))

@@ -6,8 +6,8 @@ and Containment of Documents", 1997), and the survivors are verified on their fu
 
 A long list is never expanded into pairs. The nodes that could find a partner only through long
 lists are *crowded*. They are joined exactly, through their rarest shingles (Xiao et al.,
-"Efficient Similarity Joins for Near Duplicate Detection", 2008). Each node is first verified
-against its most promising partners, and then only against those still outside its component.
+"Efficient Similarity Joins for Near Duplicate Detection", 2008). Each is first verified against
+one pivot per list, and then only against the members that are still outside its component.
 """
 
 from itertools import accumulate
@@ -17,10 +17,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.llm.corpus import attach, document_key, text_bytes, unused_name, with_fields
+from tripmill.llm.corpus import attach, document_key, id_of, text_bytes, unused_name, with_fields
 from tripmill.llm.shingles import common_shingles, least_hashes
 from tripmill.operators.components import connected_components
-from tripmill.operators.dedup import greatest_per_key
+from tripmill.operators.joins import broadcast_if_small
 from tripmill.storage.workspace import materialize
 
 # The chance that the sketches of a pair right at the threshold have too few values in common.
@@ -45,8 +45,12 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     A null or wordless text has no shingles and is linked with nothing. Ids may repeat: rows are
     linked by their texts. Null ids are passed over, so a group that has no other gets null.
     """
-    groups = _groups(docs, similarity).select("key", "n_shingles", "component_id")
-    return attach(docs, groups)
+    groups = _groups(docs, similarity).select(
+        F.col("content").alias("key"),
+        F.col("size").alias("n_shingles"),
+        id_of(F.col("root")).alias("component_id"),
+    )
+    return attach(docs, groups, _content())
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -54,59 +58,46 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Null ids come last, and texts under one id go by their hash. Wordless documents all stay.
     """
-    firsts = _groups(docs, similarity).filter(F.col("key") == F.col("first_key"))
+    firsts = _groups(docs, similarity).filter(F.col("node") == F.col("root"))
     key = unused_name(docs, "_key")
     distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(firsts.select(F.col("key").alias(key)), key, "left_semi").drop(key)
+    return distinct.join(firsts.select(F.col("node").alias(key)), key, "left_semi").drop(key)
+
+
+def _content() -> Column:
+    """Equal for exact copies. A document without words is no copy of another."""
+    has_words = F.col("text").rlike(r"[^\x20\x09-\x0D]").eqNullSafe(True)
+    digest = F.unhex(F.sha2(text_bytes(), 256))
+    return F.struct(digest.alias("digest"), F.when(~has_words, document_key()).alias("alone"))
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per document key: its set's size, and the least id and the first key of its group."""
+    """Per ``content``: its set's ``size``, its first key (``node``) and its group's (``root``)."""
     if not 0 < similarity.percent <= 100 or _least_overlap(similarity) < 1:
         raise ValueError("Need a percentage that the sketches are large enough for")
-    named = docs.select(document_key().alias("key"), "doc_id", text_bytes().alias("text"))
-    sketch = least_hashes(F.col("text"), similarity.words, similarity.sketch_size)
-    sketched = with_fields(named.withColumn("digest", F.unhex(F.sha2("text", 256))), sketch)
-    content = F.struct("digest", F.when(F.col("size") == 0, F.col("key")).alias("alone"))
-    sketched = materialize(sketched.withColumn("content", content).drop("text", "digest"))
-
-    collapsed = sketched.groupBy("content", "size").agg(
-        F.min("key").alias("key"),
-        F.min("doc_id").alias("doc_id"),
-        F.first("hashes").alias("hashes"),
-    )
-    nodes = materialize(collapsed.withColumn("node", F.monotonically_increasing_id()))
-
-    rooted = _with_root(nodes, _components(nodes, named, similarity))
-    firsts = rooted.groupBy("root").agg(
-        F.min("doc_id").alias("component_id"), F.min("key").alias("first_key")
+    texts = docs.select(
+        document_key().alias("node"), _content().alias("content"), text_bytes().alias("text")
     )
-    groups = rooted.select("content", "root", "size").join(firsts.hint("rebalance"), "root")
-    members = sketched.select("key", "content").distinct()
-    return members.join(groups, "content").withColumnRenamed("size", "n_shingles")
+    sketch = least_hashes(F.col("text"), similarity.words, similarity.sketch_size)
+    copies = with_fields(texts, sketch).groupBy("content", "size")
+    nodes = materialize(copies.agg(F.min("node").alias("node"), F.first("hashes").alias("hashes")))
+    return _with_root(nodes, _components(nodes, texts.drop("content"), similarity))
 
 
 def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``root`` of each node that is linked to a lesser one."""
-    postings = materialize(_shared_values(nodes, similarity))
-    candidates = materialize(_estimate(_overlapping(postings), nodes, similarity))
-    crowded = postings.filter(F.col("owed") <= 0).select("node").distinct()
-
-    involved = candidates.select(F.explode(F.array("node", "other")).alias("node")).union(crowded)
-    wanted = nodes.join(involved.distinct(), "node").select("key", "node", "size")
-    texts = texts.select("key", "text").join(wanted, "key").dropDuplicates(["node"])
-    texts = materialize(texts.drop("key"))
-    prefixes = materialize(_rare_prefixes(texts.join(crowded, "node"), similarity))
-
-    best = greatest_per_key(candidates, ["node"], ["estimate"])
-    to_pivots = prefixes.filter(_may_link(similarity)).select("node", "other").distinct()
-    tried = best.unionByName(_estimate(to_pivots, nodes, similarity)).drop("estimate").distinct()
-    roots = connected_components(_verify(tried, texts, similarity))
-
-    rest = _estimate(_across_components(prefixes, roots, similarity), nodes, similarity)
-    apart = _with_both_roots(candidates.unionByName(rest), roots)
-    apart = apart.filter(F.col("root") != F.col("other_root")).select("node", "other").distinct()
-    links = _verify(apart, texts, similarity)
+    overlaps = materialize(_overlaps(nodes, similarity))
+    candidates = materialize(_estimate(overlaps, nodes, similarity))
+    crowded = overlaps.filter(F.isnull("other"))
+    sets = materialize(_full_sets(texts, candidates, crowded, similarity))
+    prefixes = materialize(_rare_prefixes(sets, similarity))
+
+    to_pivots = prefixes.filter(_may_link(similarity)).select("node", "other")
+    roots = connected_components(_verify(candidates.union(to_pivots).distinct(), sets, similarity))
+    rest = materialize(_across_components(prefixes, roots, similarity))
+    if rest.isEmpty():
+        return roots
+    links = _verify(rest, sets, similarity)
     return connected_components(links.unionByName(roots.withColumnRenamed("root", "other")))
 
 
@@ -122,36 +113,40 @@ def _needed(values: Column, similarity: Similarity) -> Column:
     return F.least(F.lit(_least_overlap(similarity)), F.ceil(values * similarity.percent / 100))
 
 
-def _shared_values(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The inverted lists of the values that several nodes retain, less the hopeless nodes.
+def _overlaps(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node with the lesser ones that it meets in enough lists; a crowded one also with null.
 
-    ``owed`` is the overlap that a node needs from short lists if all its long ones match.
+    A node's long lists are taken to hold any other node, so their members are never paired.
     """
     needed = _needed(F.size("hashes"), similarity).alias("needed")
     postings = nodes.select("node", needed, F.explode("hashes").alias("value"))
-    lengths = postings.groupBy("value").count().filter(F.col("count") > 1)
-    lists = lengths.select("value", (F.col("count") > similarity.long_list).alias("is_long"))
-    of_node = Window.partitionBy("node")
-    return (
-        postings.join(lists.hint("rebalance"), "value")
-        .withColumn("shared", F.count("*").over(of_node))
-        .withColumn("owed", F.col("needed") - F.count_if("is_long").over(of_node))
-        .filter(F.col("shared") >= F.col("needed"))
-        .select("value", "is_long", "node", "owed")
+    of_value = Window.partitionBy("value")
+    in_order = of_value.orderBy("node")
+    lesser = F.collect_list("node").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    is_long = F.col("length") > similarity.long_list
+    # One entry beyond the limit shows that a list is long. Spark drops the rest before the shuffle.
+    lists = materialize(
+        postings.withColumn("place", F.row_number().over(in_order))
+        .filter(F.col("place") <= similarity.long_list + 1)
+        .withColumn("length", F.count("*").over(of_value))
+        .filter(F.col("length") > 1)
+        .withColumn("others", F.when(~is_long, lesser))
     )
+    long_values = lists.filter(F.col("place") > similarity.long_list).select("value")
+    in_long = postings.join(broadcast_if_small(long_values), "value", "left_semi").drop("value")
+    in_short = lists.select("node", "needed", F.explode("others").alias("other"))
 
-
-def _overlapping(postings: DataFrame) -> DataFrame:
-    """The pairs that meet in enough short lists."""
-    short = postings.filter(~F.col("is_long")).drop("is_long")
-    met = short.join(_as_other(short, "owed"), "value").filter(F.col("node") > F.col("other"))
-    overlaps = met.groupBy("node", "other", "owed", "other_owed").count()
-    enough = F.col("count") >= F.greatest("owed", "other_owed")
-    return overlaps.filter(enough).select("node", "other")
+    met = in_short.unionByName(in_long, allowMissingColumns=True).repartition("node")
+    counted = met.groupBy("node", "needed", "other").agg(
+        F.count("other").alias("short"), F.count_if(F.isnull("other")).alias("long")
+    )
+    most = F.col("short") + F.sum("long").over(Window.partitionBy("node"))
+    enough = counted.withColumn("most", most).filter(F.col("most") >= F.col("needed"))
+    return enough.select("node", "other")
 
 
 def _estimate(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose sizes and union sketch allow a link, with the ``estimate`` from it."""
+    """The pairs whose sizes and union sketch allow a link."""
     merged = F.sort_array(F.array_union("hashes", "other_hashes"))
     union = F.slice(merged, 1, similarity.sketch_size)
     in_both = F.size(F.array_intersect("union", F.array_intersect("hashes", "other_hashes")))
@@ -161,14 +156,26 @@ def _estimate(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Dat
         .filter(100 * F.least(*sizes) >= similarity.percent * F.greatest(*sizes))
         .withColumn("union", union)
         .filter(in_both >= _needed(F.size("union"), similarity))
-        .select("node", "other", (in_both / F.size("union")).alias("estimate"))
+        .select("node", "other")
     )
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _full_sets(
+    texts: DataFrame, candidates: DataFrame, crowded: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Text and set size of each node that may be verified, and all hashes of the crowded ones."""
+    paired = candidates.select(F.explode(F.array("node", "other")), F.lit(False))
+    wanted = crowded.select("node", F.lit(True).alias("crowded")).union(paired)
+    flags = wanted.groupBy("node").agg(F.bool_or("crowded").alias("crowded"))
+    chosen = texts.dropDuplicates(["node"]).join(flags, "node")
+    hashed = with_fields(chosen, least_hashes(F.col("text"), similarity.words))
+    return hashed.withColumn("hashes", F.when(F.col("crowded"), F.col("hashes")))
+
+
+def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose full sets reach the similarity."""
     common = common_shingles(F.col("text"), F.col("other_text"), similarity.words)
-    compared = _with_both(pairs, texts, "size", "text").withColumn("common", common)
+    compared = _with_both(pairs, sets, "size", "text").withColumn("common", common)
     linked = compared.filter(_is_enough(F.col("common"), "other_size", similarity))
     return linked.select("node", "other")
 
@@ -177,19 +184,17 @@ def _is_enough(common: Column, other_size: str, similarity: Similarity) -> Colum
     return 100 * common >= similarity.percent * (F.col("size") + F.col(other_size) - common)
 
 
-def _rare_prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _rare_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Inverted lists in which any two linked nodes meet, at the rarest shingle that they share.
 
     ``rest`` counts a node's shingles from that one on, which bounds the overlap. Each entry also
     has its list's pivot as ``other``: the member with the fewest rarer shingles.
     """
-    hashed = with_fields(texts, least_hashes(F.col("text"), similarity.words))
-    sets = materialize(hashed.drop("text"))
     shingles = sets.select("node", "size", F.explode("hashes").alias("value"))
-    counts = shingles.groupBy("value").count().hint("rebalance")
+    counts = materialize(shingles.groupBy("value").count().filter(F.col("count") > 1))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "value")
-    entries = (
-        shingles.join(counts.filter(F.col("count") > 1), "value")
+    entries = materialize(
+        shingles.join(counts, "value")
         .withColumn("rest", F.row_number().over(commonest_first).cast("long"))
         .filter(100 * F.col("rest") >= similarity.percent * F.col("size"))
         .drop("count")
@@ -197,13 +202,13 @@ def _rare_prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     pivot = F.max(F.struct(F.col("rest") / F.col("size"), "node", "size", "rest"))
     lists = entries.groupBy("value").agg(pivot.alias("pivot"), F.min("size").alias("least_size"))
     pivots = lists.select("value", "least_size", "pivot.node", "pivot.size", "pivot.rest")
-    listed = entries.join(_as_other(pivots, "size", "rest").hint("rebalance"), "value")
+    listed = entries.join(materialize(_as_other(pivots, "size", "rest")), "value")
     return listed.filter(_is_enough(F.col("rest"), "least_size", similarity))
 
 
 def _across_components(prefixes: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
     """Each member outside its pivot's component, with those of its list that it may link."""
-    rooted = _with_both_roots(prefixes, roots)
+    rooted = materialize(_with_both_roots(prefixes, roots))
     fields = ("size", "rest", "root")
     members = rooted.select("value", "node", *fields)
     outsiders = rooted.filter(F.col("root") != F.col("other_root")).select(members.columns)
