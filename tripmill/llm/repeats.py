@@ -39,7 +39,7 @@ def repeated_spans(docs: DataFrame, routing: Routing, search: BlockSearch) -> Da
     """
     if not 1 <= routing.minimiser < routing.window or routing.crowd < 2:
         raise ValueError("Need 1 <= minimiser < window and a crowd of at least 2")
-    place = document_key().withField("start", F.lit(0))
+    place = document_key().withField("start", F.lit(0)).cast(PLACE_TYPE)
     passages = docs.select(place.alias("place"), text_bytes().alias("content"))
     total_bytes = _total_bytes(passages)
     passages = passages.dropDuplicates(["place"])
