@@ -5,7 +5,7 @@ minimisers. Consecutive windows with one minimiser form a *super-k-mer*. The min
 first, and a super-k-mer whose minimiser occurs once is never shipped: it cannot hold a repeat.
 
 A minimiser with more than ``crowd`` super-k-mers is *crowded*. Wherever that many meet, also before
-the shuffle, they become a group of their own, so that no task receives a frequent one whole.
+the shuffle, they become groups of their own, so that no task receives a frequent one whole.
 """
 
 from collections.abc import Iterator
@@ -147,12 +147,18 @@ def _settle_crowds(records: np.ndarray, routing: Routing) -> tuple[np.ndarray, n
 
 
 def _settle(records: np.ndarray, routing: Routing) -> np.ndarray:
-    """Give the records of each minimiser one group, named after a stretch of one of them."""
+    """Give the records of each minimiser a group, named after a stretch of one of them.
+
+    A large crowd is dealt by document over as many groups as still makes each a crowd.
+    """
     records = records.compress(records["state"] == _OPEN)
     bounds = arrays.run_bounds(records["label"])
+    sizes = np.diff(bounds)
     stretches = records["hash"] + (records["start"] + records["first"]) // _CHAIN_UNITS
-    least = np.repeat(np.minimum.reduceat(stretches, bounds[:-1]), np.diff(bounds)).view(np.uint64)
-    records["label"] = least if routing.chained else least ^ records["label"]
+    salts = 2 ** np.log2(np.maximum(sizes // routing.crowd, 1)).astype(np.int64)
+    groups = np.repeat(np.minimum.reduceat(stretches, bounds[:-1]), sizes)
+    groups = (groups + (records["hash"] % np.repeat(salts, sizes) << 32)).view(np.uint64)
+    records["label"] = groups if routing.chained else groups ^ records["label"]
     records["state"] = _SETTLED
     return records
 
