@@ -59,6 +59,8 @@ def write_skewed_tables(folder):
     rows = [trip(fare=rng.choice([10.0, rng.random()])) for _ in range(HOT_ROWS)]
     rows += [trip(pickup=at(rng.uniform(0, 200))) for _ in range(HOT_ROWS)]
     rows += [trip(pickup=at(997 * number), origin=number % 50) for number in range(HOT_ROWS)]
+    # With a refund, the hot key is among those that the refund audit has to shuffle.
+    rows.append(trip(fare=-10.0, total=-11.0))
     rng.shuffle(rows)
     awkward_tables.write(folder)
     (folder / "trips.parquet").unlink()
