@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.building import INF, NAN
 from tests.comparing import tuples
-from tripmill.operators.components import connected_components
+from tripmill.operators.components import connected_components, with_least_node
 from tripmill.operators.fingerprints import compare_contents
 from tripmill.operators.joins import join_salted, size_in_bytes
 from tripmill.operators.nearby import count_close_pairs, wait_for_next
@@ -114,6 +114,17 @@ def test_connected_components_of_a_long_chain_and_a_random_graph(spark, rng, hub
     assert dict(tuples(roots)) == {node: min(own) for node, own in sets.items() if node > min(own)}
 
 
+def test_the_links_of_a_hub_are_spread_over_the_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    node = F.when(F.col("id") % 2 == 1, 9000).otherwise(F.col("id") + 10_000)
+    links = session.range(4000).select(node.alias("node"), F.col("id").alias("other"))
+    rows = with_least_node(links, 500).withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 4000
+    assert all(row.least == (1 if row.node == 9000 else row.other) for row in rows)
+    assert max(Counter(row.task for row in rows).values()) < 700
+
+
 def test_daily_peak_overlap(spark, rng):
     starts = [rng.choice([0, DAY, 5 * DAY]) + micros(rng, 30) for _ in range(300)]
     spans = [(start, start + rng.choice([1, SECOND, 9 * SECOND, 3 * DAY])) for start in starts]

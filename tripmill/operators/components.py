@@ -7,24 +7,37 @@ Alternating large and small stars (Kiveris et al., "Connected Components in MapR
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tripmill.operators.joins import ROWS_PER_SALT, join_salted
 from tripmill.storage.workspace import checkpoint
 
 
-def connected_components(edges: DataFrame, hub_degree: int = ROWS_PER_SALT) -> DataFrame:
+def connected_components(edges: DataFrame, hub_degree: int = 32) -> DataFrame:
     """From undirected edges (node, other), each (node, ``root``) with its component's least node.
 
-    The roots themselves get no row. Once a node has more than ``hub_degree`` links, as the centre
-    of a large star does, its links are spread over several tasks.
+    The roots themselves get no row. A hub is a node with more than ``hub_degree`` links and more
+    than one shuffle partition's share of them all. Its links are spread over all tasks.
     """
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     links = checkpoint(_downward(edges))
     while True:
-        are_stars, top_degree = _shape(links)
+        are_stars, link_ends = _shape(links)
         if are_stars:
             return links.withColumnRenamed("other", "root")
-        with_least = _least_by_salted_join if top_degree > hub_degree else _least_by_window
-        large_stars = _large_stars(with_least(_both_ways(links)))
-        links = checkpoint(_small_stars(with_least(large_stars)))
+        share = max(hub_degree, link_ends // partitions)
+        large_stars = _large_stars(with_least_node(_both_ways(links), share))
+        links = checkpoint(_small_stars(with_least_node(large_stars, share)))
+
+
+def with_least_node(links: DataFrame, share: int) -> DataFrame:
+    """Add to each link (node, other) the ``least`` of its node and that node's neighbours.
+
+    Only nodes with up to ``share`` links are gathered in one task. The others are aggregated and
+    broadcast: with a partition's share, there are fewer of them than partitions.
+    """
+    nodes = links.groupBy("node").agg(F.min("other").alias("of_hub"), F.count("*").alias("degree"))
+    hubs = F.broadcast(nodes.filter(F.col("degree") > share).drop("degree"))
+    salt = F.when(F.isnotnull("of_hub"), F.col("other"))
+    least = F.least("node", "of_hub", F.min("other").over(Window.partitionBy("node", salt)))
+    return links.join(hubs, "node", "left").select("node", "other", least.alias("least"))
 
 
 def _downward(edges: DataFrame) -> DataFrame:
@@ -38,19 +51,6 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(F.struct("node", "other"), backwards)))
 
 
-def _least_by_window(links: DataFrame) -> DataFrame:
-    least_neighbour = F.min("other").over(Window.partitionBy("node"))
-    return links.withColumn("least", F.least("node", least_neighbour))
-
-
-def _least_by_salted_join(links: DataFrame) -> DataFrame:
-    links = checkpoint(links)
-    least = links.groupBy("node").agg(
-        F.least("node", F.min("other")).alias("least"), F.count("*").alias("degree")
-    )
-    return join_salted(links, least, "node", "degree")
-
-
 def _large_stars(links: DataFrame) -> DataFrame:
     """Tie each node's greater neighbours to the ``least`` node around it."""
     upward = links.filter(F.col("other") > F.col("node"))
@@ -64,9 +64,9 @@ def _small_stars(links: DataFrame) -> DataFrame:
 
 
 def _shape(links: DataFrame) -> Row:
-    """Whether every node that has a lesser neighbour has no other, and the highest degree."""
+    """Whether every node that has a lesser neighbour has no other, and the sum of degrees."""
     degree = F.count("*").alias("degree")
     has_lesser = F.bool_or(F.col("other") < F.col("node")).alias("has_lesser")
     nodes = _both_ways(links).groupBy("node").agg(degree, has_lesser)
     inner_nodes = F.count_if(F.col("has_lesser") & (F.col("degree") > 1))
-    return nodes.agg(inner_nodes == 0, F.max("degree")).first()
+    return nodes.agg(inner_nodes == 0, F.sum("degree")).first()
