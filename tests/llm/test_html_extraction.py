@@ -37,6 +37,7 @@ LAYOUTS = {
     "interrupted": "<article>"
     + STORY.replace("<p>No.", "<div class='ad'>Buy it</div><form><p>Sign up</p></form><p>No.")
     + f"<p><a href='/'>Read on</a></p><div hidden>{CHATTER}</div></article>",
+    "discussed": f"<div><article>{STORY}</article><div><h2>Readers say</h2>{CHATTER}</div></div>",
     "unclosed": f"<nav>{LINKS}</nav><article>" + STORY.replace("</p>", "<b><br>"),
 }
 SOUP = re.findall(r"<[^>]*>", "".join(LAYOUTS.values())) + [*"x<&#;![]>"] * 9
@@ -49,6 +50,15 @@ def test_only_the_article_is_kept(layout):
     assert main_text(page) == "\n\n".join(BLOCKS)
 
 
+def test_a_teaser_marked_as_an_article_does_not_displace_the_story():
+    teaser = f"<article><p>{prose(random.Random(2), 15)}</p></article>"
+    assert main_text(f"<div>{STORY}</div>{teaser}") == "\n\n".join(BLOCKS)
+
+
+def test_a_page_of_several_articles_keeps_them_all():
+    assert main_text(f"<article>{STORY}</article>" * 2) == "\n\n".join(BLOCKS * 2)
+
+
 def test_references_are_decoded_and_white_space_is_folded():
     page = "<p> Fish &amp;\n\t chips&nbsp;&#8364;5 <b>to</b>day<br>&lt;only&gt; <a>here</a> </p>"
     assert main_text(page) == "Fish & chips €5 today <only> here"

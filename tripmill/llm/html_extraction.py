@@ -17,6 +17,9 @@ from tripmill.llm.html_lines import PROSE, Element, Line, parse_lines
 # The region is the innermost container with this share of the text in dense lines.
 _REGION_SHARE = 0.85
 
+# A page's only article needs less, because unmarked reader comments may well outweigh it.
+_SOLE_ARTICLE_SHARE = 0.25
+
 
 def extract_main_text(pages: DataFrame, html: str = "html", sigma: float = 1.0) -> DataFrame:
     """Add the ``text`` of each page's article: its blocks in order, joined by an empty line.
@@ -76,13 +79,16 @@ def two_means_threshold(values: np.ndarray) -> float:
 
 
 def _region(elements: list[Element], dense_chars: np.ndarray) -> Element:
-    """The container of the dense lines, or the article that it is part of."""
+    """The page's only article, or the container of the dense lines, or the article around that."""
     before = bounds_of(dense_chars)
-    holders = [
-        element
-        for element in elements
-        if before[element.end_line] - before[element.first_line] >= _REGION_SHARE * before[-1]
-    ]
+
+    def share(element: Element) -> float:
+        return (before[element.end_line] - before[element.first_line]) / before[-1]
+
+    marked = [element for element in elements if element.tag == "article" and share(element) > 0]
+    if len(marked) == 1 and share(marked[0]) >= _SOLE_ARTICLE_SHARE:
+        return marked[0]
+    holders = [element for element in elements if share(element) >= _REGION_SHARE]
     articles = [element for element in holders if element.tag == "article"]
     groups = [element for element in holders if element.end_line > element.first_line + 1]
     return (articles or groups or holders)[0]
