@@ -26,7 +26,8 @@ from tripmill.llm.ordering import uniform
 from tripmill.llm.units import BY_SPACE_LOWERED, Words
 from tripmill.storage.workspace import materialize
 
-_CHUNK_BYTES = 2**22
+# Splitting text into words takes some twenty times its size in working memory.
+_CHUNK_BYTES = 2**20
 _STREAM_TOKENS = 2**22
 _COUNTED_AT_ONCE = 2**19
 
