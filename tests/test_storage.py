@@ -57,6 +57,21 @@ def test_a_failed_replacement_leaves_the_earlier_output_in_place(spark, tmp_path
     assert tuples(spark.read.parquet(f"{tmp_path}/out")) == [(0,)]
 
 
+def test_a_swap_that_fails_halfway_puts_the_earlier_output_back(spark, tmp_path, monkeypatch):
+    replace_parquet(spark.range(1), f"{tmp_path}/out")
+    rename = files.rename
+
+    def refuse_drafts(spark, source, target):
+        if "/_draft-" in source:
+            raise OSError("stopped")
+        rename(spark, source, target)
+
+    monkeypatch.setattr(files, "rename", refuse_drafts)
+    with pytest.raises(OSError, match="stopped"):
+        replace_parquet(spark.range(5), f"{tmp_path}/out")
+    assert tuples(spark.read.parquet(f"{tmp_path}/out")) == [(0,)]
+
+
 @pytest.mark.parametrize("limit_bytes", [0, 1_000_000], ids=["shuffled", "broadcast"])
 def test_a_merge_writes_only_the_rows_it_changes(spark, tmp_path, limit_bytes):
     table = open_table(spark, tmp_path)

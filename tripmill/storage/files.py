@@ -123,10 +123,18 @@ def copy(spark: SparkSession, source: str, target: str) -> None:
 
 
 def swap_in(spark: SparkSession, source: str, target: str) -> None:
-    """Move a file or folder into place. What was there is kept next to it as ``_replaced-*``."""
-    if exists(spark, target):
-        rename(spark, target, hidden_sibling(spark, target, "replaced"))
-    rename(spark, source, target)
+    """Move a file or folder into place. What was there is kept next to it as ``_replaced-*``.
+
+    If the move fails or is interrupted, what was there is put back.
+    """
+    replaced = hidden_sibling(spark, target, "replaced")
+    try:
+        if exists(spark, target):
+            rename(spark, target, replaced)
+        rename(spark, source, target)
+    finally:
+        if not exists(spark, target) and exists(spark, replaced):
+            rename(spark, replaced, target)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
