@@ -83,6 +83,34 @@ def test_a_text_is_judged_among_the_peers_of_its_language_or_script(spark):
     assert "chars_per_token" in verdicts[100][1] and "fallback_share" in verdicts[4][1]
 
 
+@pytest.mark.parametrize("rows", [200, 10_000])
+def test_texts_of_rare_lengths_get_the_same_verdicts_in_small_and_large_tables(spark, rows):
+    rng = random.Random(3)
+    clean = [prose(rng, 5_000), prose(rng, 12)]
+    # Junk made up for the test: long and short with symbol runs, few words reused, no letters.
+    junk = [" ".join(f"{word}%$&" for word in words_of(prose(rng, n))) for n in (5_000, 30)]
+    junk.append(" ".join(rng.choices(words_of(QUOTATION)[:20], k=5_000)))
+    junk.append(" ".join(str(rng.randrange(10**6)) for _ in range(5_000)))
+    others = [prose(rng, int(2 ** rng.uniform(6, 9))) for _ in range(rows - len(clean + junk))]
+
+    judged = judge_quality(frame(spark, numbered(clean + junk + others)))
+    verdicts = rows_by_id(judged, "base_failed", "kept", "out_of_band")
+    assert [verdicts[n][:2] for n in range(6)] == [(False, True)] * 2 + [(False, False)] * 4
+    assert "chars_per_token" in verdicts[2][2] and verdicts[4][2] == ["token_entropy"]
+    assert all(verdicts[n][1] for n in range(6, rows))
+
+
+def test_a_script_with_few_texts_has_fitted_bands_too(spark):
+    rng = random.Random(4)
+    clean = numbered([prose(rng, int(20 * 1.3**n)) for n in range(20)])
+    # Junk made up for the test: a broken encoding, and few words reused.
+    junk = [Doc(100, prose(rng, 300).replace("e", "\U0001f0a1"))]
+    junk.append(Doc(101, " ".join(rng.choices(words_of(QUOTATION)[:20], k=300))))
+    verdicts = rows_by_id(judge_quality(frame(spark, clean + junk)), "kept", "out_of_band")
+    assert all(verdicts[doc.doc_id] == (True, []) for doc in clean)
+    assert "fallback_share" in verdicts[100][1] and verdicts[101] == (False, ["token_entropy"])
+
+
 def test_good_documents_of_the_sample_stay_and_the_bands_catch_further_bad_ones(spark, sample_dir):
     passed = quality_verdicts(spark, sample_dir).filter("NOT base_failed")
     labelled = passed.join(open_table(spark, sample_dir, "labels"), "doc_id")

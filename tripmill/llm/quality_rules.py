@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.llm.corpus import attach, document_key
-from tripmill.llm.text_measures import FERTILITY, text_measures
+from tripmill.llm.text_measures import FERTILITY, NO_SCRIPT, text_measures
 from tripmill.llm.vocabularies import SharedVocabulary
 from tripmill.storage.workspace import materialize
 
@@ -24,7 +24,7 @@ _WIDE_BANDS = {"chars_per_token": (0.25, 10), "fallback_share": (0, 1), "token_e
 _LEAST_SPREAD = {"chars_per_token": 0.06, "fallback_share": 0.01, "token_entropy": 0.08}
 
 # The groups of peers, from the closest to the widest.
-_PEERS = ("language_peers", "script_peers")
+_PEERS = ("language_peers", "script_peers", "corpus_peers")
 
 _QUARTILES_PER_SIGMA = 1.349
 _LENGTH_CLASSES_PER_DOUBLING = 2
@@ -34,8 +34,12 @@ class QualityRules(NamedTuple):
     """A text needs ``min_words``, of which at most ``max_repeat_percent`` are repeated.
 
     No fertility measure may be over ``sigmas`` robust standard deviations worse than the median of
-    the text's peers: the distinct texts of about its length in its language and script. With
-    fewer than ``min_peers`` of those, all languages of the script count.
+    the text's peers: the distinct texts of all lengths in its language and script. With fewer than
+    ``min_peers`` of those, all texts of the script count, however few, so the only text of a script
+    is its own norm. A text without a script, such as one of symbols, has the whole corpus as peers.
+
+    Entropy grows with length. It is fitted to the nearest length class that has ``min_peers`` of
+    the peers, or else to all of them, and adjusted to the text's own length.
     """
 
     vocabularies: Sequence[str] = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
@@ -76,50 +80,106 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     base_failed = (n_words < rules.min_words) | too_repetitive
     measured = materialize(measured.dropDuplicates(["key"])).withColumn("base_failed", base_failed)
 
-    judged, bands = measured, materialize(_fit_bands(measured, rules))
-    for level in _PEERS:
-        judged = judged.withColumn("peers", _peers(level)).join(
-            bands.withColumnRenamed("bands", level), "peers", "left"
-        )
-    outside = [F.when(~_in_band(measure), F.lit(measure)) for measure in FERTILITY]
+    judged = measured.withColumn("kind", _kind())
+    judged = judged.join(materialize(_fits_by_kind(judged, rules)), "kind", "left")
+    outside = [F.when(~_in_band(measure, rules), F.lit(measure)) for measure in FERTILITY]
     out_of_band = F.array_compact(F.array(*outside)).alias("out_of_band")
     kept = ~F.col("base_failed") & (F.size("out_of_band") == 0)
     return judged.select(*measured.columns, out_of_band).withColumn("kept", kept)
 
 
+def _kind() -> Column:
+    length = F.floor(_LENGTH_CLASSES_PER_DOUBLING * F.log2(F.col("n_words") + 1))
+    return F.struct(F.col("key.lang").alias("lang"), "script", length.alias("length"))
+
+
 def _peers(level: str) -> Column:
     return F.struct(
         F.lit(level).alias("level"),
-        F.when(F.lit(level == "language_peers"), F.col("key.lang")).alias("lang"),
-        "script",
-        F.floor(_LENGTH_CLASSES_PER_DOUBLING * F.log2(F.col("n_words") + 1)).alias("length"),
+        F.when(F.lit(level == "language_peers"), F.col("kind.lang")).alias("lang"),
+        F.when(F.lit(level != "corpus_peers"), F.col("kind.script")).alias("script"),
     )
 
 
-def _fit_bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each measure's band per group of peers. Copies count once, so they cannot set the norm."""
+def _fits_by_kind(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    """Per kind of text, the fit to all its peers (``pooled``) and to the ``nearest`` in length."""
+
+    def by_distance(fit: Column) -> Column:
+        return F.struct(F.abs(fit["length"] - F.col("kind.length")), fit.alias("fit"))
+
+    kinds, groups = measured.select("kind").distinct(), materialize(_fit_peers(measured, rules))
+    for level in _PEERS:
+        kinds = kinds.withColumn("peers", _peers(level)).join(
+            groups.withColumnRenamed("fits", level), "peers", "left"
+        )
+    fits = F.coalesce(*_PEERS)
+    pooled, nearest = fits["pooled"], F.array_min(F.transform(fits["classes"], by_distance))["fit"]
+    nearest = F.coalesce(nearest, pooled)
+    return kinds.select("kind", pooled.alias("pooled"), nearest.alias("nearest"))
+
 
-    def band(measure: str) -> Column:
+def _fit_peers(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each group's quartiles, over all lengths and in every length class with enough texts.
+
+    Copies count once, so they cannot set the norm.
+    """
+
+    def quartiles(name: str) -> Column:
         # Exact quartiles keep a count per distinct value, and rounding bounds the number of those.
-        quartiles = F.percentile(F.round(measure, 3), [0.25, 0.5, 0.75])
-        spread = (quartiles[2] - quartiles[0]) / _QUARTILES_PER_SIGMA
-        reach = rules.sigmas * F.greatest(spread, F.lit(_LEAST_SPREAD[measure]))
-        low, high = _wide_band(measure)
-        if measure == "fallback_share":
-            return F.array(low, quartiles[1] + reach).alias(measure)
-        return F.array(quartiles[1] - reach, high).alias(measure)
+        return F.percentile(F.round(name, 3), [0.25, 0.5, 0.75]).alias(name)
+
+    texts = (
+        measured.filter(~F.col("base_failed"))
+        .withColumns({"token_entropy": _long_run_entropy(), "log_tokens": F.log(_tokens())})
+        .withColumn("peers", F.explode(F.array(*map(_peers, _PEERS))))
+        .filter(~F.col("peers.script").eqNullSafe(NO_SCRIPT))
+        .select("peers", "kind.length", "log_tokens", *FERTILITY)
+        .distinct()
+        .withColumn("length", F.explode(F.array("length", F.lit(None))))
+    )
+    count = F.count("*").alias("count")
+    fit = F.struct("length", count, quartiles("log_tokens"), *map(quartiles, FERTILITY))
+    fitted = texts.groupBy("peers", "length").agg(fit.alias("fit"))
+    is_pooled = F.isnull("length")
+    is_last_resort = is_pooled & (F.col("peers.level") != "language_peers")
+    fits = F.struct(
+        F.first(F.when(is_pooled, F.col("fit")), ignorenulls=True).alias("pooled"),
+        F.collect_list(F.when(~is_pooled, F.col("fit"))).alias("classes"),
+    )
+    usable = fitted.filter((F.col("fit.count") >= rules.min_peers) | is_last_resort)
+    return usable.groupBy("peers").agg(fits.alias("fits"))
+
+
+def _tokens() -> Column:
+    return F.greatest(F.try_divide("word_chars", "chars_per_token"), F.lit(1.0))
+
+
+def _entropy_at(tokens: Column, long_run: Column) -> Column:
+    """About the entropy of so many tokens: log2 of their number at first, then levelling off."""
+    return -F.log2(F.pow(2.0, -long_run) + 1 / tokens)
 
-    peers = F.explode(F.array(*map(_peers, _PEERS))).alias("peers")
-    texts = measured.filter(~F.col("base_failed")).select(peers, *FERTILITY).distinct()
-    bands = F.struct(*map(band, FERTILITY)).alias("bands")
-    fitted = texts.groupBy("peers").agg(F.count("*").alias("count"), bands)
-    return fitted.filter(F.col("count") >= rules.min_peers).drop("count")
 
+def _long_run_entropy() -> Column:
+    """Where a text's entropy would level off if it went on: the inverse of ``_entropy_at``."""
+    least = F.lit(2.0 ** -_WIDE_BANDS["token_entropy"][1])
+    return -F.log2(F.greatest(F.pow(2.0, -F.col("token_entropy")) - 1 / _tokens(), least))
 
-def _wide_band(measure: str) -> list[Column]:
-    return [F.lit(float(limit)) for limit in _WIDE_BANDS[measure]]
 
+def _in_band(measure: str, rules: QualityRules) -> Column:
+    fit = F.col("nearest" if measure == "token_entropy" else "pooled")
+    usual_tokens = F.exp(fit["log_tokens"][1])
+    lower, median, upper = (fit[measure][quartile] for quartile in range(3))
+    if measure == "token_entropy":
+        lower, upper = _entropy_at(usual_tokens, lower), _entropy_at(usual_tokens, upper)
+        median = _entropy_at(_tokens(), median)
+    # The measures are means over tokens, so they scatter more in a text shorter than its peers.
+    scatter = F.sqrt(F.greatest(usual_tokens / _tokens(), F.lit(1.0)))
+    spread = scatter * (upper - lower) / _QUARTILES_PER_SIGMA
+    reach = rules.sigmas * F.greatest(spread, F.lit(_LEAST_SPREAD[measure]))
 
-def _in_band(measure: str) -> Column:
-    band = F.coalesce(*(F.col(level)[measure] for level in _PEERS), F.array(_wide_band(measure)))
-    return F.col(measure).between(band[0], band[1])
+    value, (low, high) = F.col(measure), _WIDE_BANDS[measure]
+    band = (low, median + reach) if measure == "fallback_share" else (median - reach, high)
+    # A few peers may all be junk, so they cannot vouch for a text outside the wide band.
+    is_plausible = (F.zeroifnull(fit["count"]) >= rules.min_peers) | value.between(low, high)
+    # Only a text that fails the base rules can be without any peer.
+    return is_plausible & (fit.isNull() | value.between(*band))
