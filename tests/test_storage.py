@@ -88,7 +88,7 @@ def test_a_merge_writes_only_the_rows_it_changes(spark, tmp_path, limit_bytes):
     assert (data_files(tmp_path), reopened.version, reopened.notes) == (after, 2, {"run": 2})
 
 
-def test_many_small_merges_are_folded_without_rewriting_the_large_folder(spark, tmp_path):
+def test_many_small_merges_only_append_until_the_table_is_compacted(spark, tmp_path):
     def rows(count, value):
         return spark.range(count).select(F.lit("a"), "id", F.lit(value).cast("long"))
 
@@ -97,10 +97,15 @@ def test_many_small_merges_are_folded_without_rewriting_the_large_folder(spark,
     (large,) = table.folders["a"]
     for value in range(1, 10):
         table.merge(rows(10 - value, value).toDF(*KEYS, "value"), greatest)
-    assert table.folders["a"][0] == large and len(table.folders["a"]) == 3
+    assert table.folders["a"][0] == large and len(table.folders["a"]) == 10
+    assert table.version == 10 and unused_folders(spark, str(tmp_path)) == []
     assert stored_rows(tmp_path) < 50_100 and table.read().count() == 50_000
     assert tuples(table.read().filter("value > 0")) == [("a", key, 9 - key) for key in range(9)]
 
+    assert table.compact() == ["a"] and len(table.folders["a"]) == 1
+    assert table.read().count() == 50_000
+    assert tuples(table.read().filter("value > 0")) == [("a", key, 9 - key) for key in range(9)]
+
 
 def test_superseded_folders_expire_unless_an_earlier_run_wrote_them(spark, tmp_path, monkeypatch):
     table = open_table(spark, tmp_path)

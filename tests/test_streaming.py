@@ -8,6 +8,7 @@ import pytest
 
 from tests.building import at, data_files, deliver, frame, trip
 from tests.comparing import assert_same_rows, fetch, run_sql, sql_value, tuples
+from tripmill.cli import main
 from tripmill.schema import CANONICAL_SCHEMA, TRIP_KEY
 from tripmill.sources.tables import read_table, table_path
 from tripmill.sql_specs import sql_spec
@@ -59,6 +60,18 @@ def test_order_and_restarts_do_not_matter(spark, awkward_dir, tmp_path, name):
     assert_same_rows(result, run_sql(awkward_dir, sql_spec(f"stream_{name}")))
 
 
+@pytest.mark.parametrize("name", ["zone_hour_counts", "late_trip_cutoff"])
+def test_a_stream_goes_on_after_its_table_is_compacted(spark, tmp_path, capsys, name):
+    job, target = STREAM_JOBS[name], StreamTarget(f"{tmp_path}/out", f"{tmp_path}/progress")
+    for vendor in (1, 2, 3):
+        deliver(tmp_path / "inbox", f"{vendor}.parquet", [trip(vendor=vendor)])
+        job.follow(spark, f"{tmp_path}/inbox", target).awaitTermination()
+        if vendor == 2:
+            assert main(["compact", name, "--table", target.output_folder]) == 0
+            assert "Compacted: 2023-01" in capsys.readouterr().out
+    assert tuples(job.read(spark, target.output_folder).select("trip_count")) == [(3,)]
+
+
 def test_keys_are_remembered_across_restarts(spark, awkward_dir, tmp_path):
     passed = run_with_restarts(spark, "key_dedup", awkward_dir, tmp_path, shuffled_halves)
     assert_one_valid_row_per_key(passed, awkward_dir)

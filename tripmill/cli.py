@@ -36,7 +36,7 @@ _ARGUMENTS = {
     "--max-bytes-per-batch": {"type": int, "help": "split a backlog into batches of this size"},
     "--tables": {"dest": "tables_dir", "help": "folder of the standard tables"},
     "--target-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "file size to aim at"},
-    "kind": {"choices": commands.GROWING_TABLES, "help": "the command that writes the table"},
+    "kind": {"choices": commands.GROWING_TABLES, "help": "the table's command or streaming job"},
     "job": {"choices": STREAM_JOBS},
     "writer": {"choices": commands.TABLE_READERS, "help": "what has written the table"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "see the list command"},

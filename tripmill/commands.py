@@ -42,6 +42,7 @@ from tripmill.storage import files
 from tripmill.storage.sinks import write_parquet
 from tripmill.storage.stored_table import unused_folders
 from tripmill.storage.workspace import checkpoint
+from tripmill.streaming import cutoff, monitors
 from tripmill.streaming.jobs import STREAM_JOBS
 from tripmill.streaming.runtime import StreamTarget
 
@@ -55,12 +56,18 @@ TABLE_READERS = {
     **{name: job.read for name, job in STREAM_JOBS.items()},
 }
 
-# The tables that gather small files or superseded rows, by the command that writes them.
+# The tables that gather small files or superseded rows, by the command or job that writes them.
 GROWING_TABLES = {
     "append": load_table,
     "load": survivor_table,
     "correct": version_table,
     "relabel": labelled_table,
+    "corrections_upsert": version_table,
+    "stage_counts": monitors.STAGE_COUNTS.table,
+    "zone_hour_counts": monitors.ZONE_HOURS.table,
+    "sliding_speed": monitors.SPEED_SLOTS.table,
+    "zone_busy_periods": monitors.PICKUP_SLOTS.table,
+    "late_trip_cutoff": cutoff.count_table,
 }
 
 _PREVIEW_ROWS = 40

@@ -37,9 +37,6 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 # Rewritten files are planned this much larger than the target, as most come out smaller.
 _SHRINKAGE_ALLOWANCE = 1.25
 
-# Once this many of a partition's newest folders are of like size, they are folded into one.
-FOLDED_AT_ONCE = 8
-
 # Per partition label, its folders from the oldest to the newest.
 Folders = dict[str, list[str]]
 
@@ -135,7 +132,6 @@ class StoredTable:
             is_unchanged = len(touched) == len(sizes) and won.isEmpty()
             changed = won.unionByName(resolve(rows.filter(~meets_stored)))
             self._add({} if is_unchanged else write(changed), notes)
-        self._rewrite({label: self._foldable(self.folders[label]) for label in touched})
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
         """Rewrite the partitions that have superseded rows or needlessly many files; name them.
@@ -176,33 +172,18 @@ class StoredTable:
     def _usage(self, folders: Sequence[str]) -> files.Usage:
         return files.usage(self._spark, *self._paths(folders))
 
-    def _foldable(self, folders: list[str]) -> list[str]:
-        """The newest folders from the first that is no larger than those after it together.
-
-        A row is thus rewritten once per doubling of the data, and folders stay as few.
-        """
-        if len(folders) < FOLDED_AT_ONCE:
-            return []
-        sizes = [self._usage([folder]).bytes for folder in folders]
-        starts = range(len(folders) - FOLDED_AT_ONCE + 1)
-        return next((folders[at:] for at in starts if sizes[at] <= sum(sizes[at + 1 :])), [])
-
-    def _rewrite(self, newest: Folders, target_bytes: int = TARGET_FILE_BYTES) -> None:
-        """Put one folder in place of each partition's newest ones, once its rows are all there."""
-        newest = {label: folders for label, folders in newest.items() if folders}
-        if not newest:
-            return
+    def _rewrite(self, stored: Folders, target_bytes: int) -> None:
+        """Put one folder in place of each partition's folders, once its rows are all there."""
         file_bytes = _SHRINKAGE_ALLOWANCE * target_bytes
-        counts = {label: int(self._usage(old).bytes / file_bytes) for label, old in newest.items()}
-        written = self._write(in_files(self._labelled(self._read(newest)), "partition", counts))
+        counts = {label: int(self._usage(old).bytes / file_bytes) for label, old in stored.items()}
+        written = self._write(in_files(self._labelled(self._read(stored)), "partition", counts))
         before, after = (
             dict(self._read(folders).groupBy(self._partition).count().collect())
-            for folders in (newest, written)
+            for folders in (stored, written)
         )
         if before != after:
             raise OSError(f"{self._path}: rewriting turned the row counts {before} into {after}")
-        older = {label: self.folders[label][: -len(old)] for label, old in newest.items()}
-        self._commit(self.folders | {label: older[label] + written[label] for label in newest})
+        self._commit(self.folders | written)
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
         version = F.lit(self.version + 1).cast("long").alias("_version")

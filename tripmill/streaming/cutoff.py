@@ -59,7 +59,7 @@ def count_batch(
     valid: DataFrame, batch_id: int, output_folder: str, allowed_delay: timedelta
 ) -> None:
     """Add one batch to the open hours and move the cutoff. A batch counted before is skipped."""
-    table = _count_table(valid.sparkSession, output_folder)
+    table = count_table(valid.sparkSession, output_folder)
     if batch_id <= table.notes.get("batch_id", -1):
         return
     closed_before = table.notes.get("closed_before", _NOTHING_CLOSED)
@@ -84,7 +84,7 @@ def read_set_aside(spark: SparkSession, output_folder: str) -> DataFrame:
 
 def read_hours(spark: SparkSession, output_folder: str) -> DataFrame:
     """Per location and hour: the trips counted, those set aside, and whether it is closed."""
-    table = _count_table(spark, output_folder)
+    table = count_table(spark, output_folder)
     closed_before = table.notes.get("closed_before", _NOTHING_CLOSED)
     set_aside = read_set_aside(spark, output_folder).select(ORIGIN, _pickup_window(), "reason")
     return (
@@ -135,7 +135,8 @@ def _add_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*_COUNT_KEY).agg(F.sum("trip_count").alias("trip_count"))
 
 
-def _count_table(spark: SparkSession, output_folder: str) -> StoredTable:
+def count_table(spark: SparkSession, output_folder: str) -> StoredTable:
+    """The table of the trips counted per location and hour."""
     folder = f"{output_folder}/counts"
     return StoredTable(spark, folder, COUNT_SCHEMA, by_month("window_start"), _COUNT_KEY)
 

@@ -85,7 +85,7 @@ class RunningTotals:
             return greatest_per_key(rows, self.keys, [self.counter])
 
         def upsert(changed: DataFrame, _batch_id: int) -> None:
-            table = self._open(changed.sparkSession, target.output_folder)
+            table = self.table(changed.sparkSession, target.output_folder)
             # The merge reads its input several times, which must not update the state each time.
             with cached(changed):
                 table.merge(changed, latest)
@@ -94,9 +94,10 @@ class RunningTotals:
 
     def read(self, spark: SparkSession, output_folder: str) -> DataFrame:
         """The figures as of the last finished micro-batch."""
-        return self._open(spark, output_folder).read()
+        return self.table(spark, output_folder).read()
 
-    def _open(self, spark: SparkSession, folder: str) -> StoredTable:
+    def table(self, spark: SparkSession, folder: str) -> StoredTable:
+        """The table in a job's output folder."""
         schema = StructType.fromDDL(self.schema)
         return StoredTable(spark, folder, schema, self.partition(), self.keys)
 
