@@ -14,7 +14,7 @@ from tripmill import session
 from tripmill.operators.dedup import greatest_per_key
 from tripmill.session import session_settings
 from tripmill.storage import files, workspace
-from tripmill.storage.sinks import append_parquet, replace_parquet
+from tripmill.storage.sinks import append_parquet, replace_parquet, write_unsorted
 from tripmill.storage.stored_table import StoredTable, expire_unused, unused_folders
 
 SCHEMA = "part string, key long, value long"
@@ -41,6 +41,14 @@ def test_appending_leaves_earlier_files_untouched(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/new/out").count() == 5
 
 
+@pytest.mark.parametrize("folders", [3, 40], ids=["all open at once", "more than may be open"])
+def test_an_unsorted_write_gives_a_task_one_file_per_folder(spark, tmp_path, folders):
+    rows = spark.range(400, numPartitions=1).withColumn("part", F.col("id") % folders)
+    write_unsorted(rows, f"{tmp_path}/out", "part")
+    assert len(data_files(tmp_path)) == folders
+    assert tuples(spark.read.parquet(f"{tmp_path}/out")) == tuples(rows)
+
+
 def test_replacing_keeps_the_earlier_output_out_of_sight(spark, tmp_path):
     replace_parquet(spark.range(2), f"{tmp_path}/out/")
     replace_parquet(spark.range(7, 8), f"{tmp_path}/out/")

@@ -11,6 +11,9 @@ from tripmill.storage import files
 # Spark's default, INT96, is slower to write and has no statistics to skip row groups by.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# Each open file buffers up to a row group. A task that needs more files sorts its remaining rows.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 Columns = str | list[str] | None
 
 
@@ -19,6 +22,16 @@ def write_parquet(rows: DataFrame, folder: str, partition_by: Columns = None) ->
     _write(rows, folder, "errorifexists", partition_by)
 
 
+def write_unsorted(rows: DataFrame, folder: str, partition_by: Columns) -> None:
+    """``write_parquet`` for rows whose order does not matter: each goes straight to its file.
+
+    By default a task first sorts all its rows by subfolder, which takes some ten times the size of
+    its files in memory.
+    """
+    with session_settings(rows.sparkSession, _OPEN_FILES):
+        write_parquet(rows, folder, partition_by)
+
+
 def append_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Add rows to a folder, creating it if it is missing. Its files stay untouched."""
     _write(rows, folder, "append", partition_by)

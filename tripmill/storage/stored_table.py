@@ -29,7 +29,7 @@ from tripmill.operators.joins import (
     sizes_by,
 )
 from tripmill.storage import files
-from tripmill.storage.sinks import even_files, in_files, write_parquet
+from tripmill.storage.sinks import even_files, in_files, write_unsorted
 from tripmill.storage.workspace import cached
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -191,7 +191,7 @@ class StoredTable:
 
     def _write(self, labelled: DataFrame, *subfolders: str) -> Folders:
         write = f"data/{uuid.uuid4().hex}"
-        write_parquet(labelled, f"{self._path}/{write}", partition_by=["partition", *subfolders])
+        write_unsorted(labelled, f"{self._path}/{write}", partition_by=["partition", *subfolders])
         written = files.list_folder(self._spark, f"{self._path}/{write}")
         files.note_as_own(entry.path for entry in written)
         return {part.name.removeprefix("partition="): [f"{write}/{part.name}"] for part in written}
