@@ -15,7 +15,12 @@ from tripmill.plans.exports import publish_by_month
 from tripmill.plans.incremental import load_new_deliveries, read_loaded_trips
 from tripmill.plans.landing import land_months
 from tripmill.plans.reissue import read_stored_files, store_files
-from tripmill.plans.relabel import read_labelled_trips, relabel_trips, store_labelled_trips
+from tripmill.plans.relabel import (
+    labelled_table,
+    read_labelled_trips,
+    relabel_trips,
+    store_labelled_trips,
+)
 from tripmill.schema import CANONICAL, CORRECTION_SCHEMA
 from tripmill.sources.deliveries import read_all_columns
 from tripmill.sources.tables import read_table
@@ -135,6 +140,32 @@ def test_relabelling_writes_the_changed_trips_at_once_and_only_once(spark, tmp_p
     assert labels() == original
 
 
+def test_the_latest_labels_are_found_by_route_without_shuffling_trips(spark, tmp_path, capsys):
+    def labels():
+        return tuples(read_labelled_trips(spark, table).select("PUZone", "DOZone", "relabelled"))
+
+    table, zones = str(tmp_path), zone_frame(spark)
+    rows = [
+        trip(origin=origin, destination=destination, pickup=at(day * 86_400))
+        for origin, destination in ((1, 1), (1, 2), (2, 2))
+        for day in (0, 1, 40)
+    ]
+    store_labelled_trips(frame(spark, rows), zones, table)
+    relabel_trips(zones.replace("Docks", "Bay"), table)
+    relabel_trips(zones.replace({"Docks": "Bay", "Park": "Zoo"}), table)
+    routes = [("Bay", "Bay", True), ("Bay", "Zoo", True), ("Zoo", "Zoo", True)]
+    assert labels() == sorted(routes * 3)
+
+    read_labelled_trips(spark, table).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if " Exchange " in line]
+    assert len(shuffles) == 1 and "tpep_pickup_datetime" not in shuffles[0]
+
+    labelled_table(spark, table).compact()
+    relabel_trips(zones.replace("Park", "Zoo"), table)
+    routes = [("Docks", "Docks", False), ("Docks", "Zoo", True), ("Zoo", "Zoo", True)]
+    assert labels() == sorted(routes * 3)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_compaction_describes_the_valid_trips_by_month(spark, request, tables):
     tables_dir = request.getfixturevalue(tables)

@@ -7,8 +7,10 @@ from pyspark.sql.types import ArrayType, StringType
 from tripmill.operators.cleanse import clean_trips
 from tripmill.operators.enrich import add_zones
 from tripmill.plans.zone_lookup import merge_edition
-from tripmill.schema import CANONICAL, CANONICAL_TYPES, KEY_BY_TIME, PICKUP_TIME, struct_of
+from tripmill.schema import CANONICAL, CANONICAL_TYPES, KEY_BY_TIME, PICKUP_TIME, ROUTE, struct_of
+from tripmill.session import session_settings
 from tripmill.sources.tables import read_table
+from tripmill.storage.sinks import DENSE_PARQUET
 from tripmill.storage.stored_table import StoredTable, by_month
 from tripmill.storage.workspace import work_folder
 
@@ -23,8 +25,8 @@ _SCHEMA = struct_of(
 
 
 def labelled_table(spark: SparkSession, table_folder: str) -> StoredTable:
-    """The table of ``store_labelled_trips``."""
-    return StoredTable(spark, table_folder, _SCHEMA, by_month(PICKUP_TIME), KEY_BY_TIME)
+    """The table of ``store_labelled_trips``. The trips of a route change their labels as one."""
+    return StoredTable(spark, table_folder, _SCHEMA, by_month(PICKUP_TIME), KEY_BY_TIME, ROUTE)
 
 
 def store_labelled_trips(clean: DataFrame, zones: DataFrame, table_folder: str) -> None:
@@ -32,7 +34,9 @@ def store_labelled_trips(clean: DataFrame, zones: DataFrame, table_folder: str)
     table = labelled_table(clean.sparkSession, table_folder)
     if table.version:
         raise FileExistsError(f"{table_folder} already holds a table")
-    table.replace(add_zones(clean.select(*CANONICAL), zones).to(_SCHEMA))
+    labelled = add_zones(table.arrange(clean.select(*CANONICAL)), zones).to(_SCHEMA)
+    with session_settings(clean.sparkSession, DENSE_PARQUET):
+        table.replace(labelled, arranged=True)
 
 
 def relabel_trips(zones: DataFrame, table_folder: str) -> None:
@@ -45,7 +49,8 @@ def relabel_trips(zones: DataFrame, table_folder: str) -> None:
     stored = table.read().select(*CANONICAL, original, _labels().alias("stored_labels"))
     changed = add_zones(stored, zones).filter(_labels() != F.col("stored_labels"))
     if not changed.isEmpty():
-        table.append(changed)
+        with session_settings(zones.sparkSession, DENSE_PARQUET):
+            table.append(changed, arranged=True)
 
 
 def read_labelled_trips(spark: SparkSession, table_folder: str) -> DataFrame:

@@ -11,6 +11,9 @@ from tripmill.storage import files
 # Spark's default, INT96, is slower to write and has no statistics to skip row groups by.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# For jobs that write all trips several times. These files are smaller than those of Snappy.
+DENSE_PARQUET = {"spark.sql.parquet.compression.codec": "zstd"}
+
 # Each open file buffers up to a row group. A task that needs more files sorts its remaining rows.
 _OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 

@@ -52,6 +52,9 @@ class StoredTable:
     ``partition`` gives each row a label that is safe in a folder name. With ``keys``, which must
     decide the partition, the table holds one row per key. ``notes`` is whatever the writer
     committed along with the rows, such as the names of the files it has loaded.
+
+    ``together`` names some of the keys, if every addition holds all rows of the table that agree
+    in them, such as all trips of a route. Readers then find the latest rows without shuffling any.
     """
 
     def __init__(
@@ -61,12 +64,14 @@ class StoredTable:
         schema: StructType,
         partition: Column,
         keys: Sequence[str] = (),
+        together: Sequence[str] = (),
     ):
         self._spark = spark
         self._path = path.rstrip("/")
         self._schema = schema
         self._partition = partition
         self._keys = keys
+        self._together = together
         latest = _latest_commit(spark, self._path)
         self.version: int = latest.get("version", 0)
         self.folders: Folders = latest.get("folders", {})
@@ -81,21 +86,32 @@ class StoredTable:
         """The number and size of each partition's data files."""
         return {label: self._usage(folders) for label, folders in self.folders.items()}
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows as a write would, so that wide columns can be added after the shuffle."""
+        labelled = rows.withColumn("partition", self._partition)
+        return even_files(labelled, "partition").drop("partition")
+
     def replace(
-        self, rows: DataFrame, labels: Collection[str] = (), notes: Mapping[str, Any] | None = None
+        self,
+        rows: DataFrame,
+        labels: Collection[str] = (),
+        notes: Mapping[str, Any] | None = None,
+        arranged: bool = False,
     ) -> None:
-        """Replace the partitions that ``rows`` fall in, and those in ``labels`` even if none do."""
+        """Replace the partitions that ``rows`` fall in, and those in ``labels`` even if none do.
+
+        Rows that are ``arranged``, as they come from ``arrange`` or ``read``, are not shuffled.
+        """
         others = {label: kept for label, kept in self.folders.items() if label not in labels}
-        self._commit(others | self._write(even_files(self._labelled(rows), "partition")), notes)
+        self._commit(others | self._write_evenly(self._labelled(rows), arranged), notes)
 
-    def append(self, rows: DataFrame, load: Column | None = None) -> None:
+    def append(self, rows: DataFrame, load: Column | None = None, arranged: bool = False) -> None:
         """Add rows, which supersede those of their keys. No file mixes values of ``load``."""
         labelled = self._labelled(rows)
         if load is None:
-            self._add(self._write(even_files(labelled, "partition")))
+            self._add(self._write_evenly(labelled, arranged))
         else:
-            by_load = even_files(labelled.withColumn("load", load), "partition", "load")
-            self._add(self._write(by_load, "load"))
+            self._add(self._write_evenly(labelled.withColumn("load", load), arranged, "load"))
 
     def merge(
         self,
@@ -150,11 +166,18 @@ class StoredTable:
         return sorted(compacted)
 
     def _read(self, folders: Folders) -> DataFrame:
-        oldest = self._scan([listed[0] for listed in folders.values()]).drop("_version")
+        first = self._scan([listed[0] for listed in folders.values()])
+        oldest = first.drop("_version")
         later = [folder for listed in folders.values() for folder in listed[1:]]
         if not later:
             return oldest
         added = self._scan(later)
+        if self._together:
+            latest = added.groupBy(*self._together).agg(F.max("_version").alias("_latest"))
+            rows, latest = first.union(added), broadcast_if_small(latest)
+            is_current = F.isnull("_latest") | (F.col("_version") >= F.col("_latest"))
+            current = join_nulls_equal(rows, latest, self._together, "left").filter(is_current)
+            return current.drop("_version", "_latest")
         if self._keys:
             superseded = broadcast_if_small(added.select(*self._keys))
             oldest = join_nulls_equal(oldest, superseded, self._keys, "left_anti")
@@ -189,6 +212,10 @@ class StoredTable:
         version = F.lit(self.version + 1).cast("long").alias("_version")
         return rows.select(*self._schema.names, version, self._partition.alias("partition"))
 
+    def _write_evenly(self, labelled: DataFrame, arranged: bool, *subfolders: str) -> Folders:
+        rows = labelled if arranged else even_files(labelled, "partition", *subfolders)
+        return self._write(rows, *subfolders)
+
     def _write(self, labelled: DataFrame, *subfolders: str) -> Folders:
         write = f"data/{uuid.uuid4().hex}"
         write_unsorted(labelled, f"{self._path}/{write}", partition_by=["partition", *subfolders])
