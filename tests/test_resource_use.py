@@ -21,6 +21,7 @@ ROWS_PER_FILE, FEW_FILES, MANY_FILES = 10_000, 4, 16
 
 BOUNDED_QUERIES = [
     "output_compaction",
+    "monthly_files_landing",
 ]
 RUNS = [(name, files) for name in BOUNDED_QUERIES for files in (FEW_FILES, MANY_FILES)]
 

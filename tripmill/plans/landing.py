@@ -15,7 +15,7 @@ from tripmill.schema import SOURCE_FILE
 from tripmill.sources.layouts import SUCCESS_MARKER, is_whole, list_deliveries
 from tripmill.sources.tables import table_path
 from tripmill.storage import files
-from tripmill.storage.sinks import write_parquet
+from tripmill.storage.sinks import write_unsorted
 from tripmill.storage.workspace import work_folder
 
 logger = logging.getLogger(__name__)
@@ -84,14 +84,14 @@ def landing_report(spark: SparkSession, destination: str, statuses: dict[str, st
 
 
 def _stage(published: DataFrame, destination: str, sources: dict[str, str]) -> dict[str, str]:
-    """Write source files' rows to hidden folders, in one pass and without a shuffle.
+    """Write source files' rows to hidden folders, in one pass and without a shuffle or a sort.
 
     ``sources`` gives each source file's delivery. Returns the folder of each that has rows.
     """
     spark = published.sparkSession
     staging = f"{files.make_temporary_folder(spark, destination, '_staging')}/deliveries"
     rows = published.filter(F.col(SOURCE_FILE).isin(list(sources)))
-    write_parquet(rows.withColumn("delivery", F.col(SOURCE_FILE)), staging, partition_by="delivery")
+    write_unsorted(rows.withColumn("delivery", F.col(SOURCE_FILE)), staging, "delivery")
     written = files.list_folder(spark, staging)
     return {sources[unquote(part.name.removeprefix("delivery="))]: part.path for part in written}
 
