@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tripmill.operators.dedup import distinct_rows
 from tripmill.operators.joins import BROADCAST_LIMIT_BYTES, size_in_bytes
 
 LookupFunction = Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]
@@ -70,7 +71,7 @@ def cleanse_batches(
     Spark first collapses the rows that are equal in all columns, since gathering all copies of a
     row into one batch would put no bound on its size. The result is what the function returns.
     """
-    return map_batches(rows.distinct(), function, schema)
+    return map_batches(distinct_rows(rows), function, schema)
 
 
 def map_batches_with_lookup(

@@ -12,12 +12,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.operators.joins import BROADCAST_LIMIT_BYTES, MAX_HOT_KEYS, join_salted, size_in_bytes
+from tripmill.session import SMALL_SCANS, set_where_unset
 from tripmill.storage.workspace import checkpoint
 
 # A key counts as hot from about a thousand rows on, as estimated from this share of the rows.
 _SAMPLED_SHARE, _HOT_SAMPLES = 0.01, 10
 
 
+def in_small_scans(rows: DataFrame) -> DataFrame:
+    """The same rows, with their files read in pieces that a task can group in little memory.
+
+    Spark splits files only when the result is computed, so the setting stays with the session.
+    A session that has chosen its own ``spark.sql.files.maxPartitionBytes`` keeps it.
+    """
+    set_where_unset(rows.sparkSession, SMALL_SCANS)
+    return rows
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """One of the rows that are equal in all columns."""
+    return in_small_scans(rows).distinct()
+
+
 def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's least row by ``order``, nulls first and NaN last. Other columns break ties."""
     return _extreme_per_key(rows, keys, order, F.min)

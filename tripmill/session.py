@@ -32,6 +32,10 @@ SQL_SETTINGS = {
 # This much Parquet holds about 1.5 million trips, which a task sorts in some 200 MB of memory.
 INPUT_BYTES_PER_PARTITION = 32 * 1024 * 1024
 
+# A task that collapses copies holds every distinct row that it scans, in some ten times the size
+# of their Parquet. With Spark's default of 128 MB a task, that is over a gigabyte.
+SMALL_SCANS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 # Beyond this, keeping track of more partitions costs more than letting them spill.
 MAX_SHUFFLE_PARTITIONS = 200_000
 
