@@ -10,6 +10,7 @@ from tripmill.functions.file_names import month_of_file
 from tripmill.functions.numbers import if_finite, is_finite
 from tripmill.functions.times import month_text, utc_month
 from tripmill.functions.trips import is_complete, is_positive, is_valid
+from tripmill.operators.dedup import in_small_scans
 from tripmill.operators.enrich import with_unmatched_flag
 from tripmill.schema import (
     CANONICAL,
@@ -68,7 +69,7 @@ def months_by_file(trips: DataFrame) -> DataFrame:
 
 def cleansing_funnel(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Per file, the rows that each rule of the batch cleansing removes, and the doubtful rest."""
-    counted = trips.groupBy(*trips.columns).agg(F.count("*").alias("copies"))
+    counted = in_small_scans(trips).groupBy(*trips.columns).agg(F.count("*").alias("copies"))
     versions = with_unmatched_flag(counted, zones)
     copies = F.col("copies")
     no_duration = F.col(DROPOFF_TIME) <= F.col(PICKUP_TIME)
