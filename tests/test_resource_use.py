@@ -1,4 +1,4 @@
-"""A task's memory does not follow the size of the table.
+"""A task's memory does not follow the size of the table, and jobs store no needless copies.
 
 The trips are made up for the test. The queries run in a process of their own, on a table and on one
 four times as large, and the event log tells what each task used.
@@ -26,6 +26,7 @@ BOUNDED_QUERIES = [
     "stage_counts_by_file",
 ]
 RUNS = [(name, files) for name in BOUNDED_QUERIES for files in (FEW_FILES, MANY_FILES)]
+RUNS.append(("land_clean_compare_job", FEW_FILES))
 
 
 def write_tables(folder, files):
@@ -81,3 +82,10 @@ def test_a_larger_table_needs_no_larger_tasks(tasks, name):
         for files in (FEW_FILES, MANY_FILES)
     )
     assert large <= 1.5 * small
+
+
+def test_the_benchmark_stores_no_second_copy_of_what_landed(tasks):
+    outputs = [task["Output Metrics"] for task in tasks[f"land_clean_compare_job/{FEW_FILES}"]]
+    copies = sum(output["Records Written"] for output in outputs) // (FEW_FILES * ROWS_PER_FILE)
+    # What landed, and each job's clean, transformed and exported rows.
+    assert copies == 1 + 2 * 3

@@ -13,11 +13,13 @@ from tripmill.plans.clean_jobs import BATCH_JOB, KEYED_JOB
 from tripmill.plans.landing import LOOKUP_NAME, land_lookup, land_months
 from tripmill.runs.comparison import compare_metrics, read_latest_runs
 from tripmill.schema import CANONICAL
+from tripmill.session import session_settings
 from tripmill.sources.deliveries import read_all_columns
 from tripmill.sources.layouts import ALL_PARQUET
 from tripmill.sources.tables import CURRENT_TRIPS, read_table
 from tripmill.sources.zones import write_zone_csv
 from tripmill.storage import files
+from tripmill.storage.sinks import DENSE_PARQUET
 from tripmill.storage.workspace import work_folder
 
 # Each line of the comparison, with the reports' metrics for its time and for its rows.
@@ -49,7 +51,8 @@ def land_clean_compare(
     raw = f"{destination}/raw"
     land_lookup(spark, zone_csv or f"{published_folder}/{LOOKUP_NAME}", raw)
     published = read_all_columns(spark, published_folder, patterns, True, required=CANONICAL)
-    statuses = land_months(published, raw, year, months, prefix, published_prefix)
+    with session_settings(spark, DENSE_PARQUET):
+        statuses = land_months(published, raw, year, months, prefix, published_prefix)
     landed = [name for name, status in statuses.items() if status != "missing"]
     if not landed:
         raise FileNotFoundError(f"{published_folder} has none of {', '.join(statuses)}")

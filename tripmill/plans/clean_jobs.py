@@ -1,8 +1,10 @@
 """The two cleaning jobs: ingest, cleanse, transform and export, with a JSON run report.
 
 By default a job is a single pass with a single shuffle. Its steps then run interleaved, so the
-report has their total and null for each of them. With ``time_steps`` each step stores its result
-before the next one starts, which is slower but measures each step's work on the rows.
+report has their total and null for each of them. With ``time_steps`` each step goes through all
+rows before the next one starts, which is slower but measures each step's work on them. Cleansing
+and transformation then store their results. Ingest reads and converts every value but stores no
+second copy of the deliveries, so the cleansing's time includes reading its input from them.
 The raw and the final count come from Parquet footers, and the clean rows are counted in passing.
 """
 
@@ -19,13 +21,13 @@ from tripmill.runs.comparison import read_latest_runs, row_count_table
 from tripmill.runs.parsing import BATCH, KEYED
 from tripmill.runs.recorder import RunRecorder
 from tripmill.schema import REQUIRED
-from tripmill.session import shuffles_sized_for
+from tripmill.session import SMALL_SCANS, session_settings, shuffles_sized_for
 from tripmill.sources.deliveries import read_all_columns, read_canonical
 from tripmill.sources.layouts import ALL_PARQUET
 from tripmill.sources.tables import CURRENT_TRIPS, LEGACY_TRIPS, read_table
 from tripmill.sources.zones import read_zone_csv, write_zone_csv
 from tripmill.storage import files
-from tripmill.storage.sinks import append_parquet, replace_parquet
+from tripmill.storage.sinks import DENSE_PARQUET, append_parquet, replace_parquet
 from tripmill.storage.workspace import materialize, work_folder
 
 
@@ -72,8 +74,12 @@ class CleanJob:
             raw = self.read_trips(spark, trip_folder, patterns)
             zones = self.read_zones(spark, zone_csv)
             recorder.note_count("raw", raw.count())
-            raw = finish(raw)
-        with shuffles_sized_for(spark, trip_folder):
+            if time_steps:
+                raw.write.format("noop").mode("append").save()
+        with (
+            shuffles_sized_for(spark, trip_folder),
+            session_settings(spark, SMALL_SCANS | DENSE_PARQUET),
+        ):
             with recorder.step("cleanse"):
                 clean = finish(recorder.count_in_passing("clean", self.cleanse(raw)))
             with recorder.step("transform_join_udf", custom_code=self.custom_transform):
