@@ -24,6 +24,7 @@ BOUNDED_QUERIES = [
     "monthly_files_landing",
     "batch_function_cleanse",
     "stage_counts_by_file",
+    "dedup_by_key",
 ]
 RUNS = [(name, files) for name in BOUNDED_QUERIES for files in (FEW_FILES, MANY_FILES)]
 RUNS.append(("land_clean_compare_job", FEW_FILES))

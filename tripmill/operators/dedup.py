@@ -55,7 +55,7 @@ def _extreme_per_key(
 def any_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One whole row of each key, whichever comes first, with the key's number of ``copies``."""
     values = [F.first(name).alias(name) for name in rows.columns if name not in keys]
-    reduced = rows.groupBy(*keys).agg(F.count("*").alias("copies"), *values)
+    reduced = in_small_scans(rows).groupBy(*keys).agg(F.count("*").alias("copies"), *values)
     return reduced.select(*rows.columns, "copies")
 
 
