@@ -25,6 +25,8 @@ BOUNDED_QUERIES = [
     "batch_function_cleanse",
     "stage_counts_by_file",
     "dedup_by_key",
+    "cleanse_scoped",
+    "dedup_exact",
 ]
 RUNS = [(name, files) for name in BOUNDED_QUERIES for files in (FEW_FILES, MANY_FILES)]
 RUNS.append(("land_clean_compare_job", FEW_FILES))

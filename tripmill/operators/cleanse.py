@@ -10,7 +10,7 @@ from pyspark.sql.types import TimestampType
 
 from tripmill.functions.trips import is_complete, is_positive, is_valid
 from tripmill.operators.conform import convert
-from tripmill.operators.dedup import least_per_key, mark_least_per_key
+from tripmill.operators.dedup import distinct_rows, least_per_key, mark_least_per_key
 from tripmill.schema import (
     CANONICAL,
     KEY_BY_TIME,
@@ -64,7 +64,7 @@ def clean_by_file(trips: DataFrame) -> DataFrame:
     All columns are kept and compared, source_file among them. Times that are stored as text are
     converted last: two spellings of an instant both survive, and an unreadable time becomes null.
     """
-    return with_converted_times(valid_trips(trips).distinct())
+    return with_converted_times(distinct_rows(valid_trips(trips)))
 
 
 def with_converted_times(trips: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.trips import fractional_duration
 from tripmill.operators.cleanse import clean_by_file, clean_trips, with_reject_reason
-from tripmill.operators.dedup import any_per_key, distinct_within_batches
+from tripmill.operators.dedup import any_per_key, distinct_rows, distinct_within_batches
 from tripmill.schema import CANONICAL, KEY_BY_TIME
 from tripmill.sources.tables import read_table
 from tripmill.storage.sinks import write_parquet
@@ -67,7 +67,7 @@ def dedup_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw rows that differ in some canonical column, over all files."""
-    return read_table(spark, tables_dir, "trips").select(*CANONICAL).distinct()
+    return distinct_rows(read_table(spark, tables_dir, "trips").select(*CANONICAL))
 
 
 def dedup_within_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
