@@ -80,3 +80,16 @@ def test_a_large_group_costs_few_comparisons(spark, monkeypatch):
     copies = numbered([edited(rng, original, 1) for _ in range(1500)])
     assert drop_near_duplicates(frame(spark, copies)).count() == 1
     assert sum(compared) < 10 * len(copies)
+
+
+def test_long_lists_are_counted_without_a_row_for_each_member(spark, capsys):
+    crowd = [(node, [1, 2, 3, 4, 100 + node]) for node in range(50)]
+    pair = [(50, [1, 2, 3, 20, 21]), (51, [1, 2, 3, 20, 22])]
+    too_far = [(52, [1, 2, 30, 31, 32]), (53, [1, 2, 30, 33, 34]), (54, [])]
+    sketches = [*crowd, *pair, *too_far, (55, [1, 2])]
+    nodes = spark.createDataFrame(sketches, "node long, hashes array<long>")
+    overlaps = near_dedup._overlaps(nodes, Similarity(80))
+    crowded = [(node, None) for node in (*range(50), 55)]
+    assert Counter(map(tuple, overlaps.collect())) == Counter([*crowded, (51, 50)])
+    overlaps.explain()
+    assert "Join" not in capsys.readouterr().out

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tripmill.llm.corpus import attach, document_key, id_of, text_bytes, unused_name, with_fields
 from tripmill.llm.shingles import common_shingles, least_hashes
 from tripmill.operators.components import connected_components
-from tripmill.operators.joins import broadcast_if_small
 from tripmill.storage.workspace import materialize
 
 # The chance that the sketches of a pair right at the threshold have too few values in common.
@@ -116,33 +115,33 @@ def _needed(values: Column, similarity: Similarity) -> Column:
 def _overlaps(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Each node with the lesser ones that it meets in enough lists; a crowded one also with null.
 
-    A node's long lists are taken to hold any other node, so their members are never paired.
+    A node's long lists are taken to hold any other node, so their members are never paired. Nor
+    are they looked up: a node has as many as its sketch has values that are in no short list.
     """
-    needed = _needed(F.size("hashes"), similarity).alias("needed")
-    postings = nodes.select("node", needed, F.explode("hashes").alias("value"))
-    of_value = Window.partitionBy("value")
-    in_order = of_value.orderBy("node")
-    lesser = F.collect_list("node").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    is_long = F.col("length") > similarity.long_list
+    postings = nodes.select("node", F.explode("hashes").alias("value"))
+    in_order = Window.partitionBy("value").orderBy("node")
+    whole_list = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # One entry beyond the limit shows that a list is long. Spark drops the rest before the shuffle.
-    lists = materialize(
+    in_short = (
         postings.withColumn("place", F.row_number().over(in_order))
         .filter(F.col("place") <= similarity.long_list + 1)
-        .withColumn("length", F.count("*").over(of_value))
-        .filter(F.col("length") > 1)
-        .withColumn("others", F.when(~is_long, lesser))
+        .withColumn("members", F.collect_list("node").over(whole_list))
+        .filter(F.size("members") <= similarity.long_list)
+        .select("node", F.explode(F.slice("members", 1, F.col("place"))).alias("other"))
+        .withColumn("other", F.nullif("other", "node"))
     )
-    long_values = lists.filter(F.col("place") > similarity.long_list).select("value")
-    in_long = postings.join(broadcast_if_small(long_values), "value", "left_semi").drop("value")
-    in_short = lists.select("node", "needed", F.explode("others").alias("other"))
+    sketches = nodes.select("node", F.size("hashes").alias("values")).filter(F.col("values") > 0)
 
-    met = in_short.unionByName(in_long, allowMissingColumns=True).repartition("node")
-    counted = met.groupBy("node", "needed", "other").agg(
-        F.count("other").alias("short"), F.count_if(F.isnull("other")).alias("long")
+    met = in_short.unionByName(sketches, allowMissingColumns=True).repartition("node")
+    counted = met.groupBy("node", "other").agg(
+        F.count("other").alias("short"),
+        (F.max("values") - F.count_if(F.isnull("values"))).alias("long"),
+        F.max("values").alias("values"),
     )
-    most = F.col("short") + F.sum("long").over(Window.partitionBy("node"))
-    enough = counted.withColumn("most", most).filter(F.col("most") >= F.col("needed"))
-    return enough.select("node", "other")
+    of_node = Window.partitionBy("node")
+    most = F.col("short") + F.max("long").over(of_node)
+    enough = most >= _needed(F.max("values").over(of_node), similarity)
+    return counted.withColumn("enough", enough).filter("enough").select("node", "other")
 
 
 def _estimate(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
