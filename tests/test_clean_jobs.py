@@ -87,6 +87,19 @@ def test_a_run_that_keeps_nothing_still_reports(run, tmp_path, job):
     assert result.report["row_counts"] == {"raw": 1, "clean": 0, "final": 0}
 
 
+@pytest.mark.parametrize("job", [KEYED_JOB, BATCH_JOB], ids=["keyed", "batch"])
+@pytest.mark.parametrize(
+    ("rows", "kept"),
+    [([], 0), ([{}, trip(pickup=None)], 0), ([trip(vendor=None), trip(origin=None)] * 2, 1)],
+    ids=["no rows", "nulls only", "repeated null keys"],
+)
+def test_timed_steps_count_empty_null_and_repeated_rows(run, tmp_path, job, rows, kept):
+    deliver(tmp_path / "raw", "odd.parquet", rows, CANONICAL_SCHEMA)
+    result = run(job, patterns=["odd.*"], time_steps=True)
+    assert result.report["row_counts"] == {"raw": len(rows), "clean": kept, "final": kept}
+    assert result.trips.count() == kept
+
+
 def test_only_the_batch_job_refuses_a_bad_zone_id(run, tmp_path):
     (tmp_path / "zones.csv").write_text("LocationID,Borough,Zone\n1,North,Docks\nx,South,Park\n")
     assert tuples(run(KEYED_JOB).trips.select("PUZone")) == [("Docks",), (None,)]

@@ -92,3 +92,10 @@ def test_the_benchmark_stores_no_second_copy_of_what_landed(tasks):
     copies = sum(output["Records Written"] for output in outputs) // (FEW_FILES * ROWS_PER_FILE)
     # What landed, and each job's clean, transformed and exported rows.
     assert copies == 1 + 2 * 3
+
+
+def test_the_benchmark_reads_the_trips_once_per_step(tasks):
+    inputs = [task["Input Metrics"] for task in tasks[f"land_clean_compare_job/{FEW_FILES}"]]
+    passes = sum(scan["Records Read"] for scan in inputs) // (FEW_FILES * ROWS_PER_FILE)
+    # The landing, and each job's four steps.
+    assert passes == 1 + 2 * 4

@@ -5,7 +5,8 @@ report has their total and null for each of them. With ``time_steps`` each step
 rows before the next one starts, which is slower but measures each step's work on them. Cleansing
 and transformation then store their results. Ingest reads and converts every value but stores no
 second copy of the deliveries, so the cleansing's time includes reading its input from them.
-The raw and the final count come from Parquet footers, and the clean rows are counted in passing.
+Rows are counted in passing. Only a single pass takes the raw count from the Parquet footers, as
+counting there would keep the cleansing's filters from reaching the scan.
 """
 
 from collections.abc import Callable, Sequence
@@ -73,9 +74,10 @@ class CleanJob:
         with recorder.step("ingest"):
             raw = self.read_trips(spark, trip_folder, patterns)
             zones = self.read_zones(spark, zone_csv)
-            recorder.note_count("raw", raw.count())
             if time_steps:
-                raw.write.format("noop").mode("append").save()
+                recorder.count_in_passing("raw", raw).write.format("noop").mode("append").save()
+            else:
+                recorder.note_count("raw", raw.count())
         with (
             shuffles_sized_for(spark, trip_folder),
             session_settings(spark, SMALL_SCANS | DENSE_PARQUET),
@@ -85,22 +87,18 @@ class CleanJob:
             with recorder.step("transform_join_udf", custom_code=self.custom_transform):
                 final = finish(self.transform(clean, zones))
             with recorder.step("export"):
-                exported, added_rows = self._export(final, output_folder)
-                recorder.note_count("final", added_rows)
+                exported = self._export(recorder.count_in_passing("final", final), output_folder)
         report = recorder.write(report_path, single_pass=not time_steps)
         return JobResult(exported, report, report_path)
 
-    def _export(self, final: DataFrame, folder: str) -> tuple[DataFrame, int]:
-        """Write the rows. Returns all rows of the folder, and how many of them are new."""
-        spark, earlier_rows = final.sparkSession, 0
-        reader = spark.read.schema(final.schema)
+    def _export(self, final: DataFrame, folder: str) -> DataFrame:
+        """Write the rows, and return all rows of the folder."""
+        spark = final.sparkSession
         if self.appends and files.exists(spark, folder):
-            earlier_rows = reader.parquet(folder).count()
             append_parquet(final, folder)
         else:
             replace_parquet(final, folder)
-        exported = reader.parquet(folder)
-        return exported, exported.count() - earlier_rows
+        return spark.read.schema(final.schema).parquet(folder)
 
 
 # Canonical columns, one row per trip key over all files. A rerun replaces the output.
