@@ -12,7 +12,7 @@ from tests.building import INF, NAN
 from tests.comparing import tuples
 from tripmill.operators.components import connected_components, with_least_node
 from tripmill.operators.fingerprints import compare_contents
-from tripmill.operators.joins import join_salted, size_in_bytes
+from tripmill.operators.joins import join_salted, size_in_bytes, split_crowded
 from tripmill.operators.nearby import count_close_pairs, wait_for_next
 from tripmill.operators.page_rank import page_rank
 from tripmill.operators.proximity import proximity_clusters
@@ -84,6 +84,40 @@ def test_wait_for_next(spark, rng, reach):
     assert tuples(waits.groupBy("g").sum("waiting", "matched", "seconds")) == expected
 
 
+@pytest.mark.parametrize("reach", [1, 4])
+def test_waits_are_the_same_in_crowded_and_in_quiet_blocks(spark, rng, reach):
+    events = [
+        (rng.choice([1, None]), micros(rng, 40 * reach), rng.choice([True, False, False, None]))
+        for _ in range(400)
+    ]
+    events += [(1, None, True), (1, None, False), (1, -1, False), (None, 0, True)]
+    copies = Counter(events) + Counter(dict.fromkeys(events[-8:], 3000))
+    expected = []
+    for group in (1, None):
+        own = [event for event in copies if event[0] == group and event[1] is not None]
+        targets = [time for _, time, is_target in own if is_target]
+        waits = Counter()
+        for _, time, is_target in own:
+            if is_target is False:
+                wait = min((target - time for target in targets if target > time), default=INF)
+                waits[wait / SECOND] += copies[group, time, False]
+        matched = [wait for wait in waits.elements() if wait <= reach]
+        expected.append((group, waits.total(), len(matched), pytest.approx(sum(matched), 1e-9)))
+
+    rows = with_times(spark, list(copies.elements()), "g int, time long, is_target boolean", "time")
+    found = wait_for_next(rows.repartition(8), "g", reach)
+    assert tuples(found.groupBy("g").sum("waiting", "matched", "seconds")) == expected
+
+
+def test_only_crowded_keys_are_split(spark):
+    rows = spark.range(50_000, numPartitions=8).select(F.when(F.col("id") % 5 > 0, F.col("id")))
+    split = split_crowded(rows.toDF("key"), ["key"])
+    *pieces, others = tuples(split.groupBy("piece", F.isnull("key")).count())
+    assert others == (None, False, 40_000)
+    assert sum(count for _, _, count in pieces) == 10_000
+    assert all(is_null and count < 5000 for _, is_null, count in pieces)
+
+
 @pytest.mark.parametrize(("reach", "span"), [(1, 10), (3, 35)])
 def test_proximity_clusters(spark, rng, reach, span):
     rows = {(rng.choice([1, 1, None]), micros(rng, span), micros(rng, span)) for _ in range(500)}

next_pickup_wait: match dropoffs and pickups in one shuffle

Symptom: On 4 million trips (0.08 GB) the query wrote and read 625 MB of shuffle.
Evidence: After the 125 MB of the cleansing, every trip end was shuffled by instant (97 MB), lane (240 MB) and block (163 MB). These steps guard against bursts and hardly reduce ordinary rows.
Fix: One window settles each zone's block of time and passes on a single row. Only blocks too crowded for a task are split and matched in lanes; a sample finds them, has no say in the result, and yields a broadcast of bounded size.
Effect: at 1 GB of input CPU 740 -> 493 s, shuffle 6.23 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 772 -> 369 MB; at 6 GB of input CPU 3220 -> 2345 s, shuffle 33.84 -> 12.99 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.91 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 772 -> 403 MB; with hot keys, at 1 GB of input CPU 724 -> 565 s, shuffle 6.15 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 772 -> 369 MB.

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
+from tripmill.session import shuffle_partitions
+
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 # A hot key is split into parts of about this many rows.
@@ -16,6 +18,12 @@ ROWS_PER_SALT = 250_000
 # At most this many keys are split. Any other then holds under 1/100,000 of the rows.
 MAX_HOT_KEYS = 100_000
 
+# A crowded key is split into pieces of which about this many fill a shuffle partition.
+_PIECES_PER_PARTITION = 4
+
+# Key sizes are estimated from this share of the rows. Up to about a thousand rows, none is split.
+_SAMPLED_SHARE, _LEAST_SAMPLES = 0.01, 10
+
 _BYTES_PER_FIELD = 8
 
 
@@ -56,6 +64,22 @@ def join_salted(
     return salted.join(copies, [key, "_salt"]).drop("_salt", "_salts")
 
 
+def split_crowded(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``piece``, which splits the keys that would unbalance a shuffle and is null for others.
+
+    A sample tells which keys are crowded, so this is only fit to choose a plan by. Each of them
+    holds a share of all rows, so at most ``MAX_HOT_KEYS`` are broadcast, however large the table.
+    """
+    most_keys = min(_PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
+    sampled = hashed.sample(_SAMPLED_SHARE, seed=0).groupBy("_key_hash").count()
+    per_piece = sampled.agg(F.greatest(F.sum("count") / most_keys, F.lit(_LEAST_SAMPLES))).scalar()
+    sizes = sampled.select("_key_hash", F.ceil(F.col("count") / per_piece).alias("_pieces"))
+    crowded = F.broadcast(sizes.filter(F.col("_pieces") > 1))
+    piece = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "_pieces").alias("piece")
+    return hashed.join(crowded, "_key_hash", "left").select(*rows.columns, piece)
+
+
 def join_nulls_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

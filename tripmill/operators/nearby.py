@@ -9,6 +9,9 @@ exactly R apart. Both operators therefore work in two steps:
 
 A window so holds a group's events of twelve seconds, or one row per second of a block. That also
 holds if a large part of the table falls on one group within a few minutes.
+
+The as-of join needs these steps only for such crowded blocks. It settles every other block in one
+window beforehand, and passes it on as a single row.
 """
 
 from collections.abc import Sequence
@@ -18,6 +21,8 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import floor_to_multiple
 from tripmill.functions.times import MICROS_PER_SECOND
+from tripmill.operators.joins import split_crowded
+from tripmill.session import shuffle_partitions
 
 # A block is this many times as long as the reach, so few events lie near a border.
 _REACHES_PER_BLOCK = 12
@@ -31,10 +36,11 @@ def count_close_pairs(rows: DataFrame, groups: Sequence[str], time: str, seconds
     reach = seconds * MICROS_PER_SECOND
     at, second, count = F.col("at"), F.col("second"), F.col("rows")
 
+    timed = rows.select(*groups, F.unix_micros(time).alias("at"))
     lane = Window.partitionBy("lane", *groups).orderBy(at)
     earlier = F.row_number().over(lane) - 1 - _sum_up_to(F.lit(1), lane, -reach - 1)
     by_second = (
-        _in_lanes(rows.select(*groups, F.unix_micros(time).alias("at")), reach, (-reach, reach))
+        _in_lanes(_in_blocks(timed, reach, (-reach, reach)), reach)
         .withColumns({"earlier": earlier, "followed": F.lead(at).over(lane) - at <= reach})
         .groupBy("lane", *groups, "block", second)
         .agg(
@@ -64,32 +70,28 @@ def wait_for_next(events: DataFrame, group: str, max_seconds: int) -> DataFrame:
     at, waiting, target = F.col("at"), F.col("waiting"), F.col("next_target")
     second_end = F.col("second") + MICROS_PER_SECOND
 
-    def total_seconds(start: Column, end: Column, count: Column) -> Column:
-        return (end - start) / MICROS_PER_SECOND * count
-
-    instants = events.groupBy(group, F.unix_micros("time").alias("at")).agg(
-        F.bool_or("is_target").alias("is_target"), F.count_if(~F.col("is_target")).alias("waiting")
-    )
+    timed = events.select(group, F.unix_micros("time").alias("at"), "is_target")
     lane = Window.partitionBy("lane", group).orderBy(at.desc())
     matched_in_lane = F.when(target - at <= reach, waiting).otherwise(0)
+    seconds_in_lane = _total_seconds(at, target, matched_in_lane)
     by_second = (
-        _in_lanes(instants, reach, (-reach, 0))
+        _in_lanes(_settle_quiet_blocks(timed, group, reach), reach)
         .withColumn("target", F.when(F.col("is_target"), at))
         .withColumn("next_target", _next_target(lane))
         .groupBy("lane", group, "block", "second")
         .agg(
             F.min("target").alias("target"),
             F.sum(waiting).alias("waiting"),
-            F.sum(matched_in_lane).alias("matched"),
-            F.sum(total_seconds(at, target, matched_in_lane)).alias("seconds"),
+            F.sum(F.col("matched") + matched_in_lane).alias("matched"),
+            F.sum(F.coalesce("seconds", seconds_in_lane)).alias("seconds"),
             F.sum(F.when(target < second_end, 0).otherwise(waiting)).alias("still_waiting"),
-            F.sum(total_seconds(at, F.least(target, second_end), waiting)).alias("seconds_so_far"),
+            F.sum(_total_seconds(at, F.least(target, second_end), waiting)).alias("seconds_so_far"),
         )
     )
 
     block = Window.partitionBy("block", group).orderBy(F.desc("second"))
     serves_all = target - F.col("second") < reach
-    seconds = F.col("seconds_so_far") + total_seconds(second_end, target, F.col("still_waiting"))
+    seconds = F.col("seconds_so_far") + _total_seconds(second_end, target, F.col("still_waiting"))
     return (
         _own_seconds(by_second.withColumn("next_target", _next_target(block)), reach)
         .filter(waiting > 0)
@@ -102,22 +104,53 @@ def wait_for_next(events: DataFrame, group: str, max_seconds: int) -> DataFrame:
     )
 
 
-def _in_lanes(events: DataFrame, reach: int, offsets: tuple[int, int]) -> DataFrame:
-    """Add ``second``, ``block`` and ``lane``, with a copy for each block that the offsets reach."""
+def _settle_quiet_blocks(events: DataFrame, group: str, reach: int) -> DataFrame:
+    """Match the events of each group and block, and sum them up as one row at the block's start.
+
+    A crowded block is left unmatched, so that no task receives it whole. Its pieces only collapse
+    the events of each instant.
+    """
+    at, block, is_target = F.col("at"), F.col("block"), F.col("is_target")
+    is_own, is_quiet = block == _block_of(at, reach), F.isnull("piece")
+    needed = _in_blocks(events, reach, (-reach, 0)).filter(is_own | is_target)
+
+    latest_first = Window.partitionBy("block", group, "piece").orderBy(at.desc())
+    is_matched = is_quiet & ~is_target & (F.col("wait") <= reach)
+    return (
+        split_crowded(needed, ["block", group])
+        # The rows compress so well that merging partitions by size would overfill the sorts.
+        .repartition(shuffle_partitions(events.sparkSession), "block", group, "piece")
+        .withColumn("target", F.when(is_target, at))
+        .withColumn("wait", _next_target(latest_first) - at)
+        .groupBy("block", group, "piece", F.when(is_quiet, block).otherwise(at).alias("at"))
+        .agg(
+            F.bool_or(is_target).alias("is_target"),
+            F.count_if(~is_target).alias("waiting"),
+            F.count_if(is_matched).alias("matched"),
+            F.sum(F.when(is_matched, F.col("wait") / MICROS_PER_SECOND)).alias("seconds"),
+        )
+        .drop("piece")
+    )
+
+
+def _in_blocks(events: DataFrame, reach: int, offsets: tuple[int, int]) -> DataFrame:
+    """Add ``block``, with a copy of the event for each block that the offsets reach."""
     if reach <= 0:
         raise ValueError("The reach must be at least one second")
     at = F.col("at")
     first, last = (_block_of(at + offset, reach) for offset in offsets)
     blocks = F.when(first == last, F.array(first)).otherwise(F.array(first, last))
-    return (
-        events.withColumn("second", floor_to_multiple(at, MICROS_PER_SECOND))
-        .withColumn("block", F.explode(blocks))
-        .withColumn("lane", F.col("block") + F.pmod("second", F.lit(reach)))
-    )
+    return events.withColumn("block", F.explode(blocks))
+
+
+def _in_lanes(in_blocks: DataFrame, reach: int) -> DataFrame:
+    """Add ``second`` and ``lane``."""
+    seconds = in_blocks.withColumn("second", floor_to_multiple(F.col("at"), MICROS_PER_SECOND))
+    return seconds.withColumn("lane", F.col("block") + F.pmod("second", F.lit(reach)))
 
 
 def _own_seconds(by_second: DataFrame, reach: int) -> DataFrame:
-    """Without the copies that ``_in_lanes`` made for neighbouring blocks."""
+    """Without the copies that ``_in_blocks`` made for neighbouring blocks."""
     return by_second.filter(F.col("block") == _block_of(F.col("second"), reach))
 
 
@@ -130,5 +163,9 @@ def _sum_up_to(value: Column, window: WindowSpec, offset: int) -> Column:
     return F.zeroifnull(F.sum(value).over(window.rangeBetween(Window.unboundedPreceding, offset)))
 
 
+def _total_seconds(start: Column, end: Column, count: Column) -> Column:
+    return (end - start) / MICROS_PER_SECOND * count
+
+
 def _next_target(latest_first: WindowSpec) -> Column:
-    return F.min("target").over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
+    return F.min("target").over(latest_first.rangeBetween(Window.unboundedPreceding, -1))

@@ -80,6 +80,12 @@ def shuffles_sized_for(spark: SparkSession, *folders: str) -> AbstractContextMan
     )
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply the SQL settings that the session has not chosen itself, and name them."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
