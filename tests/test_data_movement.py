@@ -21,15 +21,17 @@ ROWS = MONTHS * ROWS_PER_MONTH
 
 # Each table, with what its trips have in common.
 TABLES = {"even": {}, "stuck_clock": {"dropoff": at(0), "destination": 1}}
-RUNS = [("next_pickup_wait", "even"), ("next_pickup_wait", "stuck_clock")]
+RUNS = [("next_pickup_wait", table) for table in TABLES] + [("incremental_clean_load", "even")]
 
 
 def write_trips(folder, common):
+    """A file per month, in which every hundredth trip is of the month before."""
     for month in range(MONTHS):
         name = f"tripdata_2023-0{month + 1}.parquet"
+        days = [30 * (month if n % 100 else month - 1) for n in range(ROWS_PER_MONTH)]
         trips = [
-            {"pickup": at(month * 30 * 86_400 + 40 * n), "origin": n % 5, "destination": n % 3}
-            for n in range(ROWS_PER_MONTH)
+            {"pickup": at(day * 86_400 + 40 * n), "origin": n % 5, "destination": n % 3}
+            for n, day in enumerate(days)
         ]
         deliver(folder / "trips.parquet", name, [trip(file=name, **own | common) for own in trips])
 
@@ -87,3 +89,7 @@ def test_waits_shuffle_each_trip_once_and_each_of_its_ends_once(tasks):
 
 def test_no_task_receives_all_dropoffs_of_an_instant(tasks):
     assert max(shuffle_reads(tasks["next_pickup_wait/stuck_clock"])) < 0.7 * ROWS
+
+
+def test_loading_and_reading_the_table_take_under_four_passes(tasks):
+    assert rows_scanned(tasks["incremental_clean_load/even"]) < 4 * ROWS

@@ -5,14 +5,14 @@ from math import ceil
 
 import pytest
 
-from tests.building import at, data_files, deliver, frame, stored_rows, trip, zone_frame
+from tests.building import NAN, at, data_files, deliver, frame, stored_rows, trip, zone_frame
 from tests.comparing import assert_same_rows, fetch, run_sql, tuples
 from tripmill.operators.cleanse import clean_trips
 from tripmill.plans.cleansing import clean_with_quarantine
 from tripmill.plans.compaction import append_loads, compact_loads, load_table, output_compaction
 from tripmill.plans.corrections import merge_corrections, read_corrected_trips, store_original_trips
 from tripmill.plans.exports import publish_by_month
-from tripmill.plans.incremental import load_new_deliveries, read_loaded_trips
+from tripmill.plans.incremental import load_new_deliveries, load_new_source_files, read_loaded_trips
 from tripmill.plans.landing import land_months
 from tripmill.plans.reissue import read_stored_files, store_files
 from tripmill.plans.relabel import (
@@ -75,6 +75,24 @@ def test_later_files_replace_remove_or_lose_against_stored_survivors(spark, tmp_
     assert tuples(read_loaded_trips(spark, table).select("VendorID", "trip_distance")) == [(1, 1.0)]
 
 
+def test_loads_bear_null_keys_repeats_and_files_without_a_complete_row(spark, tmp_path):
+    resent = {"vendor": None, "fare": NAN, "tip": None}
+    arrivals = {
+        JANUARY: [resent] * 2,
+        FEBRUARY: [resent, {"vendor": 2, "tip": -0.0}, {"pickup": at(30 * 86_400)}] * 2,
+        MARCH: [{"pickup": None}, {"miles": NAN}],
+    }
+    rows = []
+    for name, trips in arrivals.items():
+        rows += [trip(file=name, **changes) for changes in trips]
+        assert load_new_source_files(frame(spark, rows), str(tmp_path)) == [name]
+    assert load_new_source_files(frame(spark, rows), str(tmp_path)) == []
+
+    loaded = tuples(read_loaded_trips(spark, str(tmp_path)).select("VendorID", "tip_amount"))
+    assert repr(loaded) == "[(1, 1.0), (2, -0.0), (None, None)]"
+    assert stored_rows(tmp_path) == 3
+
+
 def test_a_load_that_stops_before_its_commit_is_redone(spark, tmp_path, monkeypatch):
     raw, table = tmp_path / "raw", f"{tmp_path}/table"
     deliver(raw, JANUARY, [trip(vendor=1)])

@@ -96,6 +96,17 @@ def test_a_merge_writes_only_the_rows_it_changes(spark, tmp_path, limit_bytes):
     assert (data_files(tmp_path), reopened.version, reopened.notes) == (after, 2, {"run": 2})
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_merges_of_no_or_of_known_rows_leave_no_folder_behind(spark, tmp_path, adaptive):
+    own_session = spark.newSession()
+    own_session.conf.set("spark.sql.adaptive.enabled", adaptive)
+    table, rows = open_table(own_session, tmp_path), [("a", 1, None), ("b", None, 1)]
+    for run, incoming in enumerate([[], rows * 2, rows, []]):
+        table.merge(own_session.createDataFrame(incoming, SCHEMA), greatest, {"run": run})
+    assert (tuples(table.read()), table.version, table.notes) == (rows, 4, {"run": 3})
+    assert len(list((tmp_path / "data").iterdir())) == 1 and len(data_files(tmp_path)) == 2
+
+
 def test_many_small_merges_only_append_until_the_table_is_compacted(spark, tmp_path):
     def rows(count, value):
         return spark.range(count).select(F.lit("a"), "id", F.lit(value).cast("long"))

@@ -123,31 +123,27 @@ class StoredTable:
         """Write the rows that change when ``resolve`` reduces stored and incoming to one per key.
 
         Only the partitions that the rows fall in are read, and while the incoming keys are few
-        enough to broadcast, they are not shuffled. If nothing changes, nothing is written.
+        enough to broadcast, they are not shuffled. If nothing changes, nothing is written. The rows
+        that fall in stored partitions are picked from ``incoming`` once, for all their uses.
         """
         rows = incoming.select(*self._schema.names)
-        sizes = sizes_by(rows, self._partition)
-        touched = sorted(self.folders.keys() & sizes)
-        file_counts = {label: math.ceil(size / TARGET_FILE_BYTES) for label, size in sizes.items()}
-
-        def write(changed: DataFrame) -> Folders:
-            return self._write(in_files(self._labelled(changed), "partition", file_counts))
-
-        if not touched:
-            self._add(write(resolve(rows)) if sizes else {}, notes)
-            return
-        meets_stored = self._partition.isin(touched)
-        contenders = rows.filter(meets_stored)
-        keys = contenders.select(*self._keys).distinct()
-        if sum(sizes[label] for label in touched) <= limit_bytes:
-            keys = F.broadcast(keys)
-        with (
-            cached(join_nulls_equal(self.read(touched), keys, self._keys, "left_semi")) as stored,
-            cached(resolve(stored.union(contenders)).select(rows.columns).subtract(stored)) as won,
-        ):
-            is_unchanged = len(touched) == len(sizes) and won.isEmpty()
-            changed = won.unionByName(resolve(rows.filter(~meets_stored)))
-            self._add({} if is_unchanged else write(changed), notes)
+        meets_stored = self._partition.isin(list(self.folders))
+        opening = self._opening(rows.filter(~meets_stored), resolve)
+        with cached(rows.filter(meets_stored)) as contenders:
+            sizes = sizes_by(contenders, self._partition) if self.folders else {}
+            if not sizes:
+                self._add(self._write(opening), notes)
+                return
+            keys = contenders.select(*self._keys).distinct()
+            if sum(sizes.values()) <= limit_bytes:
+                keys = F.broadcast(keys)
+            touched = self.read(sizes.keys())
+            with cached(join_nulls_equal(touched, keys, self._keys, "left_semi")) as stored:
+                # Fill the cache first. Its two uses start together, and would each scan the table.
+                stored.count()
+                winners = resolve(stored.union(contenders))
+                changed = join_nulls_equal(winners, stored, rows.columns, "left_anti")
+                self._add(self._write(opening.union(self._in_files(changed, sizes))), notes)
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
         """Rewrite the partitions that have superseded rows or needlessly many files; name them.
@@ -212,14 +208,36 @@ class StoredTable:
         version = F.lit(self.version + 1).cast("long").alias("_version")
         return rows.select(*self._schema.names, version, self._partition.alias("partition"))
 
+    def _opening(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The first rows of new partitions, ready to be written.
+
+        An adaptive plan sizes their files itself. Without one, the rows are measured first.
+        """
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            return even_files(self._labelled(resolve(rows)), "partition")
+        sizes = sizes_by(rows, self._partition)
+        if not sizes:
+            # There are none, which the write need not find out by another scan.
+            return self._labelled(rows.limit(0))
+        return self._in_files(resolve(rows), sizes)
+
+    def _in_files(self, rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+        file_counts = {label: math.ceil(size / TARGET_FILE_BYTES) for label, size in sizes.items()}
+        return in_files(self._labelled(rows), "partition", file_counts)
+
     def _write_evenly(self, labelled: DataFrame, arranged: bool, *subfolders: str) -> Folders:
         rows = labelled if arranged else even_files(labelled, "partition", *subfolders)
         return self._write(rows, *subfolders)
 
     def _write(self, labelled: DataFrame, *subfolders: str) -> Folders:
         write = f"data/{uuid.uuid4().hex}"
-        write_unsorted(labelled, f"{self._path}/{write}", partition_by=["partition", *subfolders])
-        written = files.list_folder(self._spark, f"{self._path}/{write}")
+        folder = f"{self._path}/{write}"
+        write_unsorted(labelled, folder, partition_by=["partition", *subfolders])
+        written = files.list_folder(self._spark, folder)
+        if not written:
+            # The write has just created this folder, and had no rows to put in it.
+            files.note_as_own([folder])
+            files.remove_own(self._spark, folder)
         files.note_as_own(entry.path for entry in written)
         return {part.name.removeprefix("partition="): [f"{write}/{part.name}"] for part in written}
 
